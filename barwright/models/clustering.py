@@ -1,0 +1,130 @@
+"""Groups found by k-means: segments of similar symbols, and calm and turbulent market days."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barwright.functions.frames import by_symbol, last_rows, so_far
+from barwright.functions.indicators import annualised, clipped, daily_return_pct
+from barwright.models import parameters
+from barwright.session import checkpoint
+
+_ATTEMPTS = 5
+_CHANGE_LIMIT_PCT = 20.0
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Cluster centres, in units of standard deviations from the mean of each input column."""
+
+    inputs: list[str]
+    means: list[float]
+    deviations: list[float]
+    centres: list[list[float]]
+
+    def point(self) -> list[Column]:
+        """A row's standardised inputs; 0 for an input that never varied."""
+        return [
+            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, mean, deviation in zip(self.inputs, self.means, self.deviations)
+        ]
+
+    def nearest(self) -> Column:
+        """The number of the centre nearest to a row."""
+        point = self.point()
+
+        def candidate(number: int, centre: list[float]) -> Column:
+            distance = sum((value - middle) ** 2 for value, middle in zip(point, centre))
+            return F.struct(distance.alias("distance"), F.lit(number).alias("number"))
+
+        return F.array_min(F.array(*map(candidate, range(len(self.centres)), self.centres)))["number"]
+
+
+def fit_clustering(rows: DataFrame, inputs: list[str], clusters: int) -> Clustering:
+    """Standardise ``inputs`` and find ``clusters`` centres, or one per distinct point if fewer."""
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in inputs)
+    moments = [value or 0.0 for value in rows.agg(*map(F.avg, inputs), *spreads).first()]
+    model = Clustering(inputs, moments[: len(inputs)], moments[len(inputs) :], [[0.0] * len(inputs)])
+    points = rows.select(F.array(*model.point()).alias("point"))
+
+    few = sorted(point for (point,) in points.distinct().take(clusters + 1))
+    if len(few) <= clusters:
+        return replace(model, centres=few or model.centres)
+    vectors = points.select(array_to_vector("point").alias("features"))
+    # An unlucky start can leave a cluster empty.
+    for attempt in range(_ATTEMPTS):
+        fitted = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=100).fit(vectors)
+        if len(fitted.clusterCenters()) == clusters and all(fitted.summary.clusterSizes):
+            break
+    return replace(model, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+
+
+def symbol_segments(
+    bars: DataFrame, model_path: str, segments: int = 5, min_bars: int = 20
+) -> DataFrame:
+    """Divide the symbols by the logarithms of their price level, volume and volatility.
+
+    Segments are numbered from the cheapest up. Their means and the scaling go to ``model_path``.
+    """
+    measures = {
+        "avg_close": F.avg("close_price"),
+        "avg_volume": F.avg("volume"),
+        "annualised_vol_pct": annualised(F.stddev_samp("change")),
+    }
+    logs = {f"log_{name}": F.log(name) for name in measures}
+    profiles = checkpoint(
+        bars.withColumn("change", daily_return_pct(by_symbol()))
+        .groupBy("symbol")
+        .agg(F.count("*").alias("bars"), *(value.alias(name) for name, value in measures.items()))
+        .where(F.col("bars") >= min_bars)
+        .withColumns(logs)
+        .dropna(subset=list(logs))
+    )
+    model = fit_clustering(profiles, list(logs), segments)
+    parameters.save(bars.sparkSession, model, model_path)
+    return profiles.select("symbol", *measures, model.nearest().alias("segment"))
+
+
+def market_regimes(bars: DataFrame, model_path: str, smoothing_days: int = 10) -> DataFrame:
+    """Label every day with a bar ``calm`` or ``turbulent``, and number the resulting phases.
+
+    Three things rise together under stress: how far single symbols move, how far the market as a
+    whole moves, and how one-sided the day is. Each is averaged over the last ``smoothing_days``,
+    weighted by the number of symbols, so that regimes last and thin days do not start one.
+    """
+    change, symbols = F.col("change"), F.col("symbols")
+    daily = (
+        bars.withColumn("change", daily_return_pct(by_symbol()))
+        .withColumn("change", clipped(change, _CHANGE_LIMIT_PCT))
+        .groupBy("date")
+        .agg(
+            F.count(change).alias("symbols"),
+            F.avg(change).alias("market_return_pct"),
+            F.avg(F.abs(change)).alias("mean_move_pct"),
+            F.avg(F.signum(change)).alias("breadth"),
+        )
+    )
+    # From here on there is one row per day, whatever the size of the market.
+    days = Window.orderBy("date")
+    recent = last_rows(days, smoothing_days)
+    stress = {
+        f"recent_{name}": F.try_divide(
+            F.sum(F.abs(name) * symbols).over(recent), F.sum(symbols).over(recent)
+        )
+        for name in ("mean_move_pct", "market_return_pct", "breadth")
+    }
+    smoothed = checkpoint(daily.withColumns(stress))
+    model = fit_clustering(smoothed.dropna(subset=list(stress)), list(stress), 2)
+    parameters.save(bars.sparkSession, model, model_path)
+
+    # Centres are sorted by their first input, so the second one has the larger moves.
+    regime = F.when(model.nearest() == 1, "turbulent").otherwise("calm")
+    turns = ~F.col("regime").eqNullSafe(F.lag("regime").over(days))
+    return (
+        smoothed.withColumn("regime", regime)
+        .withColumn("phase", F.count_if(turns).over(so_far(days)))
+        .drop(*stress)
+    )

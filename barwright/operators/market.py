@@ -135,18 +135,25 @@ def sector_comparison(bars: DataFrame, listings: DataFrame) -> DataFrame:
         )
     )
 
-    def level(name: str, *kept: str) -> Column:
-        fields = [F.when(F.lit(key in kept), F.col(key)).alias(key) for key in ("sector", "year")]
-        return F.struct(F.lit(name).alias("level"), *fields)
-
-    levels = F.array(
-        level("sector_year", "sector", "year"), level("sector", "sector"), level("market")
-    )
-    members = checkpoint(with_sector(yearly, listings)).withColumn("group", F.explode(levels))
-    totals = members.groupBy("group").agg(
-        F.count_distinct("symbol").alias("symbols"), F.sum("volume").alias("total_volume")
+    def group(level: str, sector: Column | None = None, year: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(level).alias("level"),
+            F.lit(sector).cast("string").alias("sector"),
+            F.lit(year).cast("int").alias("year"),
+        ).alias("group")
+
+    sector, year, market = F.col("sector"), F.col("year"), group("market")
+    parts = [group("sector_year", sector, year), group("sector", sector)]
+    yearly = checkpoint(with_sector(yearly, listings))
+    sums = [F.count_distinct("symbol").alias("symbols"), F.sum("volume").alias("total_volume")]
+    totals = (
+        yearly.withColumn("group", F.explode(F.array(*parts)))
+        .groupBy("group")
+        .agg(*sums)
+        .unionByName(yearly.agg(market, *sums))
     )
-    medians = exact_medians(members.select("group", "volatility"), ["group"], "volatility")
+    volatilities = yearly.select(F.explode(F.array(*parts, market)).alias("group"), "volatility")
+    medians = exact_medians(volatilities, ["group"], "volatility")
     return totals.join(medians, "group", "left").select(
         "group.*", "symbols", "total_volume", F.col("median").alias("median_vol_pct")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.models import anomalies, clustering, factor, forecasts, garch, similarity
+from barwright.models import anomalies, factor, forecasts, garch, regimes, segments, similarity
 from barwright.queries.inputs import closing_bars, full_bars, work_folder
 
 
@@ -39,7 +39,7 @@ def volatility_forecast(
 def symbol_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Five segments of symbols that are alike in price level, volume and volatility."""
     model_path = f"{work_folder(spark, work_dir)}/model"
-    return clustering.symbol_segments(closing_bars(spark, data_dir), model_path)
+    return segments.symbol_segments(closing_bars(spark, data_dir), model_path)
 
 
 def bar_anomaly_scores(
@@ -53,4 +53,4 @@ def bar_anomaly_scores(
 def market_regimes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every trading day labelled calm or turbulent."""
     model_path = f"{work_folder(spark, work_dir)}/model"
-    return clustering.market_regimes(closing_bars(spark, data_dir), model_path)
+    return regimes.market_regimes(closing_bars(spark, data_dir), model_path)

@@ -99,10 +99,13 @@ SELECT update_id, {COLUMNS}, row_number() OVER series AS version,
        published_at AS valid_from, valid_to
 FROM spans WHERE kind = 'upsert' {_BY_VERSION}"""
 
+REVISED_AVERAGES = f"""
+WITH {REVISED_CLOSES} SELECT symbol, date, close_price, {AVERAGES} FROM revised {BY_DATE}"""
+
 INCREMENTAL_FEATURE_REFRESH = f"""
-WITH {REVISED_CLOSES},
+WITH {BARS},
 earlier AS (SELECT symbol, date, close_price, {AVERAGES} FROM bars {BY_DATE}),
-later AS (SELECT symbol, date, close_price, {AVERAGES} FROM revised {BY_DATE})
+later AS ({REVISED_AVERAGES})
 SELECT symbol, date,
        CASE WHEN e.ma_20 IS NULL THEN 'added' WHEN l.ma_20 IS NULL THEN 'removed'
             ELSE 'changed' END AS change,

@@ -2,14 +2,17 @@
 
 import importlib
 import importlib.util
+from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from barwright.queries.catalog import JOBS
+from barwright.queries.inputs_sql import INDICATORS
 from barwright.schemas import TABLE_SCHEMAS
 
 
@@ -58,10 +61,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_matches_statement(spark, name: str, data_dir) -> pa.Table:
-    actual = JOBS[name](spark, str(data_dir)).toArrow()
-    assert_same_rows(actual, run_sql(STATEMENTS[name], data_dir))
-    return actual
+def rows_of(table) -> Counter:
+    """A DataFrame's rows as a multiset of tuples."""
+    return Counter(map(tuple, table.collect()))
+
+
+def column(table, name: str) -> list:
+    return [row[name] for row in table.collect()]
+
+
+def clean_history(data_dir) -> pd.DataFrame:
+    """The cleaned bars in series order, with each one's return as ``ret``."""
+    statement = f"WITH {INDICATORS} SELECT * FROM indicators ORDER BY symbol, date"
+    return run_sql(statement, data_dir).to_pandas()
 
 
 @contextmanager

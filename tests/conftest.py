@@ -1,19 +1,83 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from barwright.scaling.hot_keys import GROUP_ROWS_SETTING
 from barwright.session import build_session
+from barwright.sources.commits import CommitLog
+from barwright.sources.folders import CHUNK_BYTES_SETTING
+from tests import markets
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def strained_spark(spark):
+    """A session in which small tables take the paths that large ones take on a cluster."""
+    session = spark.newSession()
+    for key, value in {
+        GROUP_ROWS_SETTING: "200",
+        CHUNK_BYTES_SETTING: "700",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        "spark.sql.session.timeZone": "America/New_York",
+    }.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_market() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_market() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+
+
+@pytest.fixture(scope="session")
+def unruly_market(tmp_path_factory) -> Path:
+    return markets.write_unruly_market(tmp_path_factory.mktemp("unruly"))
+
+
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory) -> Path:
+    return markets.write_market(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "unruly"])
+def session_and_market(request, spark, strained_spark, sample_market, unruly_market):
+    if request.param == "sample":
+        return spark, str(sample_market)
+    return strained_spark, str(unruly_market)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Expect the enclosed job to be stopped just before it commits to a table."""
+
+    @contextmanager
+    def stopping(table: str, after: int = 0):
+        commit, allowed = CommitLog.commit, iter(range(after))
+
+        def commit_or_stop(log, *args, **state):
+            if log.path.endswith(table) and next(allowed, None) is None:
+                raise InterruptedError("stopped by the test")
+            commit(log, *args, **state)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(CommitLog, "commit", commit_or_stop)
+            yield
+
+    return stopping

@@ -41,13 +41,14 @@ def trailing_mean(column: str, length: int, series: WindowSpec) -> Column:
     if length < 2 * _STRIDE:
         return F.avg(value).over(last_rows(series, length))
 
-    def partial_sum(offset: int) -> Column:
-        frame = last_rows(series, min(_STRIDE, length - offset))
-        return F.lag(F.sum(F.coalesce(value, F.lit(0.0))).over(frame), offset, 0.0).over(series)
-
+    addition = F.sum(F.coalesce(value, F.lit(0.0)))
+    sizes = {offset: min(_STRIDE, length - offset) for offset in range(0, length, _STRIDE)}
+    sums = {size: addition.over(last_rows(series, size)) for size in set(sizes.values())}
+    parts = (F.lag(sums[size], offset, 0.0).over(series) for offset, size in sizes.items())
     seen = F.count(value).over(so_far(series))
+    # Reading the count through lag twice makes Spark compute it once.
     count = F.lag(seen, 0).over(series) - F.lag(seen, length, 0).over(series)
-    return F.try_divide(reduce(operator.add, map(partial_sum, range(0, length, _STRIDE))), count)
+    return F.try_divide(reduce(operator.add, parts), count)
 
 
 def trailing_deviation(column: Column | str, length: int, series: WindowSpec) -> Column:

@@ -18,6 +18,7 @@ from barwright.models import parameters
 from barwright.session import checkpoint
 
 _CHANGE_LIMIT_PCT = 20.0
+_STRESS_SIGNS = ("mean_move_pct", "market_return_pct", "breadth")
 _MAX_STEPS = 50
 _VARIANCE_FLOOR = 1e-4
 
@@ -27,18 +28,18 @@ _DEGREES_OF_FREEDOM = 4
 
 @dataclass(frozen=True)
 class Regimes:
-    """What calm and then turbulent days look like, and the daily chance that a phase ends."""
+    """The typical calm and turbulent day, how days scatter around both, and how often phases end."""
 
     means: list[list[float]]
-    covariances: list[list[list[float]]]
+    covariance: list[list[float]]
     switch_chance: float
 
 
 def market_regimes(bars: DataFrame, model_path: str, typical_days: int = 126) -> DataFrame:
     """Label every day with a bar ``calm`` or ``turbulent``, and number the resulting phases.
 
-    A day is described by how far single symbols move, how the market moves and how one-sided it
-    is. Phases are expected to last ``typical_days``, and days on which few symbols traded count
+    A day is described by how far single symbols move, how far the market moves and how one-sided
+    it is. Phases are expected to last ``typical_days``, and days on which few symbols traded count
     for less. ``turbulence``, the probability behind the label, uses hindsight: it describes
     history and is not a trading signal.
     """
@@ -57,9 +58,7 @@ def market_regimes(bars: DataFrame, model_path: str, typical_days: int = 126) ->
     days = daily.fillna(0.0).toArrow().sort_by("date")
     symbols, turbulence = days["symbols"].to_numpy(), np.zeros(len(days))
     if symbols.any():
-        signs = np.column_stack(
-            [np.log1p(days["mean_move_pct"]), days["market_return_pct"], days["breadth"]]
-        )
+        signs = np.log1p(np.abs(np.column_stack([days[name] for name in _STRESS_SIGNS])))
         trust = np.minimum(symbols / np.median(symbols[symbols > 0]), 1)
         model, turbulence = _learn(signs, trust, 1 / typical_days)
         parameters.save(bars.sparkSession, model, model_path)
@@ -78,16 +77,13 @@ def _learn(signs: np.ndarray, trust: np.ndarray, chance: float) -> tuple[Regimes
     """Expectation-maximisation, starting with the wilder days as turbulent."""
     turbulence = 1.0 * (signs[:, 0] > np.average(signs[:, 0], weights=trust))
     floor = _VARIANCE_FLOOR * np.eye(signs.shape[1])
-
-    def moments(share: np.ndarray) -> tuple[list, list]:
-        weights = share * trust + 1e-12
-        covariance = np.cov(signs.T, aweights=weights, ddof=0) + floor
-        return np.average(signs, axis=0, weights=weights).tolist(), covariance.tolist()
-
     for _ in range(_MAX_STEPS):
-        # Sorting puts the state with the smaller moves first.
-        means, covariances = zip(*sorted([moments(1 - turbulence), moments(turbulence)]))
-        model, earlier = Regimes(list(means), list(covariances), chance), turbulence
+        states = [share * trust + 1e-12 for share in (1 - turbulence, turbulence)]
+        calm_first = sorted(np.average(signs, axis=0, weights=own).tolist() for own in states)
+        # With one covariance, states differ in level and neither can become a bin for noisy days.
+        scatter = sum(own.sum() * np.cov(signs.T, aweights=own, ddof=0) for own in states)
+        model = Regimes(calm_first, (scatter / trust.sum() + floor).tolist(), chance)
+        earlier = turbulence
         turbulence = _turbulence(model, signs, trust)
         if np.abs(turbulence - earlier).max() < 1e-3:
             break
@@ -97,9 +93,8 @@ def _learn(signs: np.ndarray, trust: np.ndarray, chance: float) -> tuple[Regimes
 def _turbulence(model: Regimes, signs: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """Each day's probability of the turbulent state, given the days before and after it."""
     offsets = signs[:, None, :] - np.array(model.means)
-    distances = np.einsum("dsi,sij,dsj->ds", offsets, np.linalg.inv(model.covariances), offsets)
-    tails = (1 + distances / _DEGREES_OF_FREEDOM) ** (-(_DEGREES_OF_FREEDOM + signs.shape[1]) / 2)
-    density = tails / np.sqrt(np.linalg.det(model.covariances))
+    distances = np.einsum("dsi,ij,dsj->ds", offsets, np.linalg.inv(model.covariance), offsets)
+    density = (1 + distances / _DEGREES_OF_FREEDOM) ** (-(_DEGREES_OF_FREEDOM + signs.shape[1]) / 2)
     evidence, chance = (density[:, 1] / density[:, 0]) ** trust, model.switch_chance
 
     def next_odds(odds: float, seen: float) -> float:

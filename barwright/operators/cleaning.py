@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import by_symbol
-from barwright.scaling.hot_keys import find_hot_keys
+from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
 from barwright.scaling.joins import lookup
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES
 
@@ -56,15 +56,17 @@ def dedupe_bars(stored: DataFrame) -> DataFrame:
 
     No value disqualifies a row here; only rows without a key are left out.
     """
-    versions = stored.where(has_key()).groupBy(*BAR_COLUMNS).agg(F.count("*").alias("copies"))
-    return (
-        versions.groupBy(*BAR_KEY)
-        .agg(
+
+    def merged(keyed: DataFrame) -> DataFrame:
+        versions = keyed.groupBy(*BAR_COLUMNS).agg(F.count("*").alias("copies"))
+        return versions.groupBy(*BAR_KEY).agg(
             F.max(F.struct(*PREFERENCE)).alias("best"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select(*BAR_KEY, *(f"best.{name}" for name in BAR_VALUES), "copies", "versions")
+
+    return in_one_shuffle(stored.where(has_key()), ["symbol"], merged).select(
+        *BAR_KEY, *(f"best.{name}" for name in BAR_VALUES), "copies", "versions"
     )
 
 

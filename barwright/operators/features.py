@@ -76,27 +76,24 @@ def price_summary(stored: DataFrame) -> DataFrame:
 
 def moving_averages(stored: DataFrame, windows: Sequence[int] = (20, 50)) -> DataFrame:
     """Every row with the trailing means of its close, by symbol and date."""
-    series = with_moving_averages(_closes(stored), windows)
-    return _by_symbol_and_date(series.select("*"))
+    return with_moving_averages(_closes(stored), windows).select_sorted("*")
 
 
 def returns_volatility(stored: DataFrame, window: int = 20) -> DataFrame:
     """Simple daily returns and their rolling sample deviation, in percent to 4 decimals."""
-    result = with_volatility(_closes(stored), window).select(
+    return with_volatility(_closes(stored), window).select_sorted(
         *BAR_KEY,
         "close_price",
         rounded(F.col("return_pct"), 4).alias("daily_return_pct"),
         rounded(F.col("volatility"), 4).alias(f"volatility_{window}d"),
     )
-    return _by_symbol_and_date(result)
 
 
 def rsi(stored: DataFrame, period: int = 14) -> DataFrame:
     """The Relative Strength Index from simple means, with the close, both to 2 decimals."""
-    result = with_rsi(_closes(stored), period).select(
+    return with_rsi(_closes(stored), period).select_sorted(
         *BAR_KEY, rounded(F.col("close_price"), 2).alias("close_price"), f"rsi_{period}"
     )
-    return _by_symbol_and_date(result)
 
 
 def volume_spikes(
@@ -126,7 +123,3 @@ def volume_spikes(
 def _closes(stored: DataFrame) -> Series:
     closes = stored.select(*BAR_KEY, "close_price")
     return Series.of(closes, ["symbol"], ["date", "close_price"]).in_key_ranges()
-
-
-def _by_symbol_and_date(rows: DataFrame) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, BAR_KEY))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import by_symbol
+from barwright.operators.cleaning import has_key
+from barwright.scaling.hot_keys import in_one_shuffle
 from barwright.schemas import BAR_KEY
 
 
@@ -29,17 +31,21 @@ def _next(column: str) -> Column:
 
 def calendar_gaps(stored: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each run of sessions on which a symbol has no row, between its first and last one."""
-    present = stored.where(F.col("symbol").isNotNull()).select(*BAR_KEY).distinct()
-    return (
-        present.join(_numbered(sessions), "date")
-        .select(
-            "symbol",
-            F.col("session_after").alias("gap_start"),
-            _next("session_before").alias("gap_end"),
-            (_next("session") - F.col("session") - 1).cast("long").alias("missing_sessions"),
+
+    def steps(present: DataFrame) -> DataFrame:
+        return (
+            present.distinct()
+            .join(_numbered(sessions), "date")
+            .select(
+                "symbol",
+                F.col("session_after").alias("gap_start"),
+                _next("session_before").alias("gap_end"),
+                (_next("session") - F.col("session") - 1).cast("long").alias("missing_sessions"),
+            )
         )
-        .where(F.col("missing_sessions") > 0)
-    )
+
+    keys = stored.where(has_key()).select(*BAR_KEY)
+    return in_one_shuffle(keys, ["symbol"], steps).where(F.col("missing_sessions") > 0)
 
 
 def fill_sessions(bars: DataFrame, sessions: DataFrame) -> DataFrame:

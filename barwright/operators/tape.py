@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright.functions.frames import by_symbol, so_far, trailing_mean
 from barwright.functions.indicators import daily_return_pct, percent_change
 from barwright.functions.times import day, interval_start
-from barwright.scaling.hot_keys import find_hot_keys
+from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
 from barwright.scaling.joins import as_of, lookup
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -74,8 +74,11 @@ def merge_partial_bars(partials: DataFrame, *keys: str) -> DataFrame:
 
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One unadjusted bar per symbol and calendar day, trades outside session hours included."""
-    partials = as_partial_bars(valid_trades(trades), *BAR_KEY)
-    return merge_partial_bars(partials, *BAR_KEY).select(*BAR_COLUMNS)
+
+    def bars(usable: DataFrame) -> DataFrame:
+        return merge_partial_bars(as_partial_bars(usable.distinct(), *BAR_KEY), *BAR_KEY)
+
+    return in_one_shuffle(usable_trades(trades), BAR_KEY, bars).select(*BAR_COLUMNS)
 
 
 def daily_closes(trades: DataFrame) -> DataFrame:
@@ -93,8 +96,12 @@ def intraday_bars(trades: DataFrame, minutes: int = 5) -> DataFrame:
     """Bars of ``minutes`` with their volume-weighted price, and that of the day so far."""
     today = so_far(Window.partitionBy(*BAR_KEY).orderBy("bar_start"))
     day_vwap = F.sum("turnover").over(today) / F.sum("volume").over(today)
-    return _interval_bars(valid_trades(trades), minutes).select(
-        "symbol", "bar_start", *BAR_VALUES, "trade_count", "vwap", day_vwap.alias("day_vwap")
+
+    def bars(usable: DataFrame) -> DataFrame:
+        return _interval_bars(usable.distinct(), minutes).withColumn("day_vwap", day_vwap)
+
+    return in_one_shuffle(usable_trades(trades), BAR_KEY, bars).select(
+        "symbol", "bar_start", *BAR_VALUES, "trade_count", "vwap", "day_vwap"
     )
 
 
@@ -122,8 +129,11 @@ def realized_volatility(trades: DataFrame, sessions: DataFrame, minutes: int = 5
 
 def trade_moving_averages(trades: DataFrame) -> DataFrame:
     """The 20- and 50-trade mean price, and whether a trade is over twice the 30-trade mean size."""
-    busy = find_hot_keys(trades, ["symbol"])
-    series = Series.of(valid_trades(trades).drop("date"), ["symbol"], TRADE_ORDER, busy)
+    series = (
+        Series.of(usable_trades(trades).drop("date"), ["symbol"], TRADE_ORDER)
+        .with_columns(lambda w: {"id_before": F.lag("trade_id").over(w)}, behind=1)
+        .where(~F.col("trade_id").eqNullSafe(F.col("id_before")))
+    )
     return series.with_columns(
         lambda w: {
             "ma_20": trailing_mean("price", 20, w),
@@ -147,7 +157,9 @@ def trades_against_prior_bar(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
     days = _with_date(trades).where(F.col("symbol").isNotNull()).select(*BAR_KEY)
     priors = as_of(days.distinct(), timeline)
-    return lookup(valid_trades(trades), priors, BAR_KEY, hot=find_hot_keys(days, BAR_KEY)).select(
+    # Removing copies after the join lets them share its shuffle.
+    matched = lookup(usable_trades(trades), priors, BAR_KEY, hot=find_hot_keys(days, BAR_KEY))
+    return matched.distinct().select(
         "trade_id",
         "symbol",
         "price",
@@ -207,7 +219,7 @@ def volume_alerts(valid: DataFrame, baselines: DataFrame, factor: float = 2) ->
     running = F.col("volume_so_far")
     return (
         Series.of(candidates, BAR_KEY, TRADE_ORDER, busy)
-        .with_running_total("volume_so_far", F.col("shares"))
+        .with_running_total("volume_so_far", F.col("shares"), "total")
         .where((running > threshold) & (running - F.col("shares") <= threshold))
         .select(*BAR_KEY, "trade_id", "traded_at", "volume_so_far", "avg_vol_30d")
     )

@@ -1,7 +1,7 @@
 """Finding the few keys that would swamp a task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,9 @@ DEFAULT_GROUP_ROWS = 100_000
 # Slices are hashed to tasks, so several small ones per task even out better than one large one.
 _SLICES_PER_TASK = 4
 
+# The smallest hot group leaves this many rows in the sample, which sizes it to about 5 percent.
+_WITNESSES = 400
+
 
 def group_rows(spark: SparkSession) -> int:
     """The size up to which a group is never worth splitting."""
@@ -49,23 +52,45 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
-    """Count rows per key, reading the key columns only, and keep the oversized groups.
+    """Estimate the rows per key, reading the key columns only, and keep the oversized groups.
 
     A group is hot if it exceeds both ``spark.barwright.groupRows`` and an even share of one
     shuffle partition. Fewer groups than there are partitions can exceed that share, which bounds
     what is collected here and broadcast later. ``fan_out`` is the number of rows that each row
-    is expected to become. Compound keys are hashed: a collision only splits a group needlessly.
+    is expected to become. The verdict only chooses between two plans with the same result, so it
+    can rest on a sample, and compound keys can be told apart by their hash.
     """
-    spark = rows.sparkSession
+    tasks, floor = shuffle_partitions(rows.sparkSession), group_rows(rows.sparkSession) / fan_out
     is_text = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
     key = F.col(keys[0]) if is_text else F.xxhash64(*keys)
-    sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
-    share = sizes.select(F.sum("size") / shuffle_partitions(spark)).scalar()
-    oversized = sizes.withColumn(
-        "limit", F.greatest(share, F.lit(group_rows(spark) / fan_out))
-    ).where(F.col("size") > F.col("limit"))
-    slices = {
-        group.key: math.ceil(_SLICES_PER_TASK * group.size / group.limit)
-        for group in oversized.collect()
-    }
+    fraction = min(1.0, _WITNESSES / floor)
+    largest = (
+        rows.select(key.alias("key"))
+        .sample(fraction, seed=0)
+        .rollup("key")
+        .agg(F.count("*").alias("size"), F.grouping("key").alias("is_total"))
+        .where(F.col("size") > floor * fraction)
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(tasks)
+    )
+    slices = {}
+    for group in largest[1:]:
+        excess = group.size / max(floor * fraction, largest[0].size / tasks)
+        if excess > 1:
+            slices[group.key] = math.ceil(_SLICES_PER_TASK * excess)
     return HotKeys(key, "string" if is_text else "long", slices)
+
+
+def in_one_shuffle(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run ``steps``, whose groupings and windows all include ``keys``, after one shuffle by them.
+
+    Hot groups are left out of that shuffle. For them each step aggregates in parts and shuffles
+    by its own, finer key.
+    """
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return steps(rows.repartition(*keys))
+    ordinary, crowded = hot.split(rows)
+    return steps(ordinary.repartition(*keys)).unionByName(steps(crowded))

@@ -2,26 +2,23 @@
 
 Spark runs each window partition in one task. That suits most series, but raw tables have no key:
 one symbol, the null symbol or the copies of one row can make up a third of a table. Such series
-are sorted across the cluster, numbered, and cut into blocks. Each block borrows the few
-neighbouring rows that its frames reach, so the result is that of the plain window.
+are sorted across the cluster, numbered, and cut into one equal block per task. Each block borrows
+the few neighbouring rows that its frames reach, so the result is that of the plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import so_far
-from barwright.scaling.hot_keys import HotKeys, find_hot_keys, group_rows
+from barwright.scaling.hot_keys import HotKeys, find_hot_keys
 from barwright.session import checkpoint, shuffle_partitions
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-_POSITION = "_position"
-_BLOCKS_PER_GROUP = 10
-
 
 @dataclass(frozen=True)
 class Series:
@@ -30,8 +27,7 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     short: DataFrame
-    long: DataFrame | None = None
-    has_holes: bool = False
+    long: "_Blocks | None" = None
 
     @classmethod
     def of(
@@ -43,115 +39,132 @@ class Series:
         if not hot:
             return cls(keys, order, rows)
         short, long = hot.split(rows)
-        return cls(keys, order, short, _with_positions(long, [*keys, *order]))
+        return cls(keys, order, short, _Blocks.of(long, keys, order))
 
     def in_key_ranges(self) -> "Series":
-        """Shuffle by key range, so that one shuffle serves the windows and a final sort by key."""
+        """Prepare for ``select_sorted``: one shuffle by key range then serves windows and sort."""
+        if self.long:
+            return self
         return replace(self, short=self.short.repartitionByRange(*_ascending(self.keys)))
 
     def with_columns(self, columns: WindowColumns, behind: int = 0, ahead: int = 0) -> "Series":
         """Add window columns whose frames reach at most ``behind`` and ``ahead`` rows."""
-        short = self.short.withColumns(columns(self._window()))
-        if self.long is None:
-            return replace(self, short=short)
-
-        needed_in = F.sequence(self._block_at(-ahead), self._block_at(behind))
-        long = (
-            self._consecutive()
-            .withColumn("_block", F.explode(needed_in))
-            .withColumns(columns(Window.partitionBy(*self.keys, "_block").orderBy(_POSITION)))
-            .where(F.col("_block") == self._block_at(0))
-            .drop("_block")
+        return replace(
+            self,
+            short=self.short.withColumns(columns(self._window())),
+            long=self.long and self.long.with_columns(columns, behind, ahead),
         )
-        return replace(self, short=short, long=long, has_holes=False)
 
-    def with_row_number(self, name: str, size: str = "series_rows") -> "Series":
-        """Add each row's place in its series, from 1, and the length of that series."""
+    def with_running_total(self, name: str, amount: Column, total: str) -> "Series":
+        """Add the sum of the non-null ``amount`` up to each row, and over its whole series."""
         window = self._window()
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        short = self.short.withColumns(
-            {name: F.row_number().over(window).cast("long"), size: F.count("*").over(whole)}
+        sums = {name: F.sum(amount).over(so_far(window)), total: F.sum(amount).over(whole)}
+        return replace(
+            self,
+            short=self.short.withColumns(sums),
+            long=self.long and self.long.with_running_total(name, amount, total),
         )
-        if self.long is None:
-            return replace(self, short=short)
 
-        long = self._consecutive().withColumn("_series", F.struct(*self.keys))
-        # One row per hot key, of which there are fewer than shuffle partitions.
-        extents = long.groupBy("_series").agg(
-            F.min(_POSITION).alias("_first"), F.count("*").alias(size)
-        )
-        long = (
-            long.join(F.broadcast(extents), "_series")
-            .withColumn(name, F.col(_POSITION) - F.col("_first") + 1)
-            .drop("_series", "_first")
-        )
-        return replace(self, short=short, long=long, has_holes=False)
-
-    def with_running_total(self, name: str, amount: Column) -> "Series":
-        """Add the sum of the non-null ``amount`` over the series up to and including each row."""
-        short = self.short.withColumn(name, F.sum(amount).over(so_far(self._window())))
-        if self.long is None:
-            return replace(self, short=short)
-
-        long = self.long.withColumn("_block", F.struct(*self.keys, self._block_at(0).alias("_at")))
-        blocks = so_far(Window.partitionBy(F.col("_block").dropFields("_at")).orderBy("_block._at"))
-        openings = (
-            long.groupBy("_block")
-            .agg(F.sum(amount).alias("_total"))
-            .select("_block", (F.sum("_total").over(blocks) - F.col("_total")).alias("_opening"))
-        )
-        in_block = so_far(Window.partitionBy("_block").orderBy(_POSITION))
-        long = (
-            long.join(openings, "_block")
-            .withColumn(name, F.col("_opening") + F.sum(amount).over(in_block))
-            .drop("_block", "_opening")
-        )
-        return replace(self, short=short, long=long)
+    def with_row_number(self, name: str, size: str = "series_rows") -> "Series":
+        """Add each row's place in its series, from 1, and the length of that series."""
+        return self.with_running_total(name, F.lit(1), size)
 
     def where(self, condition: Column) -> "Series":
         """Keep the matching rows. The others take no place in later frames."""
-        long = None if self.long is None else self.long.where(condition)
-        return replace(self, short=self.short.where(condition), long=long, has_holes=True)
+        long = self.long and _Blocks(self.keys, self.long.rows.where(condition))
+        return replace(self, short=self.short.where(condition), long=long)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """All series as one table again."""
-        if self.long is None:
-            return self.short.select(*columns)
-        return self.short.unionByName(self.long.drop(_POSITION)).select(*columns)
+        rows = self.short.unionByName(self.long.rows.drop("_block")) if self.long else self.short
+        return rows.select(*columns)
+
+    def select_sorted(self, *columns: Column | str) -> DataFrame:
+        """The same, sorted by the keys and the first order column, which must be selected."""
+        rows = self.select(*columns)
+        # A sort that needs a shuffle of its own samples its input, which would run windows twice.
+        settled = checkpoint(rows) if self.long else rows
+        return settled.orderBy(*_ascending([*self.keys, self.order[0]]))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_ascending(self.order))
 
-    def _block_at(self, offset: int) -> Column:
-        """The block that holds the row ``offset`` places after this one."""
-        block_rows = max(1, group_rows(self.short.sparkSession) // _BLOCKS_PER_GROUP)
-        return F.floor((F.col(_POSITION) + offset) / block_rows)
 
-    def _consecutive(self) -> DataFrame:
-        return _with_positions(self.long, [_POSITION]) if self.has_holes else self.long
+@dataclass(frozen=True)
+class _Blocks:
+    """Series laid end to end in blocks. Each ``_block`` is one partition, with its rows in order."""
+
+    keys: Sequence[str]
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Blocks":
+        """The input partition breaks ties, which lets a flood of identical rows span blocks."""
+        sort = [*keys, *_ascending(order)]
+        ranges = (
+            rows.withColumn("_block", F.spark_partition_id())
+            .repartitionByRange(shuffle_partitions(rows.sparkSession), *sort, "_block")
+            .sortWithinPartitions(*sort)
+        )
+        return cls(keys, ranges.withColumn("_block", F.spark_partition_id()))
+
+    def with_columns(self, columns: WindowColumns, behind: int, ahead: int) -> "_Blocks":
+        """Deal the rows into equal blocks, with copies in every block that reaches them."""
+        numbered, count = self._numbered
+        blocks = shuffle_partitions(numbered.sparkSession)
+
+        def block_at(offset: int) -> Column:
+            block = F.floor((F.col("_position") + offset) / (count // blocks + 1))
+            return F.greatest(F.least(block, F.lit(blocks - 1)), F.lit(0)).cast("int")
+
+        window = Window.partitionBy("_block", *self.keys).orderBy("_position")
+        return _Blocks(
+            self.keys,
+            numbered.withColumn("_block", F.explode(F.sequence(block_at(-ahead), block_at(behind))))
+            .repartitionById(blocks, "_block")
+            .sortWithinPartitions("_block", *self.keys, "_position")
+            .withColumns(columns(window))
+            .where(F.col("_block") == block_at(0))
+            .drop("_position"),
+        )
 
+    def with_running_total(self, name: str, amount: Column, total: str) -> "_Blocks":
+        """Sum within each block, starting from what the series' earlier blocks add up to."""
+        rows = self._fixed.withColumn("_series", F.struct(*self.keys))
+        series = Window.partitionBy("_series")
+        opening = F.sum("_sum").over(so_far(series.orderBy("_block"))) - F.col("_sum")
+        # At most one row per hot key and one per block; the shuffle partitions bound both.
+        openings = F.broadcast(
+            rows.groupBy("_series", "_block")
+            .agg(F.sum(amount).alias("_sum"))
+            .withColumns({"_opening": opening, total: F.sum("_sum").over(series)})
+        )
+        in_block = so_far(Window.partitionBy("_block", *self.keys).orderBy("_id"))
+        return _Blocks(
+            self.keys,
+            rows.join(openings, ["_series", "_block"])
+            .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+            .sortWithinPartitions("_block", *self.keys, "_id")
+            .withColumn(name, F.col("_opening") + F.sum(amount).over(in_block))
+            .drop("_series", "_sum", "_opening", "_id"),
+        )
 
-def _ascending(names: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in names]
+    @cached_property
+    def _fixed(self) -> DataFrame:
+        """The rows with ids that count up in each block, stored so that no retry renumbers them."""
+        return checkpoint(self.rows.withColumn("_id", F.monotonically_increasing_id()))
 
+    @cached_property
+    def _numbered(self) -> tuple[DataFrame, int]:
+        """The rows with a ``_position`` that runs on across the blocks, and their count."""
+        shifts, count = [0] * shuffle_partitions(self.rows.sparkSession), 0
+        extents = self._fixed.groupBy("_block").agg(F.min("_id"), F.count("*"))
+        for block, first_id, size in sorted(extents.collect()):
+            shifts[block], count = count - first_id, count + size
+        position = F.col("_id") + F.lit(shifts)[F.col("_block")]
+        return self._fixed.withColumn("_position", position).drop("_id", "_block"), count
 
-def _with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number all rows consecutively in ``order`` with a distributed sort.
-
-    The input partition breaks ties, which lets a flood of identical rows span several tasks. The
-    checkpoint fixes the generated ids, so a retried task cannot number rows differently.
-    """
-    pieces = shuffle_partitions(rows.sparkSession)
-    ordered = checkpoint(
-        rows.withColumn("_piece", F.spark_partition_id())
-        .repartitionByRange(pieces, *_ascending(order), "_piece")
-        .sortWithinPartitions(*_ascending(order))
-        .withColumns({"_piece": F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    )
-    extents = sorted(ordered.groupBy("_piece").agg(F.min(_POSITION), F.count("*")).collect())
-    starts = accumulate((count for _, _, count in extents), initial=0)
-    shifts = [0] * pieces
-    for (piece, first_id, _), start in zip(extents, starts):
-        shifts[piece] = start - first_id
-    shift = F.lit(shifts)[F.col("_piece")]
-    return ordered.withColumn(_POSITION, F.col(_POSITION) + shift).drop("_piece")
+
+def _ascending(names: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in names]

@@ -45,7 +45,7 @@ def landing_feed(spark: SparkSession, landing_root: str, files_per_batch: int) -
 def replay_rows(feed: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataFrame:
     """Deliver a stored feed to ``inbox`` as files that span ranges of ``arrival``, and stream it."""
     spark = feed.sparkSession
-    files_per_batch = math.ceil(feed.rdd.getNumPartitions() / batches) or 1
+    files_per_batch = max(1, feed.rdd.getNumPartitions())
     feed.repartitionByRange(files_per_batch * batches, arrival).write.parquet(inbox)
     return parquet_feed(spark, inbox, feed.schema, files_per_batch)
 

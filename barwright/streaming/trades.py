@@ -64,7 +64,7 @@ def maintain_volume_alerts(
 
     def apply(new: DataFrame, earlier: DataFrame, label: str) -> None:
         same_days = lookup(earlier, new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        raised = checkpoint(tape.volume_alerts(new.unionByName(same_days), baselines))
+        raised = checkpoint(tape.volume_alerts(checkpoint(new.unionByName(same_days)), baselines))
         alerts.upsert(raised, raised.select(*BAR_KEY), label)
 
     alerts = Table(trades.sparkSession, f"{path}/alerts", Layout.by_period(period))

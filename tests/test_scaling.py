@@ -63,7 +63,7 @@ def test_dropped_rows_take_no_place_in_numbers_totals_or_frames(rows):
     result = (
         Series.of(rows, ["key"], ["value"])
         .where(~F.col("value").between(50, 300))
-        .with_running_total("total", F.col("value"))
+        .with_running_total("total", F.col("value"), "grand_total")
         .with_row_number("place", "size")
         .with_columns(lambda w: {"before": F.lag("value").over(w)}, behind=1)
         .select("key", "place", "size", "total", "before")

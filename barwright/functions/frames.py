@@ -29,6 +29,11 @@ def so_far(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def all_rows(series: WindowSpec) -> WindowSpec:
+    """The whole series, without giving up the sort that other frames need."""
+    return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def trailing_mean(column: str, length: int, series: WindowSpec) -> Column:
     """The mean of the non-null values in the last ``length`` rows; null if there are none.
 
@@ -54,3 +59,14 @@ def trailing_mean(column: str, length: int, series: WindowSpec) -> Column:
 def trailing_deviation(column: Column | str, length: int, series: WindowSpec) -> Column:
     """The sample standard deviation of the last ``length`` rows; null below two values."""
     return F.stddev_samp(column).over(last_rows(series, length))
+
+
+def sorted_values(column: str, frame: WindowSpec) -> Column:
+    """The non-null values of a short frame as a sorted array."""
+    return F.sort_array(F.collect_list(column).over(frame))
+
+
+def middle_of(values: str) -> Column:
+    """The median of a column of ``sorted_values``; for an even count, the middle two's mean."""
+    array, count = F.col(values), F.size(values)
+    return (array[F.shiftright(count - 1, 1)] + array[F.shiftright(count, 1)]) / 2

@@ -66,7 +66,8 @@ def bar_anomaly_scores(bars: DataFrame, model_path: str) -> DataFrame:
         typical = F.median(F.when(size > 0, size)).over(Window.partitionBy("symbol"))
         return (F.signum(size) * F.log1p(F.abs(size) / typical)).alias(name)
 
-    aspects = checkpoint(bars.withColumns(sizes).select(*BAR_KEY, *map(against_own_median, ASPECTS)))
+    relative = map(against_own_median, ASPECTS)
+    aspects = checkpoint(bars.withColumns(sizes).select(*BAR_KEY, *relative))
     model = _fit(aspects)
     for _ in range(_REFITS):
         model = _fit(aspects.where(model.distance() <= UNUSUAL_DISTANCE))

@@ -113,7 +113,8 @@ def volatility_forecast(bars: DataFrame, output_path: str, cutoff: Day = "2024-0
     scored = examples.where(F.col("date") >= day(cutoff)).select(
         *BAR_KEY, "trailing_vol", "actual_vol", forecast.alias("forecast_vol")
     )
-    errors = {name: F.abs(F.col(f"{name}_vol") - F.col("actual_vol")) for name in ("forecast", "trailing")}
+    actual = F.col("actual_vol")
+    errors = {name: F.abs(F.col(f"{name}_vol") - actual) for name in ("forecast", "trailing")}
     _report(
         scored,
         output_path,
@@ -140,14 +141,14 @@ def _examples(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def _fit(
     learner: Predictor, examples: DataFrame, inputs: dict[str, Column], label: Column, cutoff: Day
 ) -> LinearModel:
-    """Fit on outcomes known before the cutoff. If they never vary, there are no weights to learn."""
+    """Fit on outcomes known before the cutoff. If they never vary, there is nothing to learn."""
     names = list(inputs)
     training = examples.where(F.col("known_on") < day(cutoff)).select(
         *names, label.cast("double").alias("label")
     )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        logger.warning("Too little history before %s to learn from; the forecast is constant", cutoff)
+        logger.warning("Too little history before %s; the forecast is constant", cutoff)
         return LinearModel(names, [0.0] * len(names), lowest or 0.0)
     fitted = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(training))
     return LinearModel(names, fitted.coefficients.toArray().tolist(), fitted.intercept)

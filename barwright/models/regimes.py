@@ -28,7 +28,7 @@ _DEGREES_OF_FREEDOM = 4
 
 @dataclass(frozen=True)
 class Regimes:
-    """The typical calm and turbulent day, how days scatter around both, and how often phases end."""
+    """The typical calm and turbulent day, the scatter around both, and how often phases end."""
 
     means: list[list[float]]
     covariance: list[list[float]]

@@ -6,7 +6,7 @@ symbols are searched exhaustively, and everyone probes as many cells as those ne
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -56,6 +56,13 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def _tile_sized(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut batches down so that their product with all centres stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), _TILE_SYMBOLS):
+            yield batch.iloc[start : start + _TILE_SYMBOLS]
+
+
 def _pick(vectors: DataFrame, count: int, purpose: str) -> pd.DataFrame:
     """A fixed number of vectors, the same on every run."""
     drawn = vectors.orderBy(F.xxhash64("symbol", F.lit(purpose)), "symbol").limit(count)
@@ -74,8 +81,10 @@ def _moved_centres(vectors: DataFrame, days: np.ndarray, centres: np.ndarray) ->
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def sums_per_centre(batch: pd.DataFrame) -> np.ndarray:
-        units, sums = _unit_rows(as_matrix(batch, days)), np.zeros_like(shared.value)
-        np.add.at(sums, (units @ shared.value.T).argmax(axis=1), units)
+        sums = np.zeros_like(shared.value)
+        for part in _tile_sized([batch]):
+            units = _unit_rows(as_matrix(part, days))
+            np.add.at(sums, (units @ shared.value.T).argmax(axis=1), units)
         return sums
 
     sums = sum_matrices(vectors, sums_per_centre, centres.shape)
@@ -90,7 +99,7 @@ def _with_nearest_cells(
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _tile_sized(batches):
             order = np.argsort(-as_matrix(batch, days) @ shared.value.T, axis=1, kind="stable")
             yield batch.assign(cells=list(order[:, :count].astype(np.int32)))
 
@@ -107,7 +116,7 @@ def _probes_needed(
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seekers, all_centres, cell_places = shared.value
-        for batch in batches:
+        for batch in _tile_sized(batches):
             found = _nearest(seekers, batch, peers)
             homes = (as_matrix(batch, days) @ all_centres.T).argmax(axis=1)
             seeker = pd.Index(seekers["symbol"]).get_indexer(found["symbol"])

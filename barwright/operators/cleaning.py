@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.frames import by_symbol
+from barwright.functions.frames import by_symbol, middle_of, so_far, sorted_values
+from barwright.functions.indicators import previous_close
 from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
 from barwright.scaling.joins import lookup
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES
@@ -111,15 +112,34 @@ def with_broken_rules(stored: DataFrame, sessions: DataFrame, listings: DataFram
 def price_outliers(bars: DataFrame, neighbours: int = 5, factor: float = 2) -> DataFrame:
     """Closes more than ``factor`` times above or below the median of the bars around them."""
     around = by_symbol().rowsBetween(-neighbours, neighbours)
-    closes, count = F.col("closes"), F.size("closes")
-    median = (closes[F.shiftright(count - 1, 1)] + closes[F.shiftright(count, 1)]) / 2
     return (
-        bars.withColumn("closes", F.sort_array(F.collect_list("close_price").over(around)))
-        .select(*BAR_KEY, "close_price", median.alias("median_close"))
+        bars.withColumn("closes", sorted_values("close_price", around))
+        .select(*BAR_KEY, "close_price", middle_of("closes").alias("median_close"))
         .withColumn("ratio", F.col("close_price") / F.col("median_close"))
         .where(~F.col("ratio").between(1 / factor, factor))
     )
 
 
+def flat_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """Runs of at least ``min_bars`` equal closes: halts, or a vendor repeating its last price.
+
+    They matter because they pull volatility to 0 and, once they fill its frame, the RSI to 100.
+    ``idle_bars`` counts the run's bars that show no volume.
+    """
+    series = by_symbol()
+    moved = ~F.col("close_price").eqNullSafe(previous_close(series))
+    return (
+        bars.withColumn("start_date", F.max(F.when(moved, F.col("date"))).over(so_far(series)))
+        .groupBy("symbol", "start_date", "close_price")
+        .agg(
+            F.max("date").alias("end_date"),
+            F.count("*").alias("bars"),
+            (F.count("*") - F.count_if(F.col("volume") > 0)).alias("idle_bars"),
+        )
+        .where(F.col("bars") >= min_bars)
+        .select("symbol", "start_date", "end_date", "close_price", "bars", "idle_bars")
+    )
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)

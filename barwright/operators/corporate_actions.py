@@ -80,3 +80,25 @@ def symbol_lineage(listings: DataFrame, actions: DataFrame, stored: DataFrame) -
     return lookup(members, starts, ["current_symbol"]).select(
         "symbol", "current_symbol", "hops", "history_start"
     )
+
+
+def continuous_history(bars: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Each company's closes as one series under its current ticker, ready for the indicators.
+
+    ``traded_as`` is the ticker that a bar was stored under. Where several of a company's tickers
+    have a bar on one day, the one fewest renames from the current ticker wins, then the smallest.
+    """
+    names = lineage.select("symbol", "current_symbol", "hops")
+    candidate = F.struct(F.coalesce("hops", F.lit(0)), "symbol", "close_price", "volume")
+    return (
+        bars.join(names, "symbol", "left")
+        .groupBy(F.coalesce("current_symbol", "symbol").alias("company"), "date")
+        .agg(F.min(candidate).alias("bar"))
+        .select(
+            F.col("company").alias("symbol"),
+            "date",
+            "bar.close_price",
+            "bar.volume",
+            F.col("bar.symbol").alias("traded_as"),
+        )
+    )

@@ -14,10 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.indicators import daily_returns
+from barwright.functions.indicators import SESSIONS_PER_YEAR
+from barwright.operators.indicators import daily_returns, with_daily_return
 from barwright.operators.return_vectors import as_matrix, days_in, return_vectors
 from barwright.operators.universe import held_by_lists
 from barwright.scaling.graphs import connected_components
+from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import lookup
 from barwright.schemas import BAR_KEY
 from barwright.session import checkpoint, shuffle_partitions
@@ -25,7 +27,7 @@ from barwright.session import checkpoint, shuffle_partitions
 BLOCK_SYMBOLS = 512
 
 # Below this share of the sum of squares, a variance from raw sums is mostly rounding error.
-_RELIABLE_VARIANCE = 1e-4
+_NOISE_SHARE = 1e-4
 
 
 class Pairs(NamedTuple):
@@ -58,7 +60,7 @@ def watchlist_correlations(
         )
 
     schema = "list_id long, symbol_a string, symbol_b string, days long, correlation double"
-    return _over_tiles(members, "list_id", block_symbols, report, schema)
+    return _over_tiles(checkpoint(members), "list_id", block_symbols, report, schema)
 
 
 def correlation_clusters(
@@ -73,8 +75,9 @@ def correlation_clusters(
     ``cluster`` is the group's smallest symbol. A tile reports one row per linked symbol, with its
     number of links and the smallest symbol they connect it to there, however dense the links are.
     """
-    industries = listings.where(F.col("industry").isNotNull()).select("symbol", "industry")
-    vectors = return_vectors(daily_returns(bars)).where(F.size("days") >= min_days)
+    vectors = return_vectors(with_daily_return(bars))
+    symbols = checkpoint(vectors.join(listings.select("symbol", "industry"), "symbol", "left"))
+    members = symbols.where(F.col("industry").isNotNull() & (F.size("days") >= min_days))
 
     def summarise(tile: pd.DataFrame) -> pd.DataFrame:
         pairs = _correlate(tile, min_days)
@@ -84,15 +87,13 @@ def correlation_clusters(
         anchors = pairs.symbols[_smallest_connected(len(tile), a, b)]
         return pd.DataFrame({"a": pairs.symbols, "b": anchors, "links": links})[links > 0]
 
-    members = vectors.join(industries, "symbol")
     linked = checkpoint(
         _over_tiles(members, "industry", block_symbols, summarise, "a string, b string, links long")
     )
     links = linked.groupBy(F.col("a").alias("symbol")).agg(F.sum("links").alias("links"))
     roots = connected_components(linked).withColumnRenamed("node", "symbol")
     clustered = checkpoint(
-        bars.select("symbol")
-        .distinct()
+        symbols.select("symbol")
         .join(links, "symbol", "left")
         .join(roots, "symbol", "left")
         .select("symbol", F.coalesce("root", "symbol").alias("cluster"), "links")
@@ -111,11 +112,11 @@ def _over_tiles(
     schema: str,
 ) -> DataFrame:
     """Run ``compute`` on tiles such that any two members of a group meet in exactly one."""
-    members = checkpoint(members)
+    crowded = find_hot_keys(members, [group], fan_out=SESSIONS_PER_YEAR)
     blocks = members.groupBy(group).agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
     tile = [group, "low_block", "high_block"]
     return (
-        lookup(members, blocks, [group], "inner")
+        lookup(members, blocks, [group], "inner", crowded)
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns(
@@ -149,7 +150,7 @@ def _correlate(tile: pd.DataFrame, min_days: int) -> Pairs:
 
     rows, columns = np.nonzero(wanted)
     a, b = np.minimum(left[rows], right[columns]), np.maximum(left[rows], right[columns])
-    shaky = (spread_x < _RELIABLE_VARIANCE * squares_x) | (spread_y < _RELIABLE_VARIANCE * squares_y)
+    shaky = (spread_x < _NOISE_SHARE * squares_x) | (spread_y < _NOISE_SHARE * squares_y)
     for pair in np.flatnonzero(shaky):
         correlation[pair] = _centred_correlation(returns[[a[pair], b[pair]]])
     return Pairs(tile["symbol"].to_numpy(), a, b, days.astype(np.int64), correlation.clip(-1, 1))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.frames import by_symbol, so_far, trailing_deviation, trailing_mean
+from barwright.functions.frames import by_symbol, trailing_deviation, trailing_mean
 from barwright.functions.indicators import (
     close_change,
     daily_return_pct,
@@ -20,11 +20,17 @@ from barwright.functions.rounding import rounded
 from barwright.functions.times import enclosing_periods
 from barwright.schemas import BAR_KEY
 
+LONGEST_FRAME = 50
+
+
+def with_daily_return(bars: DataFrame) -> DataFrame:
+    """Add ``daily_return`` as a fraction; null on a symbol's first bar."""
+    return bars.withColumn("daily_return", F.col("close_price") / previous_close(by_symbol()) - 1)
+
 
 def daily_returns(bars: DataFrame) -> DataFrame:
-    """Every bar but a symbol's first, with ``daily_return`` as a fraction."""
-    daily_return = F.col("close_price") / previous_close(by_symbol()) - 1
-    return bars.withColumn("daily_return", daily_return).where(F.col("daily_return").isNotNull())
+    """Every bar that has a ``daily_return``."""
+    return with_daily_return(bars).where(F.col("daily_return").isNotNull())
 
 
 def rounded_average(length: int) -> Column:
@@ -43,30 +49,40 @@ def rounded_averages(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, "close_price", *averages)
 
 
+def _price_indicators() -> dict[str, Column]:
+    series = by_symbol()
+    return {
+        "ma_20": trailing_mean("close_price", 20, series),
+        "ma_50": trailing_mean("close_price", 50, series),
+        "daily_return_pct": daily_return_pct(series),
+        "volatility_20d": trailing_deviation(daily_return_pct(series), 20, series),
+        "rsi_14": simple_rsi(close_change(series), 14, series),
+    }
+
+
 def feature_table(bars: DataFrame) -> DataFrame:
     """One wide row per bar with every core indicator, unrounded."""
-    series = by_symbol()
-    return bars.select(
-        *BAR_KEY,
-        "close_price",
-        "volume",
-        trailing_mean("close_price", 20, series).alias("ma_20"),
-        trailing_mean("close_price", 50, series).alias("ma_50"),
-        daily_return_pct(series).alias("daily_return_pct"),
-        trailing_deviation(daily_return_pct(series), 20, series).alias("volatility_20d"),
-        simple_rsi(close_change(series), 14, series).alias("rsi_14"),
-        trailing_mean("volume", 30, series).alias("avg_vol_30d"),
-    ).withColumn("vol_ratio", F.try_divide("volume", "avg_vol_30d"))
+    baseline = trailing_mean("volume", 30, by_symbol())
+    return (
+        bars.select(*BAR_KEY, "close_price", "volume")
+        .withColumns({**_price_indicators(), "avg_vol_30d": baseline})
+        .withColumn("vol_ratio", F.try_divide("volume", "avg_vol_30d"))
+    )
 
 
-def latest_indicators(closes: DataFrame) -> DataFrame:
-    """The price indicators of each symbol's latest bar, computed from its last 50 bars only."""
+def with_age(bars: DataFrame) -> DataFrame:
+    """Add ``age``, which counts a symbol's bars from 1 at the latest."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    recent = closes.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 50)
+    return bars.withColumn("age", F.row_number().over(newest_first))
+
+
+def latest_indicators(closes: DataFrame) -> DataFrame:
+    """The price indicators of each symbol's latest bar, computed on the bars in its frames only."""
     return (
-        feature_table(recent.withColumn("volume", F.lit(None).cast("long")))
-        .withColumn("is_latest", F.lead("date").over(by_symbol()).isNull())
-        .where("is_latest")
+        with_age(closes)
+        .where(F.col("age") <= LONGEST_FRAME)
+        .withColumns(_price_indicators())
+        .where(F.col("age") == 1)
         .select(*BAR_KEY, "close_price", "ma_20", "ma_50", "volatility_20d", "rsi_14")
     )
 

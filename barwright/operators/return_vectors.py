@@ -19,7 +19,8 @@ def return_vectors(returns: DataFrame, keys: Sequence[str] = ("symbol",)) -> Dat
 
     A key has at most one return per day, so the calendar bounds the arrays.
     """
-    entry = F.struct(F.unix_date("date").alias("day"), "daily_return")
+    value = F.col("daily_return")
+    entry = F.when(value.isNotNull(), F.struct(F.unix_date("date").alias("day"), value))
     return (
         returns.groupBy(*keys)
         .agg(F.collect_list(entry).alias("entries"))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.frames import by_symbol, so_far, trailing_mean
+from barwright.functions.frames import all_rows, by_symbol, so_far, trailing_mean
 from barwright.functions.indicators import (
     daily_return_pct,
     percent_change,
@@ -98,13 +98,12 @@ def spike_forward_returns(
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, with peak, trough and recovery dates."""
     series, close, date = by_symbol(), F.col("close_price"), F.col("date")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     depth = F.struct((close / F.col("peak")).alias("ratio"), "date", "peak")
     fell = F.col("trough.ratio") < 1
     at_peak = fell & (close >= F.col("trough.peak"))
     return (
         bars.withColumn("peak", F.max(close).over(so_far(series)))
-        .withColumn("trough", F.min(depth).over(whole))
+        .withColumn("trough", F.min(depth).over(all_rows(series)))
         .groupBy("symbol")
         .agg(
             (100 * (1 - F.min("trough.ratio"))).alias("drawdown_pct"),

@@ -40,7 +40,7 @@ def ema_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -
 
 
 def wilder_rsi(bars: DataFrame, period: int = 14) -> DataFrame:
-    """The RSI with Wilder's smoothing, seeded by the plain means of the first ``period`` changes."""
+    """The RSI with Wilder's smoothing, seeded by the means of the first ``period`` changes."""
     history, change, seen = so_far(by_symbol()), F.col("change"), F.col("changes_seen")
     moves = {"gain": F.greatest(change, F.lit(0.0)), "loss": F.greatest(-change, F.lit(0.0))}
     seeded = (

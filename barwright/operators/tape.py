@@ -7,7 +7,7 @@ trade, never of its report, so a late report counts on the day it traded.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.frames import by_symbol, so_far, trailing_mean
+from barwright.functions.frames import by_symbol, middle_of, so_far, sorted_values, trailing_mean
 from barwright.functions.indicators import daily_return_pct, percent_change
 from barwright.functions.times import day, interval_start
 from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
@@ -127,21 +127,41 @@ def realized_volatility(trades: DataFrame, sessions: DataFrame, minutes: int = 5
     )
 
 
-def trade_moving_averages(trades: DataFrame) -> DataFrame:
-    """The 20- and 50-trade mean price, and whether a trade is over twice the 30-trade mean size."""
-    series = (
+def _trade_series(trades: DataFrame) -> Series:
+    """Each symbol's valid trades across all days. Copies are adjacent, so the sort exposes them."""
+    return (
         Series.of(usable_trades(trades).drop("date"), ["symbol"], TRADE_ORDER)
         .with_columns(lambda w: {"id_before": F.lag("trade_id").over(w)}, behind=1)
         .where(~F.col("trade_id").eqNullSafe(F.col("id_before")))
     )
-    return series.with_columns(
+
+
+def trade_outliers(trades: DataFrame, neighbours: int = 5, factor: float = 2) -> DataFrame:
+    """Trades priced more than ``factor`` times above or below the median of those around them."""
+    framed = _trade_series(trades).with_columns(
+        lambda w: {"prices": sorted_values("price", w.rowsBetween(-neighbours, neighbours))},
+        behind=neighbours,
+        ahead=neighbours,
+    )
+    median = middle_of("prices").alias("median_price")
+    return (
+        framed.select("trade_id", "symbol", "traded_at", "price", median)
+        .withColumn("ratio", F.col("price") / F.col("median_price"))
+        .where(~F.col("ratio").between(1 / factor, factor))
+    )
+
+
+def trade_moving_averages(trades: DataFrame) -> DataFrame:
+    """The 20- and 50-trade mean price, and whether a trade is over twice the 30-trade mean size."""
+    framed = _trade_series(trades).with_columns(
         lambda w: {
             "ma_20": trailing_mean("price", 20, w),
             "ma_50": trailing_mean("price", 50, w),
             "spike": F.col("shares") > 2 * trailing_mean("shares", 30, w),
         },
         behind=49,
-    ).select("trade_id", "symbol", "traded_at", "price", "ma_20", "ma_50", "spike")
+    )
+    return framed.select("trade_id", "symbol", "traded_at", "price", "ma_20", "ma_50", "spike")
 
 
 def trades_against_prior_bar(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -202,24 +222,31 @@ def reconcile_trades_to_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def volume_baselines(bars: DataFrame) -> DataFrame:
-    """``avg_vol_30d`` as it stands after each bar."""
-    return bars.select(*BAR_KEY, trailing_mean("volume", 30, by_symbol()).alias("avg_vol_30d"))
+    """``avg_vol_30d`` as it stands after each bar, and the last day on which it still applies."""
+    return bars.select(
+        *BAR_KEY,
+        trailing_mean("volume", 30, by_symbol()).alias("avg_vol_30d"),
+        F.lead("date").over(by_symbol()).alias("applies_to"),
+    )
 
 
 def volume_alerts(valid: DataFrame, baselines: DataFrame, factor: float = 2) -> DataFrame:
     """The valid trade that takes a symbol's volume for the day past ``factor`` times its baseline.
 
-    Daily totals decide which days have an alert, so only those days' trades are sorted.
+    Baselines that lapsed before the first trade are filtered out at their scan. Daily totals then
+    decide which days have an alert, so only those days' trades are sorted.
     """
+    (first_day,) = valid.agg(F.min("date")).first()
+    in_force = baselines.where(F.isnull("applies_to") | (F.col("applies_to") >= day(first_day)))
     threshold = factor * F.col("avg_vol_30d")
     totals = valid.groupBy(*BAR_KEY).agg(F.sum("shares").alias("total"))
-    alerted = as_of(totals, baselines).where((threshold > 0) & (F.col("total") > threshold))
+    alerted = as_of(totals, in_force).where((threshold > 0) & (F.col("total") > threshold))
     busy = find_hot_keys(valid, BAR_KEY)
-    candidates = lookup(valid, alerted.drop("total"), BAR_KEY, "inner", busy)
+    candidates = lookup(valid, alerted.drop("total", "applies_to"), BAR_KEY, "inner", busy)
     running = F.col("volume_so_far")
     return (
         Series.of(candidates, BAR_KEY, TRADE_ORDER, busy)
-        .with_running_total("volume_so_far", F.col("shares"), "total")
+        .with_running_total("volume_so_far", F.col("shares"))
         .where((running > threshold) & (running - F.col("shares") <= threshold))
         .select(*BAR_KEY, "trade_id", "traded_at", "volume_so_far", "avg_vol_30d")
     )

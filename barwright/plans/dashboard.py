@@ -25,7 +25,7 @@ def dashboard_refresh(
     if symbol is None:
         (symbol,) = directory.agg(F.min("symbol")).first()
 
-    named = directory.where(F.col("symbol").isNotNull()).select("symbol", F.lit("all").alias("list"))
+    named = directory.select("symbol", F.lit("all").alias("list")).dropna()
     positions = Series.of(named, ["list"], ["symbol"]).with_row_number("position")
     bounds = directory.agg(
         F.min("earliest").alias("min_date"), F.max("latest").alias("max_date")
@@ -37,11 +37,11 @@ def dashboard_refresh(
         "rsi": charts.rsi_view(),
         "volume": charts.volume_view(),
     }
-    shown = F.lit(symbol).cast("string")
+    shown = F.lit(symbol).cast("string").alias("symbol")
     return combine_bars(
         _section("symbols", _measures(positions.select("symbol", "position"))),
         _section("bounds", bounds),
-        *(_section(name, _measures(view).withColumn("symbol", shown)) for name, view in views.items()),
+        *(_section(name, _measures(view.select("*", shown))) for name, view in views.items()),
         _section("compare", _measures(compare_symbols(stored, start, end))),
     )
 
@@ -56,7 +56,8 @@ def _measures(table: DataFrame) -> DataFrame:
 
 def _section(name: str, rows: DataFrame) -> DataFrame:
     def or_null(column: str, data_type: str) -> Column:
-        return (F.col(column) if column in rows.columns else F.lit(None).cast(data_type)).alias(column)
+        value = F.col(column) if column in rows.columns else F.lit(None).cast(data_type)
+        return value.alias(column)
 
     return rows.select(
         F.lit(name).alias("section"),

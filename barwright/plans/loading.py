@@ -61,7 +61,7 @@ def read_bars_csv(spark: SparkSession, landing_root: str, report_path: str) -> L
 
     The tables ``quarantine`` and ``empty_folders`` are written under ``report_path``.
     """
-    files = checkpoint(list_files(spark, landing_root))
+    files = list_files(spark, landing_root)
     lines = checkpoint(landing.chosen_lines(files))
     empty = _folders(files).where(~F.col("has_files")).select("folder")
     return LandingRead(
@@ -80,7 +80,7 @@ def reload_table(
     earlier rows. Folders are spread over ``buckets`` partitions when the table is created, and a
     load rewrites only those of the folders it loads.
     """
-    files = checkpoint(list_files(spark, landing_root))
+    files = list_files(spark, landing_root)
     lines = checkpoint(landing.chosen_lines(files))
     status = (
         F.when(~F.col("has_files"), "no_files")

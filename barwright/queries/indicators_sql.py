@@ -51,7 +51,8 @@ def _smoothed(value: str, decay: str, first: str) -> str:
     return f"pow({decay}, place) * sum({weight} * {value}) OVER series"
 
 
-_PLACED = f"{INDICATORS}, placed AS (SELECT *, count(change) OVER series AS place FROM moves {BY_DATE})"
+_PLACED = f"""{INDICATORS},
+placed AS (SELECT *, count(change) OVER series AS place FROM moves {BY_DATE})"""
 
 EMA_MACD = f"""
 WITH {_PLACED}, averaged AS (
@@ -93,7 +94,8 @@ FROM entered GROUP BY ALL"""
 RSI_EPISODES = f"""
 WITH {INDICATORS}, runs AS (
     SELECT *, date = max(date) OVER (PARTITION BY symbol) AS is_last,
-           row_number() OVER series - row_number() OVER (PARTITION BY symbol, zone ORDER BY date) AS run
+           row_number() OVER series
+           - row_number() OVER (PARTITION BY symbol, zone ORDER BY date) AS run
     FROM (SELECT *, {ZONE} AS zone FROM published) {BY_DATE}
 )
 SELECT symbol, min(date) AS start_date, max(date) AS end_date, zone, count(*) AS bars,

@@ -39,8 +39,13 @@ def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor.download_audit(read_input(spark, data_dir, "vendor_frames"))
 
 
+def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each superseded download the vendor has restated since."""
+    return vendor.vendor_restatements(read_input(spark, data_dir, "vendor_frames"))
+
+
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes of every usable download in the seven standard columns, as the vendor sent them."""
+    """The quotes of every usable download in the seven standard columns, unadjusted."""
     frames = vendor.usable_frames(read_input(spark, data_dir, "vendor_frames"))
     return ingest.normalize_bars(vendor.vendor_quotes(frames), keep=["frame_id"])
 
@@ -126,6 +131,8 @@ def write_symbol_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _export(spark, data_dir, work_dir, PER_SYMBOL).read()
 
 
-def write_combined_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def write_combined_csv(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Export only the combined CSV dataset, and read it back."""
     return _export(spark, data_dir, work_dir, COMBINED).read()

@@ -44,6 +44,18 @@ SELECT frame_id, ticker, status, len(quotes) AS "rows",
        list_min([q.date FOR q IN quotes]) AS earliest, list_max([q.date FOR q IN quotes]) AS latest
 FROM frames"""
 
+VENDOR_RESTATEMENTS = f"""
+WITH {_QUOTES}, compared AS (
+    SELECT *,
+           max(close_price) FILTER (status = 'current') OVER (PARTITION BY symbol, date) AS newest,
+           abs(newest / close_price - 1) AS change
+    FROM adjusted WHERE close_price > 0 AND date IS NOT NULL
+)
+SELECT frame_id, symbol AS ticker, count(*) AS shared_rows,
+       count(*) FILTER (change > 1e-4) AS restated_rows,
+       max(date) FILTER (change > 1e-4) AS last_restated, 100 * max(change) AS max_change_pct
+FROM compared WHERE status = 'superseded' AND newest IS NOT NULL GROUP BY ALL"""
+
 NORMALIZE_BARS = f"WITH {_QUOTES} SELECT {COLUMNS}, frame_id FROM quoted"
 
 ADJUST_PRICES = f"WITH {_QUOTES} SELECT {COLUMNS}, frame_id FROM adjusted"
@@ -57,7 +69,8 @@ _LAST_ROW = f"{BY_PLACE} QUALIFY place = max(place) OVER (PARTITION BY symbol)"
 DOWNLOAD_TO_FEATURES = f"""
 WITH landed AS ({LAND_VENDOR_DOWNLOADS}), steps AS {steps("landed", "symbol")}
 SELECT * FROM (
-    SELECT symbol, {COVERAGE}, {rounded("avg(close_price)", 2)} AS avg_close FROM landed GROUP BY ALL
+    SELECT symbol, {COVERAGE}, {rounded("avg(close_price)", 2)} AS avg_close
+    FROM landed GROUP BY ALL
 )
 LEFT JOIN (SELECT symbol, {AVERAGES} FROM steps {_LAST_ROW}) USING (symbol)
 LEFT JOIN (
@@ -73,7 +86,8 @@ files AS (
     SELECT *, is_ticker OR (is_combined AND NOT bool_or(is_ticker) OVER siblings) AS chosen,
            bool_or(is_ticker) OVER siblings AND bool_or(is_combined) OVER siblings AS has_both
     FROM (
-        SELECT *, ends_with(file_name, '.csv') AND NOT contains(file_name, 'all_stocks') AS is_ticker,
+        SELECT *,
+               ends_with(file_name, '.csv') AND NOT contains(file_name, 'all_stocks') AS is_ticker,
                file_name = 'all_stocks.csv' AS is_combined
         FROM landing_files
     )

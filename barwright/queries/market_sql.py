@@ -37,8 +37,8 @@ FROM ranked GROUP BY ALL"""
 SECTOR_COMPARISON = f"""
 WITH {BARS}, changes AS (
     SELECT *, year(date)::INT AS year,
-           close_price / lag(close_price) OVER (PARTITION BY symbol, year(date) ORDER BY date) AS growth
-    FROM bars
+           close_price / lag(close_price) OVER same_year AS growth
+    FROM bars WINDOW same_year AS (PARTITION BY symbol, year(date) ORDER BY date)
 ), yearly AS (
     SELECT symbol, coalesce(sector, 'unknown') AS sector, year, sum(volume) AS volume,
            sqrt(252) * stddev_samp(100 * (growth - 1)) AS volatility
@@ -64,7 +64,7 @@ WITH RECURSIVE {INDICATORS}, peers AS (
     SELECT symbol, industry, date, ret FROM moves JOIN listings USING (symbol) WHERE ret IS NOT NULL
 ), linked AS (
     SELECT a.symbol, b.symbol AS peer
-    FROM peers a JOIN peers b ON a.industry = b.industry AND a.date = b.date AND a.symbol <> b.symbol
+    FROM peers a JOIN peers b USING (industry, date) WHERE a.symbol <> b.symbol
     GROUP BY ALL HAVING count(*) >= 60 AND corr(a.ret, b.ret) BETWEEN 0.7 AND 2
 ), reached AS (
     SELECT symbol, symbol AS member FROM bars
@@ -84,12 +84,24 @@ WITH RECURSIVE renames AS (
     FROM listings
     UNION ALL
     SELECT w.symbol, new_symbol, ex_date, hops + 1
-    FROM walk w JOIN renames r ON reached = r.symbol AND reached_on >= since AND reached_on < ex_date
+    FROM walk w
+    JOIN renames r ON reached = r.symbol AND reached_on >= since AND reached_on < ex_date
 ), ends AS (
-    SELECT symbol, arg_max(reached, hops) AS current_symbol, max(hops) AS hops FROM walk GROUP BY ALL
+    SELECT symbol, arg_max(reached, hops) AS current_symbol, max(hops) AS hops
+    FROM walk GROUP BY ALL
 )
-SELECT symbol, current_symbol, hops, min(earliest) OVER (PARTITION BY current_symbol) AS history_start
-FROM ends LEFT JOIN (SELECT symbol, min(date) AS earliest FROM stock_bars GROUP BY ALL) USING (symbol)"""
+SELECT symbol, current_symbol, hops,
+       min(earliest) OVER (PARTITION BY current_symbol) AS history_start
+FROM ends
+LEFT JOIN (SELECT symbol, min(date) AS earliest FROM stock_bars GROUP BY ALL) USING (symbol)"""
+
+CONTINUOUS_HISTORY = f"""
+WITH {BARS}, renamed AS (
+    SELECT *, coalesce(current_symbol, symbol) AS company, symbol AS traded_as
+    FROM bars LEFT JOIN ({SYMBOL_LINEAGE}) USING (symbol)
+)
+SELECT company AS symbol, date, close_price, volume, traded_as FROM renamed
+QUALIFY row_number() OVER (PARTITION BY company, date ORDER BY coalesce(hops, 0), traded_as) = 1"""
 
 SELECT_UNIVERSE = f"""
 SELECT list_id, {COLUMNS} FROM (

@@ -12,14 +12,18 @@ from barwright.sources.landing import FILE_KEY
 from barwright.sources.tables import Table
 from barwright.streaming import feeds, landing, trades, updates
 
+# A replayed batch spans weeks rather than seconds, so its tables get wider partitions.
+_TRADE_PERIOD, _UPDATE_PERIOD = "month", "year"
 
-def _trades(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return feeds.replay_rows(read_input(spark, data_dir, "trades"), "reported_at", f"{folder}/inbox")
 
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_input(spark, data_dir, "trades")
+    return feeds.replay_rows(feed, "reported_at", new_work_folder(spark))
 
-def _updates(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_input(spark, data_dir, "bar_updates")
-    return feeds.replay_rows(feed, "update_id", f"{folder}/inbox")
+    return feeds.replay_rows(feed, "update_id", new_work_folder(spark))
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,34 +38,36 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily bars current from the tape, despite redelivered and late trades."""
-    folder = new_work_folder(spark)
-    trades.maintain_daily_bars(_trades(spark, data_dir, folder), folder).awaitTermination()
+    feed, folder = _trades(spark, data_dir), new_work_folder(spark)
+    trades.maintain_daily_bars(feed, folder, period=_TRADE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/bars").read().select(*BAR_COLUMNS, "trade_count", "vwap")
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a symbol's volume for the day passes twice its 30-day average."""
-    folder, bars = new_work_folder(spark), closing_bars(spark, data_dir)
-    trades.maintain_volume_alerts(_trades(spark, data_dir, folder), bars, folder).awaitTermination()
+    feed, folder = _trades(spark, data_dir), new_work_folder(spark)
+    bars = closing_bars(spark, data_dir)
+    trades.maintain_volume_alerts(feed, bars, folder, period=_TRADE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/alerts").read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each venue's late reports and unusable trades over sliding hours."""
-    folder = new_work_folder(spark)
-    trades.maintain_feed_health(_trades(spark, data_dir, folder), folder).awaitTermination()
+    feed, folder = _trades(spark, data_dir), new_work_folder(spark)
+    trades.maintain_feed_health(feed, folder, period=_TRADE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/windows").read()
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current bars from a feed in which old versions can follow new ones."""
-    folder = new_work_folder(spark)
-    updates.maintain_bars(_updates(spark, data_dir, folder), folder).awaitTermination()
+    feed, folder = _updates(spark, data_dir), new_work_folder(spark)
+    updates.maintain_bars(feed, folder, period=_UPDATE_PERIOD).awaitTermination()
     return updates.current_bars(spark, folder)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each symbol's latest indicators current as new, late and corrected bars arrive."""
-    folder, bars = new_work_folder(spark), closing_bars(spark, data_dir)
-    updates.maintain_indicators(_updates(spark, data_dir, folder), bars, folder).awaitTermination()
+    feed, folder = _updates(spark, data_dir), new_work_folder(spark)
+    bars = closing_bars(spark, data_dir)
+    updates.maintain_indicators(feed, bars, folder, period=_UPDATE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/indicators").read()

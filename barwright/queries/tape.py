@@ -32,6 +32,11 @@ def trade_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape.trade_moving_averages(_trades(spark, data_dir))
 
 
+def trade_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misprinted trades, whose price would otherwise become a bar's high or low."""
+    return tape.trade_outliers(_trades(spark, data_dir))
+
+
 def trades_against_prior_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the last daily close and 20-day average known before its day."""
     return tape.trades_against_prior_bar(_trades(spark, data_dir), closing_bars(spark, data_dir))
@@ -45,7 +50,8 @@ def reconcile_trades_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def back_adjust_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded closes adjusted for later splits and dividends."""
     actions = read_input(spark, data_dir, "corporate_actions")
-    return corporate_actions.back_adjust_closes(tape.daily_closes(_trades(spark, data_dir)), actions)
+    closes = tape.daily_closes(_trades(spark, data_dir))
+    return corporate_actions.back_adjust_closes(closes, actions)
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

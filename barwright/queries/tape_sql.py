@@ -32,6 +32,15 @@ SELECT trade_id, symbol, traded_at, price, avg(price) {last(20)} AS ma_20,
        avg(price) {last(50)} AS ma_50, shares > 2 * avg(shares) {last(30)} AS spike
 FROM valid WINDOW series AS (PARTITION BY symbol ORDER BY traded_at, trade_id)"""
 
+TRADE_OUTLIERS = f"""
+WITH {VALID_TRADES}
+SELECT *, price / median_price AS ratio FROM (
+    SELECT trade_id, symbol, traded_at, price, median(price) OVER around AS median_price FROM valid
+    WINDOW around AS (
+        PARTITION BY symbol ORDER BY traded_at, trade_id ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING
+    )
+) WHERE ratio > 2 OR ratio < 0.5"""
+
 TRADES_AGAINST_PRIOR_BAR = f"""
 WITH {VALID_TRADES}, {INDICATORS}
 SELECT trade_id, t.symbol, price, b.date AS prior_date, close_price AS prior_close,

@@ -35,6 +35,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.price_outliers(closing_bars(spark, data_dir))
 
 
+def flat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more equal closes, which distort volatility and the RSI."""
+    return cleaning.flat_runs(closing_bars(spark, data_dir))
+
+
 def dedupe_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the bar table with one row per symbol and date, noting where copies disagreed."""
     return upkeep.dedupe_bars(stored_bars(spark, data_dir), work_folder(spark, work_dir))

@@ -16,13 +16,15 @@ WITH counted AS (SELECT *, count(*) OVER (PARTITION BY symbol, date) AS copies F
 SELECT * FROM (
     SELECT unnest([
         if(symbol IS NULL OR date IS NULL, 'missing_key', NULL),
-        if(open_price + high_price + low_price + close_price + volume IS NULL, 'missing_value', NULL),
+        if(open_price + high_price + low_price + close_price + volume IS NULL,
+           'missing_value', NULL),
         if(open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0,
            'nonpositive_price', NULL),
         if(volume < 0, 'negative_volume', NULL),
         if(high_price < open_price OR high_price < close_price OR high_price < low_price
            OR low_price > open_price OR low_price > close_price, 'bad_range', NULL),
-        if(date IS NOT NULL AND date NOT IN (SELECT date FROM market_sessions), 'off_calendar', NULL),
+        if(date IS NOT NULL AND date NOT IN (SELECT date FROM market_sessions),
+           'off_calendar', NULL),
         if(symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM listings), 'unlisted', NULL),
         if(symbol IS NOT NULL AND date IS NOT NULL AND copies > 1, 'repeated_key', NULL)
     ]) AS rule, {COLUMNS} FROM counted
@@ -32,17 +34,29 @@ PRICE_OUTLIERS = f"""
 WITH {BARS}
 SELECT *, close_price / median_close AS ratio FROM (
     SELECT symbol, date, close_price,
-           median(close_price) OVER (series ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS median_close
+           median(close_price) OVER (series ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+           AS median_close
     FROM bars {BY_DATE}
 ) WHERE ratio > 2 OR ratio < 0.5"""
 
+FLAT_RUNS = f"""
+WITH {BARS}, runs AS (
+    SELECT *, row_number() OVER series
+              - row_number() OVER (PARTITION BY symbol, close_price ORDER BY date) AS run
+    FROM bars {BY_DATE}
+)
+SELECT symbol, min(date) AS start_date, max(date) AS end_date, close_price, count(*) AS bars,
+       count(*) FILTER (volume IS NULL OR volume <= 0) AS idle_bars
+FROM runs GROUP BY symbol, close_price, run HAVING count(*) >= 5"""
+
 DEDUPE_BARS = f"""
 SELECT {COLUMNS}, count(*) OVER same_key AS copies,
        count(DISTINCT row({VALUES})) OVER same_key AS versions
 FROM stock_bars WHERE symbol IS NOT NULL AND date IS NOT NULL
 WINDOW same_key AS (PARTITION BY symbol, date)
 QUALIFY row_number() OVER (
-    same_key ORDER BY volume DESC, close_price DESC, high_price DESC, low_price DESC, open_price DESC
+    same_key
+    ORDER BY volume DESC, close_price DESC, high_price DESC, low_price DESC, open_price DESC
 ) = 1"""
 
 CALENDAR_GAPS = f"""

@@ -1,9 +1,12 @@
-"""Following links to their end, in a number of passes that is logarithmic in the path length."""
+"""Following links to their end, in a number of passes that is logarithmic in the path length.
+
+Every join here shuffles both of its sides afresh, so adaptive execution can split a node in which
+many links meet.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.scaling.joins import lookup
 from barwright.session import checkpoint
 
 
@@ -11,8 +14,6 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     """Resolve acyclic ``node -> target`` steps to each node's last ``target`` and its ``hops``.
 
     A node has one step. Every pass replaces a target by that target's own, doubling the reach.
-    Both sides of the join are read from a checkpoint, so adaptive execution splits a target in
-    which many chains meet.
     """
     paths = checkpoint(steps.select("node", "target", F.lit(1).cast("long").alias("hops")))
     while True:
@@ -57,5 +58,5 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     names = merged.select(F.col("node").alias(column), F.col("root").alias("_new_name"))
-    renamed = lookup(rows, names, [column]).withColumn(column, F.coalesce("_new_name", column))
+    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("_new_name", column))
     return renamed.drop("_new_name")

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.functions.frames import so_far
+from barwright.functions.frames import all_rows, so_far
 from barwright.scaling.hot_keys import HotKeys, find_hot_keys
 from barwright.session import checkpoint, shuffle_partitions
 
@@ -55,20 +55,23 @@ class Series:
             long=self.long and self.long.with_columns(columns, behind, ahead),
         )
 
-    def with_running_total(self, name: str, amount: Column, total: str) -> "Series":
-        """Add the sum of the non-null ``amount`` up to each row, and over its whole series."""
-        window = self._window()
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {name: F.sum(amount).over(so_far(window)), total: F.sum(amount).over(whole)}
+    def with_running_total(self, name: str, amount: Column) -> "Series":
+        """Add the sum of the non-null ``amount`` over the series up to and including each row."""
         return replace(
             self,
-            short=self.short.withColumns(sums),
-            long=self.long and self.long.with_running_total(name, amount, total),
+            short=self.short.withColumn(name, F.sum(amount).over(so_far(self._window()))),
+            long=self.long and self.long.with_running_total(name, amount),
         )
 
     def with_row_number(self, name: str, size: str = "series_rows") -> "Series":
         """Add each row's place in its series, from 1, and the length of that series."""
-        return self.with_running_total(name, F.lit(1), size)
+        place = F.row_number().over(self._window()).cast("long")
+        length = F.count("*").over(all_rows(self._window()))
+        return replace(
+            self,
+            short=self.short.withColumns({name: place, size: length}),
+            long=self.long and self.long.with_row_number(name, size),
+        )
 
     def where(self, condition: Column) -> "Series":
         """Keep the matching rows. The others take no place in later frames."""
@@ -93,7 +96,7 @@ class Series:
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Series laid end to end in blocks. Each ``_block`` is one partition, with its rows in order."""
+    """Series laid end to end. Each ``_block`` is one partition, with its rows in order."""
 
     keys: Sequence[str]
     rows: DataFrame
@@ -129,26 +132,40 @@ class _Blocks:
             .drop("_position"),
         )
 
-    def with_running_total(self, name: str, amount: Column, total: str) -> "_Blocks":
+    def with_running_total(self, name: str, amount: Column) -> "_Blocks":
         """Sum within each block, starting from what the series' earlier blocks add up to."""
-        rows = self._fixed.withColumn("_series", F.struct(*self.keys))
-        series = Window.partitionBy("_series")
-        opening = F.sum("_sum").over(so_far(series.orderBy("_block"))) - F.col("_sum")
-        # At most one row per hot key and one per block; the shuffle partitions bound both.
-        openings = F.broadcast(
-            rows.groupBy("_series", "_block")
-            .agg(F.sum(amount).alias("_sum"))
-            .withColumns({"_opening": opening, total: F.sum("_sum").over(series)})
-        )
         in_block = so_far(Window.partitionBy("_block", *self.keys).orderBy("_id"))
         return _Blocks(
             self.keys,
-            rows.join(openings, ["_series", "_block"])
-            .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+            self._with_tally(amount)
+            .repartitionById(shuffle_partitions(self.rows.sparkSession), "_block")
             .sortWithinPartitions("_block", *self.keys, "_id")
-            .withColumn(name, F.col("_opening") + F.sum(amount).over(in_block))
-            .drop("_series", "_sum", "_opening", "_id"),
+            .withColumn(name, F.col("_tally.earlier") + F.sum(amount).over(in_block))
+            .drop("_tally", "_id"),
+        )
+
+    def with_row_number(self, name: str, size: str) -> "_Blocks":
+        """The ids already count within each block, so this needs no further shuffle."""
+        place = F.col("_tally.earlier") + F.col("_id") - F.col("_tally.first_id") + 1
+        rows = self._with_tally(F.lit(1)).withColumns({name: place, size: F.col("_tally.total")})
+        return _Blocks(self.keys, rows.drop("_tally", "_id"))
+
+    def _with_tally(self, amount: Column) -> DataFrame:
+        """Tell each row its series' sum of ``amount`` in earlier blocks and in all blocks."""
+        rows = self._fixed.withColumn("_series", F.struct(*self.keys))
+        blocks = Window.partitionBy("_series").orderBy("_block")
+        tally = F.struct(
+            (F.sum("sum").over(so_far(blocks)) - F.col("sum")).alias("earlier"),
+            F.sum("sum").over(all_rows(blocks)).alias("total"),
+            "first_id",
+        )
+        tallies = (
+            rows.groupBy("_series", "_block")
+            .agg(F.sum(amount).alias("sum"), F.min("_id").alias("first_id"))
+            .select("_series", "_block", tally.alias("_tally"))
         )
+        # At most one row per hot key plus one per block; the shuffle partitions bound both.
+        return rows.join(F.broadcast(tallies), ["_series", "_block"]).drop("_series")
 
     @cached_property
     def _fixed(self) -> DataFrame:

@@ -13,13 +13,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return _file_system(spark, str(path)).makeQualified(hadoop_path).toString()
+
+
 class CommitLog:
     """The commits under one path, on any file system that the session's Hadoop client reaches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _file_system(spark, self.path)
 
     def latest(self) -> dict | None:
         """What the last commit recorded, or None before the first."""

@@ -24,7 +24,7 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A quoted symbol may span lines, so readers cannot split a file. This keeps each to one task's size.
+# A quoted symbol may span lines, so readers cannot split a file. This keeps files task-sized.
 _ROWS_PER_FILE = 2_000_000
 
 

@@ -12,10 +12,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.session import shuffle_partitions
+from barwright.session import new_work_folder, shuffle_partitions
+from barwright.sources.commits import qualified
+from barwright.sources.tables import publish
 
 CHUNK_BYTES_SETTING = "spark.barwright.chunkBytes"
 DEFAULT_CHUNK_BYTES = 16 * 1024 * 1024
@@ -32,17 +34,19 @@ _LISTING = pa.schema(
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a path as Hadoop writes it, and the path within that system."""
-    if path.startswith(("/", "file:")) or "://" not in path:
-        return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    """The Arrow file system for a qualified Hadoop path, and the path within that system."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file in each folder directly under ``root``, listed in parallel.
 
-    An empty folder has one row without a file name. ``modified_at`` is in UTC.
+    An empty folder has one row without a file name. ``modified_at`` is in UTC. The listing is
+    stored as a table, so that all steps of a load see the same files and Spark knows its size.
     """
+    root = qualified(spark, root)
 
     def entries(path: str, kind: fs.FileType) -> list[fs.FileInfo]:
         system, inner = _resolve(path)
@@ -68,12 +72,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows or [{"folder": folder}], _LISTING)
 
     schema = "folder string, file_name string, modified_at timestamp_ntz, path string, size long"
-    return (
+    listing = (
         spark.range(1, numPartitions=1)
         .mapInArrow(folders, "folder string")
         .repartition(shuffle_partitions(spark), "folder")
         .mapInArrow(files, schema)
     )
+    return publish(listing, new_work_folder(spark))
 
 
 def read_chunks(files: DataFrame) -> DataFrame:
@@ -114,6 +119,7 @@ def unpack_archive(archive: DataFrame, root: str) -> None:
 
     A retried task writes the same bytes to the same names again, so retries are harmless.
     """
+    root = qualified(archive.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, inner = _resolve(root)
@@ -125,7 +131,7 @@ def unpack_archive(archive: DataFrame, root: str) -> None:
                     file.write(row["content"])
             yield batch.select(["folder"])
 
-    def plain(column: str):
+    def plain(column: str) -> Column:
         name = F.col(column)
         refusal = F.raise_error(F.concat(F.lit("Not a plain file or folder name: "), name))
         return F.when(name.rlike(r"/|\A\.{0,2}\z"), refusal).otherwise(name).alias(column)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -164,7 +164,7 @@ def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     return table.read()
 
 
-def _part_name(state: dict):
+def _part_name(state: dict) -> Column:
     return F.coalesce(F.expr(state["partition"]).cast("string"), F.lit("none"))
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import Day, in_period
 from barwright.operators.ingest import VENDOR_PRICES, adjust_prices, normalize_bars
+from barwright.scaling.joins import lookup
+from barwright.schemas import BAR_KEY
 
 REQUIRED_COLUMNS = [*VENDOR_PRICES, "volume"]
 
@@ -84,3 +86,32 @@ def download_audit(frames: DataFrame) -> DataFrame:
         .join(current, "frame_id", "left")
         .select("frame_id", "ticker", status.alias("status"), *contents)
     )
+
+
+def vendor_restatements(frames: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """How far each superseded download's adjusted closes lie from its ticker's current ones.
+
+    Adjusted history is rescaled after every split and dividend, so results built on an older
+    download may need rebuilding. A close counts as restated beyond the relative ``tolerance``.
+    Downloads that share no priced day with the current one are left out.
+    """
+    current_ids = _current_ids(frames)
+
+    def closes(how: str) -> DataFrame:
+        chosen = usable_frames(frames).join(current_ids, "frame_id", how)
+        return adjusted_bars(chosen).where(F.col("close_price") > 0)
+
+    current = closes("left_semi").groupBy(*BAR_KEY).agg(F.max("close_price").alias("current_close"))
+    change = F.abs(F.col("current_close") / F.col("close_price") - 1)
+    restated_on = F.when(change > tolerance, F.col("date"))
+    earlier = closes("left_anti").select("frame_id", *BAR_KEY, "close_price")
+    return (
+        lookup(earlier, current, BAR_KEY, "inner")
+        .groupBy("frame_id", F.col("symbol").alias("ticker"))
+        .agg(
+            F.count("*").alias("shared_rows"),
+            F.count(restated_on).alias("restated_rows"),
+            F.max(restated_on).alias("last_restated"),
+            (100 * F.max(change)).alias("max_change_pct"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,7 @@ def landing_feed(spark: SparkSession, landing_root: str, files_per_batch: int) -
 
 
 def replay_rows(feed: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataFrame:
-    """Deliver a stored feed to ``inbox`` as files that span ranges of ``arrival``, and stream it."""
+    """Deliver a stored feed to ``inbox`` as files by range of ``arrival``, and stream it."""
     spark = feed.sparkSession
     files_per_batch = max(1, feed.rdd.getNumPartitions())
     feed.repartitionByRange(files_per_batch * batches, arrival).write.parquet(inbox)
@@ -56,7 +56,7 @@ def replay_files(archive: DataFrame, landing_root: str, batches: int = 3) -> Dat
     Characters that would hide a name from a file stream are delivered percent-encoded.
     """
 
-    def visible(column: str):
+    def visible(column: str) -> Column:
         name = F.col(column)
         for pattern, code in (("%", "%25"), (":", "%3A"), (r"\A_", "%5F"), (r"\A\.", "%2E")):
             name = F.regexp_replace(name, pattern, code)

@@ -9,8 +9,10 @@ from barwright.sources.tables import Table
 from barwright.streaming.batches import for_each_batch
 
 
-def ingest_landing_files(files: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append the good lines of ticker files to ``<path>/bars`` and the bad to ``<path>/quarantine``.
+def ingest_landing_files(
+    files: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append ticker files' good lines to ``<path>/bars`` and bad ones to ``<path>/quarantine``.
 
     Combined files are never read, since a stream cannot know that no ticker file will follow.
     """

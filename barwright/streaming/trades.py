@@ -3,19 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import feed_health, tape
 from barwright.scaling.joins import lookup
 from barwright.schemas import ALERT_SCHEMA, BAR_KEY
 from barwright.session import checkpoint
-from barwright.sources.tables import Layout, Table
+from barwright.sources.tables import Layout, Table, publish
 from barwright.streaming.batches import for_each_batch
 
 
 def maintain_daily_bars(
-    trades: DataFrame, path: str, interval: str | None = None, period: str = "week"
+    trades: DataFrame, path: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep ``<path>/bars`` current: each batch is merged into the bars of the days it traded on.
 
@@ -38,7 +37,7 @@ def maintain_daily_bars(
 
 
 def maintain_feed_health(
-    trades: DataFrame, path: str, interval: str | None = None, period: str = "week"
+    trades: DataFrame, path: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep ``<path>/windows`` current with each venue's counts over sliding hours."""
 
@@ -53,14 +52,15 @@ def maintain_feed_health(
 
 
 def maintain_volume_alerts(
-    trades: DataFrame, bars: DataFrame, path: str, interval: str | None = None, period: str = "week"
+    trades: DataFrame, bars: DataFrame, path: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep ``<path>/alerts`` current, with one alert per symbol and day.
 
     A late trade can move an alert earlier, so every symbol and day with a new trade is judged
     afresh on all of its trades.
     """
-    baselines = checkpoint(tape.volume_baselines(bars))
+    by_expiry = Layout.by_period("year", "applies_to", ["applies_to"])
+    baselines = publish(tape.volume_baselines(bars), f"{path}/baselines", by_expiry)
 
     def apply(new: DataFrame, earlier: DataFrame, label: str) -> None:
         same_days = lookup(earlier, new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
@@ -98,7 +98,9 @@ def _for_new_trades(
         if ledger.holds(label):
             return
         earlier = ledger.read(near=batch)
-        new = checkpoint(batch.distinct().join(earlier, "trade_id", "left_anti"))
+        # In this direction Spark can broadcast a small batch and leave the ledger unshuffled.
+        repeats = earlier.join(batch, "trade_id", "left_semi")
+        new = checkpoint(batch.distinct().join(repeats, "trade_id", "left_anti"))
         apply(new, earlier, label)
         ledger.append(new.select(*columns), label)
 

@@ -1,18 +1,19 @@
 """Tables kept current from the vendor's feed of new, corrected and deleted bars."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import revisions
-from barwright.operators.indicators import latest_indicators
+from barwright.operators.indicators import LONGEST_FRAME, latest_indicators, with_age
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
 from barwright.session import checkpoint
-from barwright.sources.tables import Layout, Table
+from barwright.sources.tables import Layout, Table, publish
 from barwright.streaming.batches import for_each_batch
 
 
 def maintain_bars(
-    updates: DataFrame, path: str, interval: str | None = None, period: str = "quarter"
+    updates: DataFrame, path: str, interval: str | None = None, period: str = "month"
 ) -> StreamingQuery:
     """Keep ``<path>/versions`` at the deciding update of every symbol and date.
 
@@ -36,15 +37,17 @@ def maintain_indicators(
     bars: DataFrame,
     path: str,
     interval: str | None = None,
-    period: str = "quarter",
+    period: str = "month",
     buckets: int = 8,
 ) -> StreamingQuery:
     """Keep ``<path>/indicators`` at the latest indicators of every symbol that has had an update.
 
-    A delete can bring bars of any age back into a frame, so a batch's symbols are recomputed
-    from the stored ``bars`` and their deciding updates rather than from a fixed tail.
+    A batch's symbols are recomputed from their deciding updates and the stored ``bars``. Each
+    removed bar can bring one older bar back into a frame, so the history is filed by age and read
+    only as far back as the removals require.
     """
-    history = checkpoint(bars.select(*BAR_KEY, "close_price"))
+    by_age = Layout("floor(log2(age))", BAR_KEY)
+    history = publish(with_age(bars.select(*BAR_KEY, "close_price")), f"{path}/history", by_age)
     versions = _versions(updates, path, period)
     latest = Table(updates.sparkSession, f"{path}/indicators", Layout.by_hash("symbol", buckets))
     latest.create(latest_indicators(history).schema)
@@ -52,15 +55,19 @@ def maintain_indicators(
     def apply(batch: DataFrame, label: str) -> None:
         _absorb(versions, batch, label)
         symbols = checkpoint(batch.select("symbol").distinct())
-        closes = revisions.revised_closes(
-            history.join(symbols, "symbol", "left_semi"),
-            versions.read().join(symbols, "symbol", "left_semi"),
-        )
+        deciding = versions.read().join(symbols, "symbol", "left_semi")
+        recent = history.where(F.col("age") <= LONGEST_FRAME + _most_removals(deciding))
+        closes = revisions.revised_closes(recent.join(symbols, "symbol", "left_semi"), deciding)
         latest.upsert(latest_indicators(closes), symbols, label)
 
     return for_each_batch(updates, apply, path, interval)
 
 
+def _most_removals(deciding: DataFrame) -> int:
+    removals = (F.count("*") - F.count_if(revisions.sets_close())).alias("removals")
+    return deciding.groupBy("symbol").agg(removals).agg(F.max("removals")).first()[0] or 0
+
+
 def _versions(updates: DataFrame, path: str, period: str) -> Table:
     table = Table(updates.sparkSession, f"{path}/versions", Layout.by_period(period))
     table.create(revisions.last_updates(updates).schema)

@@ -94,8 +94,10 @@ class _UnrulyMarket:
                 if chance.random() < 0.96:
                     rows.append((symbol, day, *self._values(close)))
         rows += [("FLAT", day, 5.0, 5.0, 5.0, 5.0, 0) for day in self.days[200:300]]
-        rows += [("ONE", self.days[5], *self._values(3.0)), ("ONE", dt.date(2023, 1, 7), *[None] * 5)]
-        for symbol, day, *_, close, _ in chance.sample([r for r in rows if r[0] in ("S09", "007")], 60):
+        rows.append(("ONE", self.days[5], *self._values(3.0)))
+        rows.append(("ONE", dt.date(2023, 1, 7), *[None] * 5))
+        spoilt = [row for row in rows if row[0] in ("S09", "007")]
+        for symbol, day, *_, close, _ in chance.sample(spoilt, 60):
             wrong = chance.choice([0.0, -close, 100 * close, close + 1])
             rows.append(tuple(map(self._maybe, (symbol, day, *self._values(wrong)), [0.15] * 7)))
         rows += [(HOT, self.days[150], *self._values(self._price())) for _ in range(700)]
@@ -131,7 +133,7 @@ class _UnrulyMarket:
             midnight = dt.datetime.combine(chance.choice(days), dt.time())
             traded = midnight + dt.timedelta(seconds=150 * chance.randrange(576))
             delay = dt.timedelta(microseconds=chance.choice([-5, 0, 10**7, 10**7 + 1, 3 * 10**11]))
-            price = self._maybe(chance.choice([0.0, *[self._price()] * 20]))
+            price = self._maybe(chance.choice([0.0, 500.0, *[self._price()] * 19]))
             shares = self._maybe(chance.choice([0, 1, 5, 10, 10, 50, 400]))
             venue = self._maybe(chance.choice(["A", "A", "B", ""]))
             symbol = self._maybe(self._symbol())
@@ -141,13 +143,13 @@ class _UnrulyMarket:
     def bar_updates(self) -> list[tuple]:
         chance, rows = self.chance, []
         repeated = [self._values(50.0), self._values(0.0), (None,) * 5]
+        hot_bar = (HOT, self.days[150])
         for update_id in range(900):
-            on_hot_bar = update_id % 3 == 0
-            key = (HOT, self.days[150]) if on_hot_bar else (self._symbol(), chance.choice(self.days))
+            key = (self._symbol(), chance.choice(self.days)) if update_id % 3 else hot_bar
             values = chance.choice([*repeated, *[self._values(self._price())] * 3])
-            body = ("delete", *key, *[None] * 5) if chance.random() < 0.2 else ("upsert", *key, *values)
+            kind, values = ("delete", [None] * 5) if chance.random() < 0.2 else ("upsert", values)
             if key[0] != "ONE":
-                rows.append((update_id, self._moment(), *body))
+                rows.append((update_id, self._moment(), kind, *key, *values))
         rows.append((1000, dt.datetime(2025, 4, 1), "delete", "ONE", self.days[5], *[None] * 5))
         rows.append((-1, dt.datetime(2025, 1, 1), "upsert", "ONE", self.days[5], *repeated[0]))
         return self._shuffled_with_copies(rows)
@@ -155,7 +157,8 @@ class _UnrulyMarket:
     def vendor_frames(self) -> list[tuple]:
         chance, rows = self.chance, []
         for frame_id in range(60):
-            names = ["Open", "HIGH", "low", "Close", *chance.sample(["Volume", "Adj Close", "X"], 2)]
+            extras = chance.sample(["Volume", "Adj Close", "X"], 2)
+            names = ["Open", "HIGH", "low", "Close", *extras]
             ticker, names = self._symbol(), chance.sample(names, len(names))
             days = chance.choice([[], [dt.date(2019, 12, 31)], *[[None, *self.days[:70]]] * 5])
             quotes = [{"date": day, "cells": [self._cell(name) for name in names]} for day in days]
@@ -171,7 +174,8 @@ class _UnrulyMarket:
     def landing_files(self) -> list[tuple]:
         chance, files = self.chance, {}
         damaged = [HEADER, " ", "A,2023-02-30,1,1,1,1,1", "A,2023-1-2,1,1,1,1,1", "A,,1,1,1,1,1.5"]
-        damaged += ["A,,1,1", "A,,1,1,1,1,1,", "A,,1d,1,1,1,1", "A,,1e999,1,1,1,1", "A,,1,1,1,1,NaN"]
+        damaged += ["A,,1,1", "A,,1,1,1,1,1,", "A,,1d,1,1,1,1", "A,,1e999,1,1,1,1"]
+        damaged += ["A,,1,1,1,1,NaN"]
         damaged += ["A,,Infinity,1,1,1,1", "A,,1,1,1,1,1e30", "A,,1,1,1,1,1\rA,,1,1,1,1,1"]
         unusual = ["", ",,,,,,", " A ,2023-03-01,NaN,-.5,1e2,3.,12.0", '"A,,,,,,9007199254740993']
         plain = [bar for bar in self.bars if bar[0] in ("S01", "S02", "007", "HOT ", HOT)]
@@ -198,7 +202,9 @@ class _UnrulyMarket:
         files["big", "all_stocks.csv"] = content(lines(600, False))
         files |= {("blank", "empty.csv"): "", ("blank", "all_stocks.csv"): content(unusual)}
         files |= {("headed", "A.csv"): HEADER, ("nothing", "notes.txt"): "no bars here"}
-        return [(*key, dt.datetime(2025, 1, chance.randint(1, 3)), text) for key, text in files.items()]
+        return [
+            (*key, dt.datetime(2025, 1, chance.randint(1, 3)), text) for key, text in files.items()
+        ]
 
     def corporate_actions(self) -> list[tuple]:
         chance, rows = self.chance, []
@@ -209,7 +215,7 @@ class _UnrulyMarket:
                 "dividend": chance.choice([0.0, 0.4, 1.5, 500.0]),
                 "rename": self._symbol(),
             }
-            values = [self._maybe(value) if name == kind else None for name, value in amounts.items()]
+            values = [self._maybe(amounts[name]) if name == kind else None for name in amounts]
             ex_date = chance.choice(self.days[315:360])
             rows.append((action_id, self._symbol(), kind, ex_date, *values, self._moment()))
         return rows
@@ -217,7 +223,8 @@ class _UnrulyMarket:
     def watchlists(self) -> list[tuple]:
         lists = [0] * 40 + self.chance.choices(range(1, 16), k=80)
         typed = [*(self._symbol() for _ in lists[2:]), "MISSPELT", None]
-        return self._shuffled_with_copies([(*entry, *self._period()) for entry in zip(lists, typed)])
+        rows = [(*entry, *self._period()) for entry in zip(lists, typed)]
+        return self._shuffled_with_copies(rows)
 
     def view_requests(self) -> list[tuple]:
         return [(number, self._moment(), self._symbol(), *self._period()) for number in range(40)]

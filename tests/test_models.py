@@ -126,7 +126,8 @@ def test_volatility_forecast_beats_the_trailing_value(spark, sample_market, tmp_
     both = examples(sample_market, 20).merge(result, on=["symbol", "date"], how="outer")
     assert np.allclose(both["trailing_vol"], both["deviation_20"])
     assert np.allclose(both["actual_vol"], both["later_deviation"])
-    ours, naive = ((both[name] - both["actual_vol"]).abs() for name in ("forecast_vol", "trailing_vol"))
+    ours = (both["forecast_vol"] - both["actual_vol"]).abs()
+    naive = (both["trailing_vol"] - both["actual_vol"]).abs()
     assert ours.mean() < naive.mean() and ours.median() < naive.median()
     reported = Table(spark, tmp_path / "metrics").read().first()
     assert reported.forecast_mean_error == pytest.approx(ours.mean())
@@ -135,7 +136,8 @@ def test_volatility_forecast_beats_the_trailing_value(spark, sample_market, tmp_
 @pytest.mark.parametrize("model", [forecasts.next_day_direction, forecasts.volatility_forecast])
 def test_later_bars_never_change_a_forecast(spark, unruly_market, tmp_path, model):
     bars, is_early = closing_bars(spark, unruly_market), F.col("date") <= "2024-01-03"
-    rewritten = bars.withColumn("close_price", F.when(is_early, F.col("close_price")).otherwise(9.0))
+    other_future = F.when(is_early, F.col("close_price")).otherwise(9.0)
+    rewritten = bars.withColumn("close_price", other_future)
     first, second = (
         local(model(table, str(tmp_path)).where(is_early).orderBy("symbol", "date")).iloc[:, -1]
         for table in (bars, rewritten)
@@ -186,14 +188,15 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, tmp_path):
     chance, rows = np.random.default_rng(6), []
     for number, cause in enumerate([*anomalies.ASPECTS, "none"]):
         for place, day in enumerate(weekdays(200)):
-            shock = {aspect: 50 if (aspect, place) == (cause, 199) else 1 for aspect in anomalies.ASPECTS}
+            shock = dict.fromkeys(anomalies.ASPECTS, 1) | {cause: 50 if place == 199 else 1}
             close = 10.0**number * chance.lognormal(0, 0.01) * shock["return"]
             high = close * (1 + 0.02 * chance.lognormal(0, 0.3) * shock["range"])
             volume = int(1000 * 10**number * chance.lognormal(0, 0.3) * shock["volume"])
             rows.append((cause, day, close, high if place % 50 else None, close, close, volume))
     result = local(anomalies.bar_anomaly_scores(frame(spark, "stock_bars", rows), str(tmp_path)))
     top = result.nlargest(3, "anomaly_score")
-    assert sorted(top["cause"]) == sorted(anomalies.ASPECTS) and (top["cause"] == top["symbol"]).all()
+    assert sorted(top["cause"]) == sorted(anomalies.ASPECTS)
+    assert (top["cause"] == top["symbol"]).all()
     assert len(result) == len(rows) and result["is_anomaly"].mean() < 0.01
 
 

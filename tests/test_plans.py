@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from barwright.plans import feature_runs, loading
+from barwright.plans import loading
 from barwright.queries import upkeep_sql
 from barwright.queries.catalog import JOBS
 from barwright.sources.exports import COMBINED, CsvExport
@@ -59,7 +59,8 @@ def test_a_reload_replaces_sound_folders_and_spares_all_others(spark, tmp_path,
 
 
 def test_bad_lines_and_empty_folders_are_reported(spark, tmp_path):
-    root = land(tmp_path / "landing", {"one/B.csv": ["B", BAD_LINE], "two/old_all_stocks.csv": ["A"]})
+    files = {"one/B.csv": ["B", BAD_LINE], "two/old_all_stocks.csv": ["A"]}
+    root = land(tmp_path / "landing", files)
     (tmp_path / "landing" / "three").mkdir()
     result = loading.read_bars_csv(spark, root, str(tmp_path / "reports"))
     assert column(result.bars, "symbol") == ["B"]
@@ -102,9 +103,9 @@ def test_a_run_fails_if_landed_rows_go_missing(spark, unruly_market, tmp_path, s
         JOBS["download_to_features"](spark, str(unruly_market), tmp_path)
 
 
-def test_a_feature_run_fails_if_any_feature_does(spark, unruly_market, tmp_path, stop_before_commit):
+def test_one_failing_feature_fails_the_run(spark, unruly_market, tmp_path, stop_before_commit):
     with stop_before_commit("volume_spikes"):
-        feature_runs.feature_batch_run(read_input(spark, unruly_market, "stock_bars"), str(tmp_path))
+        JOBS["feature_batch_run"](spark, str(unruly_market), tmp_path)
 
 
 @pytest.mark.parametrize("name", ["merge_bar_updates", "backfill_symbol_ranges"])

@@ -63,7 +63,7 @@ def test_dropped_rows_take_no_place_in_numbers_totals_or_frames(rows):
     result = (
         Series.of(rows, ["key"], ["value"])
         .where(~F.col("value").between(50, 300))
-        .with_running_total("total", F.col("value"), "grand_total")
+        .with_running_total("total", F.col("value"))
         .with_row_number("place", "size")
         .with_columns(lambda w: {"before": F.lag("value").over(w)}, behind=1)
         .select("key", "place", "size", "total", "before")
@@ -83,7 +83,8 @@ def test_medians_are_exact_for_odd_even_and_split_groups(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(strained_spark, rows, how):
-    table = strained_spark.createDataFrame([("hot", 1), ("k3", 2), (None, 3)], "key string, tag int")
+    tags = [("hot", 1), ("k3", 2), (None, 3)]
+    table = strained_spark.createDataFrame(tags, "key string, tag int")
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 

@@ -13,7 +13,8 @@ SESSIONS = {"sample_market": "spark", "unruly_market": "strained_spark", "empty_
 @pytest.fixture(scope="module")
 def results(request):
     """The selected jobs, started side by side, because small inputs leave most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
 
     def run(session, name, data_dir):
         return JOBS[name](session, str(data_dir)).toArrow()

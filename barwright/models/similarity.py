@@ -17,13 +17,14 @@ from barwright.operators.return_vectors import all_days, as_matrix, clipped_retu
 from barwright.scaling.matrices import sum_matrices
 from barwright.session import checkpoint, shuffle_partitions
 
-CELL_SYMBOLS = 1_000
+CELL_SYMBOLS = 250
 
 # The most numbers that the centres may hold, and so that are broadcast: 64 MB.
-_MAX_CENTRE_CELLS = 8_000_000
+_MAX_CENTRE_NUMBERS = 8_000_000
 _TRAINING_PASSES = 3
 _CALIBRATION_SYMBOLS = 256
 _TILE_SYMBOLS = 2_000
+_RESULT = "symbol string, rank int, peer string, similarity double"
 
 
 def similar_symbols(
@@ -40,14 +41,13 @@ def similar_symbols(
     """
     moves = F.size(F.filter("returns", lambda value: value != 0))
     vectors = checkpoint(clipped_return_vectors(bars).where(moves >= max(min_moves, 1)))
-    wanted_cells = math.ceil(vectors.count() / cell_symbols)
-    if wanted_cells > 1:
-        days = all_days(vectors)
-        centres = _train_centres(vectors, days, min(wanted_cells, _MAX_CENTRE_CELLS // len(days)))
-        probes = _probes_needed(vectors, days, centres, peers, recall)
-        routed = checkpoint(_with_nearest_cells(vectors, days, centres, probes))
-    else:
-        routed = vectors.withColumn("cells", F.array(F.lit(0)))
+    days = all_days(vectors)
+    if not len(days):
+        return vectors.sparkSession.createDataFrame([], _RESULT)
+    cells = math.ceil(min(vectors.count() / cell_symbols, _MAX_CENTRE_NUMBERS / len(days)))
+    centres = _train_centres(vectors, days, cells)
+    probes = _probes_needed(vectors, days, centres, peers, recall) if cells > 1 else 1
+    routed = checkpoint(_with_nearest_cells(vectors, days, centres, probes))
     return _best(_search_cells(routed, peers), peers).select("symbol", "rank", "peer", "similarity")
 
 
@@ -72,7 +72,7 @@ def _pick(vectors: DataFrame, count: int, purpose: str) -> pd.DataFrame:
 def _train_centres(vectors: DataFrame, days: np.ndarray, cells: int) -> np.ndarray:
     """Spherical k-means: tasks sum their symbols per nearest centre, and Spark adds the sums."""
     centres = _unit_rows(as_matrix(_pick(vectors, cells, "centres"), days))
-    for _ in range(_TRAINING_PASSES):
+    for _ in range(_TRAINING_PASSES if cells > 1 else 0):
         centres = _moved_centres(vectors, days, centres)
     return centres
 
@@ -89,7 +89,7 @@ def _moved_centres(vectors: DataFrame, days: np.ndarray, centres: np.ndarray) ->
 
     sums = sum_matrices(vectors, sums_per_centre, centres.shape)
     shared.unpersist()
-    return _unit_rows(sums[sums.any(axis=1)])
+    return np.where(sums.any(axis=1, keepdims=True), _unit_rows(sums), centres)
 
 
 def _with_nearest_cells(

@@ -83,16 +83,20 @@ class Charts:
         return table.withColumn("spike", F.coalesce(F.col("ratio") > factor, F.lit(False)))
 
     def _slices(self, measure: str) -> Series:
-        rows, keys = self.stored.select(*BAR_KEY, measure), ["symbol"]
-        if self.requests is not None:
-            pairs = fan_out_join(self.requests, rows, keys, self.popular_symbols, self.long_symbols)
-            keys = ["symbol", LANE, "request_id"]
-            rows = pairs.where(in_requested_period()).select(*keys, "date", measure)
-        return Series.of(rows, keys, ["date", measure], self.long_symbols)
+        rows, order = self.stored.select(*BAR_KEY, measure), ["date", measure]
+        if self.requests is None:
+            return Series.of(rows, ["symbol"], order, self.long_symbols).in_key_ranges()
+        keys = ["symbol", LANE, "request_id"]
+        slices = (
+            fan_out_join(self.requests, rows, ["symbol"], self.popular_symbols, self.long_symbols)
+            .where(in_requested_period())
+            .select(*keys, *order)
+        )
+        return Series.of(slices, keys, order, self.long_symbols)
 
     def _table(self, series: Series, *columns: Column | str) -> DataFrame:
         if self.requests is None:
-            return series.select("date", *columns).orderBy("date")
+            return series.select_sorted("date", *columns)
         return series.select("request_id", "date", *columns)
 
 

@@ -31,6 +31,7 @@ class HotKeys:
     key: Column
     key_type: str
     slices: dict
+    bunched: bool
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -42,6 +43,14 @@ class HotKeys:
             is_hot = is_hot | self.key.isNull()
         return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
 
+    def dispersed(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt out afresh if a hot group sits in too few input partitions.
+
+        Exact copies are told apart by their input partition, which unlike a random number
+        survives a retry. That fails if a flood of them was compressed into one file split.
+        """
+        return rows.repartition(shuffle_partitions(rows.sparkSession)) if self.bunched else rows
+
     def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of slices of each row's group, which is 1 unless the group is hot."""
         counts = rows.sparkSession.createDataFrame(
@@ -67,18 +76,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
     largest = (
         rows.select(key.alias("key"))
         .sample(fraction, seed=0)
+        .withColumn("source", F.spark_partition_id())
         .rollup("key")
-        .agg(F.count("*").alias("size"), F.grouping("key").alias("is_total"))
+        .agg(
+            F.count("*").alias("size"),
+            F.approx_count_distinct("source", rsd=0.2).alias("sources"),
+            F.grouping("key").alias("is_total"),
+        )
         .where(F.col("size") > floor * fraction)
         .orderBy(F.desc("is_total"), F.desc("size"))
         .take(tasks)
     )
-    slices = {}
-    for group in largest[1:]:
-        excess = group.size / max(floor * fraction, largest[0].size / tasks)
-        if excess > 1:
-            slices[group.key] = math.ceil(_SLICES_PER_TASK * excess)
-    return HotKeys(key, "string" if is_text else "long", slices)
+    limit = max(floor * fraction, largest[0].size / tasks if largest else 0)
+    hot = [group for group in largest[1:] if group.size > limit]
+    return HotKeys(
+        key,
+        key_type="string" if is_text else "long",
+        slices={group.key: math.ceil(_SLICES_PER_TASK * group.size / limit) for group in hot},
+        bunched=any(group.size > limit * group.sources for group in hot),
+    )
 
 
 def in_one_shuffle(

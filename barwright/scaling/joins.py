@@ -71,8 +71,7 @@ def _salt(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, lane: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key into lanes, and copy that key's partners into every lane."""
-    # The input partition separates exact copies; unlike a random number it survives a retry.
-    draw = F.hash(F.spark_partition_id(), *rows.columns)
+    rows, draw = hot.dispersed(rows), F.hash(F.spark_partition_id(), *rows.columns)
     every_lane = F.explode(F.sequence(F.lit(0), F.col(lane) - 1))
     return (
         hot.with_slices(rows, lane).withColumn(lane, F.pmod(draw, F.col(lane))),

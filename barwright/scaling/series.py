@@ -39,7 +39,7 @@ class Series:
         if not hot:
             return cls(keys, order, rows)
         short, long = hot.split(rows)
-        return cls(keys, order, short, _Blocks.of(long, keys, order))
+        return cls(keys, order, short, _Blocks.of(hot.dispersed(long), keys, order))
 
     def in_key_ranges(self) -> "Series":
         """Prepare for ``select_sorted``: one shuffle by key range then serves windows and sort."""
@@ -84,11 +84,13 @@ class Series:
         return rows.select(*columns)
 
     def select_sorted(self, *columns: Column | str) -> DataFrame:
-        """The same, sorted by the keys and the first order column, which must be selected."""
-        rows = self.select(*columns)
-        # A sort that needs a shuffle of its own samples its input, which would run windows twice.
-        settled = checkpoint(rows) if self.long else rows
-        return settled.orderBy(*_ascending([*self.keys, self.order[0]]))
+        """The same, sorted by the keys and the first order column."""
+        rows, order = self.select("*"), _ascending([*self.keys, self.order[0]])
+        if not self.long:
+            return rows.orderBy(*order).select(*columns)
+        # This sort samples its input, which would run the windows twice, and it must split ties.
+        settled = checkpoint(rows).withColumn("_tie", F.spark_partition_id())
+        return settled.orderBy(*order, "_tie").drop("_tie").select(*columns)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_ascending(self.order))

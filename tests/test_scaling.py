@@ -16,6 +16,7 @@ from barwright.scaling.joins import fan_out_join, join_valid_at, lookup
 from barwright.scaling.matrices import sum_matrices
 from barwright.scaling.medians import exact_medians
 from barwright.scaling.series import Series
+from barwright.session import checkpoint
 from tests.comparing import rows_of
 
 # One key with many values, a null key that is a flood of copies, and many small keys.
@@ -59,6 +60,14 @@ def test_frames_reach_across_blocks_in_both_directions(rows):
     assert busiest_task_share(framed.select("*").where("around >= 0")) < 0.25
 
 
+def test_a_flood_from_one_input_partition_is_spread_over_tasks(strained_spark):
+    flood = strained_spark.createDataFrame([("a", 1)] * 4000, "key string, value long").coalesce(1)
+    table = strained_spark.createDataFrame([("a", 2)], "key string, tag long")
+    ordered = Series.of(flood, ["key"], ["value"]).select_sorted("*")
+    assert busiest_task_share(checkpoint(ordered)) < 0.3
+    assert busiest_task_share(lookup(flood, table, ["key"])) < 0.5
+
+
 def test_dropped_rows_take_no_place_in_numbers_totals_or_frames(rows):
     result = (
         Series.of(rows, ["key"], ["value"])

@@ -1,7 +1,7 @@
 """From a raw bar table to one with a true key, and the checks that find what is wrong with it."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from barwright.functions.frames import by_symbol, middle_of, so_far, sorted_valu
 from barwright.functions.indicators import previous_close
 from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
 from barwright.scaling.joins import lookup
+from barwright.scaling.series import Series
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES
 
 # Among the copies of a bar, the greatest in these columns wins; nulls are lowest.
@@ -22,9 +23,18 @@ def has_key() -> Column:
     return F.col("symbol").isNotNull() & F.col("date").isNotNull()
 
 
-def closing_bars(stored: DataFrame) -> DataFrame:
-    """One close and volume per symbol and date, from the rows that have a positive close."""
-    return _preferred_bars(stored, ["volume", "close_price"])
+def is_priced() -> Column:
+    """Whether a row has a key and a positive close, and so can serve as a bar."""
+    return has_key() & (F.col("close_price") > 0)
+
+
+def closing_bars(stored: DataFrame, latest: int | None = None) -> DataFrame:
+    """One close and volume per symbol and date, from the rows that have a positive close.
+
+    With ``latest``, only so many of each symbol's last bars. Spark drops older ones before the
+    shuffle.
+    """
+    return _preferred_bars(stored, ["volume", "close_price"], latest)
 
 
 def full_bars(stored: DataFrame) -> DataFrame:
@@ -32,18 +42,23 @@ def full_bars(stored: DataFrame) -> DataFrame:
     return _preferred_bars(stored, PREFERENCE).select(*BAR_COLUMNS)
 
 
-def _preferred_bars(stored: DataFrame, values: Sequence[str]) -> DataFrame:
+def _preferred_bars(
+    stored: DataFrame, values: Sequence[str], latest: int | None = None
+) -> DataFrame:
     """Keep the preferred copy of each bar, leaving the rows partitioned by symbol and sorted.
 
     Copies are dropped inside the shuffle and sort that the caller's windows need anyway. Only
     hot symbols pay for a second shuffle, which shrinks them to calendar size beforehand.
     """
-    priced = stored.where(has_key() & (F.col("close_price") > 0)).select(*BAR_KEY, *values)
+    priced = stored.where(is_priced()).select(*BAR_KEY, *values)
     hot = find_hot_keys(stored, ["symbol"])
     if hot:
         ordinary, crowded = hot.split(priced)
         best = crowded.groupBy(*BAR_KEY).agg(F.max(F.struct(*values)).alias("best"))
         priced = ordinary.unionByName(best.select(*BAR_KEY, "best.*"))
+    if latest:
+        age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+        priced = priced.withColumn("age", age).where(F.col("age") <= latest).drop("age")
     best_first = Window.partitionBy("symbol").orderBy("date", *map(F.desc, values))
     return (
         priced.withColumn("date_above", F.lag("date").over(best_first))
@@ -74,38 +89,33 @@ def dedupe_bars(stored: DataFrame) -> DataFrame:
 def with_broken_rules(stored: DataFrame, sessions: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``rules``, the names of the rules that each row breaks; empty for a good row.
 
-    ``missing_key``, ``missing_value``, ``nonpositive_price``, ``negative_volume`` and
-    ``bad_range`` concern the row alone. ``off_calendar``, ``unlisted`` and ``repeated_key`` are
-    settled once per key, and only the keys with a finding are joined back.
+    A comparison with null breaks no rule.
     """
+    date, hot = F.col("date"), find_hot_keys(stored, ["symbol"])
+    directory = listings.select("symbol", F.lit(True).alias("is_listed"))
     # The calendar has one row per day, whatever the size of the market.
     calendar = F.broadcast(sessions.select("date", F.lit(True).alias("is_session")))
-    findings = (
-        stored.groupBy(*BAR_KEY)
-        .agg(F.count("*").alias("copies"))
-        .join(calendar, "date", "left")
-        .join(listings.select("symbol", F.lit(True).alias("is_listed")), "symbol", "left")
-        .select(
-            F.struct(*BAR_KEY).alias("key"),
-            (F.col("date").isNotNull() & F.isnull("is_session")).alias("off_calendar"),
-            (F.col("symbol").isNotNull() & F.isnull("is_listed")).alias("unlisted"),
-            (has_key() & (F.col("copies") > 1)).alias("repeated_key"),
-        )
+    compared = Series.of(stored, ["symbol"], ["date"], hot).with_columns(
+        lambda w: {"has_twin": (date == F.lag(date).over(w)) | (date == F.lead(date).over(w))},
+        behind=1,
+        ahead=1,
     )
-    key_rules = {name: F.col(name) for name in findings.columns if name != "key"}
     rules = {
         "missing_key": ~has_key(),
-        "missing_value": _any(F.isnull(name) for name in BAR_VALUES),
+        "missing_value": reduce(operator.or_, map(F.isnull, BAR_VALUES)),
         "nonpositive_price": F.least(*PRICES) <= 0,
         "negative_volume": F.col("volume") < 0,
         "bad_range": (F.col("high_price") < F.greatest(*PRICES))
         | (F.col("low_price") > F.least(*PRICES)),
-        **key_rules,
+        "off_calendar": date.isNotNull() & F.isnull("is_session"),
+        "unlisted": F.col("symbol").isNotNull() & F.isnull("is_listed"),
+        "repeated_key": has_key() & F.col("has_twin"),
     }
-    keyed = stored.withColumn("key", F.struct(*BAR_KEY))
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    return lookup(keyed, findings.where(_any(key_rules.values())), ["key"]).select(
-        *BAR_COLUMNS, broken.alias("rules")
+    return (
+        lookup(compared.select("*"), directory, ["symbol"], hot=hot)
+        .join(calendar, "date", "left")
+        .select(*BAR_COLUMNS, broken.alias("rules"))
     )
 
 
@@ -139,7 +149,3 @@ def flat_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
         .where(F.col("bars") >= min_bars)
         .select("symbol", "start_date", "end_date", "close_price", "bars", "idle_bars")
     )
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)

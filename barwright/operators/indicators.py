@@ -6,7 +6,7 @@ step leaves behind, so none of these functions adds a shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import by_symbol, trailing_deviation, trailing_mean
@@ -33,9 +33,9 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return with_daily_return(bars).where(F.col("daily_return").isNotNull())
 
 
-def rounded_average(length: int) -> Column:
+def rounded_average(length: int, series: WindowSpec | None = None) -> Column:
     """The moving average of the close as it is published, to 2 decimals."""
-    return rounded(trailing_mean("close_price", length, by_symbol()), 2)
+    return rounded(trailing_mean("close_price", length, series or by_symbol()), 2)
 
 
 def rounded_rsi(period: int = 14) -> Column:

@@ -8,7 +8,7 @@ from barwright.operators.cleaning import has_key
 from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import lookup
 from barwright.schemas import BAR_KEY, BAR_VALUES
-from barwright.session import checkpoint
+from barwright.session import checkpoint, staged
 from barwright.sources import landing
 from barwright.sources.landing import FILE_KEY
 
@@ -18,7 +18,7 @@ def load_audit(files: DataFrame) -> DataFrame:
     lines = landing.parse_lines(landing.all_lines(landing.chosen_files(files)))
     good = landing.is_data_line() & F.col("is_good")
     bad = landing.is_data_line() & ~F.col("is_good")
-    tallies = checkpoint(
+    tallies = staged(
         lines.groupBy(*FILE_KEY, "chunk", F.when(good, F.col("symbol")).alias("symbol")).agg(
             F.count_if(good).alias("good_rows"),
             F.count_if(bad).alias("bad_rows"),
@@ -78,12 +78,13 @@ def combined_file_check(files: DataFrame) -> DataFrame:
 def reload_diff(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Per folder and symbol, how many lines are new, the same as a stored row, or restate one."""
     quote = F.struct(*(F.col(name).cast("double").alias(name) for name in BAR_VALUES))
-    landed = checkpoint(
+    landed = staged(
         landing.good_bars(landing.chosen_lines(files))
         .where(has_key())
         .select("folder", *BAR_KEY, quote.alias("quote"))
     )
-    known = stored.select(*BAR_KEY, quote.alias("quote"))
+    concerned = lookup(stored, landed.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    known = checkpoint(concerned.select(*BAR_KEY, quote.alias("quote")))
     hot = find_hot_keys(landed, BAR_KEY)
 
     def flag(rows: DataFrame, name: str, keys: list[str]) -> DataFrame:

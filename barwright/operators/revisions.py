@@ -5,12 +5,12 @@ Versions of a bar are ordered by ``published_at`` and then ``update_id``, never
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.indicators import SESSIONS_PER_YEAR
 from barwright.functions.times import in_requested_period
-from barwright.operators.indicators import rounded_averages
+from barwright.operators.indicators import rounded_average
 from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import join_valid_at, lookup
 from barwright.scaling.series import Series
@@ -52,18 +52,35 @@ def revised_closes(bars: DataFrame, deciding: DataFrame) -> DataFrame:
 def average_changes(averages: DataFrame, deciding: DataFrame) -> DataFrame:
     """What the deciding updates change in a table of ``rounded_averages``.
 
-    Only the updated symbols are recomputed, from the closes that the table already holds.
+    Only the updated symbols are recomputed, from the closes that the table already holds. Old
+    and new values share a row, so one shuffle serves the merge, the windows and the comparison.
     ``change`` is ``added``, ``removed`` or ``changed``; the values are the new ones.
     """
-    values = F.struct("close_price", "ma_20", "ma_50")
-    before = averages.join(deciding, "symbol", "left_semi")
-    after = rounded_averages(revised_closes(before, deciding))
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    values, close = ["close_price", "ma_20", "ma_50"], F.col("close_price")
+    held = averages.join(deciding, "symbol", "left_semi").select(
+        *BAR_KEY, *(F.col(name).alias(f"old_{name}") for name in values)
+    )
+    updated = deciding.select(*BAR_KEY, "update_id", F.when(sets_close(), close).alias("new_close"))
+    both = held.unionByName(updated, allowMissingColumns=True)
+    merged = (
+        both.repartition("symbol")
+        .groupBy(*BAR_KEY)
+        .agg(*(F.max(name).alias(name) for name in both.columns if name not in BAR_KEY))
+        .withColumn("close_price", F.nvl2("update_id", "new_close", "old_close_price"))
+        .withColumn("is_gone", close.isNull())
+    )
+    # Removed bars form a series of their own, so they take no place in the others' frames.
+    series = Window.partitionBy("symbol", "is_gone").orderBy("date")
+    old = F.struct(*(F.col(f"old_{name}").alias(name) for name in values))
+    change = (
+        F.when(F.col("is_gone"), "removed")
+        .when(F.isnull("old_close_price"), "added")
+        .otherwise("changed")
+    )
     return (
-        before.select(*BAR_KEY, values.alias("old"))
-        .join(after.select(*BAR_KEY, values.alias("new")), BAR_KEY, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*BAR_KEY, change.alias("change"), "new.*")
+        merged.withColumns({f"ma_{n}": rounded_average(n, series) for n in (20, 50)})
+        .where(old != F.struct(*values))
+        .select(*BAR_KEY, change.alias("change"), *values)
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import by_symbol, middle_of, so_far, sorted_values, trailing_mean
-from barwright.functions.indicators import daily_return_pct, percent_change
+from barwright.functions.indicators import percent_change, previous_close
 from barwright.functions.times import day, interval_start
+from barwright.operators.cleaning import closing_bars, is_priced
 from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
 from barwright.scaling.joins import as_of, lookup
 from barwright.scaling.series import Series
@@ -118,7 +119,7 @@ def realized_volatility(trades: DataFrame, sessions: DataFrame, minutes: int = 5
     # Only last prices are used, and copies of a trade cannot change those.
     return (
         _interval_bars(in_hours, minutes)
-        .withColumn("change", daily_return_pct(session))
+        .withColumn("change", 100 * (F.col("close_price") / previous_close(session) - 1))
         .groupBy(*BAR_KEY)
         .agg(
             F.count("*").alias("intervals"),
@@ -190,7 +191,7 @@ def trades_against_prior_bar(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_trades_to_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
+def reconcile_trades_to_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
     """The vendor's bars beside the tape's, for symbols with bars and the days the tape spans."""
     traded = checkpoint(
         daily_bars(trades).select(
@@ -200,7 +201,8 @@ def reconcile_trades_to_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
         )
     )
     first, last = traded.agg(F.min("date"), F.max("date")).first()
-    quoted = bars.select(
+    with_bars = stored.where(is_priced()).select("symbol").distinct()
+    quoted = closing_bars(stored.where(F.col("date").between(day(first), day(last)))).select(
         *BAR_KEY, F.col("close_price").alias("bar_close"), F.col("volume").alias("bar_volume")
     )
     measures = ["trade_close", "bar_close", "trade_volume", "bar_volume"]
@@ -210,8 +212,8 @@ def reconcile_trades_to_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
         .otherwise("both")
     )
     return (
-        traded.join(quoted, "symbol", "left_semi")
-        .join(quoted.where(F.col("date").between(day(first), day(last))), BAR_KEY, "full")
+        traded.join(with_bars, "symbol", "left_semi")
+        .join(quoted, BAR_KEY, "full")
         .select(
             *BAR_KEY,
             status.alias("status"),

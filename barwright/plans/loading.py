@@ -11,7 +11,7 @@ from barwright.operators.landing_checks import newest_bars
 from barwright.operators.profiles import coverage
 from barwright.scaling.joins import lookup
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
-from barwright.session import checkpoint
+from barwright.session import checkpoint, staged
 from barwright.sources import landing, vendor
 from barwright.sources.exports import CsvExport
 from barwright.sources.folders import list_files
@@ -62,7 +62,7 @@ def read_bars_csv(spark: SparkSession, landing_root: str, report_path: str) -> L
     The tables ``quarantine`` and ``empty_folders`` are written under ``report_path``.
     """
     files = list_files(spark, landing_root)
-    lines = checkpoint(landing.chosen_lines(files))
+    lines = staged(landing.chosen_lines(files))
     empty = _folders(files).where(~F.col("has_files")).select("folder")
     return LandingRead(
         landing.good_bars(lines),
@@ -81,7 +81,7 @@ def reload_table(
     load rewrites only those of the folders it loads.
     """
     files = list_files(spark, landing_root)
-    lines = checkpoint(landing.chosen_lines(files))
+    lines = staged(landing.chosen_lines(files))
     status = (
         F.when(~F.col("has_files"), "no_files")
         .when(F.col("bad_lines") > 0, "malformed")
@@ -115,7 +115,7 @@ def backfill_symbol_ranges(table: Table, files: DataFrame, quarantine_path: str)
     Only the partitions within those stretches are rewritten. Returns the whole table, with
     ``source`` saying whether a row came from ``landing`` or was ``stored`` before.
     """
-    lines = checkpoint(landing.chosen_lines(files))
+    lines = staged(landing.chosen_lines(files))
     publish(landing.bad_lines(lines), quarantine_path)
     fresh = checkpoint(newest_bars(landing.good_bars(lines), files))
     spans = fresh.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.times import Day
 from barwright.operators import charts, features, market, revisions
+from barwright.operators.indicators import LONGEST_FRAME
 from barwright.plans import dashboard
 from barwright.queries.inputs import COMPARISON_END, COMPARISON_START, closing_bars, stored_bars
 from barwright.sources.inputs import read_input
@@ -65,7 +66,7 @@ def rsi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest close, trend and RSI zone, ranked within its sector."""
     listings = read_input(spark, data_dir, "listings")
-    return market.latest_screener(closing_bars(spark, data_dir), listings)
+    return market.latest_screener(closing_bars(spark, data_dir, latest=LONGEST_FRAME), listings)
 
 
 def point_in_time_view(spark: SparkSession, data_dir: str) -> DataFrame:

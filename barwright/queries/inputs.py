@@ -16,9 +16,9 @@ def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stock_bars")
 
 
-def closing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_bars(spark: SparkSession, data_dir: str, latest: int | None = None) -> DataFrame:
     """One positive close, with its volume, per symbol and date."""
-    return cleaning.closing_bars(stored_bars(spark, data_dir))
+    return cleaning.closing_bars(stored_bars(spark, data_dir), latest)
 
 
 def full_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import corporate_actions, sketches, tape
-from barwright.queries.inputs import closing_bars
+from barwright.queries.inputs import closing_bars, stored_bars
 from barwright.sources.inputs import read_input
 
 
@@ -44,7 +44,7 @@ def trades_against_prior_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_trades_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's daily bars against the tape: missing days, differing closes and volumes."""
-    return tape.reconcile_trades_to_bars(_trades(spark, data_dir), closing_bars(spark, data_dir))
+    return tape.reconcile_trades_to_bars(_trades(spark, data_dir), stored_bars(spark, data_dir))
 
 
 def back_adjust_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """The same as Parquet, for rows whose size Spark would otherwise underestimate.
+
+    Rows fetched by tasks look as small as the list of their files, and might be broadcast.
+    """
+    path = new_work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,9 +15,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.session import new_work_folder, shuffle_partitions
+from barwright.session import shuffle_partitions, staged
 from barwright.sources.commits import qualified
-from barwright.sources.tables import publish
 
 CHUNK_BYTES_SETTING = "spark.barwright.chunkBytes"
 DEFAULT_CHUNK_BYTES = 16 * 1024 * 1024
@@ -43,8 +42,8 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file in each folder directly under ``root``, listed in parallel.
 
-    An empty folder has one row without a file name. ``modified_at`` is in UTC. The listing is
-    stored as a table, so that all steps of a load see the same files and Spark knows its size.
+    Files in ``root`` itself form the folder ``.``, and an empty folder has one row without a file
+    name. ``modified_at`` is in UTC. The listing is taken once, so all steps see the same files.
     """
     root = qualified(spark, root)
 
@@ -54,20 +53,23 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     def folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [info.base_name for info in entries(root, fs.FileType.Directory)]
+        if entries(root, fs.FileType.File):
+            names.append(".")
         yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch["folder"].to_pylist():
+                path = root if folder == "." else f"{root}/{folder}"
                 rows = [
                     {
                         "folder": folder,
                         "file_name": info.base_name,
                         "modified_at": info.mtime,
-                        "path": f"{root}/{folder}/{info.base_name}",
+                        "path": f"{path}/{info.base_name}",
                         "size": info.size,
                     }
-                    for info in entries(f"{root}/{folder}", fs.FileType.File)
+                    for info in entries(path, fs.FileType.File)
                 ]
                 yield pa.RecordBatch.from_pylist(rows or [{"folder": folder}], _LISTING)
 
@@ -78,7 +80,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .repartition(shuffle_partitions(spark), "folder")
         .mapInArrow(files, schema)
     )
-    return publish(listing, new_work_folder(spark))
+    return staged(listing)
 
 
 def read_chunks(files: DataFrame) -> DataFrame:

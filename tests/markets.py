@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barwright.schemas import BAR_COLUMNS, TABLE_SCHEMAS
 
 HEADER = ",".join(BAR_COLUMNS)
+BAD_LINE = "B,2024-01-03,1,1,1,n/a,10"
 HOT = "HOT"
 ODD_SYMBOLS = ["007", "hot", "HOT ", "", "^A=B", "É/È:%41", "it's", 'a,"b"\\', "two\r\nlines", "_X"]
 
@@ -39,6 +40,15 @@ def series(symbol: str | None, closes: Sequence, volumes: Sequence | None = None
     return [(symbol, day, close, close, close, close, volume) for day, close, volume in days]
 
 
+def land(root: Path, files: dict[str, list[str]]) -> str:
+    """Write CSV files whose lines are given in full, or as a symbol that gets a standard bar."""
+    for name, lines in files.items():
+        texts = (line if "," in line else f"{line},2024-01-02,1,1,1,1,10" for line in lines)
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("\n".join([HEADER, *texts]))
+    return str(root)
+
+
 def write_market(folder: Path, **tables: Iterable[Sequence]) -> Path:
     """Write all input tables; those not given are empty."""
     for name in TABLE_SCHEMAS:
@@ -182,7 +192,7 @@ class _UnrulyMarket:
 
         def content(lines: list[str]) -> str:
             end = chance.choice(["\n", "\r\n"])
-            first = chance.choice([HEADER, HEADER, "﻿" + HEADER, "", "A,,1,1,1,1,1"])
+            first = chance.choice([HEADER, HEADER, "\ufeff" + HEADER, "", "A,,1,1,1,1,1"])
             return end.join([first, *lines]) + chance.choice([end, ""])
 
         def lines(count: int, is_damaged: bool) -> list[str]:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from barwright.operators.charts import Charts
+from barwright.operators.cleaning import closing_bars
+from barwright.operators.indicators import feature_table
 from barwright.queries.catalog import JOBS
 from barwright.queries.inputs import stored_bars
 from tests.comparing import settings
@@ -42,6 +44,11 @@ def nodes(plan: str, kind: str) -> int:
         "spike_forward_returns",
         "max_drawdown",
         "price_outliers",
+        "flat_runs",
+        "daily_bars",
+        "intraday_bars",
+        "trade_moving_averages",
+        "trade_outliers",
     ],
 )
 def test_cleaning_windows_and_ordering_share_one_shuffle(spark, sample_market, plan_of, name):
@@ -50,6 +57,12 @@ def test_cleaning_windows_and_ordering_share_one_shuffle(spark, sample_market, p
     assert "SinglePartition" not in plan and not nodes(plan, "BatchEvalPython")
 
 
+def test_a_table_bucketed_by_symbol_needs_no_shuffle(spark, sample_market, tmp_path, plan_of):
+    writer = stored_bars(spark, sample_market).write.bucketBy(4, "symbol")
+    writer.saveAsTable("bucketed_bars", path=str(tmp_path / "bars"))
+    assert not nodes(plan_of(feature_table(closing_bars(spark.table("bucketed_bars")))), "Exchange")
+
+
 def test_a_chart_scans_only_its_symbol_period_and_columns(spark, sample_market, plan_of):
     charts = Charts.for_symbol(stored_bars(spark, sample_market), "A", "2021-01-04", "2021-06-30")
     plan = plan_of(charts.volume_view())

@@ -1,7 +1,5 @@
 """Jobs that write: what they leave behind, and what happens when they are stopped or repeated."""
 
-from pathlib import Path
-
 import pytest
 
 from barwright.plans import loading
@@ -11,19 +9,7 @@ from barwright.sources.exports import COMBINED, CsvExport
 from barwright.sources.inputs import read_input
 from barwright.sources.tables import Table
 from tests.comparing import STATEMENTS, assert_same_rows, column, rows_of, run_sql
-from tests.markets import HEADER
-
-# A made-up line with text in a price field.
-BAD_LINE = "B,2024-01-03,1,1,1,n/a,10"
-
-
-def land(root: Path, files: dict[str, list[str]]) -> str:
-    """Write CSV files whose lines are given in full, or as a symbol that gets a standard bar."""
-    for name, lines in files.items():
-        texts = (line if "," in line else f"{line},2024-01-02,1,1,1,1,10" for line in lines)
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text("\n".join([HEADER, *texts]))
-    return str(root)
+from tests.markets import BAD_LINE, land
 
 
 def loaded(spark, path) -> dict:
@@ -58,6 +44,12 @@ def test_a_reload_replaces_sound_folders_and_spares_all_others(spark, tmp_path,
     assert loaded(spark, table) == dict.fromkeys(kept, 1)
 
 
+def test_a_single_flat_folder_loads_without_double_counting(spark, tmp_path):
+    root = land(tmp_path / "data", {"A.csv": ["A"], "B.csv": ["B"], "all_stocks.csv": ["A", "B"]})
+    loading.reload_table(spark, root, str(tmp_path / "bars"))
+    assert loaded(spark, tmp_path / "bars") == {(".", "A"): 1, (".", "B"): 1}
+
+
 def test_bad_lines_and_empty_folders_are_reported(spark, tmp_path):
     files = {"one/B.csv": ["B", BAD_LINE], "two/old_all_stocks.csv": ["A"]}
     root = land(tmp_path / "landing", files)

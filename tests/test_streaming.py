@@ -9,7 +9,7 @@ from barwright.schemas import TABLE_SCHEMAS
 from barwright.sources.tables import Table
 from barwright.streaming import feeds, landing, trades, updates
 from tests.comparing import STATEMENTS, assert_same_rows, column, run_sql
-from tests.test_plans import BAD_LINE, land
+from tests.markets import BAD_LINE, land
 
 # Per job: its feed, its function, whether that takes the stored bars, and its tables as committed.
 STREAMS = {

@@ -63,15 +63,16 @@ def _tile_sized(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[start : start + _TILE_SYMBOLS]
 
 
-def _pick(vectors: DataFrame, count: int, purpose: str) -> pd.DataFrame:
-    """A fixed number of vectors, the same on every run."""
-    drawn = vectors.orderBy(F.xxhash64("symbol", F.lit(purpose)), "symbol").limit(count)
+def _pick(vectors: DataFrame, count: int, seed: int) -> pd.DataFrame:
+    """``count`` vectors at random, thinned first so that not every task sends its own ``count``."""
+    thinned = vectors.sample(min(1.0, (2 * count + 100) / vectors.count()), seed)
+    drawn = thinned.orderBy(F.xxhash64("symbol", F.lit(seed))).limit(count)
     return drawn.toArrow().to_pandas()
 
 
 def _train_centres(vectors: DataFrame, days: np.ndarray, cells: int) -> np.ndarray:
     """Spherical k-means: tasks sum their symbols per nearest centre, and Spark adds the sums."""
-    centres = _unit_rows(as_matrix(_pick(vectors, cells, "centres"), days))
+    centres = _unit_rows(as_matrix(_pick(vectors, cells, seed=1), days))
     for _ in range(_TRAINING_PASSES if cells > 1 else 0):
         centres = _moved_centres(vectors, days, centres)
     return centres
@@ -110,7 +111,7 @@ def _probes_needed(
     vectors: DataFrame, days: np.ndarray, centres: np.ndarray, peers: int, recall: float
 ) -> int:
     """How many cells the calibration symbols must probe to meet ``recall`` of their true peers."""
-    sample = _pick(vectors, _CALIBRATION_SYMBOLS, "calibration")
+    sample = _pick(vectors, _CALIBRATION_SYMBOLS, seed=2)
     places = np.argsort(np.argsort(-as_matrix(sample, days) @ centres.T, axis=1), axis=1) + 1
     shared = vectors.sparkSession.sparkContext.broadcast((sample, centres, places))
 

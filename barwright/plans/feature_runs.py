@@ -10,7 +10,7 @@ from barwright.functions.rounding import rounded
 from barwright.functions.times import Day
 from barwright.operators import features, profiles
 from barwright.operators.ingest import combine_bars
-from barwright.plans.loading import land_vendor_downloads
+from barwright.plans.loading import land_vendor_downloads, landed_bars
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_KEY
 from barwright.sources.exports import CsvExport
@@ -90,7 +90,7 @@ def download_to_features(
     if export.log.label() != label:
         land_vendor_downloads(frames, landing_path, start, end, label)
     if not table.holds(label):
-        table.replace(export.read(), label)
+        table.replace(landed_bars(export), label)
     stored = table.read()
     landed, loaded = export.rows_written(), stored.count()
     if landed != loaded:

@@ -53,7 +53,12 @@ def land_vendor_downloads(
     export = CsvExport(frames.sparkSession, landing_path)
     export.write(bars, label=label)
     logger.info("Landed %d rows and skipped %d tickers", export.rows_written(), skipped.count())
-    return Landed(export.read(), skipped)
+    return Landed(landed_bars(export), skipped)
+
+
+def landed_bars(export: CsvExport) -> DataFrame:
+    """The rows of a landing, each once. Tickers are never null, so an empty field is empty text."""
+    return export.read().fillna({"symbol": ""})
 
 
 def read_bars_csv(spark: SparkSession, landing_root: str, report_path: str) -> LandingRead:

@@ -17,7 +17,7 @@ def sum_matrices(
     """The sum of ``contribution(batch)``, a matrix of ``shape``, over all batches of ``rows``.
 
     Each task adds up its own batches. The task totals are cut into stripes and added in two
-    levels, so no task meets more than a few hundred stripes and only the one sum is collected.
+    levels, so that no task meets all of them and only the one sum is collected.
     """
     size = shape[0] * shape[1]
 

@@ -178,6 +178,7 @@ class _Blocks:
     def _numbered(self) -> tuple[DataFrame, int]:
         """The rows with a ``_position`` that runs on across the blocks, and their count."""
         shifts, count = [0] * shuffle_partitions(self.rows.sparkSession), 0
+        # One row per block, and so per shuffle partition, is collected.
         extents = self._fixed.groupBy("_block").agg(F.min("_id"), F.count("*"))
         for block, first_id, size in sorted(extents.collect()):
             shifts[block], count = count - first_id, count + size

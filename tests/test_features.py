@@ -111,6 +111,7 @@ def test_column_names_follow_the_lengths(bars):
 
 
 def test_the_dashboard_treats_its_parameters_as_values(bars):
+    # A made-up symbol that would change the meaning of a query if it were spliced into its text.
     hostile = "x' OR '1'='1"
     stored = bars(BASIC, series(hostile, [1, 2, 3]))
     page = dashboard_refresh(stored, hostile, DAYS[1], DAYS[2].isoformat())

@@ -1,5 +1,7 @@
 """Jobs that write: what they leave behind, and what happens when they are stopped or repeated."""
 
+import datetime as dt
+
 import pytest
 
 from barwright.plans import loading
@@ -9,7 +11,7 @@ from barwright.sources.exports import COMBINED, CsvExport
 from barwright.sources.inputs import read_input
 from barwright.sources.tables import Table
 from tests.comparing import STATEMENTS, assert_same_rows, column, rows_of, run_sql
-from tests.markets import BAD_LINE, land
+from tests.markets import BAD_LINE, frame, land
 
 
 def loaded(spark, path) -> dict:
@@ -68,6 +70,14 @@ def test_landing_writes_equal_copies_and_accounts_for_every_ticker(spark, unruly
     assert skipped and skipped == set(column(frames, "ticker")) - set(column(result.bars, "symbol"))
 
 
+def test_an_empty_ticker_survives_landing(spark, tmp_path):
+    header = [[name] for name in ("Open", "High", "Low", "Close", "Volume")]
+    quotes = [{"date": dt.date(2024, 1, 2), "cells": [1.0] * 5}]
+    frames = frame(spark, "vendor_frames", [(1, "", dt.datetime(2025, 1, 1), header, quotes)])
+    landed = loading.land_vendor_downloads(frames, str(tmp_path), None, None)
+    assert column(landed.bars, "symbol") == [""]
+
+
 def test_a_stopped_run_resumes_after_its_finished_stages(
     spark, unruly_market, tmp_path, stop_before_commit
 ):

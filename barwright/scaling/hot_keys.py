@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.session import shuffle_partitions
@@ -19,11 +19,6 @@ _SLICES_PER_TASK = 4
 _WITNESSES = 400
 
 
-def group_rows(spark: SparkSession) -> int:
-    """The size up to which a group is never worth splitting."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The oversized groups of a table, each with the number of slices it needs. False if none."""
@@ -51,7 +46,18 @@ class HotKeys:
         """
         return rows.repartition(shuffle_partitions(rows.sparkSession)) if self.bunched else rows
 
-    def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
+    def in_one_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        """Deal the rows of each hot group into its lanes. All other rows take lane 0."""
+        draw = F.hash(F.spark_partition_id(), *rows.columns)
+        sliced = self._with_slices(self.dispersed(rows), lane)
+        return sliced.withColumn(lane, F.pmod(draw, F.col(lane)))
+
+    def in_every_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        """Copy each row into all lanes of its group, to meet rows dealt by ``in_one_lane``."""
+        lanes = F.explode(F.sequence(F.lit(0), F.col(lane) - 1))
+        return self._with_slices(rows, lane).withColumn(lane, lanes)
+
+    def _with_slices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of slices of each row's group, which is 1 unless the group is hot."""
         counts = rows.sparkSession.createDataFrame(
             list(self.slices.items()), f"_hot_key {self.key_type}, {name} int"
@@ -69,7 +75,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
     is expected to become. The verdict only chooses between two plans with the same result, so it
     can rest on a sample, and compound keys can be told apart by their hash.
     """
-    tasks, floor = shuffle_partitions(rows.sparkSession), group_rows(rows.sparkSession) / fan_out
+    tasks = shuffle_partitions(rows.sparkSession)
+    floor = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))) / fan_out
     is_text = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
     key = F.col(keys[0]) if is_text else F.xxhash64(*keys)
     fraction = min(1.0, _WITNESSES / floor)

@@ -13,6 +13,7 @@ from barwright.schemas import BAR_KEY
 from barwright.session import shuffle_partitions
 
 LANE = "_lane"
+_RIGHT_LANE = "_right_lane"
 
 # Validity spans are filed in cells of 2**0, 2**5, ..., 2**60 microseconds.
 _CELL_STEP = 5
@@ -35,7 +36,7 @@ def lookup(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    rows, table = _salt(rows, table, hot, LANE)
+    rows, table = hot.in_one_lane(rows, LANE), hot.in_every_lane(table, LANE)
     return rows.join(table, [*keys, LANE], how).drop(LANE)
 
 
@@ -54,31 +55,20 @@ def fan_out_join(
     """
     lanes = []
     if left_hot:
-        left, right = _salt(left, right, left_hot, LANE)
+        left, right = left_hot.in_one_lane(left, LANE), left_hot.in_every_lane(right, LANE)
         lanes.append(LANE)
     if right_hot:
-        right, left = _salt(right, left, right_hot, "_right_lane")
-        lanes.append("_right_lane")
+        left = right_hot.in_every_lane(left, _RIGHT_LANE)
+        right = right_hot.in_one_lane(right, _RIGHT_LANE)
+        lanes.append(_RIGHT_LANE)
     if lanes:
         # A fixed count stops Spark from merging tasks whose input is small but whose output is not.
         tasks = shuffle_partitions(left.sparkSession)
         left, right = (side.repartition(tasks, *keys, *lanes) for side in (left, right))
-    joined = left.join(right, [*keys, *lanes]).drop("_right_lane")
+    joined = left.join(right, [*keys, *lanes]).drop(_RIGHT_LANE)
     return joined if left_hot else joined.withColumn(LANE, F.lit(0))
 
 
-def _salt(
-    rows: DataFrame, partners: DataFrame, hot: HotKeys, lane: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key into lanes, and copy that key's partners into every lane."""
-    rows, draw = hot.dispersed(rows), F.hash(F.spark_partition_id(), *rows.columns)
-    every_lane = F.explode(F.sequence(F.lit(0), F.col(lane) - 1))
-    return (
-        hot.with_slices(rows, lane).withColumn(lane, F.pmod(draw, F.col(lane))),
-        hot.with_slices(partners, lane).withColumn(lane, every_lane),
-    )
-
-
 def join_valid_at(
     probes: DataFrame,
     versions: DataFrame,

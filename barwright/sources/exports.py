@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.scaling.hot_keys import find_hot_keys
 from barwright.schemas import BAR_COLUMNS, BAR_SCHEMA
+from barwright.session import shuffle_partitions
 from barwright.sources.commits import CommitLog
 from barwright.sources.landing import COMBINED_NAME
 
@@ -80,10 +82,18 @@ class CsvExport:
 def _per_symbol_writer(bars: DataFrame) -> DataFrameWriter:
     """Partition on a copy of the symbol, since Spark leaves partition columns out of the files.
 
-    A symbol that not every file system accepts as a name is filed under its hash. Rebalancing
-    gives most symbols one file and spreads a large one over several tasks.
+    A symbol that not every file system accepts as a name is filed under its hash. The cost lies
+    in opening files rather than in bytes, so all tasks take part; a hot symbol gets several.
     """
     symbol = F.col("symbol")
     name = F.when(symbol.rlike(r"\A[ -~]{1,64}\z"), symbol).otherwise(F.sha2(symbol, 256))
-    arranged = bars.withColumn("ticker", name).hint("rebalance", "ticker")
-    return arranged.sortWithinPartitions("ticker", "date").write.partitionBy("ticker")
+    keys, hot = ["ticker"], find_hot_keys(bars, ["symbol"])
+    if hot:
+        keys, bars = ["ticker", "lane"], hot.in_one_lane(bars, "lane")
+    return (
+        bars.withColumn("ticker", name)
+        .repartition(shuffle_partitions(bars.sparkSession), *keys)
+        .select(*BAR_COLUMNS, "ticker")
+        .sortWithinPartitions("ticker", "date")
+        .write.partitionBy("ticker")
+    )

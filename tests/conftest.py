@@ -13,7 +13,13 @@ from tests import markets
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    settings = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "8",
+        # The same plans recur across tests and sessions, so their generated code is kept.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

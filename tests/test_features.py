@@ -1,6 +1,9 @@
 """Answers worked out by hand, including the cases where textbook formulas would differ."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barwright.operators import features
 from barwright.operators.charts import Charts, compare_symbols
@@ -110,6 +113,17 @@ def test_column_names_follow_the_lengths(bars):
     assert column(features.rsi(bars(BASIC), period=2), "rsi_2") == [100, 47.62, 0, 100]
 
 
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(st.none() | st.integers(-5, 500), min_size=2, max_size=70), st.randoms())
+def test_row_order_other_symbols_and_later_days_change_nothing(spark, closes, chance):
+    own, half = series("A", closes), len(closes) // 2
+    crowd = chance.sample(own + series("B", closes[::-1]), 2 * len(own))
+    early = (F.col("symbol") == "A") & (F.col("date") < own[half][1])
+    for feature in (features.moving_averages, features.returns_volatility, features.rsi):
+        alone = feature(frame(spark, "stock_bars", own[:half]))
+        assert rows_of(feature(frame(spark, "stock_bars", crowd)).where(early)) == rows_of(alone)
+
+
 def test_the_dashboard_treats_its_parameters_as_values(bars):
     # A made-up symbol that would change the meaning of a query if it were spliced into its text.
     hostile = "x' OR '1'='1"

@@ -9,10 +9,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +69,9 @@ def next_day_direction(bars: DataFrame, output_path: str, cutoff: Day = "2024-01
         "known_on": F.lead("date").over(series),
     }
     examples = _examples(feature_table(bars), inputs | outcome)
-    model = _fit(LogisticRegression(regParam=1e-4), examples, inputs, F.col("went_up"), cutoff)
+    # With so few inputs, reweighted least squares needs far fewer passes than a gradient search.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4)
+    model = _fit(logistic, examples, inputs, F.col("went_up"), cutoff)
     parameters.save(bars.sparkSession, model, f"{output_path}/model")
 
     scored = examples.where(F.col("date") >= day(cutoff)).select(

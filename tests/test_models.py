@@ -150,6 +150,17 @@ def test_without_history_the_direction_is_a_coin_toss(spark, tmp_path):
     assert column(forecasts.next_day_direction(bars, str(tmp_path)), "probability") == [0.5, 0.5]
 
 
+@pytest.mark.parametrize(
+    "history", [[10, 11] * 40, [10] * 42 + [9]], ids=["predictable", "constant_inputs"]
+)
+@pytest.mark.parametrize("model", [forecasts.next_day_direction, forecasts.volatility_forecast])
+def test_degenerate_histories_still_give_finite_forecasts(spark, tmp_path, model, history):
+    rows = series("A", [*history, *[10, 11] * 15])
+    result = model(frame(spark, "stock_bars", rows), str(tmp_path), cutoff=rows[len(history)][1])
+    values = local(result).iloc[:, -1]
+    assert len(values) and np.isfinite(values).all() and (values >= 0).all()
+
+
 def test_segments_are_settled_and_compact(session_and_market, tmp_path):
     result = local(JOBS["symbol_segments"](*session_and_market, tmp_path)).set_index("symbol")
     own = clean_history(session_and_market[1]).groupby("symbol")

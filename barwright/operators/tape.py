@@ -221,34 +221,3 @@ def reconcile_trades_to_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
             F.try_divide("trade_volume", "bar_volume").alias("volume_ratio"),
         )
     )
-
-
-def volume_baselines(bars: DataFrame) -> DataFrame:
-    """``avg_vol_30d`` as it stands after each bar, and the last day on which it still applies."""
-    return bars.select(
-        *BAR_KEY,
-        trailing_mean("volume", 30, by_symbol()).alias("avg_vol_30d"),
-        F.lead("date").over(by_symbol()).alias("applies_to"),
-    )
-
-
-def volume_alerts(valid: DataFrame, baselines: DataFrame, factor: float = 2) -> DataFrame:
-    """The valid trade that takes a symbol's volume for the day past ``factor`` times its baseline.
-
-    Baselines that lapsed before the first trade are filtered out at their scan. Daily totals then
-    decide which days have an alert, so only those days' trades are sorted.
-    """
-    (first_day,) = valid.agg(F.min("date")).first()
-    in_force = baselines.where(F.isnull("applies_to") | (F.col("applies_to") >= day(first_day)))
-    threshold = factor * F.col("avg_vol_30d")
-    totals = valid.groupBy(*BAR_KEY).agg(F.sum("shares").alias("total"))
-    alerted = as_of(totals, in_force).where((threshold > 0) & (F.col("total") > threshold))
-    busy = find_hot_keys(valid, BAR_KEY)
-    candidates = lookup(valid, alerted.drop("total", "applies_to"), BAR_KEY, "inner", busy)
-    running = F.col("volume_so_far")
-    return (
-        Series.of(candidates, BAR_KEY, TRADE_ORDER, busy)
-        .with_running_total("volume_so_far", F.col("shares"))
-        .where((running > threshold) & (running - F.col("shares") <= threshold))
-        .select(*BAR_KEY, "trade_id", "traded_at", "volume_so_far", "avg_vol_30d")
-    )

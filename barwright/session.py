@@ -21,12 +21,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark's defaults for these suit a cluster. One machine does best with a task per core.
-_TASK_COUNTS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,11 +31,20 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
     if _is_one_machine(spark):
-        for name in _TASK_COUNTS:
-            spark.conf.set(name, spark.conf.get(name, str(spark.sparkContext.defaultParallelism)))
+        for name, value in _one_machine_sizes(spark.sparkContext.defaultParallelism).items():
+            spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def _one_machine_sizes(cores: int) -> dict[str, str]:
+    """Spark's own defaults suit a cluster. One machine does best with a busy task per core."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import feed_health, tape
-from barwright.scaling.joins import lookup
+from barwright.operators.alerts import volume_alerts, volume_baselines
 from barwright.schemas import ALERT_SCHEMA, BAR_KEY
 from barwright.session import checkpoint
 from barwright.sources.tables import Layout, Table, publish
@@ -56,15 +57,16 @@ def maintain_volume_alerts(
 ) -> StreamingQuery:
     """Keep ``<path>/alerts`` current, with one alert per symbol and day.
 
-    A late trade can move an alert earlier, so every symbol and day with a new trade is judged
-    afresh on all of its trades.
+    A late trade can move an alert earlier, so every day with a new trade is worked out afresh from
+    all of its trades.
     """
     by_expiry = Layout.by_period("year", "applies_to", ["applies_to"])
-    baselines = publish(tape.volume_baselines(bars), f"{path}/baselines", by_expiry)
+    baselines = publish(volume_baselines(bars), f"{path}/baselines", by_expiry)
 
     def apply(new: DataFrame, earlier: DataFrame, label: str) -> None:
-        same_days = lookup(earlier, new.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        raised = checkpoint(tape.volume_alerts(checkpoint(new.unionByName(same_days)), baselines))
+        # The calendar bounds the days in a batch.
+        same_days = earlier.join(F.broadcast(new.select("date").distinct()), "date", "left_semi")
+        raised = checkpoint(volume_alerts(new.unionByName(same_days), baselines))
         alerts.upsert(raised, raised.select(*BAR_KEY), label)
 
     alerts = Table(trades.sparkSession, f"{path}/alerts", Layout.by_period(period))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from barwright.sources.folders import unpack_archive
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ROWS_PER_FILE = 500_000
 
 
 def parquet_feed(
@@ -45,7 +46,7 @@ def landing_feed(spark: SparkSession, landing_root: str, files_per_batch: int) -
 def replay_rows(feed: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataFrame:
     """Deliver a stored feed to ``inbox`` as files by range of ``arrival``, and stream it."""
     spark = feed.sparkSession
-    files_per_batch = max(1, feed.rdd.getNumPartitions())
+    files_per_batch = math.ceil(feed.count() / batches / _ROWS_PER_FILE) or 1
     feed.repartitionByRange(files_per_batch * batches, arrival).write.parquet(inbox)
     return parquet_feed(spark, inbox, feed.schema, files_per_batch)
 
@@ -53,14 +54,12 @@ def replay_rows(feed: DataFrame, arrival: str, inbox: str, batches: int = 3) ->
 def replay_files(archive: DataFrame, landing_root: str, batches: int = 3) -> DataFrame:
     """Restore archived landing files under ``landing_root`` and stream their arrival.
 
-    Characters that would hide a name from a file stream are delivered percent-encoded.
+    Names are delivered URL-encoded, since some characters would hide them from a file stream.
     """
 
     def visible(column: str) -> Column:
-        name = F.col(column)
-        for pattern, code in (("%", "%25"), (":", "%3A"), (r"\A_", "%5F"), (r"\A\.", "%2E")):
-            name = F.regexp_replace(name, pattern, code)
-        return name
+        name = F.regexp_replace(F.url_encode(column), r"\A_", "%5F")
+        return F.regexp_replace(name, r"\A\.", "%2E")
 
     unpack_archive(
         archive.withColumns({name: visible(name) for name in ("folder", "file_name")}), landing_root

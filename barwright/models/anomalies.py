@@ -63,6 +63,7 @@ def bar_anomaly_scores(bars: DataFrame, model_path: str) -> DataFrame:
 
     def against_own_median(name: str) -> Column:
         size = F.col(name)
+        # The calendar bounds a symbol's bars, so Spark's in-memory median is safe here.
         typical = F.median(F.when(size > 0, size)).over(Window.partitionBy("symbol"))
         return (F.signum(size) * F.log1p(F.abs(size) / typical)).alias(name)
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.return_vectors import all_days, as_matrix, clipped_return_vectors
+from barwright.operators.return_vectors import all_days, as_matrix, clipped_return_vectors, in_parts
 from barwright.scaling.matrices import sum_matrices
 from barwright.session import checkpoint
 
@@ -32,7 +32,7 @@ def market_factor_loadings(bars: DataFrame, max_basis_cells: int = MAX_BASIS_CEL
     factor = _leading_direction(vectors, days, max_basis_cells)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches, len(days)):
             returns = as_matrix(batch, days)
             yield batch[["symbol"]].assign(score=returns @ factor, energy=(returns**2).sum(axis=1))
 
@@ -80,8 +80,8 @@ def _multiply(vectors: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.nda
     shared = vectors.sparkSession.sparkContext.broadcast(basis)
 
     def contribution(batch: pd.DataFrame) -> np.ndarray:
-        returns = as_matrix(batch, days)
-        return returns.T @ (returns @ shared.value)
+        parts = (as_matrix(part, days) for part in in_parts([batch], len(days)))
+        return sum(returns.T @ (returns @ shared.value) for returns in parts)
 
     image = sum_matrices(vectors, contribution, basis.shape)
     shared.unpersist()

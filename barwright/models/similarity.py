@@ -6,14 +6,20 @@ symbols are searched exhaustively, and everyone probes as many cells as those ne
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.return_vectors import all_days, as_matrix, clipped_return_vectors, days_in
+from barwright.operators.return_vectors import (
+    all_days,
+    as_matrix,
+    clipped_return_vectors,
+    days_in,
+    in_parts,
+)
 from barwright.scaling.matrices import sum_matrices
 from barwright.session import checkpoint, shuffle_partitions
 
@@ -56,13 +62,6 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _tile_sized(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut batches down so that their product with all centres stays small."""
-    for batch in batches:
-        for start in range(0, len(batch), _TILE_SYMBOLS):
-            yield batch.iloc[start : start + _TILE_SYMBOLS]
-
-
 def _pick(vectors: DataFrame, count: int, seed: int) -> pd.DataFrame:
     """``count`` vectors at random, thinned first so that not every task sends its own ``count``."""
     thinned = vectors.sample(min(1.0, (2 * count + 100) / vectors.count()), seed)
@@ -83,7 +82,7 @@ def _moved_centres(vectors: DataFrame, days: np.ndarray, centres: np.ndarray) ->
 
     def sums_per_centre(batch: pd.DataFrame) -> np.ndarray:
         sums = np.zeros_like(shared.value)
-        for part in _tile_sized([batch]):
+        for part in in_parts([batch], max(sums.shape)):
             units = _unit_rows(as_matrix(part, days))
             np.add.at(sums, (units @ shared.value.T).argmax(axis=1), units)
         return sums
@@ -100,7 +99,7 @@ def _with_nearest_cells(
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _tile_sized(batches):
+        for batch in in_parts(batches, max(shared.value.shape)):
             order = np.argsort(-as_matrix(batch, days) @ shared.value.T, axis=1, kind="stable")
             yield batch.assign(cells=list(order[:, :count].astype(np.int32)))
 
@@ -117,7 +116,7 @@ def _probes_needed(
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seekers, all_centres, cell_places = shared.value
-        for batch in _tile_sized(batches):
+        for batch in in_parts(batches, max(all_centres.shape)):
             found = _nearest(seekers, batch, peers)
             homes = (as_matrix(batch, days) @ all_centres.T).argmax(axis=1)
             seeker = pd.Index(seekers["symbol"]).get_indexer(found["symbol"])

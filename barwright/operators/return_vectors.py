@@ -1,6 +1,6 @@
 """A symbol's daily returns as one sparse vector over days, for jobs that compare symbols."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,8 @@ from barwright.operators.indicators import daily_returns
 # Unit errors give returns of thousands of percent, which would decide any sum of products.
 RETURN_LIMIT = 0.2
 
+_PART_NUMBERS = 4_000_000
+
 
 def return_vectors(returns: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """One row per key with its ``days``, as day numbers, and its ``returns`` on them.
@@ -49,6 +51,14 @@ def days_in(*tables: pd.DataFrame) -> np.ndarray:
     return np.unique(np.concatenate([days for table in tables for days in table["days"]]))
 
 
+def in_parts(batches: Iterable[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """Cut batches down so that a dense matrix with ``width`` columns stays small for each part."""
+    rows = max(1, _PART_NUMBERS // max(width, 1))
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def as_matrix(vectors: pd.DataFrame, days: np.ndarray, absent: float = 0.0) -> np.ndarray:
     """A dense matrix with a row per vector and a column per entry of the sorted ``days``."""
     matrix = np.full((len(vectors), len(days)), absent)

@@ -56,6 +56,7 @@ def missing_symbols(stored: DataFrame, watchlists: DataFrame, listings: DataFram
     It is ``outside_period`` for a stored symbol, ``no_bars`` for one that is only listed, and
     ``unknown`` otherwise.
     """
+    # The calendar bounds each symbol's set of dates.
     dates = (
         stored.select(*BAR_KEY)
         .groupBy("symbol")

@@ -46,7 +46,10 @@ FROM rolled WINDOW series AS (PARTITION BY period, symbol ORDER BY period_start)
 
 
 def _smoothed(value: str, decay: str, first: str) -> str:
-    """A recursive average in closed form: its first value and each later step, discounted."""
+    """A recursive average in closed form: its first value and each later step, discounted.
+
+    The weights overflow beyond about 3,000 bars per symbol, a limit that the jobs do not have.
+    """
     weight = f"if(place = {first}, 1, 1 - {decay}) * pow({decay}, -place)"
     return f"pow({decay}, place) * sum({weight} * {value}) OVER series"
 

@@ -122,8 +122,8 @@ def join_valid_at(
 def as_of(days: DataFrame, timeline: DataFrame, forward: bool = False) -> DataFrame:
     """Give each of ``days`` the columns of its symbol's nearest strictly earlier timeline row.
 
-    With ``forward``, the nearest strictly later one. Both tables have few rows per symbol and
-    date, so they are merged and scanned once instead of being joined on an inequality.
+    With ``forward``, the nearest strictly later one. The timeline has one row per symbol and date
+    and ``days`` a few, so they are merged and scanned once instead of joined on an inequality.
     """
     carried = [name for name in timeline.columns if name not in BAR_KEY]
     marks = timeline.select(*BAR_KEY, F.struct(*carried).alias("_mark"))

@@ -12,8 +12,8 @@ from barwright.session import shuffle_partitions
 GROUP_ROWS_SETTING = "spark.barwright.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
-# Slices are hashed to tasks, so several small ones per task even out better than one large one.
-_SLICES_PER_TASK = 4
+# Lanes are hashed to tasks, so several small ones per task even out better than one large one.
+_LANES_PER_TASK = 4
 
 # The smallest hot group leaves this many rows in the sample, which sizes it to about 5 percent.
 _WITNESSES = 400
@@ -21,21 +21,18 @@ _WITNESSES = 400
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized groups of a table, each with the number of slices it needs. False if none."""
+    """The oversized groups of a table, each with the number of lanes it needs. False if none."""
 
     key: Column
-    key_type: str
-    slices: dict
+    lanes: dict
     bunched: bool
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return bool(self.lanes)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot groups."""
-        is_hot = self.key.isin([value for value in self.slices if value is not None])
-        if None in self.slices:
-            is_hot = is_hot | self.key.isNull()
+        is_hot = self._among(list(self.lanes))
         return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
 
     def dispersed(self, rows: DataFrame) -> DataFrame:
@@ -49,21 +46,23 @@ class HotKeys:
     def in_one_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         """Deal the rows of each hot group into its lanes. All other rows take lane 0."""
         draw = F.hash(F.spark_partition_id(), *rows.columns)
-        sliced = self._with_slices(self.dispersed(rows), lane)
-        return sliced.withColumn(lane, F.pmod(draw, F.col(lane)))
+        return self.dispersed(rows).withColumn(lane, F.pmod(draw, self._lane_count()))
 
     def in_every_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         """Copy each row into all lanes of its group, to meet rows dealt by ``in_one_lane``."""
-        lanes = F.explode(F.sequence(F.lit(0), F.col(lane) - 1))
-        return self._with_slices(rows, lane).withColumn(lane, lanes)
+        return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
 
-    def _with_slices(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of slices of each row's group, which is 1 unless the group is hot."""
-        counts = rows.sparkSession.createDataFrame(
-            list(self.slices.items()), f"_hot_key {self.key_type}, {name} int"
+    def _lane_count(self) -> Column:
+        """A few set lookups. A join would inflate Spark's size estimates and prevent broadcasts."""
+        cases = (
+            F.when(self._among([key for key, own in self.lanes.items() if own == count]), count)
+            for count in set(self.lanes.values())
         )
-        tagged = rows.join(F.broadcast(counts), self.key.eqNullSafe(F.col("_hot_key")), "left")
-        return tagged.drop("_hot_key").withColumn(name, F.coalesce(name, F.lit(1)))
+        return F.coalesce(*cases, F.lit(1))
+
+    def _among(self, values: list) -> Column:
+        known = self.key.isin([value for value in values if value is not None])
+        return known | self.key.isNull() if None in values else known
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
@@ -71,9 +70,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
 
     A group is hot if it exceeds both ``spark.barwright.groupRows`` and an even share of one
     shuffle partition. Fewer groups than there are partitions can exceed that share, which bounds
-    what is collected here and broadcast later. ``fan_out`` is the number of rows that each row
-    is expected to become. The verdict only chooses between two plans with the same result, so it
-    can rest on a sample, and compound keys can be told apart by their hash.
+    what is collected here. ``fan_out`` is the number of rows that each row is expected to become.
+
+    The verdict only chooses between two plans with the same result, so it can rest on a sample,
+    and compound keys can be told apart by their hash.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     floor = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))) / fan_out
@@ -94,13 +94,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
         .orderBy(F.desc("is_total"), F.desc("size"))
         .take(tasks)
     )
-    limit = max(floor * fraction, largest[0].size / tasks if largest else 0)
+    total = largest[0].size if largest else 0
+    limit = max(floor * fraction, total / tasks)
+    per_core = max(limit, total / rows.sparkSession.sparkContext.defaultParallelism)
     hot = [group for group in largest[1:] if group.size > limit]
+
+    def lanes_for(size: int) -> int:
+        return _LANES_PER_TASK * 2 ** math.ceil(math.log2(size / limit))
+
     return HotKeys(
         key,
-        key_type="string" if is_text else "long",
-        slices={group.key: math.ceil(_SLICES_PER_TASK * group.size / limit) for group in hot},
-        bunched=any(group.size > limit * group.sources for group in hot),
+        lanes={group.key: lanes_for(group.size) for group in hot},
+        bunched=any(group.size > per_core * group.sources for group in hot),
     )
 
 

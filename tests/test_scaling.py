@@ -43,8 +43,8 @@ def busiest_task_share(table) -> float:
 
 
 def test_only_oversized_groups_are_hot(spark, rows):
-    assert set(find_hot_keys(rows, ["key"]).slices) == {"hot", None}
-    assert len(find_hot_keys(rows, ["key", "value"]).slices) == 1
+    assert set(find_hot_keys(rows, ["key"]).lanes) == {"hot", None}
+    assert len(find_hot_keys(rows, ["key", "value"]).lanes) == 1
     assert not find_hot_keys(spark.createDataFrame(ROWS, rows.schema), ["key"])
 
 

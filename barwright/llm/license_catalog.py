@@ -79,7 +79,7 @@ _NAMED = [
     ),
 ]
 
-# Sentences that name a licence count only together with words of GRANT and none of DENIAL.
+# A name counts only after words of GRANT, in a sentence that has none of DENIAL.
 GRANT = f" {_GRANT} "
 DENIAL = f" (?:not|never|no longer)(?: be| been| yet)? {_GRANT} "
 NAMES = {f"names_{name}": pattern for name, _, pattern in _NAMED}

@@ -6,7 +6,7 @@ keyword, normalise them, map them to the ids of known sentences, and match the s
 against ordered rules.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,20 +69,27 @@ def _normalised(sentence: Column) -> Column:
 def _sentence_ids(sentence: Column) -> Column:
     """The ids of a sentence. One that joins several clauses has several, in their order."""
 
-    def places(patterns: Mapping[str, str]) -> Column:
+    def places(patterns: Mapping[str, str], start: Column) -> Column:
+        rest = F.substr(sentence, start)
         found = (
-            F.named_struct(
-                F.lit("place"), F.regexp_instr(sentence, F.lit(f" {pattern} ")), F.lit("id"), F.lit(name)
-            )
+            F.struct((start + F.regexp_instr(rest, F.lit(f" {pattern} "))).alias("place"), F.lit(name).alias("id"))
             for name, pattern in patterns.items()
         )
-        return F.filter(F.array(*found), lambda match: match["place"] > 0)
+        return F.filter(F.array(*found), lambda match: match["place"] > start)
 
-    grants = sentence.rlike(catalog.GRANT) & ~sentence.rlike(catalog.DENIAL)
-    named = F.when(grants, places(catalog.NAMES)).otherwise(F.array())
-    ids = F.sort_array(F.concat(places(catalog.SENTENCES), named))["id"]
+    def names_after(grant: Column) -> Column:
+        grants = (grant > 0) & ~sentence.rlike(catalog.DENIAL)
+        return F.when(grants, places(catalog.NAMES, grant)).otherwise(F.array())
+
+    named = _once(F.regexp_instr(sentence, F.lit(catalog.GRANT)), names_after)
+    ids = F.sort_array(F.concat(places(catalog.SENTENCES, F.lit(1)), named))["id"]
     unknown = F.when(sentence.contains(" licens"), F.array(F.lit("unknown"))).otherwise(F.array())
-    return F.transform(F.array(ids), lambda own: F.when(F.size(own) > 0, own).otherwise(unknown))[0]
+    return _once(ids, lambda own: F.when(F.size(own) > 0, own).otherwise(unknown))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` a single time. Inside a lambda, Spark shares no repeated expressions."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _licenses(sentence_ids: Column) -> Column:

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _SPLIT_STEPS = 4
-_REFINEMENTS = 3
+_REFINEMENTS = 4
+_FULLEST_TO_EMPTIEST = 2.5
 _CELLS_AT_ONCE = 1 << 22
 _ENTRY_POINTS = 32
 _EXPANDED_AT_ONCE = 8
@@ -18,32 +19,44 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def balanced_centroids(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """``count`` unit centroids, each of which starts from an equal part of the sample.
+    """``count`` unit centroids that are each nearest to a similar share of the sample.
 
-    The sample is split in two again and again, across the line between the means of the two parts,
-    so dense regions get many centroids and centroids with close numbers are close. A few k-means
-    steps then straighten the borders.
+    The sample is halved again and again, so dense regions get many centroids and centroids with close
+    numbers are close. A few k-means steps then straighten the borders. In each, the centroids of the
+    emptiest cells move over to take half of a cell that has grown too full.
     """
     random, cells, pending = np.random.default_rng(seed), [], [(sample, count)]
     while pending:
         points, wanted = pending.pop()
         if wanted == 1:
             cells.append(points.sum(axis=0))
-            continue
-        border = len(points) * (wanted // 2) // wanted
-        direction = np.subtract(*points[random.choice(len(points), 2, replace=False)])
-        for _ in range(_SPLIT_STEPS):
-            low, high = np.split(points[np.argsort(points @ direction)], [border])
-            direction = high.mean(axis=0) - low.mean(axis=0)
-        pending += [(high, wanted - wanted // 2), (low, wanted // 2)]
+        else:
+            low, high = _split(points, len(points) * (wanted // 2) // wanted, random)
+            pending += [(high, wanted - wanted // 2), (low, wanted // 2)]
     centroids = unit(np.array(cells))
     for _ in range(_REFINEMENTS):
-        sums = 1e-3 * centroids
-        np.add.at(sums, _most_similar(sample, centroids, 1)[:, 0], sample)
+        homes, sums = _most_similar(sample, centroids, 1)[:, 0], 1e-3 * centroids
+        np.add.at(sums, homes, sample)
+        sizes = np.bincount(homes, minlength=count)
+        by_size = np.argsort(sizes)
+        for emptiest, fullest in zip(by_size, by_size[::-1], strict=True):
+            if sizes[fullest] <= _FULLEST_TO_EMPTIEST * sizes[emptiest] + 1:
+                break
+            halves = _split(sample[homes == fullest], sizes[fullest] // 2, random)
+            sums[[emptiest, fullest]] = [half.sum(axis=0) for half in halves]
         centroids = unit(sums)
     return centroids
 
 
+def _split(points: np.ndarray, border: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Two-means with fixed sizes: ``border`` points on one side and the rest on the other."""
+    direction = np.subtract(*points[random.choice(len(points), 2, replace=False)])
+    for _ in range(_SPLIT_STEPS):
+        low, high = np.split(points[np.argsort(points @ direction)], [border])
+        direction = high.mean(axis=0) - low.mean(axis=0)
+    return [low, high]
+
+
 @dataclass
 class CentroidGraph:
     """Each centroid with links to its nearest ones, and to some a power of two further in number.
@@ -103,5 +116,7 @@ def _best(nodes: np.ndarray, scores: np.ndarray, width: int) -> tuple[np.ndarray
 
 def _most_similar(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     parts = np.array_split(vectors, len(vectors) * len(centroids) // _CELLS_AT_ONCE + 1)
-    nearest = (np.argpartition(part @ centroids.T, -count)[:, -count:].copy() for part in parts)
-    return np.concatenate(list(nearest))
+    scores = (part @ centroids.T for part in parts)
+    if count == 1:
+        return np.concatenate([own.argmax(axis=1, keepdims=True) for own in scores])
+    return np.concatenate([np.argpartition(own, -count)[:, -count:].copy() for own in scores])

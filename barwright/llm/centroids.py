@@ -22,8 +22,9 @@ def balanced_centroids(sample: np.ndarray, count: int, seed: int = 0) -> np.ndar
     """``count`` unit centroids that are each nearest to a similar share of the sample.
 
     The sample is halved again and again, so dense regions get many centroids and centroids with close
-    numbers are close. A few k-means steps then straighten the borders. In each, the centroids of the
-    emptiest cells move over to take half of a cell that has grown too full.
+    numbers are close. A few steps towards each cell's geometric median then straighten the borders;
+    a mean would let stray vectors drag a centroid out of a tight cluster. In each step, the centroids
+    of the emptiest cells move over to take half of a cell that has grown too full.
     """
     random, cells, pending = np.random.default_rng(seed), [], [(sample, count)]
     while pending:
@@ -36,14 +37,15 @@ def balanced_centroids(sample: np.ndarray, count: int, seed: int = 0) -> np.ndar
     centroids = unit(np.array(cells))
     for _ in range(_REFINEMENTS):
         homes, sums = _most_similar(sample, centroids, 1)[:, 0], 1e-3 * centroids
-        np.add.at(sums, homes, sample)
+        gaps = np.linalg.norm(sample - centroids[homes], axis=1, keepdims=True)
+        np.add.at(sums, homes, sample / (gaps + 1e-3))
         sizes = np.bincount(homes, minlength=count)
         by_size = np.argsort(sizes)
         for emptiest, fullest in zip(by_size, by_size[::-1], strict=True):
             if sizes[fullest] <= _FULLEST_TO_EMPTIEST * sizes[emptiest] + 1:
                 break
             halves = _split(sample[homes == fullest], sizes[fullest] // 2, random)
-            sums[[emptiest, fullest]] = [half.sum(axis=0) for half in halves]
+            sums[[emptiest, fullest]] = [np.median(half, axis=0) for half in halves]
         centroids = unit(sums)
     return centroids
 

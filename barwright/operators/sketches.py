@@ -1,4 +1,4 @@
-"""Market statistics from mergeable sketches, whose size does not depend on the group's."""
+"""Market statistics of very large groups, from sketches and counts that merge across tasks."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from barwright.functions.times import enclosing_periods
 from barwright.operators.indicators import daily_returns
 from barwright.operators.market import with_sector
 from barwright.operators.tape import is_valid_trade, valid_trades
+from barwright.session import staged
 
 
 def return_quantiles(
@@ -53,18 +54,19 @@ def active_symbols(trades: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def most_traded(trades: DataFrame, count: int = 20, tracked: int = 10_000) -> DataFrame:
-    """Each week's ``count`` most often traded symbols, from a frequent-items sketch.
+def most_traded(trades: DataFrame, count: int = 20) -> DataFrame:
+    """Each week's ``count`` most often traded symbols.
 
-    With the default size, an estimate is off by at most 0.022 percent of the week's trades.
+    The counts are exact, because a frequent-items sketch finds no leaders in a wide, flat market.
+    Spark counts in parts, and keeps only each task's leaders before it gathers a week.
     """
-    leaders = F.call_function("approx_top_k", F.col("symbol"), F.lit(count), F.lit(tracked))
+    per_symbol = valid_trades(trades).groupBy(F.trunc("date", "week").alias("week"), "symbol")
+    counts = staged(per_symbol.agg(F.count("*").alias("trade_count")))
+    weeks = counts.groupBy("week").agg(F.sum("trade_count").alias("week_trades"))
     busiest_first = Window.partitionBy("week").orderBy(F.desc("trade_count"), "symbol")
     return (
-        valid_trades(trades)
-        .groupBy(F.trunc("date", "week").alias("week"))
-        .agg(F.count("*").alias("week_trades"), leaders.alias("leaders"))
-        .select("week", "week_trades", F.inline("leaders").alias("symbol", "trade_count"))
-        .withColumn("rank", F.row_number().over(busiest_first))
+        counts.withColumn("rank", F.row_number().over(busiest_first))
+        .where(F.col("rank") <= count)
+        .join(weeks, "week")
         .select("week", "rank", "symbol", "trade_count", "week_trades")
     )

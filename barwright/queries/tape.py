@@ -60,5 +60,5 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_traded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's 20 most frequently traded symbols, estimated."""
+    """Each week's 20 most frequently traded symbols."""
     return sketches.most_traded(_trades(spark, data_dir))

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from barwright.operators.sketches import most_traded
 from barwright.queries.catalog import JOBS
 from barwright.queries.inputs_sql import INDICATORS, VALID_TRADES
 from tests.comparing import run_sql
@@ -63,3 +64,16 @@ def test_most_traded_symbols_are_the_true_leaders(session_and_market):
             assert row.week_trades == total
             assert abs(row.trade_count - truth.pop(row.symbol)) <= 0.0005 * total
         assert max(truth.values(), default=0) <= leaders[-1].trade_count + 0.0005 * total
+
+
+def test_a_wide_flat_week_still_has_its_leaders(spark):
+    tape = spark.range(100_001).selectExpr(
+        "id as trade_id",
+        "format_string('S%05d', 49999 - id % 50000) as symbol",
+        "timestamp_ntz '2024-01-03 10:00:00' as traded_at",
+        "1d as price",
+        "1L as shares",
+    )
+    leaders = [tuple(row[1:]) for row in sorted(most_traded(tape).collect())]
+    followers = [(n + 2, f"S{n:05d}", 2, 100_001) for n in range(19)]
+    assert leaders == [(1, "S49999", 3, 100_001), *followers]

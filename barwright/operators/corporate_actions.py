@@ -46,32 +46,37 @@ def back_adjust_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def symbol_lineage(listings: DataFrame, actions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each listed symbol's current ticker, the renames that lead there, and its company's start.
+def _renames(actions: DataFrame) -> DataFrame:
+    """Each rename with the ``current_symbol`` at the end of its chain, and the ``hops`` to that.
 
-    The nodes of a chain are tickers as of a day. Each step moves forward in time, so a chain
-    ends even if it returns to a ticker used before.
+    A rename is followed by the new ticker's first later one. Each step moves forward in time, so a
+    chain ends even if it returns to a ticker used before.
     """
     is_rename = (F.col("kind") == "rename") & F.col("new_symbol").isNotNull()
     renames = _effective(actions.where(is_rename), "new_symbol").select(
-        *BAR_KEY, F.struct(F.col("new_symbol").alias("symbol"), "date").alias("target")
+        *BAR_KEY, F.struct(*BAR_KEY, "new_symbol").alias("node")
     )
-    # A listed ticker's chain starts before any date.
-    origin = F.struct("symbol", F.lit(None).cast("date").alias("date")).alias("node")
-    first_steps = renames.groupBy(origin).agg(F.min_by("target", "date").alias("target"))
-    later_steps = (
-        as_of(renames.select("target.*").distinct(), renames, forward=True)
-        .where(F.col("target").isNotNull())
-        .select(F.struct(*BAR_KEY).alias("node"), "target")
+    arrivals = renames.select(F.col("node.new_symbol").alias("symbol"), "date", "node")
+    steps = as_of(arrivals, renames.withColumnRenamed("node", "target"), forward=True)
+    ends = follow_chains(steps.where(F.col("target").isNotNull()))
+    return renames.join(ends, "node", "left").select(
+        *BAR_KEY,
+        F.coalesce("target.new_symbol", "node.new_symbol").alias("current_symbol"),
+        (F.coalesce("hops", F.lit(0)) + 1).alias("hops"),
     )
-    ends = follow_chains(first_steps.unionByName(later_steps))
+
+
+def symbol_lineage(listings: DataFrame, actions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each listed symbol's current ticker, the renames that lead there, and its company's start."""
+    earliest = F.min_by(F.struct("current_symbol", "hops"), "date").alias("chain")
+    chains = _renames(actions).groupBy("symbol").agg(earliest).select("symbol", "chain.*")
     members = checkpoint(
-        listings.select("symbol", origin)
-        .join(ends, "node", "left")
+        listings.select("symbol")
+        .join(chains, "symbol", "left")
         .join(stored.groupBy("symbol").agg(F.min("date").alias("earliest")), "symbol", "left")
         .select(
             "symbol",
-            F.coalesce("target.symbol", "symbol").alias("current_symbol"),
+            F.coalesce("current_symbol", "symbol").alias("current_symbol"),
             F.coalesce("hops", F.lit(0)).alias("hops"),
             "earliest",
         )
@@ -82,16 +87,17 @@ def symbol_lineage(listings: DataFrame, actions: DataFrame, stored: DataFrame) -
     )
 
 
-def continuous_history(bars: DataFrame, lineage: DataFrame) -> DataFrame:
+def continuous_history(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Each company's closes as one series under its current ticker, ready for the indicators.
 
-    ``traded_as`` is the ticker that a bar was stored under. Where several of a company's tickers
-    have a bar on one day, the one fewest renames from the current ticker wins, then the smallest.
+    A bar belongs to the company that held its ticker on its day: it follows that ticker's first
+    later rename, and keeps the ticker if there is none. ``traded_as`` is the ticker that it was
+    stored under. Where several of a company's tickers have a bar on one day, the one fewest renames
+    from the current ticker wins, then the smallest.
     """
-    names = lineage.select("symbol", "current_symbol", "hops")
     candidate = F.struct(F.coalesce("hops", F.lit(0)), "symbol", "close_price", "volume")
     return (
-        bars.join(names, "symbol", "left")
+        as_of(bars, _renames(actions), forward=True)
         .groupBy(F.coalesce("current_symbol", "symbol").alias("company"), "date")
         .agg(F.min(candidate).alias("bar"))
         .select(

@@ -57,8 +57,8 @@ def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's closes as one series under its current ticker, across all renames."""
-    lineage = symbol_lineage(spark, data_dir)
-    return corporate_actions.continuous_history(closing_bars(spark, data_dir), lineage)
+    actions = read_input(spark, data_dir, "corporate_actions")
+    return corporate_actions.continuous_history(closing_bars(spark, data_dir), actions)
 
 
 def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,12 +74,14 @@ SELECT symbol, min(member) AS cluster, count(*) AS cluster_size,
        (SELECT count(*) FROM linked l WHERE l.symbol = r.symbol) AS links
 FROM reached r GROUP BY symbol"""
 
-SYMBOL_LINEAGE = """
-WITH RECURSIVE renames AS (
+_RENAMES = """renames AS (
     SELECT symbol, ex_date, arg_max(new_symbol, action_id) AS new_symbol,
            lag(ex_date, 1, '-infinity'::DATE) OVER (PARTITION BY symbol ORDER BY ex_date) AS since
     FROM corporate_actions WHERE kind = 'rename' AND new_symbol IS NOT NULL GROUP BY symbol, ex_date
-), walk AS (
+)"""
+
+SYMBOL_LINEAGE = f"""
+WITH RECURSIVE {_RENAMES}, walk AS (
     SELECT symbol, symbol AS reached, '-infinity'::DATE AS reached_on, 0::BIGINT AS hops
     FROM listings
     UNION ALL
@@ -96,12 +98,18 @@ FROM ends
 LEFT JOIN (SELECT symbol, min(date) AS earliest FROM stock_bars GROUP BY ALL) USING (symbol)"""
 
 CONTINUOUS_HISTORY = f"""
-WITH {BARS}, renamed AS (
-    SELECT *, coalesce(current_symbol, symbol) AS company, symbol AS traded_as
-    FROM bars LEFT JOIN ({SYMBOL_LINEAGE}) USING (symbol)
+WITH RECURSIVE {BARS}, {_RENAMES}, walk AS (
+    SELECT symbol AS traded_as, date, close_price, volume,
+           symbol AS reached, date AS reached_on, 0 AS hops
+    FROM bars
+    UNION ALL
+    SELECT traded_as, date, close_price, volume, new_symbol, ex_date, hops + 1
+    FROM walk JOIN renames ON reached = symbol AND reached_on >= since AND reached_on < ex_date
+), ends AS (
+    FROM walk QUALIFY hops = max(hops) OVER (PARTITION BY traded_as, date)
 )
-SELECT company AS symbol, date, close_price, volume, traded_as FROM renamed
-QUALIFY row_number() OVER (PARTITION BY company, date ORDER BY coalesce(hops, 0), traded_as) = 1"""
+SELECT reached AS symbol, date, close_price, volume, traded_as FROM ends
+QUALIFY row_number() OVER (PARTITION BY reached, date ORDER BY hops, traded_as) = 1"""
 
 SELECT_UNIVERSE = f"""
 SELECT list_id, {COLUMNS} FROM (

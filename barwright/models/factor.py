@@ -11,14 +11,11 @@ from barwright.operators.return_vectors import all_days, as_matrix, clipped_retu
 from barwright.scaling.matrices import sum_matrices
 from barwright.session import checkpoint
 
-# The most numbers that are broadcast to, or returned by, one task: 32 MB.
-MAX_BASIS_CELLS = 4_000_000
+# The most numbers that one task sums up in a pass: 32 MB.
+STRIPE_CELLS = 4_000_000
 
-_TOLERANCE = 1e-9
-_MAX_PASSES = 500
 
-
-def market_factor_loadings(bars: DataFrame, max_basis_cells: int = MAX_BASIS_CELLS) -> DataFrame:
+def market_factor_loadings(bars: DataFrame, stripe_cells: int = STRIPE_CELLS) -> DataFrame:
     """Each symbol's ``loading`` in the leading singular vector of the day-by-symbol returns.
 
     The loadings have length 1 and a sum that is not negative. ``explained_share`` is the part of
@@ -29,7 +26,7 @@ def market_factor_loadings(bars: DataFrame, max_basis_cells: int = MAX_BASIS_CEL
     """
     vectors = checkpoint(clipped_return_vectors(bars))
     days = all_days(vectors)
-    factor = _leading_direction(vectors, days, max_basis_cells)
+    factor = _leading_direction(vectors, days, stripe_cells)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches, len(days)):
@@ -51,38 +48,21 @@ def market_factor_loadings(bars: DataFrame, max_basis_cells: int = MAX_BASIS_CEL
     )
 
 
-def _leading_direction(vectors: DataFrame, days: np.ndarray, max_basis_cells: int) -> np.ndarray:
-    """The top eigenvector of the day-by-day product matrix, by subspace iteration.
-
-    The subspace is as wide as the size limit allows. Up to about eight years of days that is the
-    whole space, and one pass over the data is exact; longer histories take a few passes.
-    """
+def _leading_direction(vectors: DataFrame, days: np.ndarray, stripe_cells: int) -> np.ndarray:
+    """The top eigenvector of the day-by-day product matrix, whose size the calendar bounds."""
     if not len(days):
         return np.zeros(0)
-    width = max(1, max_basis_cells // len(days))
-    if width >= len(days):
-        basis = np.eye(len(days))
-    else:
-        basis, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), width)))
-    for _ in range(_MAX_PASSES):
-        image = _multiply(vectors, days, basis)
-        values, directions = np.linalg.eigh(basis.T @ image)
-        leading = basis @ directions[:, -1]
-        residual = np.linalg.norm(image @ directions[:, -1] - values[-1] * leading)
-        if residual <= _TOLERANCE * abs(values[-1]):
-            return leading
-        basis, _ = np.linalg.qr(image)
-    raise RuntimeError("The market factor did not converge; allow a wider basis")
-
-
-def _multiply(vectors: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The day-by-day product matrix times ``basis``, without forming the former."""
-    shared = vectors.sparkSession.sparkContext.broadcast(basis)
+    width = max(1, stripe_cells // len(days))
+    stripes = (slice(start, start + width) for start in range(0, len(days), width))
+    products = np.hstack([_products(vectors, days, stripe) for stripe in stripes])
+    return np.linalg.eigh(products).eigenvectors[:, -1]
+
+
+def _products(vectors: DataFrame, days: np.ndarray, stripe: slice) -> np.ndarray:
+    """Some columns of that matrix, summed over all symbols in one pass."""
 
     def contribution(batch: pd.DataFrame) -> np.ndarray:
         parts = (as_matrix(part, days) for part in in_parts([batch], len(days)))
-        return sum(returns.T @ (returns @ shared.value) for returns in parts)
+        return sum(returns.T @ returns[:, stripe] for returns in parts)
 
-    image = sum_matrices(vectors, contribution, basis.shape)
-    shared.unpersist()
-    return image
+    return sum_matrices(vectors, contribution, (len(days), len(days[stripe])))

@@ -4,6 +4,7 @@ Spark reduces the bars to a few figures per day. The model is a recursion over t
 number the calendar bounds, and its verdicts are joined back by date.
 """
 
+import warnings
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -19,7 +20,7 @@ from barwright.session import checkpoint
 
 _CHANGE_LIMIT_PCT = 20.0
 _STRESS_SIGNS = ("mean_move_pct", "market_return_pct", "breadth")
-_MAX_STEPS = 50
+_MAX_STEPS = 500
 _VARIANCE_FLOOR = 1e-4
 
 # Days follow Student's t rather than a normal law, so that one wild day does not make a phase.
@@ -87,6 +88,8 @@ def _learn(signs: np.ndarray, trust: np.ndarray, chance: float) -> tuple[Regimes
         turbulence = _turbulence(model, signs, trust)
         if np.abs(turbulence - earlier).max() < 1e-3:
             break
+    else:
+        warnings.warn(f"The regimes were still shifting after {_MAX_STEPS} steps", stacklevel=2)
     return model, turbulence
 
 

@@ -1,5 +1,6 @@
 """Segments of symbols that are alike in price level, volume and volatility, found by k-means."""
 
+import warnings
 from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
@@ -86,4 +87,6 @@ def _fit(rows: DataFrame, inputs: list[str], count: int) -> Segments:
         fitted = KMeans(k=count, seed=attempt, initSteps=2 + attempt, maxIter=100).fit(vectors)
         if len(fitted.clusterCenters()) == count and all(fitted.summary.clusterSizes):
             break
+    else:
+        warnings.warn(f"{_ATTEMPTS} attempts left some of the {count} segments empty", stacklevel=2)
     return replace(model, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))

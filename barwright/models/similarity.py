@@ -1,185 +1,168 @@
 """Each symbol's most similar peers across the whole market, without comparing all pairs.
 
-Symbols are clustered into cells by direction, and each looks for peers only in the cells nearest
-to it. How many cells that takes depends on the market, so it is measured: a fixed number of
-symbols are searched exhaustively, and everyone probes as many cells as those needed.
+Symbols are clustered by direction into a tree of cells, which gains a level whenever the market
+grows by its fan-out. The centres of each level are a table that is joined, so nothing limits their
+number. A symbol descends to the leaves nearest to it and looks for peers there. It then doubles the
+number of leaves for as long as the added ones improve its list, so each searches as far as it
+needs.
 """
 
 import math
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.return_vectors import (
-    all_days,
-    as_matrix,
-    clipped_return_vectors,
-    days_in,
-    in_parts,
-)
-from barwright.scaling.matrices import sum_matrices
-from barwright.session import checkpoint, shuffle_partitions
-
-CELL_SYMBOLS = 250
-
-# The most numbers that the centres may hold, and so that are broadcast: 64 MB.
-_MAX_CENTRE_NUMBERS = 8_000_000
-_TRAINING_PASSES = 3
-_CALIBRATION_SYMBOLS = 256
+from barwright.operators.return_vectors import as_matrix, clipped_return_vectors, days_in
+from barwright.session import shuffle_partitions, staged
+
+_FIRST_PROBES = 4
 _TILE_SYMBOLS = 2_000
-_RESULT = "symbol string, rank int, peer string, similarity double"
+_ROOT = ""
 
 
 def similar_symbols(
-    bars: DataFrame,
-    peers: int = 5,
-    min_moves: int = 60,
-    recall: float = 0.92,
-    cell_symbols: int = CELL_SYMBOLS,
+    bars: DataFrame, peers: int = 5, min_moves: int = 60, cell_symbols: int = 16, fan_out: int = 64
 ) -> DataFrame:
     """Up to ``peers`` ranked peers per symbol, by the cosine similarity of clipped daily returns.
 
-    Similarities are exact. About ``recall`` of the truly nearest peers are found, and all of them
-    in a market that fits one cell. Symbols need ``min_moves`` non-zero returns to take part.
+    Similarities are exact, and about nine in ten of the truly nearest peers are found. The clearer
+    a symbol's peers stand out, the sooner its search ends. Symbols need ``min_moves`` non-zero
+    returns to take part. A leaf holds about ``cell_symbols`` of them.
     """
     moves = F.size(F.filter("returns", lambda value: value != 0))
-    vectors = checkpoint(clipped_return_vectors(bars).where(moves >= max(min_moves, 1)))
-    days = all_days(vectors)
-    if not len(days):
-        return vectors.sparkSession.createDataFrame([], _RESULT)
-    cells = math.ceil(min(vectors.count() / cell_symbols, _MAX_CENTRE_NUMBERS / len(days)))
-    centres = _train_centres(vectors, days, cells)
-    probes = _probes_needed(vectors, days, centres, peers, recall) if cells > 1 else 1
-    routed = checkpoint(_with_nearest_cells(vectors, days, centres, probes))
-    return _best(_search_cells(routed, peers), peers).select("symbol", "rank", "peer", "similarity")
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def _pick(vectors: DataFrame, count: int, seed: int) -> pd.DataFrame:
-    """``count`` vectors at random, thinned first so that not every task sends its own ``count``."""
-    thinned = vectors.sample(min(1.0, (2 * count + 100) / vectors.count()), seed)
-    drawn = thinned.orderBy(F.xxhash64("symbol", F.lit(seed))).limit(count)
-    return drawn.toArrow().to_pandas()
-
-
-def _train_centres(vectors: DataFrame, days: np.ndarray, cells: int) -> np.ndarray:
-    """Spherical k-means: tasks sum their symbols per nearest centre, and Spark adds the sums."""
-    centres = _unit_rows(as_matrix(_pick(vectors, cells, seed=1), days))
-    for _ in range(_TRAINING_PASSES if cells > 1 else 0):
-        centres = _moved_centres(vectors, days, centres)
-    return centres
-
-
-def _moved_centres(vectors: DataFrame, days: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def sums_per_centre(batch: pd.DataFrame) -> np.ndarray:
-        sums = np.zeros_like(shared.value)
-        for part in in_parts([batch], max(sums.shape)):
-            units = _unit_rows(as_matrix(part, days))
-            np.add.at(sums, (units @ shared.value.T).argmax(axis=1), units)
-        return sums
-
-    sums = sum_matrices(vectors, sums_per_centre, centres.shape)
-    shared.unpersist()
-    return np.where(sums.any(axis=1, keepdims=True), _unit_rows(sums), centres)
+    vectors = staged(clipped_return_vectors(bars).where(moves >= max(min_moves, 1)))
+    levels, residents = _grow_tree(vectors, cell_symbols, fan_out)
+    leaves = levels[-1].count()
+
+    seekers, probes, visited, found = vectors.select("symbol"), _FIRST_PROBES, [], []
+    while True:
+        visits = _descend(seekers, vectors, levels, probes)
+        if visited:
+            visits = visits.join(_union(visited), ["symbol", "cell"], "left_anti")
+        visited.append(staged(visits))
+        met = _search_cells(visited[-1].join(vectors, "symbol"), residents, peers + 1)
+        # In the first pass, the nearer half of the leaves stands in for a pass before it.
+        reach = F.when(F.lit(not found) & (F.col("place") <= probes / 2), 0).otherwise(probes)
+        found.append(staged(_best(met.where("symbol != peer"), peers).withColumn("reach", reach)))
+
+        best = _best(_union(found), peers)
+        is_settled = (F.count("*") == peers) & (F.max("reach") < probes)
+        settled = best.groupBy("symbol").agg(is_settled.alias("settled")).where("settled")
+        if probes < leaves:
+            seekers = staged(seekers.join(settled, "symbol", "left_anti"))
+        if probes >= leaves or seekers.isEmpty():
+            return best.select("symbol", "rank", "peer", "similarity")
+        probes *= 2
+
+
+def _grow_tree(
+    vectors: DataFrame, cell_symbols: int, fan_out: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """The centres of each level with the ``cell`` above them, and the vectors with their leaf.
+
+    Within each cell, a k-means step from random members gives the centres of the next level. A
+    centre's ``symbol`` is that of its seed, and names its own cell.
+    """
+    leaves = max(vectors.count() / cell_symbols, 1)
+    depth = max(math.ceil(math.log(leaves, fan_out)), 1)
+    levels, members = [], vectors.withColumn("cell", F.lit(_ROOT))
+    for below in reversed(range(depth)):
+        size = cell_symbols * leaves ** (below / depth)
+        wanted = staged(members.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("wanted")))
+        draw = F.xxhash64("symbol", F.lit(below))
+        lots = members.join(wanted, "cell").groupBy("cell", F.pmod(draw, "wanted"))
+        seeds = staged(lots.agg(F.min_by("symbol", draw).alias("symbol")).select("cell", "symbol"))
+        around_seeds = _moved(members, seeds.join(vectors, "symbol"))
+        levels.append(staged(_centres(around_seeds).join(seeds, "symbol")))
+        members = staged(_moved(members, levels[-1]))
+    return levels, members
+
+
+def _moved(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """The members, each in the cell of the nearest of the centres within its present one."""
+    nearest = _best(_search_cells(members.withColumn("place", F.lit(1)), centres, 1), 1)
+    homes = nearest.select("symbol", F.col("peer").alias("cell"))
+    return members.drop("cell").join(homes, "symbol")
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The sum of each cell's unit vectors, added up in parts by day."""
+    length = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, own: total + own * own))
+    return (
+        members.withColumn("length", length)
+        .select(F.col("cell").alias("symbol"), "length", F.inline(F.arrays_zip("days", "returns")))
+        .groupBy("symbol", "days")
+        .agg(F.sum(F.col("returns") / F.col("length")).alias("returns"))
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("days", "returns")).alias("entries"))
+        .select("symbol", "entries.days", "entries.returns")
+    )
 
 
-def _with_nearest_cells(
-    vectors: DataFrame, days: np.ndarray, centres: np.ndarray, count: int
+def _descend(
+    seekers: DataFrame, vectors: DataFrame, levels: list[DataFrame], probes: int
 ) -> DataFrame:
-    """Add ``cells``, nearest first. The first is the symbol's home, in which others find it."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_parts(batches, max(shared.value.shape)):
-            order = np.argsort(-as_matrix(batch, days) @ shared.value.T, axis=1, kind="stable")
-            yield batch.assign(cells=list(order[:, :count].astype(np.int32)))
-
-    return vectors.mapInPandas(route, f"{vectors.schema.toDDL()}, cells array<int>")
-
-
-def _probes_needed(
-    vectors: DataFrame, days: np.ndarray, centres: np.ndarray, peers: int, recall: float
-) -> int:
-    """How many cells the calibration symbols must probe to meet ``recall`` of their true peers."""
-    sample = _pick(vectors, _CALIBRATION_SYMBOLS, seed=2)
-    places = np.argsort(np.argsort(-as_matrix(sample, days) @ centres.T, axis=1), axis=1) + 1
-    shared = vectors.sparkSession.sparkContext.broadcast((sample, centres, places))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seekers, all_centres, cell_places = shared.value
-        for batch in in_parts(batches, max(all_centres.shape)):
-            found = _nearest(seekers, batch, peers)
-            homes = (as_matrix(batch, days) @ all_centres.T).argmax(axis=1)
-            seeker = pd.Index(seekers["symbol"]).get_indexer(found["symbol"])
-            peer = pd.Index(batch["symbol"]).get_indexer(found["peer"])
-            yield found.assign(probes=cell_places[seeker, homes[peer]])
-
-    schema = "symbol string, peer string, similarity double, probes long"
-    true_peers = _best(vectors.mapInPandas(search, schema), peers)
-    return true_peers.agg(F.percentile_approx("probes", recall)).first()[0]
-
-
-def _search_cells(routed: DataFrame, peers: int) -> DataFrame:
-    """Each symbol's best peers in every cell it probes. A crowded cell is cut into tiles."""
-    seekers = routed.withColumn("cell", F.explode("cells")).drop("cells")
-    residents = routed.withColumn("cell", F.col("cells")[0]).drop("cells")
-    # One row per cell, and the size limit on the centres bounds the cells.
-    shards = F.broadcast(
-        routed.select(F.posexplode("cells").alias("place", "cell"))
-        .groupBy("cell")
-        .agg(
-            F.ceil(F.count("*") / _TILE_SYMBOLS).alias("seeker_shard"),
-            F.ceil(F.count_if(F.col("place") == 0) / _TILE_SYMBOLS).alias("resident_shard"),
-        )
-        .where(F.col("resident_shard") > 0)
+    """Each seeker's nearest leaves with their ``place``, keeping ``probes`` cells per level."""
+    visits = seekers.select("symbol", F.lit(_ROOT).alias("cell"), F.lit(1).alias("place"))
+    for centres in levels:
+        visitors = staged(visits).join(vectors, "symbol")
+        nearest = _best(_search_cells(visitors, centres, probes), probes)
+        visits = nearest.select("symbol", "peer", "rank").toDF(*visits.columns)
+    return visits
+
+
+def _search_cells(seekers: DataFrame, residents: DataFrame, count: int) -> DataFrame:
+    """Each seeker's ``count`` nearest residents of its ``cell``, which is tiled if crowded."""
+    both = seekers.unionByName(residents, allowMissingColumns=True)
+    is_seeker = F.col("place").isNotNull()
+    shards = both.groupBy("cell").agg(
+        F.ceil(F.count_if(is_seeker) / _TILE_SYMBOLS).alias("seeker_shard"),
+        F.ceil(F.count_if(~is_seeker) / _TILE_SYMBOLS).alias("resident_shard"),
     )
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(shards, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("symbol"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("is_seeker", F.lit(own == "seeker_shard"))
-        )
+    dealt = both.join(staged(shards.where("least(seeker_shard, resident_shard) > 0")), "cell")
+    for shard, is_own in (("seeker_shard", is_seeker), ("resident_shard", ~is_seeker)):
+        one, every = F.pmod(F.xxhash64("symbol"), shard), F.sequence(F.lit(0), F.col(shard) - 1)
+        dealt = dealt.withColumn(shard, F.explode(F.when(is_own, F.array(one)).otherwise(every)))
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _nearest(tile[tile["is_seeker"]], tile[~tile["is_seeker"]], peers)
+        return _nearest(tile[tile["place"].notna()], tile[tile["place"].isna()], count)
 
     tile = ["cell", "seeker_shard", "resident_shard"]
     return (
-        dealt(seekers, "seeker_shard", "resident_shard")
-        .unionByName(dealt(residents, "resident_shard", "seeker_shard"))
-        .repartition(shuffle_partitions(routed.sparkSession), *tile)
+        dealt.repartition(shuffle_partitions(seekers.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInPandas(search, "symbol string, peer string, similarity double")
+        .applyInPandas(search, "symbol string, place int, peer string, similarity double")
     )
 
 
-def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, peers: int) -> pd.DataFrame:
-    """Each seeker's most similar other residents; ties go to the smaller symbol."""
+def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each seeker's most similar residents; ties go to the smaller symbol."""
     residents, days = residents.sort_values("symbol"), days_in(seekers, residents)
     similarity = _unit_rows(as_matrix(seekers, days)) @ _unit_rows(as_matrix(residents, days)).T
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, : peers + 1]
-    found = pd.DataFrame(
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    return pd.DataFrame(
         {
             "symbol": seekers["symbol"].to_numpy().repeat(best.shape[1]),
+            "place": seekers["place"].to_numpy(np.int32).repeat(best.shape[1]),
             "peer": residents["symbol"].to_numpy()[best.ravel()],
             "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
         }
     )
-    return found[found["symbol"] != found["peer"]]
 
 
-def _best(candidates: DataFrame, peers: int) -> DataFrame:
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
     closest_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
     ranked = candidates.withColumn("rank", F.row_number().over(closest_first))
-    return ranked.where(F.col("rank") <= peers)
+    return ranked.where(F.col("rank") <= count)
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda first, more: first.unionByName(more), tables)

@@ -1,6 +1,7 @@
 """Models against brute force, planted structure and held-out data."""
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -46,11 +47,11 @@ def examples(data_dir, bars_ahead: int) -> pd.DataFrame:
     return history[scored]
 
 
-@pytest.mark.parametrize("basis_cells", [factor.MAX_BASIS_CELLS, 40_000])
-def test_factor_loadings_equal_a_dense_decomposition(session_and_market, basis_cells):
+@pytest.mark.parametrize("stripe_cells", [factor.STRIPE_CELLS, 40_000])
+def test_factor_loadings_equal_a_dense_decomposition(session_and_market, stripe_cells):
     matrix = return_matrix(session_and_market[1])
     _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
-    result = local(factor.market_factor_loadings(closing_bars(*session_and_market), basis_cells))
+    result = local(factor.market_factor_loadings(closing_bars(*session_and_market), stripe_cells))
     result = result.sort_values("symbol")
     assert list(result["symbol"]) == list(matrix.columns)
     assert np.allclose(result["loading"], vectors[0] * np.sign(vectors[0].sum()), atol=1e-7)
@@ -84,6 +85,29 @@ def test_most_true_peers_are_found_among_many_cells(spark, large_market):
     assert_finds_peers(local(result), return_matrix(large_market), recall=0.85)
 
 
+def test_comparisons_grow_far_slower_than_the_pairs(spark, monkeypatch):
+    """Made-up markets of groups that move together, in trees of one and of two levels."""
+    search, compared = similarity._search_cells, []
+
+    def counting(seekers, residents, count):
+        sizes = (Counter(column(side.select("cell"), "cell")) for side in (seekers, residents))
+        seeking, residing = sizes
+        compared[-1] += sum(seeking[cell] * residing[cell] for cell in seeking)
+        return search(seekers, residents, count)
+
+    monkeypatch.setattr(similarity, "_search_cells", counting)
+    for symbols in (512, 4096):
+        random = np.random.default_rng(symbols)
+        sizes = (1, 8, 8, 128, 128)
+        shared = (random.normal(size=(symbols // n, 100)).repeat(n, axis=0) for n in sizes)
+        returns = 0.005 * sum(shared)
+        compared.append(0)
+        result = local(similarity.similar_symbols(bars_from_returns(spark, returns)))
+        names = [f"S{number:04d}" for number in range(symbols)]
+        assert_finds_peers(result, pd.DataFrame(returns[:, 1:].T, columns=names), recall=0.85)
+    assert compared[1] < 8**1.3 * compared[0]
+
+
 def garch_by_recursion(changes: np.ndarray, alpha, beta):
     long_run = variance = np.mean(changes**2)
     likelihood = 0

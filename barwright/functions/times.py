@@ -52,3 +52,9 @@ def interval_start(timestamp: str, minutes: int) -> Column:
 def microseconds_between(start: Column, end: Column) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds; negative if ``end`` is earlier."""
     return ((end - start).cast("decimal(18, 6)") * MICROSECONDS_PER_SECOND).cast("long")
+
+
+def ticks(timestamp: str) -> Column:
+    """Microseconds since 1970 on the exchange's clock. Parquet scans can skip data by these."""
+    epoch = day(datetime.date(1970, 1, 1)).cast("timestamp_ntz")
+    return microseconds_between(epoch, F.col(timestamp))

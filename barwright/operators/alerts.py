@@ -1,6 +1,6 @@
 """Alerts on unusual volume during the trading day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import by_symbol, so_far, trailing_mean
@@ -10,9 +10,9 @@ from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import as_of, lookup
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_KEY
-from barwright.session import staged
 
-_INTERVAL_MINUTES = 15
+INTERVAL_MINUTES = 15
+_INTERVAL_KEY = [*BAR_KEY, "interval"]
 
 
 def volume_baselines(bars: DataFrame) -> DataFrame:
@@ -24,33 +24,48 @@ def volume_baselines(bars: DataFrame) -> DataFrame:
     )
 
 
-def volume_alerts(valid: DataFrame, baselines: DataFrame, factor: float = 2) -> DataFrame:
-    """The valid trade that takes a symbol's volume for the day past ``factor`` times its baseline.
+def with_interval(valid: DataFrame) -> DataFrame:
+    """Add ``interval``, the start of each valid trade's quarter hour."""
+    return valid.withColumn("interval", interval_start("traded_at", INTERVAL_MINUTES))
 
-    Totals per quarter hour show in which interval that happens, so only the trades of that
-    interval are sorted. Baselines that lapsed before the first trade are skipped at their scan.
+
+def interval_totals(trades: DataFrame) -> DataFrame:
+    """The ``shares`` per symbol and interval, of trades or of several such totals."""
+    return trades.groupBy(*_INTERVAL_KEY).agg(F.sum("shares").alias("shares"))
+
+
+def decisive_intervals(totals: DataFrame, baselines: DataFrame, factor: float = 2) -> DataFrame:
+    """The interval that takes a symbol's volume for the day past ``factor`` times its baseline.
+
+    Baselines that lapsed before the first day are skipped at their scan.
     """
-    (first_day,) = valid.agg(F.min("date")).first()
+    (first_day,) = totals.agg(F.min("date")).first()
     in_force = baselines.where(F.isnull("applies_to") | (F.col("applies_to") >= day(first_day)))
-    threshold, reached = factor * F.col("avg_vol_30d"), F.col("volume_so_far")
-    crosses = (threshold > 0) & (reached > threshold) & (reached - F.col("shares") <= threshold)
-
-    interval = [*BAR_KEY, "interval"]
-    trades = valid.withColumn("interval", interval_start("traded_at", _INTERVAL_MINUTES))
     today = so_far(Window.partitionBy(*BAR_KEY).orderBy("interval"))
-    decisive = staged(
-        as_of(trades.groupBy(*interval).agg(F.sum("shares").alias("shares")), in_force)
+    return (
+        as_of(totals, in_force)
         .withColumn("volume_so_far", F.sum("shares").over(today))
-        .where(crosses)
-        .select(*interval, "avg_vol_30d", (reached - F.col("shares")).alias("before_interval"))
+        .withColumn("threshold", factor * F.col("avg_vol_30d"))
+        .where(_crosses())
+        .withColumn("before_interval", F.col("volume_so_far") - F.col("shares"))
+        .drop("volume_so_far", "shares")
     )
 
-    busy = find_hot_keys(trades, interval)
-    candidates = lookup(trades, decisive, interval, "inner", busy)
+
+def crossing_trades(trades: DataFrame, decisive: DataFrame) -> DataFrame:
+    """The very trade that does so. Only the trades of the decisive intervals are sorted."""
+    busy = find_hot_keys(trades, _INTERVAL_KEY)
+    limits = decisive.select(*_INTERVAL_KEY, "avg_vol_30d", "threshold", "before_interval")
+    candidates = lookup(trades, limits, _INTERVAL_KEY, "inner", busy)
     return (
-        Series.of(candidates, interval, TRADE_ORDER, busy)
+        Series.of(candidates, _INTERVAL_KEY, TRADE_ORDER, busy)
         .with_running_total("in_interval", F.col("shares"))
         .select("*", (F.col("before_interval") + F.col("in_interval")).alias("volume_so_far"))
-        .where(crosses)
+        .where(_crosses())
         .select(*BAR_KEY, "trade_id", "traded_at", "volume_so_far", "avg_vol_30d")
     )
+
+
+def _crosses() -> Column:
+    threshold, reached = F.col("threshold"), F.col("volume_so_far")
+    return (threshold > 0) & (reached > threshold) & (reached - F.col("shares") <= threshold)

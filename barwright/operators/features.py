@@ -1,7 +1,8 @@
 """The five core features of a raw bar table.
 
 Nothing is cleaned first. A series is all rows of one symbol, null being a symbol too, ordered by
-date and then by the value measured, so repeats count and input order does not matter.
+date and then by the value measured, so repeats count and input order does not matter. A caller
+who runs several features can look for oversized series once and pass them as ``hot``.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from barwright.functions.frames import trailing_deviation, trailing_mean
 from barwright.functions.indicators import close_change, daily_return_pct, simple_rsi
 from barwright.functions.rounding import rounded
 from barwright.functions.times import Day, day
+from barwright.scaling.hot_keys import HotKeys
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_KEY
 
@@ -74,14 +76,18 @@ def price_summary(stored: DataFrame) -> DataFrame:
     )
 
 
-def moving_averages(stored: DataFrame, windows: Sequence[int] = (20, 50)) -> DataFrame:
+def moving_averages(
+    stored: DataFrame, windows: Sequence[int] = (20, 50), hot: HotKeys | None = None
+) -> DataFrame:
     """Every row with the trailing means of its close, by symbol and date."""
-    return with_moving_averages(_closes(stored), windows).select_sorted("*")
+    return with_moving_averages(_closes(stored, hot), windows).select_sorted("*")
 
 
-def returns_volatility(stored: DataFrame, window: int = 20) -> DataFrame:
+def returns_volatility(
+    stored: DataFrame, window: int = 20, hot: HotKeys | None = None
+) -> DataFrame:
     """Simple daily returns and their rolling sample deviation, in percent to 4 decimals."""
-    return with_volatility(_closes(stored), window).select_sorted(
+    return with_volatility(_closes(stored, hot), window).select_sorted(
         *BAR_KEY,
         "close_price",
         rounded(F.col("return_pct"), 4).alias("daily_return_pct"),
@@ -89,9 +95,9 @@ def returns_volatility(stored: DataFrame, window: int = 20) -> DataFrame:
     )
 
 
-def rsi(stored: DataFrame, period: int = 14) -> DataFrame:
+def rsi(stored: DataFrame, period: int = 14, hot: HotKeys | None = None) -> DataFrame:
     """The Relative Strength Index from simple means, with the close, both to 2 decimals."""
-    return with_rsi(_closes(stored), period).select_sorted(
+    return with_rsi(_closes(stored, hot), period).select_sorted(
         *BAR_KEY, rounded(F.col("close_price"), 2).alias("close_price"), f"rsi_{period}"
     )
 
@@ -102,13 +108,14 @@ def volume_spikes(
     window: int = 30,
     factor: float = 2,
     limit: int = 20,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The ``limit`` largest spikes in the market: volumes above ``factor`` times their baseline.
 
     Only rows dated strictly after ``after`` count, for the baselines too.
     """
     recent = stored.where(F.col("date") > day(after)).select(*BAR_KEY, "volume")
-    series = with_volume_baseline(Series.of(recent, ["symbol"], ["date", "volume"]), window)
+    series = with_volume_baseline(Series.of(recent, ["symbol"], ["date", "volume"], hot), window)
     average = f"avg_vol_{window}d"
     spikes = series.where(F.col("volume") > factor * F.col("baseline")).select(
         *BAR_KEY,
@@ -120,6 +127,6 @@ def volume_spikes(
     return spikes.orderBy(F.desc("vol_ratio"), *tie_breaks).limit(limit)
 
 
-def _closes(stored: DataFrame) -> Series:
+def _closes(stored: DataFrame, hot: HotKeys | None) -> Series:
     closes = stored.select(*BAR_KEY, "close_price")
-    return Series.of(closes, ["symbol"], ["date", "close_price"]).in_key_ranges()
+    return Series.of(closes, ["symbol"], ["date", "close_price"], hot).in_key_ranges()

@@ -27,15 +27,11 @@ def window_counts(trades: DataFrame, late_seconds: int = 10) -> DataFrame:
         )
     )
     start = F.window("quarter", "1 hour", "15 minutes")["start"]
-    return _totals(quarters.withColumn("window_start", start))
+    return add_up(quarters.withColumn("window_start", start))
 
 
-def add_up(counts: DataFrame, more: DataFrame) -> DataFrame:
-    """The window counts of two disjoint sets of trades together."""
-    return _totals(counts.unionByName(more))
-
-
-def _totals(counts: DataFrame) -> DataFrame:
+def add_up(counts: DataFrame) -> DataFrame:
+    """One row per venue and window, from the counts of disjoint sets of trades."""
     return counts.groupBy("venue", "window_start").agg(
         *(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_us").alias("max_delay_us")
     )

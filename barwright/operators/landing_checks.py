@@ -1,9 +1,8 @@
 """What to know about landing folders before loading them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.frames import so_far
 from barwright.operators.cleaning import has_key
 from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import lookup
@@ -13,34 +12,25 @@ from barwright.sources import landing
 from barwright.sources.landing import FILE_KEY
 
 
-def load_audit(files: DataFrame) -> DataFrame:
+def load_audit(files: DataFrame, root: str | None = None) -> DataFrame:
     """Per file, whether a load reads it and, if so, its good and bad lines and its symbols."""
-    lines = landing.parse_lines(landing.all_lines(landing.chosen_files(files)))
-    good = landing.is_data_line() & F.col("is_good")
-    bad = landing.is_data_line() & ~F.col("is_good")
-    tallies = staged(
-        lines.groupBy(*FILE_KEY, "chunk", F.when(good, F.col("symbol")).alias("symbol")).agg(
-            F.count_if(good).alias("good_rows"),
-            F.count_if(bad).alias("bad_rows"),
-            F.min(F.when(bad, F.col("position"))).alias("first_bad"),
-            F.max("position").alias("line_ends"),
-        )
-    )
-    sums = [F.sum(name).alias(name) for name in ("good_rows", "bad_rows")]
-    in_file = so_far(Window.partitionBy(*FILE_KEY).orderBy("chunk"))
+    good, counted = F.col("is_good"), ["good_rows", "bad_rows", "symbols"]
     counts = (
-        tallies.groupBy(*FILE_KEY, "chunk")
-        .agg(*sums, F.min("first_bad").alias("first_bad"), F.max("line_ends").alias("line_ends"))
-        .withColumn("lines_before", F.sum("line_ends").over(in_file) - F.col("line_ends"))
+        landing.chosen_lines(files, root)
         .groupBy(*FILE_KEY)
-        .agg(*sums, F.min(F.col("lines_before") + F.col("first_bad") + 1).alias("first_bad_line"))
+        .agg(
+            F.count_if(good).alias("good_rows"),
+            F.count_if(~good).alias("bad_rows"),
+            F.count_distinct(F.when(good, F.col("symbol"))).alias("symbols"),
+            F.min(F.when(~good, F.col("line_number"))).alias("first_bad_line"),
+        )
     )
-    symbols = tallies.groupBy(*FILE_KEY).agg(F.count_distinct("symbol").alias("symbols"))
+    chosen = landing.chosen_files(files).select(*FILE_KEY).join(counts, FILE_KEY, "left")
     return (
         files.where(F.col("file_name").isNotNull())
-        .join(counts.join(symbols, FILE_KEY), FILE_KEY, "left")
+        .join(chosen.fillna(0, counted), FILE_KEY, "left")
         .withColumn("chosen", F.col("good_rows").isNotNull())
-        .select(*FILE_KEY, "chosen", "good_rows", "bad_rows", "symbols", "first_bad_line")
+        .select(*FILE_KEY, "chosen", *counted, "first_bad_line")
     )
 
 
@@ -58,7 +48,7 @@ def combined_file_check(files: DataFrame) -> DataFrame:
     compared = lookup(files.where(is_ticker | is_combined), two_sided, ["folder"], "left_semi")
     surplus = F.col("ticker_lines") - F.col("combined_lines")
     return (
-        landing.all_lines(compared)
+        landing.archived_lines(compared)
         .where(landing.is_data_line())
         .groupBy("folder", "line")
         .agg(

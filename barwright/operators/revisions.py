@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from barwright.functions.indicators import SESSIONS_PER_YEAR
 from barwright.functions.times import in_requested_period
-from barwright.operators.indicators import rounded_average
+from barwright.operators.indicators import LONGEST_FRAME, rounded_average, with_age
 from barwright.scaling.hot_keys import find_hot_keys
-from barwright.scaling.joins import join_valid_at, lookup
+from barwright.scaling.joins import join_valid_at
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
@@ -35,30 +35,19 @@ def last_updates(updates: DataFrame, values: Sequence[str] = tuple(BAR_VALUES))
     return updates.groupBy(*BAR_KEY).agg(last).select(*BAR_KEY, "last.*")
 
 
-def merge_updates(stored: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Replace all stored rows of each updated key by its upsert, or by nothing for a delete."""
-    untouched = lookup(stored, deciding.select(*BAR_KEY), BAR_KEY, "left_anti")
-    upserts = deciding.where(is_upsert()).select(*BAR_COLUMNS, "update_id")
-    return untouched.unionByName(upserts, allowMissingColumns=True)
-
-
-def revised_closes(bars: DataFrame, deciding: DataFrame) -> DataFrame:
-    """One close per symbol and date after the deciding updates."""
-    columns = [*BAR_KEY, "close_price"]
-    untouched = bars.select(*columns).join(deciding, BAR_KEY, "left_anti")
-    return untouched.unionByName(deciding.where(sets_close()).select(*columns))
-
-
 def average_changes(averages: DataFrame, deciding: DataFrame) -> DataFrame:
     """What the deciding updates change in a table of ``rounded_averages``.
 
-    Only the updated symbols are recomputed, from the closes that the table already holds. Old
-    and new values share a row, so one shuffle serves the merge, the windows and the comparison.
-    ``change`` is ``added``, ``removed`` or ``changed``; the values are the new ones.
+    A symbol is recomputed from its first updated date on, with one frame of earlier closes as a
+    run-up. Old and new values share a row, so one shuffle serves the merge, the windows and the
+    comparison. ``change`` is ``added``, ``removed`` or ``changed``; the values are the new ones.
     """
     values, close = ["close_price", "ma_20", "ma_50"], F.col("close_price")
-    held = averages.join(deciding, "symbol", "left_semi").select(
-        *BAR_KEY, *(F.col(name).alias(f"old_{name}") for name in values)
+    starts = deciding.groupBy("symbol").agg(F.min("date").alias("start"))
+    concerned = averages.join(starts, "symbol")
+    run_up = with_age(concerned.where("date < start")).where(F.col("age") < LONGEST_FRAME)
+    held = run_up.unionByName(concerned.where("date >= start"), allowMissingColumns=True).select(
+        *BAR_KEY, "age", *(F.col(name).alias(f"old_{name}") for name in values)
     )
     updated = deciding.select(*BAR_KEY, "update_id", F.when(sets_close(), close).alias("new_close"))
     both = held.unionByName(updated, allowMissingColumns=True)
@@ -79,7 +68,7 @@ def average_changes(averages: DataFrame, deciding: DataFrame) -> DataFrame:
     )
     return (
         merged.withColumns({f"ma_{n}": rounded_average(n, series) for n in (20, 50)})
-        .where(old != F.struct(*values))
+        .where(F.isnull("age") & (old != F.struct(*values)))
         .select(*BAR_KEY, change.alias("change"), *values)
     )
 

@@ -1,24 +1,30 @@
 """Runs of the five core features, on their own or as the last stage after landing and loading."""
 
+import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.rounding import rounded
 from barwright.functions.times import Day
 from barwright.operators import features, profiles
+from barwright.operators.indicators import LONGEST_FRAME
 from barwright.operators.ingest import combine_bars
 from barwright.plans.loading import land_vendor_downloads, landed_bars
+from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_KEY
+from barwright.session import checkpoint
+from barwright.sources.commits import CommitLog
 from barwright.sources.exports import CsvExport
-from barwright.sources.tables import Table
+from barwright.sources.tables import BY_SYMBOL, Table
 
 # Each core feature, with the column whose total shows at a glance whether a result has changed.
 CORE_FEATURES = {
-    "price_summary": (features.price_summary, "avg_close"),
+    "price_summary": (lambda stored, hot: features.price_summary(stored), "avg_close"),
     "moving_averages": (features.moving_averages, "ma_50"),
     "returns_volatility": (features.returns_volatility, "volatility_20d"),
     "volume_spikes": (features.volume_spikes, "vol_ratio"),
@@ -34,14 +40,14 @@ def write_features(
     The five jobs are independent and run side by side. If any fails, so does the call; under a
     ``label``, the next call then redoes only those that did not finish.
     """
-    spark = stored.sparkSession
+    spark, hot = stored.sparkSession, find_hot_keys(stored, ["symbol"])
 
     @inheritable_thread_target(spark)
     def write(name: str) -> DataFrame:
         feature, _ = CORE_FEATURES[name]
         table = Table(spark, f"{output_path}/{name}")
         if not table.holds(label):
-            table.replace(feature(stored), label)
+            table.replace(feature(stored, hot=hot), label)
         return table.read()
 
     with ThreadPoolExecutor(len(CORE_FEATURES)) as pool:
@@ -78,32 +84,50 @@ def download_to_features(
     landing_path: str,
     table_path: str,
     features_path: str,
-    run_id: str,
+    run_id: str | None = None,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Land the downloads, load the files, write the features, and summarise every symbol.
 
-    Each stage commits under ``run_id`` and the period. Calling again with the same ones resumes
-    after the last finished stage; a new ``run_id`` starts over and replaces every output.
+    Each stage commits under the run's id, period and tickers, and a call with the same ones resumes
+    after the last finished stage. Without a ``run_id``, a run that was stopped is resumed; after a
+    finished one, a new run starts and replaces every output.
     """
-    spark, label = frames.sparkSession, f"{run_id}:{start}:{end}"
-    export, table = CsvExport(spark, landing_path), Table(spark, table_path)
-    if export.log.label() != label:
-        land_vendor_downloads(frames, landing_path, start, end, label)
+    spark = frames.sparkSession
+    runs = CommitLog(spark, features_path)
+    run_id = run_id or (runs.latest() or {}).get("unfinished") or uuid.uuid4().hex
+    runs.commit(None, unfinished=run_id)
+    label = f"{run_id}:{start}:{end}:{tickers and sorted(tickers)}"
+
+    if CsvExport(spark, landing_path).log.label() != label:
+        land_vendor_downloads(frames, landing_path, start, end, tickers, label)
+    export, table = CsvExport(spark, landing_path), Table(spark, table_path, BY_SYMBOL)
     if not table.holds(label):
-        table.replace(landed_bars(export), label)
+        bars = checkpoint(landed_bars(export))
+        if (landed := export.rows_written()) != (loaded := bars.count()):
+            raise RuntimeError(f"Landed {landed} rows but loaded {loaded}")
+        table.replace(bars, label)
+
     stored = table.read()
-    landed, loaded = export.rows_written(), stored.count()
-    if landed != loaded:
-        raise RuntimeError(f"Landed {landed} rows but loaded {loaded}")
     results = write_features(stored, features_path, label)
-
+    runs.commit(None, unfinished=None)
+    last_values = _last_values(_last_frames(stored, results["returns_volatility"]))
     summary = stored.groupBy("symbol").agg(*profiles.coverage())
-    for part in (results["price_summary"].select("symbol", "avg_close"), *_last_values(stored)):
+    for part in (results["price_summary"].select("symbol", "avg_close"), *last_values):
         summary = summary.join(part, "symbol", "left")
     return summary
 
 
-def _last_values(stored: DataFrame) -> list[DataFrame]:
+def _last_frames(stored: DataFrame, returns: DataFrame) -> DataFrame:
+    """The end of each series: enough closes to give the longest frame a return for every row."""
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+    starts = returns.select("symbol", F.col("date").alias("start"), age.alias("age"))
+    joined = stored.join(starts.where(F.col("age") == LONGEST_FRAME + 1), "symbol", "left")
+    recent = joined.where(F.col("date") >= F.coalesce("start", "date"))
+    return checkpoint(recent.select(*BAR_KEY, "close_price"))
+
+
+def _last_values(last_frames: DataFrame) -> list[DataFrame]:
     """Each indicator on its symbol's last row.
 
     The written features cannot tell which row that is: copies of a last day share date and close,
@@ -115,7 +139,7 @@ def _last_values(stored: DataFrame) -> list[DataFrame]:
             lambda w: {"is_last": F.lead(F.lit(False), 1, True).over(w)}, ahead=1
         ).where(F.col("is_last"))
 
-    closes = Series.of(stored.select(*BAR_KEY, "close_price"), ["symbol"], ["date", "close_price"])
+    closes = Series.of(last_frames, ["symbol"], ["date", "close_price"])
     volatility = rounded(F.col("volatility"), 4).alias("volatility_20d")
     return [
         last(features.with_moving_averages(closes, (20, 50))).select("symbol", "ma_20", "ma_50"),

@@ -1,6 +1,7 @@
 """Getting bars in: from vendor downloads to CSV files, and from landing folders to a table."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from barwright.functions.times import Day
 from barwright.operators.landing_checks import newest_bars
 from barwright.operators.profiles import coverage
-from barwright.scaling.joins import lookup
+from barwright.operators.universe import select_symbols
+from barwright.scaling.pruning import among
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
 from barwright.session import checkpoint, staged
 from barwright.sources import landing, vendor
 from barwright.sources.exports import CsvExport
-from barwright.sources.folders import list_files
-from barwright.sources.tables import Layout, Table, publish
+from barwright.sources.folders import RECORDS_NAME, list_files
+from barwright.sources.tables import BY_SYMBOL, Table, publish
 
 logger = logging.getLogger(__name__)
 
@@ -40,19 +42,26 @@ def land_vendor_downloads(
     landing_path: str,
     start: Day | None,
     end: Day | None,
+    tickers: Sequence[str] | None = None,
     label: str | None = None,
 ) -> Landed:
     """Export each ticker's latest usable download as adjusted bars, per ticker and combined.
 
-    Tickers without data in the period fail nothing; they are listed in ``skipped_tickers``.
+    ``tickers`` are the wanted ones, by default all that were downloaded. Those without a download
+    or without data in the period fail nothing; they are listed in ``skipped_tickers``.
     """
-    bars = checkpoint(vendor.current_bars(frames, start, end))
-    landed_tickers = bars.select(F.col("symbol").alias("ticker")).distinct()
-    without_data = frames.select("ticker").distinct().join(landed_tickers, "ticker", "left_anti")
-    skipped = publish(without_data, f"{landing_path}/skipped_tickers")
-    export = CsvExport(frames.sparkSession, landing_path)
+    spark = frames.sparkSession
+    bars, wanted = vendor.current_bars(frames, start, end), frames.select("ticker")
+    if tickers is not None:
+        bars = select_symbols(bars, tickers)
+        wanted = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
+    bars = checkpoint(bars)
+    without_data = wanted.subtract(bars.select("symbol").distinct())
+    skipped = publish(without_data, f"{landing_path}/{RECORDS_NAME}/skipped_tickers")
+    export = CsvExport(spark, landing_path)
     export.write(bars, label=label)
-    logger.info("Landed %d rows and skipped %d tickers", export.rows_written(), skipped.count())
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Landed %d rows and skipped %d tickers", export.rows_written(), skipped.count())
     return Landed(landed_bars(export), skipped)
 
 
@@ -67,7 +76,7 @@ def read_bars_csv(spark: SparkSession, landing_root: str, report_path: str) -> L
     The tables ``quarantine`` and ``empty_folders`` are written under ``report_path``.
     """
     files = list_files(spark, landing_root)
-    lines = staged(landing.chosen_lines(files))
+    lines = landing.chosen_lines(files, landing_root)
     empty = _folders(files).where(~F.col("has_files")).select("folder")
     return LandingRead(
         landing.good_bars(lines),
@@ -76,17 +85,14 @@ def read_bars_csv(spark: SparkSession, landing_root: str, report_path: str) -> L
     )
 
 
-def reload_table(
-    spark: SparkSession, landing_root: str, table_path: str, buckets: int = 16
-) -> DataFrame:
+def reload_table(spark: SparkSession, landing_root: str, table_path: str) -> DataFrame:
     """Load each folder in place of its earlier rows, and report what the table holds for it.
 
     A folder is all or nothing: with ``no_files`` to load or a ``malformed`` line, it keeps its
-    earlier rows. Folders are spread over ``buckets`` partitions when the table is created, and a
-    load rewrites only those of the folders it loads.
+    earlier rows. Only the loaded folders' rows are written.
     """
     files = list_files(spark, landing_root)
-    lines = staged(landing.chosen_lines(files))
+    lines = landing.chosen_lines(files, landing_root)
     status = (
         F.when(~F.col("has_files"), "no_files")
         .when(F.col("bad_lines") > 0, "malformed")
@@ -99,7 +105,7 @@ def reload_table(
     is_loaded = F.col("status") == "loaded"
     loaded = statuses.where(is_loaded).select("folder")
 
-    table = Table(spark, table_path, Layout.by_hash("folder", buckets, BAR_KEY))
+    table = Table(spark, table_path, BY_SYMBOL)
     bars = landing.good_bars(lines).drop("file_name")
     table.upsert(bars.join(loaded, "folder", "left_semi"), replaced=loaded)
 
@@ -117,24 +123,17 @@ def reload_table(
 def backfill_symbol_ranges(table: Table, files: DataFrame, quarantine_path: str) -> DataFrame:
     """Replace the stretch of each symbol's history that its newest landing file spans.
 
-    Only the partitions within those stretches are rewritten. Returns the whole table, with
-    ``source`` saying whether a row came from ``landing`` or was ``stored`` before.
+    Only those stretches are written. Returns the whole table, with ``source`` saying whether a row
+    came from ``landing`` or was ``stored`` before.
     """
     lines = staged(landing.chosen_lines(files))
     publish(landing.bad_lines(lines), quarantine_path)
     fresh = checkpoint(newest_bars(landing.good_bars(lines), files))
     spans = fresh.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-
-    def change(current: DataFrame) -> DataFrame:
-        in_span = F.col("date").between(F.col("first"), F.col("last"))
-        kept = lookup(current, spans, ["symbol"]).where(~F.coalesce(in_span, F.lit(False)))
-        return kept.select(*current.columns).unionByName(
-            fresh.withColumn("source", F.lit("landing")), allowMissingColumns=True
-        )
-
-    days = F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("day")
-    spanned = spans.select("symbol", days).withColumn("date", F.date_from_unix_date("day"))
-    table.rewrite(spanned, change)
+    spans = staged(spans)
+    held = table.read().where(among(spans.select("symbol"), F.col("symbol"))).join(spans, "symbol")
+    replaced = held.where("date between first and last").select(*BAR_KEY).distinct()
+    table.upsert(fresh.withColumn("source", F.lit("landing")), replaced)
     return table.read().select(F.coalesce("source", F.lit("stored")).alias("source"), *BAR_COLUMNS)
 
 

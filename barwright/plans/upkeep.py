@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import cleaning, revisions
+from barwright.scaling.pruning import among
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
 from barwright.session import checkpoint
 from barwright.sources.tables import Table, publish
@@ -40,17 +41,20 @@ def dedupe_bars(stored: DataFrame, output_path: str) -> DataFrame:
 def merge_bar_updates(table: Table, updates: DataFrame) -> DataFrame:
     """Apply the last update of each key to a bar table, and return the whole table.
 
-    Only the partitions with an update are rewritten. ``update_id`` tells which update set a row.
+    Only the updates are written, and no stored row is read for it. ``update_id`` tells which update
+    set a row.
     """
     deciding = checkpoint(revisions.last_updates(updates))
-    table.rewrite(deciding, lambda current: revisions.merge_updates(current, deciding))
+    upserts = deciding.where(revisions.is_upsert()).select(*BAR_COLUMNS, "update_id")
+    table.upsert(upserts, replaced=deciding.select(*BAR_KEY))
     return table.read().select(*BAR_COLUMNS, "update_id")
 
 
 def refresh_averages(table: Table, updates: DataFrame) -> DataFrame:
     """Bring a table of ``rounded_averages`` up to date, and return the rows that changed."""
     deciding = checkpoint(revisions.last_updates(updates, ["close_price"]))
-    changes = checkpoint(revisions.average_changes(table.read(), deciding))
+    averages = table.read().where(among(deciding.select("symbol"), F.col("symbol")))
+    changes = checkpoint(revisions.average_changes(averages, deciding))
     remaining = changes.where(F.col("change") != "removed").drop("change")
     table.upsert(remaining, replaced=changes.select(*BAR_KEY))
     return changes

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import cleaning
+from barwright.schemas import BAR_COLUMNS
 from barwright.session import new_work_folder
 from barwright.sources.inputs import read_input
+from barwright.sources.tables import Table
+
+BAR_TABLE_SETTING = "spark.barwright.bars"
 
 # The history that is downloaded, and the part of it over which symbols are compared.
 HISTORY_START, HISTORY_END = "2020-01-01", "2024-12-31"
@@ -12,7 +16,15 @@ COMPARISON_START, COMPARISON_END = "2021-01-01", "2024-06-30"
 
 
 def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar table as it is, dirt included."""
+    """The bar table as it is, dirt included.
+
+    That is the loaded table which ``spark.barwright.bars`` names, else one that a job has loaded or
+    merged into ``<data_dir>/bars``, else the input ``stock_bars``.
+    """
+    named = spark.conf.get(BAR_TABLE_SETTING, None)
+    table = Table(spark, named or f"{data_dir}/bars")
+    if named or table.exists():
+        return table.read().select(*BAR_COLUMNS)
     return read_input(spark, data_dir, "stock_bars")
 
 

@@ -22,6 +22,10 @@ def _landing_root(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def _listed(tickers: str | None) -> list[str] | None:
+    return None if tickers is None else tickers.split(",")
+
+
 def _export(spark: SparkSession, data_dir: str, work_dir: str | None, *layouts: str) -> CsvExport:
     export = CsvExport(spark, work_folder(spark, work_dir))
     export.write(stored_bars(spark, data_dir), layouts)
@@ -61,10 +65,11 @@ def land_vendor_downloads(
     work_dir: str | None = None,
     start: Day = HISTORY_START,
     end: Day = HISTORY_END,
+    tickers: str | None = None,
 ) -> DataFrame:
     """Write each ticker's latest download as adjusted CSV bars, plus a combined copy."""
-    frames = read_input(spark, data_dir, "vendor_frames")
-    return loading.land_vendor_downloads(frames, work_folder(spark, work_dir), start, end).bars
+    folder, frames = work_folder(spark, work_dir), read_input(spark, data_dir, "vendor_frames")
+    return loading.land_vendor_downloads(frames, folder, start, end, _listed(tickers)).bars
 
 
 def download_to_features(
@@ -73,13 +78,13 @@ def download_to_features(
     work_dir: str | None = None,
     start: Day = HISTORY_START,
     end: Day = HISTORY_END,
-    run_id: str = "first",
+    run_id: str | None = None,
+    tickers: str | None = None,
 ) -> DataFrame:
-    """Land, load and compute the features in one run, which resumes under the same ``run_id``."""
+    """Land, load and compute the features in one run, which resumes if it was stopped."""
     folder, frames = work_folder(spark, work_dir), read_input(spark, data_dir, "vendor_frames")
-    return feature_runs.download_to_features(
-        frames, start, end, f"{folder}/landing", f"{folder}/bars", f"{folder}/features", run_id
-    )
+    paths = (f"{folder}/{name}" for name in ("landing", "bars", "features"))
+    return feature_runs.download_to_features(frames, start, end, *paths, run_id, _listed(tickers))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,73 +1,95 @@
-"""The streaming jobs, run to the end over a replay of the stored feeds."""
+"""The streaming jobs, run to the end over a replay of the stored feeds.
+
+Given the same ``work_dir`` again, a job resumes where it was stopped.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.profiles import coverage
-from barwright.queries.inputs import closing_bars
+from barwright.queries.inputs import closing_bars, work_folder
 from barwright.schemas import BAR_COLUMNS
-from barwright.session import new_work_folder
+from barwright.sources.folders import unpack_archive
 from barwright.sources.inputs import read_input
 from barwright.sources.landing import FILE_KEY
 from barwright.sources.tables import Table
 from barwright.streaming import feeds, landing, trades, updates
 
 # A replayed batch spans weeks rather than seconds, so its tables get wider partitions.
-_TRADE_PERIOD, _UPDATE_PERIOD = "month", "year"
+_TRADE_PERIOD = "month"
+_BATCHES = 3
 
 
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trades(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     feed = read_input(spark, data_dir, "trades")
-    return feeds.replay_rows(feed, "reported_at", new_work_folder(spark))
+    return feeds.replay_rows(feed, "reported_at", f"{folder}/inbox", _BATCHES)
 
 
-def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _updates(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     feed = read_input(spark, data_dir, "bar_updates")
-    return feeds.replay_rows(feed, "update_id", new_work_folder(spark))
+    return feeds.replay_rows(feed, "update_id", f"{folder}/inbox", _BATCHES)
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, landing_root: str | None = None
+) -> DataFrame:
     """Append ticker files to the bar table as they land, and summarise it per symbol."""
-    folder = new_work_folder(spark)
-    files = feeds.replay_files(read_input(spark, data_dir, "landing_files"), f"{folder}/inbox")
-    landing.ingest_landing_files(files, folder).awaitTermination()
+    folder = work_folder(spark, work_dir)
+    if landing_root:
+        stream = landing.ingest_landing_files(spark, landing_root, folder)
+    else:
+        archive = read_input(spark, data_dir, "landing_files")
+        unpack_archive(archive, f"{folder}/inbox")
+        files_per_batch = math.ceil(archive.count() / _BATCHES) or 1
+        stream = landing.ingest_landing_files(spark, f"{folder}/inbox", folder, files_per_batch)
+    stream.awaitTermination()
     per_symbol = Table(spark, f"{folder}/bars").read().groupBy("symbol")
     summary = per_symbol.agg(*coverage(), F.count_distinct(*FILE_KEY).alias("files"))
     return summary.select("symbol", "rows", "files", "earliest", "latest")
 
 
-def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep daily bars current from the tape, despite redelivered and late trades."""
-    feed, folder = _trades(spark, data_dir), new_work_folder(spark)
+    folder = work_folder(spark, work_dir)
+    feed = _trades(spark, data_dir, folder)
     trades.maintain_daily_bars(feed, folder, period=_TRADE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/bars").read().select(*BAR_COLUMNS, "trade_count", "vwap")
 
 
-def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Raise an alert when a symbol's volume for the day passes twice its 30-day average."""
-    feed, folder = _trades(spark, data_dir), new_work_folder(spark)
-    bars = closing_bars(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    feed, bars = _trades(spark, data_dir, folder), closing_bars(spark, data_dir)
     trades.maintain_volume_alerts(feed, bars, folder, period=_TRADE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/alerts").read()
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count each venue's late reports and unusable trades over sliding hours."""
-    feed, folder = _trades(spark, data_dir), new_work_folder(spark)
+    folder = work_folder(spark, work_dir)
+    feed = _trades(spark, data_dir, folder)
     trades.maintain_feed_health(feed, folder, period=_TRADE_PERIOD).awaitTermination()
     return Table(spark, f"{folder}/windows").read()
 
 
-def stream_bar_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bar_upserts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep a table of current bars from a feed in which old versions can follow new ones."""
-    feed, folder = _updates(spark, data_dir), new_work_folder(spark)
-    updates.maintain_bars(feed, folder, period=_UPDATE_PERIOD).awaitTermination()
+    folder = work_folder(spark, work_dir)
+    updates.maintain_bars(_updates(spark, data_dir, folder), folder).awaitTermination()
     return updates.current_bars(spark, folder)
 
 
-def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_indicators(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each symbol's latest indicators current as new, late and corrected bars arrive."""
-    feed, folder = _updates(spark, data_dir), new_work_folder(spark)
-    bars = closing_bars(spark, data_dir)
-    updates.maintain_indicators(feed, bars, folder, period=_UPDATE_PERIOD).awaitTermination()
+    folder = work_folder(spark, work_dir)
+    feed, bars = _updates(spark, data_dir, folder), closing_bars(spark, data_dir)
+    updates.maintain_indicators(feed, bars, folder).awaitTermination()
     return Table(spark, f"{folder}/indicators").read()

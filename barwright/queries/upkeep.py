@@ -7,14 +7,12 @@ from barwright.operators.indicators import rounded_averages
 from barwright.plans import loading, upkeep
 from barwright.queries.inputs import closing_bars, stored_bars, work_folder
 from barwright.sources.inputs import read_input
-from barwright.sources.tables import Layout, Table, publish
-
-_BY_QUARTER = Layout.by_period("quarter")
+from barwright.sources.tables import BY_SYMBOL, Table, publish
 
 
 def _working_copy(spark: SparkSession, data_dir: str, folder: str) -> Table:
     """The changeable bar table in ``folder``, which starts as a copy of the stored one."""
-    table = Table(spark, f"{folder}/bars", _BY_QUARTER)
+    table = Table(spark, f"{folder}/bars", BY_SYMBOL)
     if not table.exists():
         table.replace(stored_bars(spark, data_dir))
     return table
@@ -96,7 +94,7 @@ def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored moving averages up to date with the feed, and return what changed."""
-    table = Table(spark, f"{work_folder(spark, work_dir)}/averages", _BY_QUARTER)
+    table = Table(spark, f"{work_folder(spark, work_dir)}/averages", BY_SYMBOL)
     if not table.exists():
         table.replace(rounded_averages(closing_bars(spark, data_dir)))
     return upkeep.refresh_averages(table, read_input(spark, data_dir, "bar_updates"))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.lanes)
 
+    def only(self, key: str | None) -> "HotKeys":
+        """The same verdict for a table that has just the rows of one text key."""
+        return replace(self, lanes={own: n for own, n in self.lanes.items() if own == key})
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot groups."""
         is_hot = self._among(list(self.lanes))

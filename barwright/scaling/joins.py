@@ -1,13 +1,12 @@
 """Joins for keys that may be hot, and for conditions on time."""
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import so_far
-from barwright.functions.times import day, microseconds_between
+from barwright.functions.times import ticks
 from barwright.scaling.hot_keys import HotKeys, find_hot_keys
 from barwright.schemas import BAR_KEY
 from barwright.session import shuffle_partitions
@@ -85,9 +84,8 @@ def join_valid_at(
     holds only a few dozen of them however often the record was revised.
     """
 
-    def ticks(timestamp: str) -> Column:
-        epoch = day(datetime.date(1970, 1, 1)).cast("timestamp_ntz")
-        return microseconds_between(epoch, F.col(timestamp)) + 2 ** (_TIME_BITS - 1)
+    def since_dawn(timestamp: str) -> Column:
+        return ticks(timestamp) + 2 ** (_TIME_BITS - 1)
 
     def cell(tick: str) -> Column:
         return F.call_function("shiftright", F.col(tick), F.col("_width"))
@@ -96,8 +94,8 @@ def join_valid_at(
     filed = (
         versions.withColumns(
             {
-                "_first": F.coalesce(ticks("valid_from"), F.lit(0)),
-                "_last": F.coalesce(ticks("valid_to"), F.lit(2**_TIME_BITS)) - 1,
+                "_first": F.coalesce(since_dawn("valid_from"), F.lit(0)),
+                "_last": F.coalesce(since_dawn("valid_to"), F.lit(2**_TIME_BITS)) - 1,
             }
         )
         .where(F.col("_first") <= F.col("_last"))
@@ -108,7 +106,7 @@ def join_valid_at(
         .withColumn("_cell", F.explode(F.sequence(cell("_first"), cell("_last"))))
     )
     looking = (
-        probes.withColumn("_tick", ticks(at))
+        probes.withColumn("_tick", since_dawn(at))
         .withColumn("_width", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS), F.lit(_CELL_STEP))))
         .withColumn("_cell", cell("_tick"))
     )

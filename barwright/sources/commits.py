@@ -3,7 +3,7 @@
 Spark's overwrite mode empties the target before it writes, so a failed job loses the old rows,
 and a job cannot replace the table it reads. Here a job writes to a new folder and then adds a
 small numbered file that says what is current. Readers follow the highest number. Nothing is ever
-changed or deleted, and each path is meant to have one writer at a time.
+changed or deleted. Of two writers that started from the same state, the second fails.
 """
 
 import bisect
@@ -12,16 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and from its root, so that it means the same on every machine."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return _file_system(spark, str(path)).makeQualified(hadoop_path).toString()
+from barwright.sources.paths import hadoop_path
 
 
 class CommitLog:
@@ -30,11 +21,20 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = _file_system(spark, self.path)
+        self._files, _ = hadoop_path(spark, self.path)
+        self._version: int | None = None
+
+    @property
+    def version(self) -> int:
+        """The number of the next commit, after the one that this object first read or last made."""
+        if self._version is None:
+            self._version = self._count()
+        return self._version
 
     def latest(self) -> dict | None:
         """What the last commit recorded, or None before the first."""
         count = self._count()
+        self._version = count if self._version is None else self._version
         if not count:
             return None
         stream = self._files.open(self._commit_file(count - 1))
@@ -48,15 +48,17 @@ class CommitLog:
         return (self.latest() or {}).get("label")
 
     def commit(self, label: str | None, **state) -> None:
-        """Make ``state`` current."""
+        """Make ``state`` current, unless another writer has committed since this one looked."""
         draft = self._hadoop_path(f"{self.path}/_commits/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(json.dumps({"label": label, **state}).encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._commit_file(self._count())):
+        target = self._commit_file(self.version)
+        if self._files.exists(target) or not self._files.rename(draft, target):
             raise OSError(f"Could not commit to {self.path}; is another job writing there?")
+        self._version += 1
 
     @staticmethod
     def new_folder() -> str:
@@ -69,6 +71,10 @@ class CommitLog:
         entries = self._files.listStatus(parent) if self._files.exists(parent) else []
         return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
 
+    def size(self, folder: str) -> int:
+        """The bytes in a folder, which is relative to the path."""
+        return self._files.getContentSummary(self._hadoop_path(f"{self.path}/{folder}")).getLength()
+
     def _commit_file(self, number: int):
         return self._hadoop_path(f"{self.path}/_commits/{number:010d}.json")
 

@@ -1,41 +1,47 @@
-"""CSV exports of a bar table: one dataset per symbol, a combined copy, or both."""
+"""CSV exports of a bar table, for other tools: a file per symbol, a combined copy, or both.
 
-from collections.abc import Sequence
+The files are ``<path>/per_symbol/<SYMBOL>.csv`` and ``<path>/all_stocks/all_stocks-<n>.csv``. Spark
+formats, deals out and sorts the lines, and tasks put them under these fixed names, which its own
+writer cannot do. A rerun therefore replaces each file in place. Nothing is deleted: a file of an
+earlier export that is no longer needed keeps just its header.
+"""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.scaling.hot_keys import find_hot_keys
-from barwright.schemas import BAR_COLUMNS, BAR_SCHEMA
-from barwright.session import shuffle_partitions
+from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
+from barwright.session import shuffle_partitions, staged
 from barwright.sources.commits import CommitLog
-from barwright.sources.landing import COMBINED_NAME
+from barwright.sources.folders import COMBINED_NAME, PER_SYMBOL_NAME, RECORDS_NAME
+from barwright.sources.paths import arrow_path, published_file, qualified
 
 PER_SYMBOL = "per_symbol"
 COMBINED = "combined"
 
-_FOLDERS = {PER_SYMBOL: "per_symbol", COMBINED: COMBINED_NAME}
+_FOLDERS = {PER_SYMBOL: PER_SYMBOL_NAME, COMBINED: COMBINED_NAME}
 
 # Standard CSV that keeps every character of a symbol, its outer spaces included.
 _FORMAT = {
-    "header": True,
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
     "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
-# A quoted symbol may span lines, so readers cannot split a file. This keeps files task-sized.
-_ROWS_PER_FILE = 2_000_000
-
 
 class CsvExport:
-    """The export at ``path``. Each write replaces all layouts of the one before, at once."""
+    """The export at ``path``, in files of about ``rows_per_file`` rows at most."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.log = CommitLog(spark, path)
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 1_000_000):
+        self.spark, self.path, self.rows_per_file = spark, str(path).rstrip("/"), rows_per_file
+        self.log = CommitLog(spark, f"{self.path}/{RECORDS_NAME}")
 
     def write(
         self,
@@ -43,57 +49,105 @@ class CsvExport:
         layouts: Sequence[str] = (PER_SYMBOL, COMBINED),
         label: str | None = None,
     ) -> None:
-        """Export every row in each of ``layouts``. An empty table gives an export without files."""
+        """Export every row in each of ``layouts``, in place of all that was exported before.
+
+        An empty table adds no file. The names are recorded before any file is touched, so that a
+        write that is stopped can simply be run again.
+        """
         bars = stored.select(*BAR_COLUMNS).withColumn("symbol", F.nullif("symbol", F.lit("")))
-        count, folder = bars.count(), self.log.new_folder()
-        for layout in layouts if count else ():
-            writer = _per_symbol_writer(bars) if layout == PER_SYMBOL else bars.write
-            writer.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
-                f"{self.log.path}/{folder}/{_FOLDERS[layout]}"
-            )
-        self.log.commit(label, folder=folder, layouts=list(layouts), rows=count)
+        sizes = staged(bars.groupBy("symbol").count())
+        count = sizes.agg(F.sum("count")).first()[0] or 0
+        filings = {PER_SYMBOL: self._per_symbol(bars, sizes), COMBINED: self._combined(bars, count)}
+        names, lines = map(list, zip(*(filings[layout] for layout in layouts), strict=True))
+        if earlier := self.log.latest():
+            names.append(self._names(earlier))
+
+        state = {"names": self.log.new_folder(), "layouts": list(layouts)}
+        _union(names).distinct().write.parquet(f"{self.log.path}/{state['names']}")
+        self.log.commit(None, **state)
+        _write_files(_union([*lines, self._names(state)]), qualified(self.spark, self.path))
+        self.log.commit(label, **state, rows=count)
 
     def rows_written(self) -> int:
         """The number of rows that were handed to the current export."""
         return self._state()["rows"]
 
     def folder(self, layout: str | None = None) -> str:
-        """Where a layout's current files are: by default the per-symbol ones, if there are any."""
+        """Where a layout's files are: by default the per-symbol ones, if there are any."""
         state = self._state()
         layout = layout or (PER_SYMBOL if PER_SYMBOL in state["layouts"] else COMBINED)
         if layout not in state["layouts"]:
-            raise FileNotFoundError(f"The export at {self.log.path} has no {layout} layout")
-        return f"{self.log.path}/{state['folder']}/{_FOLDERS[layout]}"
+            raise FileNotFoundError(f"The export at {self.path} has no {layout} layout")
+        return f"{self.path}/{_FOLDERS[layout]}"
 
     def read(self, layout: str | None = None) -> DataFrame:
         """The rows of one layout, so that none counts twice. A malformed line fails the job."""
         if not self.rows_written():
             return self.spark.createDataFrame([], BAR_SCHEMA)
-        reader = self.spark.read.schema(BAR_SCHEMA).options(**_FORMAT, recursiveFileLookup=True)
-        return reader.csv(self.folder(layout), multiLine=True, mode="FAILFAST")
+        reader = self.spark.read.schema(BAR_SCHEMA).options(**_FORMAT)
+        return reader.csv(self.folder(layout), header=True, multiLine=True, mode="FAILFAST")
+
+    def _per_symbol(self, bars: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The names and the lines of the files. A symbol with very many rows gets several."""
+        parts = sizes.select("symbol", F.ceil(F.col("count") / self.rows_per_file).alias("parts"))
+        each = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        large = parts.where("parts > 1").toDF("large_symbol", "parts")
+        dealt = bars.join(large, F.col("symbol").eqNullSafe(F.col("large_symbol")), "left")
+        dealt = dealt.withColumn("part", _part(F.coalesce("parts", F.lit(1))))
+        return each.select(_symbol_file()), dealt.select(_symbol_file(), *_line())
+
+    def _combined(self, bars: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        parts = -(-count // self.rows_per_file)
+        file = F.format_string(f"{COMBINED_NAME}/{COMBINED_NAME}-%d.csv", "id").alias("file")
+        dealt = bars.withColumn("id", _part(F.lit(max(parts, 1))))
+        return self.spark.range(parts, numPartitions=1).select(file), dealt.select(file, *_line())
+
+    def _names(self, state: dict) -> DataFrame:
+        return self.spark.read.schema("file string").parquet(f"{self.log.path}/{state['names']}")
 
     def _state(self) -> dict:
-        state = self.log.latest()
-        if state is None:
-            raise FileNotFoundError(f"Nothing has been exported to {self.log.path}")
+        state = self.log.latest() or {}
+        if "rows" not in state:
+            raise FileNotFoundError(f"There is no finished export at {self.path}")
         return state
 
 
-def _per_symbol_writer(bars: DataFrame) -> DataFrameWriter:
-    """Partition on a copy of the symbol, since Spark leaves partition columns out of the files.
-
-    A symbol that not every file system accepts as a name is filed under its hash. The cost lies
-    in opening files rather than in bytes, so all tasks take part; a hot symbol gets several.
-    """
-    symbol = F.col("symbol")
-    name = F.when(symbol.rlike(r"\A[ -~]{1,64}\z"), symbol).otherwise(F.sha2(symbol, 256))
-    keys, hot = ["ticker"], find_hot_keys(bars, ["symbol"])
-    if hot:
-        keys, bars = ["ticker", "lane"], hot.in_one_lane(bars, "lane")
-    return (
-        bars.withColumn("ticker", name)
-        .repartition(shuffle_partitions(bars.sparkSession), *keys)
-        .select(*BAR_COLUMNS, "ticker")
-        .sortWithinPartitions("ticker", "date")
-        .write.partitionBy("ticker")
-    )
+def _symbol_file() -> Column:
+    """A symbol that is not a safe name of its own on every file system is filed under its hash."""
+    symbol, part = F.coalesce("symbol", F.lit("")), F.nullif(F.col("part"), F.lit(0))
+    is_safe = symbol.rlike(r"\A[A-Z0-9^][A-Z0-9.=^-]{0,63}\z")
+    stem = F.when(is_safe, symbol).otherwise(F.concat(F.lit("~"), F.md5(symbol)))
+    name = F.concat_ws("~", stem, part.cast("string"))
+    return F.concat(F.lit(f"{PER_SYMBOL_NAME}/"), name, F.lit(".csv")).alias("file")
+
+
+def _part(parts: Column) -> Column:
+    """Exact copies are told apart by their input partition, which survives a retry."""
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *BAR_COLUMNS), parts)
+
+
+def _line() -> list[Column | str]:
+    line = F.concat(F.to_csv(F.struct(*BAR_COLUMNS), _FORMAT), F.lit("\n"))
+    return [*BAR_KEY, line.cast("binary").alias("line")]
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda first, more: first.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _write_files(lines: DataFrame, root: str) -> None:
+    """Write the header and then every non-null ``line`` of each ``file``."""
+    header = f"{','.join(BAR_COLUMNS)}\n".encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner = arrow_path(root)
+        columns = ([column.to_numpy(zero_copy_only=False) for column in own] for own in batches)
+        rows = (row for own in columns for row in zip(*own, strict=True))
+        for name, own in groupby(rows, itemgetter(0)):
+            with published_file(system, f"{inner}/{name}") as file:
+                file.write(header + b"".join(filter(None, map(itemgetter(1), own))))
+        return iter(())
+
+    dealt = lines.repartition(shuffle_partitions(lines.sparkSession), "file")
+    in_order = dealt.sortWithinPartitions("file", *BAR_KEY).select("file", "line")
+    in_order.mapInArrow(write, "file string").collect()

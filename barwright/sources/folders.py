@@ -1,119 +1,137 @@
-"""Landing folders on a file system, as tables of files.
+"""Landing folders on a file system, as tables of files and of their lines.
 
-Spark's file readers hide empty files and names that start with an underscore, keep the whole
-listing in one process, and do not tell which line of a file a row was. Choosing what to load and
-skipping exactly the first line need all of that, so tasks list and fetch the files through Arrow
-and everything else is left to Spark.
+Spark's text source reads the lines. It cannot choose the files, because it shows neither empty
+files nor empty folders, and both decide what a load does; so tasks walk the folders for the names
+alone. It also passes over hidden names, and those few files are fetched through Arrow.
 """
 
-import io
+import os
 from collections.abc import Iterator
-from urllib.parse import quote
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.frames import so_far
+from barwright.scaling.pruning import among
 from barwright.session import shuffle_partitions, staged
-from barwright.sources.commits import qualified
+from barwright.sources.paths import arrow_path, published_file, qualified
 
-CHUNK_BYTES_SETTING = "spark.barwright.chunkBytes"
-DEFAULT_CHUNK_BYTES = 16 * 1024 * 1024
+# The name that marks a copy of all of a folder's tickers, and the other subfolders of an export.
+COMBINED_NAME = "all_stocks"
+PER_SYMBOL_NAME = "per_symbol"
+RECORDS_NAME = "_export"
 
-_LISTING = pa.schema(
-    {
-        "folder": pa.string(),
-        "file_name": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "path": pa.string(),
-        "size": pa.int64(),
-    }
-)
-
-
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a qualified Hadoop path, and the path within that system."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+_EXPORTED = rf"{PER_SYMBOL_NAME}/[^/]+|{COMBINED_NAME}/{COMBINED_NAME}-\d+\.csv"
+_FOLDER_AND_FILE = rf"(?s)\A(?:(.+?)/)??({_EXPORTED}|[^/]*)\z"
+_ENTRIES = "path string, modified_at timestamp_ntz"
+_ENTRIES_AT_ONCE = 10_000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file in each folder directly under ``root``, listed in parallel.
+    """One row per file under ``root``, with its ``path`` from there, listed in parallel.
 
-    Files in ``root`` itself form the folder ``.``, and an empty folder has one row without a file
-    name. ``modified_at`` is in UTC. The listing is taken once, so all steps see the same files.
+    An empty folder has one row without a file name, and ``modified_at`` is in UTC. The listing is
+    taken once, so all steps see the same files.
     """
     root = qualified(spark, root)
 
-    def entries(path: str, kind: fs.FileType) -> list[fs.FileInfo]:
-        system, inner = _resolve(path)
-        return [info for info in system.get_file_info(fs.FileSelector(inner)) if info.type == kind]
-
-    def folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [info.base_name for info in entries(root, fs.FileType.Directory)]
-        if entries(root, fs.FileType.File):
-            names.append(".")
-        yield pa.record_batch({"folder": pa.array(names, pa.string())})
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(_entries(root, ""))
 
-    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                path = root if folder == "." else f"{root}/{folder}"
-                rows = [
-                    {
-                        "folder": folder,
-                        "file_name": info.base_name,
-                        "modified_at": info.mtime,
-                        "path": f"{path}/{info.base_name}",
-                        "size": info.size,
-                    }
-                    for info in entries(path, fs.FileType.File)
-                ]
-                yield pa.RecordBatch.from_pylist(rows or [{"folder": folder}], _LISTING)
-
-    schema = "folder string, file_name string, modified_at timestamp_ntz, path string, size long"
+            entries = zip(batch["path"].to_pylist(), batch["modified_at"].cast("int64").to_pylist())
+            yield from _as_batches(found for entry in entries for found in _walk(root, *entry))
+
     listing = (
         spark.range(1, numPartitions=1)
-        .mapInArrow(folders, "folder string")
-        .repartition(shuffle_partitions(spark), "folder")
-        .mapInArrow(files, schema)
+        .mapInArrow(top_level, _ENTRIES)
+        .repartition(shuffle_partitions(spark), "path")
+        .mapInArrow(descend, _ENTRIES)
     )
-    return staged(listing)
+    return staged(with_folder_and_name(listing))
 
 
-def read_chunks(files: DataFrame) -> DataFrame:
-    """The text of listed files as numbered chunks of whole lines, so that large files are split."""
-    spark = files.sparkSession
-    chunk_bytes = int(spark.conf.get(CHUNK_BYTES_SETTING, str(DEFAULT_CHUNK_BYTES)))
+def with_folder_and_name(files: DataFrame) -> DataFrame:
+    """Split ``path`` into ``folder`` and ``file_name``.
+
+    The root's own files form the folder ``.``. The two layouts of a CSV export belong to the folder
+    that holds them, so their files have names such as ``per_symbol/ABC.csv``.
+    """
+    parts = (F.regexp_extract("path", _FOLDER_AND_FILE, group) for group in (1, 2))
+    folder, name = (F.nullif(part, F.lit("")) for part in parts)
+    return files.withColumns({"folder": F.coalesce(folder, F.lit(".")), "file_name": name})
+
+
+def path_from(root: str, uri: Column) -> Column:
+    """The path from the qualified ``root`` to a file that Spark names by its URI."""
+    depth = len([step for step in root.split("/") if step])
+    encoded = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def is_hidden(path: Column) -> Column:
+    """Whether Spark's file sources may pass over a path, or fail to open it."""
+    return path.rlike(r"(?:\A|/)[_.]|\._COPYING_/|:")
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, row in enumerate(batch.to_pylist()):
-                text = _lines_starting_in(row["path"], row["chunk"] * chunk_bytes, chunk_bytes)
-                place = batch.slice(index, 1).drop_columns("path")
-                yield place.append_column("content", pa.array([text], pa.binary()))
 
-    last_chunk = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / chunk_bytes)
+def scan_lines(files: DataFrame, root: str) -> DataFrame:
+    """Every ``line`` of the listed CSV files, and maybe of others, for ``number_lines``.
+
+    Large files are split among tasks. Combined copies that are not listed are left unread.
+    """
+    spark, uri = files.sparkSession, F.col("_metadata.file_path")
+    root = qualified(spark, root)
+    path = path_from(root, uri)
+    combined = files.where(F.col("path").contains(COMBINED_NAME)).select("path")
+    scanned = (
+        spark.read.text(root, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .where(~is_hidden(path) & (~path.contains(COMBINED_NAME) | among(combined, path)))
+        .select(uri, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    )
+    if not (hidden := files.where(is_hidden(F.col("path")))).isEmpty():
+        encoded = F.replace(F.url_encode("path"), F.lit("+"), F.lit("%20"))
+        own_uri = F.concat(F.lit(f"{root}/"), encoded)
+        lines = F.posexplode(F.split(F.col("content").cast("string"), "\n"))
+        scanned = scanned.union(fetch_files(hidden, root).select(own_uri, F.lit(0), lines))
+    scanned = scanned.toDF("uri", "chunk", "line_id", "line")
+    bare = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1))
+    return scanned.withColumn("line", bare.otherwise(F.col("line")))
+
+
+def number_lines(scanned: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Keep the lines of the listed files, with ``folder``, ``file_name`` and ``line_number``."""
+    scanned, root = staged(scanned), qualified(files.sparkSession, root)
+    through_chunk = F.sum("lines").over(so_far(Window.partitionBy("uri").orderBy("chunk")))
+    chunks = (
+        scanned.groupBy("uri", "chunk")
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .withColumn("shift", through_chunk - F.col("last_id"))
+        .withColumn("path", path_from(root, F.col("uri")))
+        .join(files, "path")
+        .select("uri", "chunk", "folder", "file_name", "shift")
+    )
     return (
-        files.select("folder", "file_name", "path", "size")
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-        .drop("size")
-        .repartition(shuffle_partitions(spark), "path", "chunk")
-        .mapInArrow(fetch, "folder string, file_name string, chunk long, content binary")
-        .withColumn("content", F.col("content").cast("string"))
+        scanned.join(staged(chunks), ["uri", "chunk"])
+        .withColumn("line_number", F.col("line_id") + F.col("shift"))
+        .drop("uri", "chunk", "line_id", "shift")
     )
 
 
-def _lines_starting_in(path: str, start: int, length: int) -> bytes:
-    system, inner = _resolve(path)
-    with io.BufferedReader(system.open_input_file(inner)) as file:
-        if start:
-            file.seek(start - 1)
-            file.readline()
-        remaining = start + length - file.tell()
-        return file.read(remaining - 1) + file.readline() if remaining > 0 else b""
+def fetch_files(files: DataFrame, root: str) -> DataFrame:
+    """The ``path`` and whole ``content`` of listed files under the qualified ``root``."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner = arrow_path(root)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with system.open_input_file(f"{inner}/{path}") as file:
+                yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+    spread = files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.mapInArrow(fetch, "path string, content binary")
 
 
 def unpack_archive(archive: DataFrame, root: str) -> None:
@@ -124,12 +142,10 @@ def unpack_archive(archive: DataFrame, root: str) -> None:
     root = qualified(archive.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner = _resolve(root)
+        system, inner = arrow_path(root)
         for batch in batches:
             for row in batch.to_pylist():
-                system.create_dir(f"{inner}/{row['folder']}")
-                target = f"{inner}/{row['folder']}/{row['file_name']}"
-                with system.open_output_stream(target, compression=None) as file:
+                with published_file(system, f"{inner}/{row['folder']}/{row['file_name']}") as file:
                     file.write(row["content"])
             yield batch.select(["folder"])
 
@@ -138,7 +154,38 @@ def unpack_archive(archive: DataFrame, root: str) -> None:
         refusal = F.raise_error(F.concat(F.lit("Not a plain file or folder name: "), name))
         return F.when(name.rlike(r"/|\A\.{0,2}\z"), refusal).otherwise(name).alias(column)
 
-    system, inner = _resolve(root)
+    system, inner = arrow_path(root)
     system.create_dir(inner)
     files = archive.select(plain("folder"), plain("file_name"), F.col("content").cast("binary"))
     files.mapInArrow(write, "folder string").count()
+
+
+def _entries(root: str, folder: str) -> Iterator[tuple[str, int]]:
+    """The paths in a folder, with a closing slash for subfolders, and their times in microseconds.
+
+    A mounted folder is streamed. Other stores answer with one folder's names at a time.
+    """
+    system, inner = arrow_path(f"{root}/{folder}")
+    if isinstance(system, fs.LocalFileSystem):
+        found = ((own.name, own.is_dir(), own.stat().st_mtime_ns) for own in os.scandir(inner))
+    else:
+        listed = system.get_file_info(fs.FileSelector(inner))
+        found = ((own.base_name, not own.is_file, own.mtime_ns or 0) for own in listed)
+    for name, is_folder, nanoseconds in found:
+        if name != RECORDS_NAME:
+            yield folder + name + "/" * is_folder, nanoseconds // 1000
+
+
+def _walk(root: str, path: str, modified: int) -> Iterator[tuple[str, int]]:
+    is_leaf = True
+    for entry in _entries(root, path) if path.endswith("/") else ():
+        is_leaf = False
+        yield from _walk(root, *entry)
+    if is_leaf:
+        yield path, modified
+
+
+def _as_batches(entries: Iterator[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, _ENTRIES_AT_ONCE):
+        paths, times = zip(*some, strict=True)
+        yield pa.record_batch({"path": paths, "modified_at": pa.array(times, pa.timestamp("us"))})

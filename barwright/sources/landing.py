@@ -1,20 +1,17 @@
 """Landing CSV files: which of them a load reads, and what their lines hold.
 
 ``files`` is a table with ``folder``, ``file_name`` and ``modified_at``. It is either a listing of
-real folders from ``folders.list_files``, or an archive that carries each file as ``content``.
+the real folders under a ``root``, or an archive that carries each file as ``content``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.schemas import BAR_COLUMNS, BAR_SCHEMA, PRICES
-from barwright.sources.folders import read_chunks
+from barwright.sources.folders import COMBINED_NAME, number_lines, scan_lines
 
 FILE_KEY = ["folder", "file_name"]
 
-# The name that marks a copy of all of a folder's tickers in one file.
-COMBINED_NAME = "all_stocks"
-
 # What the fields of a line may look like. Spark's casts alone would also take 1d, Infinity or 2024.
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _FIELD_SHAPES = {
@@ -33,8 +30,9 @@ def is_ticker_file() -> Column:
 
 
 def is_combined_file() -> Column:
-    """Whether a file is its folder's current combined copy."""
-    return F.col("file_name") == f"{COMBINED_NAME}.csv"
+    """Whether a file is its folder's current combined copy, or an exported part of that."""
+    name = F.col("file_name")
+    return (name == f"{COMBINED_NAME}.csv") | name.startswith(f"{COMBINED_NAME}/")
 
 
 def chosen_files(files: DataFrame) -> DataFrame:
@@ -45,19 +43,23 @@ def chosen_files(files: DataFrame) -> DataFrame:
     return tickers.unionByName(fallbacks)
 
 
-def all_lines(files: DataFrame) -> DataFrame:
-    """Every ``line`` without its LF or CRLF, with its ``chunk`` and its ``position`` in that."""
-    if "content" in files.columns:
-        chunks = files.withColumn("chunk", F.lit(0).cast("long"))
-    else:
-        chunks = read_chunks(files)
+def archived_lines(files: DataFrame) -> DataFrame:
+    """Every ``line`` of an archive without its LF or CRLF, with its ``line_number`` from 1."""
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    return chunks.select(*FILE_KEY, "chunk", F.posexplode(lines).alias("position", "line"))
+    numbered = files.select(*FILE_KEY, F.posexplode(lines).alias("line_number", "line"))
+    return numbered.withColumn("line_number", F.col("line_number").cast("long") + 1)
+
+
+def parsed_lines(files: DataFrame, root: str | None = None) -> DataFrame:
+    """Every line of the files, numbered and parsed."""
+    if root is None:
+        return parse_lines(archived_lines(files))
+    return number_lines(parse_lines(scan_lines(files, root)), files, root)
 
 
 def is_data_line() -> Column:
     """Whether a line is neither its file's first, whatever that says, nor empty."""
-    return ((F.col("chunk") > 0) | (F.col("position") > 0)) & (F.col("line") != "")
+    return (F.col("line_number") > 1) & (F.col("line") != "")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -96,9 +98,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def chosen_lines(files: DataFrame) -> DataFrame:
+def chosen_lines(files: DataFrame, root: str | None = None) -> DataFrame:
     """The parsed data lines of the chosen files."""
-    return parse_lines(all_lines(chosen_files(files)).where(is_data_line()))
+    return parsed_lines(chosen_files(files), root).where(is_data_line())
 
 
 def good_bars(lines: DataFrame) -> DataFrame:

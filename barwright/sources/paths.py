@@ -1,14 +1,17 @@
 """Paths on the file systems that Spark knows, as the application and as its tasks reach them."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as a Hadoop object."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -29,3 +32,14 @@ def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), path.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+@contextmanager
+def published_file(system: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """A file to write that appears under its name whole, and only if the writing succeeds."""
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as file:
+        yield file
+    system.move(draft, path)

@@ -1,6 +1,11 @@
-"""Parquet tables that jobs replace or change atomically, whole or one partition at a time."""
+"""Parquet tables that jobs replace or change atomically.
 
-from collections.abc import Callable, Collection, Sequence
+A change writes only what it brings: its rows, and a mark for each key whose earlier rows no longer
+count. Reading is a scan and an anti-join with those marks. Once a partition has gathered too many
+folders, its latest ones are merged.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +14,16 @@ from pyspark.sql.types import StructType
 
 from barwright.sources.commits import CommitLog
 
-_PART = "part"
+MAX_FOLDERS = 8
+_PART, _VERSION, _IS_MARK = "part", "_version", "_is_mark"
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's partition, as an SQL expression with few values, and the order inside its files.
 
-    The partition is the unit that a change rewrites. The order lets Parquet statistics skip
-    data, which serves lookups by symbol without a folder of tiny files per symbol.
+    A reader can ask for some partitions only. The order lets Parquet statistics skip data, which
+    serves lookups by symbol or time without a folder of tiny files for each.
     """
 
     partition: str | None = None
@@ -30,22 +36,26 @@ class Layout:
         start = date if period == "day" else f"trunc({date}, '{period}')"
         return cls(start, order or ("symbol", column))
 
-    @classmethod
-    def by_hash(cls, column: str, buckets: int, order: Sequence[str] = ()) -> "Layout":
-        """A fixed number of partitions, chosen by the hash of ``column``."""
-        return cls(f"pmod(xxhash64({column}), {buckets})", (column, *order))
+
+BY_SYMBOL = Layout(order=("symbol", "date"))
 
 
 class Table:
     """A table at ``path``. A write that fails or is stopped leaves the earlier rows in place.
 
     Writes take an optional ``label``. One whose label equals that of the last commit has been
-    done already and is skipped, which makes retried batches and resumed runs harmless.
+    done already and is skipped, which makes retried batches and resumed runs harmless. In a table
+    that is only appended to, ``condense`` may drop superseded rows whenever folders are merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
-        self.spark = spark
-        self.layout = layout
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = Layout(),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.layout, self.condense = spark, layout, condense
         self.log = CommitLog(spark, path)
 
     def exists(self) -> bool:
@@ -64,7 +74,9 @@ class Table:
         state = self.log.latest()
         if state is None:
             raise FileNotFoundError(f"No table has been written to {self.log.path}")
-        return self._read(state, state["parts"] if near is None else _parts_of(near, state))
+        parts = state["parts"] if near is None else _parts_of(near, state)
+        folders = [folder for part in parts for folder in state["parts"].get(part, [])]
+        return self._current(state, folders).drop(_VERSION, _IS_MARK)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -78,44 +90,48 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, creating the table if need be."""
-        if not self.holds(label):
-            self._write(rows, self.log.latest() or self._blank(rows.schema), label)
+        self.upsert(rows, None, label)
 
-    def rewrite(
-        self, near: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> None:
-        """Pass the partitions that ``near`` touches through ``change``, and keep all others.
+    def upsert(self, rows: DataFrame, replaced: DataFrame | None, label: str | None = None) -> None:
+        """Drop the rows whose key occurs in ``replaced``, a table of keys, and add ``rows``.
 
-        An absent table starts empty, with the columns of ``near``.
+        The key must decide a row's partition. New columns are null in the earlier rows.
         """
         if self.holds(label):
             return
-        state = self.log.latest() or self._blank(near.schema)
-        touched = _parts_of(near, state)
-        kept = {part: folders for part, folders in state["parts"].items() if part not in touched}
-        self._write(change(self._read(state, touched)), {**state, "parts": kept}, label)
-
-    def upsert(self, rows: DataFrame, replaced: DataFrame, label: str | None = None) -> None:
-        """Drop the rows whose key occurs in ``replaced``, a table of keys, and add ``rows``."""
-
-        def change(current: DataFrame) -> DataFrame:
-            return rows.unionByName(current.join(replaced, replaced.columns, "left_anti"))
-
-        self.create(rows.schema)
-        self.rewrite(replaced, change, label)
-
-    def compact(self) -> None:
-        """Merge the small files of the partitions that were appended to more than once."""
+        state = self.log.latest() or self._blank(rows.schema)
+        change = self._scan(state, []).unionByName(rows, allowMissingColumns=True)
+        state["schema"] = change.drop(_VERSION, _IS_MARK).schema.jsonValue()
+        if replaced is not None:
+            marks = replaced.withColumn(_IS_MARK, _part_name(state).isNotNull())
+            change = change.unionByName(marks, allowMissingColumns=True)
+            state["keys"] += [] if replaced.columns in state["keys"] else [replaced.columns]
+        change = change.withColumn(_VERSION, F.lit(self.log.version).cast("long"))
+        self._write(change, state, label, has_marks=replaced is not None)
+        self.compact(MAX_FOLDERS)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the latest folders of every partition that has more than ``max_folders``."""
         state = self.log.latest()
-        whole = {part: folders for part, folders in state["parts"].items() if len(folders) == 1}
-        scattered = state["parts"].keys() - whole.keys()
-        if scattered:
-            self._write(self._read(state, scattered), {**state, "parts": whole}, state["label"])
+        kept, merged, over_others = {}, [], []
+        for part, folders in state["parts"].items():
+            start = _merge_start([folder["bytes"] for folder in folders], max_folders)
+            kept[part] = folders[:start]
+            merged += folders[start:]
+            over_others += folders[start:] if start else []
+        if not merged:
+            return
+        rows = self.condense(self._current(state, merged))
+        if has_marks := any(folder["has_marks"] for folder in over_others):
+            names = {name for key in state["keys"] for name in key}
+            marks = self._marks(state, over_others).groupBy(*sorted(names), _IS_MARK)
+            rows = rows.unionByName(marks.agg(F.max(_VERSION).alias(_VERSION)), True)
+        self._write(rows, state | {"parts": kept}, state["label"], has_marks)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows do not use, for a retention job to remove between runs."""
         parts = (self.log.latest() or {"parts": {}})["parts"]
-        used = {folder for folders in parts.values() for folder in folders}
+        used = {folder["name"] for folders in parts.values() for folder in folders}
         written = (
             folder
             for write in self.log.subfolders("data")
@@ -125,36 +141,45 @@ class Table:
 
     def _blank(self, schema: StructType) -> dict:
         layout = {"partition": self.layout.partition, "order": list(self.layout.order)}
-        return {**layout, "schema": schema.jsonValue(), "parts": {}}
+        return {**layout, "schema": schema.jsonValue(), "keys": [], "parts": {}}
 
-    def _read(self, state: dict, parts: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        folders = [folder for part in parts for folder in state["parts"].get(part, [])]
+    def _scan(self, state: dict, folders: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add(_VERSION, "long").add(_IS_MARK, "boolean")
         if not folders:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema.toNullable())
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.log.path}/{f}" for f in folders))
-
-    def _write(self, rows: DataFrame, state: dict, label: str | None) -> None:
+        paths = (f"{self.log.path}/{folder['name']}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _marks(self, state: dict, folders: list[dict]) -> DataFrame:
+        return self._scan(state, [own for own in folders if own["has_marks"]]).where(_IS_MARK)
+
+    def _current(self, state: dict, folders: list[dict]) -> DataFrame:
+        """The rows of these folders that no later mark in them has replaced."""
+        rows = self._scan(state, folders)
+        for key in state["keys"]:
+            marks = self._marks(state, folders).select(F.struct(*key, _VERSION).alias("_mark"))
+            later = F.coalesce(_VERSION, F.lit(0)) < F.col("_mark")[_VERSION]
+            same = [F.col(name) == F.col("_mark")[name] for name in key]
+            rows = rows.where(F.isnull(_IS_MARK)).join(marks, [*same, later], "left_anti")
+        return rows
+
+    def _write(
+        self, rows: DataFrame, state: dict, label: str | None, has_marks: bool = False
+    ) -> None:
         """Write ``rows`` to a new folder and commit them together with the parts of ``state``."""
-        folder = self.log.new_folder()
-        if state["partition"] is None:
-            rows.write.parquet(f"{self.log.path}/{folder}")
-            written = {"all": folder}
-        else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            arranged = rows.withColumn(_PART, _part_name(state)).hint("rebalance", _PART)
-            writer = arranged.sortWithinPartitions(_PART, *state["order"]).write
-            writer.partitionBy(_PART).parquet(f"{self.log.path}/{folder}")
-            written = {name.rpartition("=")[2]: name for name in self.log.subfolders(folder)}
-        added = {part: [*state["parts"].get(part, []), name] for part, name in written.items()}
-        self.log.commit(
-            label,
-            partition=state["partition"],
-            order=state["order"],
-            schema=rows.schema.jsonValue(),
-            parts=state["parts"] | added,
-        )
+        folder, order = self.log.new_folder(), state["order"]
+        if partitioned := state["partition"] is not None:
+            rows, order = rows.withColumn(_PART, _part_name(state)), [_PART, *order]
+        if order:
+            # Rebalancing gives a small group one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.log.path}/{folder}", partitionBy=_PART if partitioned else None)
+        parts = {part: list(folders) for part, folders in state["parts"].items() if folders}
+        for name in self.log.subfolders(folder) if partitioned else [folder]:
+            entry = {"name": name, "bytes": self.log.size(name), "has_marks": has_marks}
+            parts.setdefault(name.partition("=")[2] or "all", []).append(entry)
+        self.log.commit(**state | {"label": label, "parts": parts})
 
 
 def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
@@ -164,12 +189,20 @@ def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     return table.read()
 
 
+def _merge_start(sizes: list[int], max_folders: int) -> int:
+    """The first folder to merge: the one that the later ones have outgrown most.
+
+    Large, old folders are thus rarely rewritten: a row about four times in a thousand equal writes.
+    """
+    if len(sizes) <= max_folders:
+        return len(sizes)
+    return min(range(max_folders), key=lambda n: sizes[n] / sum(sizes[n + 1 :]))
+
+
 def _part_name(state: dict) -> Column:
-    return F.coalesce(F.expr(state["partition"]).cast("string"), F.lit("none"))
+    return F.coalesce(F.expr(state["partition"] or "'all'").cast("string"), F.lit("none"))
 
 
 def _parts_of(rows: DataFrame, state: dict) -> set[str]:
-    """The names of the partitions that rows fall into; the calendar or bucket count bounds them."""
-    if state["partition"] is None:
-        return {"all"}
+    """The names of the partitions that rows fall into, whose number the calendar bounds."""
     return {name for (name,) in rows.select(_part_name(state)).distinct().collect()}

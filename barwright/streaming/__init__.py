@@ -2,6 +2,6 @@
 
 The feeds may repeat a row at any later time and may be late by any amount, and no row may be
 dropped, so no watermark applies. A state store without a watermark only ever grows. These jobs
-therefore keep what they must remember in partitioned tables, where a batch reads and rewrites
-only the partitions that it touches and old days cost nothing.
+therefore keep what they must remember in sorted tables. A batch writes only the rows that it
+changes and reads only around its own times and keys, so its cost does not grow with the history.
 """

@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from barwright.sources.folders import unpack_archive
+from barwright.sources.paths import exists
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ROWS_PER_FILE = 500_000
@@ -16,53 +16,24 @@ def parquet_feed(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that appear in ``inbox``."""
-    reader = spark.readStream.schema(schema)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(inbox)
-
+    return _arrivals(spark, files_per_batch).schema(schema).parquet(inbox)
 
-def landing_feed(spark: SparkSession, landing_root: str, files_per_batch: int) -> DataFrame:
-    """A listing of the CSV files that appear in the folders under ``landing_root``.
 
-    Files must appear whole, by a rename or an object upload. As in all of Spark's file streams,
-    names that start with ``_`` or ``.`` count as unfinished and are not seen.
-    """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(landing_root)
-    )
-    steps = F.split("path", "/")
-    return arrivals.select(
-        F.element_at(steps, -2).alias("folder"),
-        F.element_at(steps, -1).alias("file_name"),
-        "path",
-        F.col("length").alias("size"),
-    )
+def csv_file_feed(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """The ``content`` of the CSV files that appear under ``root``, by a rename or an upload."""
+    reader = _arrivals(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(root, pathGlobFilter="*.csv", recursiveFileLookup=True)
 
 
 def replay_rows(feed: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataFrame:
-    """Deliver a stored feed to ``inbox`` as files by range of ``arrival``, and stream it."""
+    """Deliver a stored feed to ``inbox`` as files by range of ``arrival``, once, and stream it."""
     spark = feed.sparkSession
     files_per_batch = math.ceil(feed.count() / batches / _ROWS_PER_FILE) or 1
-    feed.repartitionByRange(files_per_batch * batches, arrival).write.parquet(inbox)
+    if not exists(spark, f"{inbox}/_SUCCESS"):
+        feed.repartitionByRange(files_per_batch * batches, arrival).write.parquet(inbox, "append")
     return parquet_feed(spark, inbox, feed.schema, files_per_batch)
 
 
-def replay_files(archive: DataFrame, landing_root: str, batches: int = 3) -> DataFrame:
-    """Restore archived landing files under ``landing_root`` and stream their arrival.
-
-    Names are delivered URL-encoded, since some characters would hide them from a file stream.
-    """
-
-    def visible(column: str) -> Column:
-        name = F.regexp_replace(F.url_encode(column), r"\A_", "%5F")
-        return F.regexp_replace(name, r"\A\.", "%2E")
-
-    unpack_archive(
-        archive.withColumns({name: visible(name) for name in ("folder", "file_name")}), landing_root
-    )
-    files_per_batch = math.ceil(archive.count() / batches) or 1
-    return landing_feed(archive.sparkSession, landing_root, files_per_batch)
+def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -1,32 +1,67 @@
 """Appending landing files to a bar table as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.session import checkpoint
-from barwright.sources import landing
+from barwright.sources import folders, landing
+from barwright.sources.paths import qualified
 from barwright.sources.tables import Table
 from barwright.streaming.batches import for_each_batch
+from barwright.streaming.feeds import csv_file_feed
 
 
 def ingest_landing_files(
-    files: DataFrame, path: str, interval: str | None = None
+    spark: SparkSession,
+    landing_root: str,
+    path: str,
+    files_per_batch: int = 10_000,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append ticker files' good lines to ``<path>/bars`` and bad ones to ``<path>/quarantine``.
 
-    Combined files are never read, since a stream cannot know that no ticker file will follow.
+    Combined files are never read, since a stream cannot know that no ticker file will follow. Files
+    with hidden names, such as ``.SPX.csv``, are looked for at the start and after every batch of a
+    live stream, and are loaded under their true names like any other.
     """
-    spark = files.sparkSession
+    root, aliases = qualified(spark, landing_root), f"{path}/aliases"
     bars, quarantine = Table(spark, f"{path}/bars"), Table(spark, f"{path}/quarantine")
 
-    def parsed(arrived: DataFrame) -> DataFrame:
-        lines = landing.all_lines(arrived.where(landing.is_ticker_file()))
-        return landing.parse_lines(lines.where(landing.is_data_line()))
-
     def apply(batch: DataFrame, label: str) -> None:
-        lines = checkpoint(parsed(batch))
+        lines = checkpoint(batch)
         quarantine.append(landing.bad_lines(lines), label)
         bars.append(landing.good_bars(lines), label)
+        if interval:
+            _alias_hidden_files(spark, root, aliases)
+
+    _alias_hidden_files(spark, root, aliases)
+    content = F.col("content").cast("string").alias("content")
+    own_path = folders.path_from(root, F.col("_metadata.file_path")).alias("path")
+    noted_path = F.url_decode(F.substring_index(content, ",", 1)).alias("path")
+    arrived = (
+        csv_file_feed(spark, root, files_per_batch)
+        .select(own_path, content)
+        .where(~folders.is_hidden(F.col("path")))
+        .union(csv_file_feed(spark, aliases, files_per_batch).select(noted_path, content))
+    )
+    tickers = folders.with_folder_and_name(arrived).where(landing.is_ticker_file())
+    lines = landing.parsed_lines(tickers).where(landing.is_data_line())
+    bars.create(landing.good_bars(lines).schema)
+    return for_each_batch(lines, apply, path, interval)
+
 
-    bars.create(landing.good_bars(parsed(files)).schema)
-    return for_each_batch(files, apply, path, interval)
+def _alias_hidden_files(spark: SparkSession, root: str, aliases: str) -> None:
+    """Copy hidden ticker files to names that a file stream sees, with the true path in line one.
+
+    A file always gets the same alias, so the stream's own log keeps it from being loaded twice.
+    """
+    files = folders.list_files(spark, root)
+    hidden = files.where(folders.is_hidden(F.col("path")) & landing.is_ticker_file())
+    note = F.concat(F.url_encode("path"), F.lit(",")).cast("binary")
+    copies = folders.fetch_files(hidden, root).select(
+        F.lit("files").alias("folder"),
+        F.concat(F.sha2("path", 256), F.lit(".csv")).alias("file_name"),
+        F.concat(note, "content").alias("content"),
+    )
+    folders.unpack_archive(copies, aliases)

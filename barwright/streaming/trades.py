@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.operators import feed_health, tape
-from barwright.operators.alerts import volume_alerts, volume_baselines
+from barwright.functions.times import MICROSECONDS_PER_SECOND, ticks
+from barwright.operators import alerts, feed_health, tape
+from barwright.scaling.pruning import in_same_stretch
 from barwright.schemas import ALERT_SCHEMA, BAR_KEY
 from barwright.session import checkpoint
 from barwright.sources.tables import Layout, Table, publish
 from barwright.streaming.batches import for_each_batch
 
+_INTERVAL_TICKS = alerts.INTERVAL_MINUTES * 60 * MICROSECONDS_PER_SECOND
+
 
 def maintain_daily_bars(
     trades: DataFrame, path: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
-    """Keep ``<path>/bars`` current: each batch is merged into the bars of the days it traded on.
+    """Keep ``<path>/bars`` current: each batch is merged into the bars that it has trades for.
 
     ``period`` is the span of a partition, in this and the other jobs here.
     """
@@ -25,16 +28,15 @@ def maintain_daily_bars(
     def merged(partials: DataFrame) -> DataFrame:
         return tape.merge_partial_bars(partials, *BAR_KEY)
 
-    def apply(new: DataFrame, _: DataFrame, label: str) -> None:
-        partials = tape.as_partial_bars(new, *BAR_KEY)
-        bars.rewrite(
-            new, lambda current: merged(partials.union(current.select(*partials.columns))), label
-        )
+    def bars_of(new: DataFrame) -> DataFrame:
+        return merged(tape.as_partial_bars(tape.usable_trades(new), *BAR_KEY))
+
+    def apply(new: DataFrame, label: str) -> None:
+        _add_to(bars, checkpoint(bars_of(new)), BAR_KEY, merged, label)
 
-    usable = tape.usable_trades(trades)
     bars = Table(trades.sparkSession, f"{path}/bars", Layout.by_period(period))
-    bars.create(merged(tape.as_partial_bars(usable, *BAR_KEY)).schema)
-    return _for_new_trades(usable, [], apply, path, interval, period)
+    bars.create(bars_of(trades).schema)
+    return _for_new_trades(trades, apply, path, interval, period)
 
 
 def maintain_feed_health(
@@ -42,14 +44,14 @@ def maintain_feed_health(
 ) -> StreamingQuery:
     """Keep ``<path>/windows`` current with each venue's counts over sliding hours."""
 
-    def apply(new: DataFrame, _: DataFrame, label: str) -> None:
+    def apply(new: DataFrame, label: str) -> None:
         counts = checkpoint(feed_health.window_counts(new))
-        windows.rewrite(counts, lambda current: feed_health.add_up(current, counts), label)
+        _add_to(windows, counts, ["window_start"], feed_health.add_up, label)
 
-    layout = Layout.by_period(period, "window_start", ["venue", "window_start"])
+    layout = Layout.by_period(period, "window_start", ["window_start", "venue"])
     windows = Table(trades.sparkSession, f"{path}/windows", layout)
     windows.create(feed_health.window_counts(trades).schema)
-    return _for_new_trades(trades, [], apply, path, interval, period)
+    return _for_new_trades(trades, apply, path, interval, period)
 
 
 def maintain_volume_alerts(
@@ -57,53 +59,86 @@ def maintain_volume_alerts(
 ) -> StreamingQuery:
     """Keep ``<path>/alerts`` current, with one alert per symbol and day.
 
-    A late trade can move an alert earlier, so every day with a new trade is worked out afresh from
-    all of its trades.
+    ``<path>/totals`` has one row of quarter-hour volumes per symbol and day. For the rows that a
+    batch changes, those show the quarter hour of the alert. Only if a new trade falls in or before
+    it are that quarter hour's trades read back, from ``<path>/trades``.
     """
+    spark, by_date = trades.sparkSession, Layout.by_period(period)
     by_expiry = Layout.by_period("year", "applies_to", ["applies_to"])
-    baselines = publish(volume_baselines(bars), f"{path}/baselines", by_expiry)
-
-    def apply(new: DataFrame, earlier: DataFrame, label: str) -> None:
-        # The calendar bounds the days in a batch.
-        same_days = earlier.join(F.broadcast(new.select("date").distinct()), "date", "left_semi")
-        raised = checkpoint(volume_alerts(new.unionByName(same_days), baselines))
-        alerts.upsert(raised, raised.select(*BAR_KEY), label)
-
-    alerts = Table(trades.sparkSession, f"{path}/alerts", Layout.by_period(period))
-    alerts.create(ALERT_SCHEMA)
-    remembered = [*BAR_KEY, "shares"]
-    usable = tape.usable_trades(trades).select(*tape.TRADE_ORDER, *remembered)
-    return _for_new_trades(usable, remembered, apply, path, interval, period)
+    baselines = publish(alerts.volume_baselines(bars), f"{path}/baselines", by_expiry)
+    seen = Table(spark, f"{path}/trades", Layout.by_period(period, order=["tick"]))
+    totals = Table(spark, f"{path}/totals", by_date)
+    raised = Table(spark, f"{path}/alerts", by_date)
+
+    def valid(rows: DataFrame) -> DataFrame:
+        return alerts.with_interval(tape.usable_trades(rows)).drop("price")
+
+    def packed(intervals: DataFrame) -> DataFrame:
+        volumes = F.collect_list(F.struct("interval", "shares")).alias("volumes")
+        return alerts.interval_totals(intervals).groupBy(*BAR_KEY).agg(volumes)
+
+    def unpacked(days: DataFrame) -> DataFrame:
+        return days.select("*", F.inline("volumes")).drop("volumes")
+
+    def apply(new: DataFrame, label: str) -> None:
+        seen.append(valid(new).withColumn("tick", ticks("traded_at")), label)
+        added = checkpoint(packed(valid(new)))
+        _add_to(totals, added, BAR_KEY, lambda days: packed(unpacked(days)), label)
+
+        touched = added.select(*BAR_KEY, F.array_min("volumes.interval").alias("changed_from"))
+        current = unpacked(totals.read(near=added).join(touched, BAR_KEY))
+        decisive = alerts.decisive_intervals(current, baselines).where("interval >= changed_from")
+        decisive = checkpoint(decisive.withColumn("tick", ticks("interval")))
+        if not decisive.isEmpty():
+            during = in_same_stretch(decisive, "tick", _INTERVAL_TICKS, reach=_INTERVAL_TICKS - 1)
+            crossing = alerts.crossing_trades(seen.read(near=decisive).where(during), decisive)
+            raised.upsert(crossing, decisive.select(*BAR_KEY), label)
+
+    totals.create(packed(valid(trades)).schema)
+    raised.create(ALERT_SCHEMA)
+    return _for_new_trades(trades, apply, path, interval, period)
+
+
+def _add_to(
+    table: Table,
+    additions: DataFrame,
+    key: list[str],
+    combine: Callable[[DataFrame], DataFrame],
+    label: str,
+) -> None:
+    """Combine ``additions`` with the table's rows of the same keys, and write only those."""
+    keys = additions.select(*key)
+    held = table.read(near=keys).join(keys, key, "left_semi")
+    table.upsert(combine(held.unionByName(additions)), keys, label)
 
 
 def _for_new_trades(
     trades: DataFrame,
-    remembered: list[str],
-    apply: Callable[[DataFrame, DataFrame, str], None],
+    apply: Callable[[DataFrame, str], None],
     path: str,
     interval: str | None,
     period: str,
 ) -> StreamingQuery:
-    """Call ``apply(new, earlier, label)`` with each batch's trades that were not seen before.
+    """Call ``apply(new, label)`` with each batch's trades that were not seen before.
 
-    ``<path>/ledger`` holds the id, time and ``remembered`` columns of every trade seen. A copy
-    has its original's time, so only the partitions of the batch's own trades are searched; they
-    are passed on as ``earlier``. The ledger is written last, so a repeated batch finds the same
-    new trades as its first attempt did.
+    ``<path>/ledger`` holds the id of every trade seen, sorted by the time of its report. A copy has
+    its original's time, so the scan skips all but the batch's own times, however late its trades
+    are. The ledger is written last, so a repeated batch finds the same new trades again.
     """
-    columns = [*tape.TRADE_ORDER, *remembered]
-    layout = Layout.by_period(period, "traded_at", tape.TRADE_ORDER)
-    ledger = Table(trades.sparkSession, f"{path}/ledger", layout)
-    ledger.create(trades.select(*columns).schema)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        date = F.col("reported_at").cast("date").alias("date")
+        return rows.select("trade_id", date, ticks("reported_at").alias("tick"))
 
     def apply_once(batch: DataFrame, label: str) -> None:
         if ledger.holds(label):
             return
-        earlier = ledger.read(near=batch)
-        # In this direction Spark can broadcast a small batch and leave the ledger unshuffled.
-        repeats = earlier.join(batch, "trade_id", "left_semi")
-        new = checkpoint(batch.distinct().join(repeats, "trade_id", "left_anti"))
-        apply(new, earlier, label)
-        ledger.append(new.select(*columns), label)
-
+        arrived = entries(batch)
+        earlier = ledger.read(near=arrived).where(in_same_stretch(arrived, "tick", _INTERVAL_TICKS))
+        new = checkpoint(batch.distinct().join(earlier, "trade_id", "left_anti"))
+        apply(new, label)
+        ledger.append(entries(new), label)
+
+    ledger = Table(trades.sparkSession, f"{path}/ledger", Layout.by_period(period, order=["tick"]))
+    ledger.create(entries(trades).schema)
     return for_each_batch(trades, apply_once, path, interval)

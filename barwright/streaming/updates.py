@@ -1,78 +1,121 @@
 """Tables kept current from the vendor's feed of new, corrected and deleted bars."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import revisions
-from barwright.operators.indicators import LONGEST_FRAME, latest_indicators, with_age
+from barwright.operators.indicators import LONGEST_FRAME, latest_indicators
+from barwright.scaling.pruning import among
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
 from barwright.session import checkpoint
-from barwright.sources.tables import Layout, Table, publish
+from barwright.sources.tables import BY_SYMBOL, Layout, Table
 from barwright.streaming.batches import for_each_batch
 
+# The spare bars let a few deletes pass without a look at the older history.
+_RECENT_BARS = LONGEST_FRAME + 14
 
-def maintain_bars(
-    updates: DataFrame, path: str, interval: str | None = None, period: str = "month"
-) -> StreamingQuery:
-    """Keep ``<path>/versions`` at the deciding update of every symbol and date.
 
-    A delete stays in the table as a marker, so that an older version which arrives after it
-    cannot revive the bar. ``current_bars`` reads the table without the markers.
+def maintain_bars(updates: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the bars that ``current_bars`` reads up to date with the feed.
+
+    A batch appends its deciding updates to ``<path>/versions`` and reads nothing. Superseded ones
+    go when the table's folders are merged. A delete stays as a marker, so that an older version
+    which arrives after it cannot revive the bar.
     """
-    versions = _versions(updates, path, period)
-    return for_each_batch(
-        updates, lambda batch, label: _absorb(versions, batch, label), path, interval
-    )
+    versions = Table(updates.sparkSession, f"{path}/versions", BY_SYMBOL, revisions.last_updates)
+    versions.create(revisions.last_updates(updates).schema)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        versions.append(revisions.last_updates(batch), label)
+
+    return for_each_batch(updates, apply, path, interval)
 
 
 def current_bars(spark: SparkSession, path: str) -> DataFrame:
     """The bars that ``maintain_bars`` holds under ``path``, with the update that set each."""
-    versions = Table(spark, f"{path}/versions").read()
-    return versions.where(revisions.is_upsert()).select(*BAR_COLUMNS, "update_id", "published_at")
+    deciding = revisions.last_updates(Table(spark, f"{path}/versions").read())
+    return deciding.where(revisions.is_upsert()).select(*BAR_COLUMNS, "update_id", "published_at")
 
 
 def maintain_indicators(
-    updates: DataFrame,
-    bars: DataFrame,
-    path: str,
-    interval: str | None = None,
-    period: str = "month",
-    buckets: int = 8,
+    updates: DataFrame, bars: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``<path>/indicators`` at the latest indicators of every symbol that has had an update.
 
-    A batch's symbols are recomputed from their deciding updates and the stored ``bars``. Each
-    removed bar can bring one older bar back into a frame, so the history is filed by age and read
-    only as far back as the removals require.
+    ``<path>/recent`` has one row per symbol with the versions of its latest bars, which start as
+    the stored ``bars``, and a batch works on the rows of its own symbols. All versions are also
+    appended to ``<path>/versions``, which is read only for a symbol whose deletes have used up that
+    row.
     """
-    by_age = Layout("floor(log2(age))", BAR_KEY)
-    history = publish(with_age(bars.select(*BAR_KEY, "close_price")), f"{path}/history", by_age)
-    versions = _versions(updates, path, period)
-    latest = Table(updates.sparkSession, f"{path}/indicators", Layout.by_hash("symbol", buckets))
-    latest.create(latest_indicators(history).schema)
+    spark = updates.sparkSession
+    versions = Table(spark, f"{path}/versions", BY_SYMBOL, _last_closes)
+    recent = Table(spark, f"{path}/recent", Layout(order=["symbol"]))
+    latest = Table(spark, f"{path}/indicators", BY_SYMBOL)
+    if not recent.exists():
+        versions.replace(_as_oldest_versions(bars))
+        recent.replace(_recent_bars(versions.read()))
+    latest.create(latest_indicators(bars).schema)
 
     def apply(batch: DataFrame, label: str) -> None:
-        _absorb(versions, batch, label)
-        symbols = checkpoint(batch.select("symbol").distinct())
-        deciding = versions.read().join(symbols, "symbol", "left_semi")
-        recent = history.where(F.col("age") <= LONGEST_FRAME + _most_removals(deciding))
-        closes = revisions.revised_closes(recent.join(symbols, "symbol", "left_semi"), deciding)
+        deciding = checkpoint(_last_closes(batch))
+        versions.append(deciding, label)
+        symbols = deciding.select("symbol").distinct()
+        held = _of_symbols(recent, symbols).select("symbol", "since", F.inline("versions"))
+        rows = checkpoint(_recent_bars(held.unionByName(deciding, allowMissingColumns=True)))
+        is_short = F.col("since").isNotNull() & (F.col("bars") < LONGEST_FRAME)
+        if not (short := rows.where(is_short).select("symbol")).isEmpty():
+            refilled = _recent_bars(_of_symbols(versions, short))
+            rows = checkpoint(rows.where(~is_short).union(refilled))
+        recent.upsert(rows, symbols, label)
+        closes = rows.select("symbol", F.inline("versions")).where(revisions.sets_close())
         latest.upsert(latest_indicators(closes), symbols, label)
 
     return for_each_batch(updates, apply, path, interval)
 
 
-def _most_removals(deciding: DataFrame) -> int:
-    removals = (F.count("*") - F.count_if(revisions.sets_close())).alias("removals")
-    return deciding.groupBy("symbol").agg(removals).agg(F.max("removals")).first()[0] or 0
+def _last_closes(updates: DataFrame) -> DataFrame:
+    return revisions.last_updates(updates, ["close_price"])
 
 
-def _versions(updates: DataFrame, path: str, period: str) -> Table:
-    table = Table(updates.sparkSession, f"{path}/versions", Layout.by_period(period))
-    table.create(revisions.last_updates(updates).schema)
-    return table
+def _as_oldest_versions(bars: DataFrame) -> DataFrame:
+    return bars.select(
+        *BAR_KEY,
+        F.lit(None).cast("timestamp_ntz").alias("published_at"),
+        F.lit(None).cast("long").alias("update_id"),
+        F.lit("upsert").alias("kind"),
+        "close_price",
+    )
+
+
+def _of_symbols(table: Table, symbols: DataFrame) -> DataFrame:
+    return table.read().where(among(symbols, F.col("symbol"))).join(symbols, "symbol", "left_semi")
 
 
-def _absorb(versions: Table, batch: DataFrame, label: str) -> None:
-    versions.rewrite(batch, lambda held: revisions.last_updates(held.unionByName(batch)), label)
+def _recent_bars(versions: DataFrame) -> DataFrame:
+    """Per symbol, the deciding ``versions`` back to its last ``_RECENT_BARS`` ``bars``.
+
+    They are complete from the date ``since`` on, or altogether if that is null. The input may carry
+    such a date too.
+    """
+    if "since" not in versions.columns:
+        versions = versions.withColumn("since", F.lit(None).cast("date"))
+    symbol, is_bar = Window.partitionBy("symbol"), revisions.sets_close()
+    newer = symbol.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    fields = [*revisions.VERSION_ORDER, "kind", "close_price"]
+    since = F.when(F.count_if(is_bar) == _RECENT_BARS, F.min("date")).otherwise(F.max("since"))
+    return (
+        versions.repartition("symbol")
+        .groupBy(*BAR_KEY)
+        .agg(F.max(F.struct(*fields)).alias("last"), F.max("since").alias("since"))
+        .select(*BAR_KEY, "last.*", F.max("since").over(symbol).alias("since"))
+        .withColumn("newer_bars", F.count_if(is_bar).over(newer))
+        .where(F.col("newer_bars") < _RECENT_BARS)
+        .where(F.col("date") >= F.coalesce("since", "date"))
+        .groupBy("symbol")
+        .agg(
+            since.alias("since"),
+            F.count_if(is_bar).alias("bars"),
+            F.collect_list(F.struct("date", *fields)).alias("versions"),
+        )
+    )

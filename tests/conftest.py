@@ -7,7 +7,6 @@ import pytest
 from barwright.scaling.hot_keys import GROUP_ROWS_SETTING
 from barwright.session import build_session
 from barwright.sources.commits import CommitLog
-from barwright.sources.folders import CHUNK_BYTES_SETTING
 from tests import markets
 
 
@@ -32,7 +31,6 @@ def strained_spark(spark):
     session = spark.newSession()
     for key, value in {
         GROUP_ROWS_SETTING: "200",
-        CHUNK_BYTES_SETTING: "700",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -43,14 +41,20 @@ def strained_spark(spark):
     return session
 
 
+def _sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def sample_market() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _sample_folder() / "sf0.01"
 
 
 @pytest.fixture(scope="session")
 def large_market() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _sample_folder() / "sf0.1"
 
 
 @pytest.fixture(scope="session")

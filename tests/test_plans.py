@@ -1,23 +1,31 @@
 """Jobs that write: what they leave behind, and what happens when they are stopped or repeated."""
 
 import datetime as dt
+import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from barwright.plans import loading
 from barwright.queries import upkeep_sql
 from barwright.queries.catalog import JOBS
+from barwright.queries.inputs import stored_bars
+from barwright.schemas import BAR_COLUMNS
 from barwright.sources.exports import COMBINED, CsvExport
 from barwright.sources.inputs import read_input
 from barwright.sources.tables import Table
 from tests.comparing import STATEMENTS, assert_same_rows, column, rows_of, run_sql
-from tests.markets import BAD_LINE, frame, land
+from tests.markets import BAD_LINE, HEADER, frame, land, series, weekdays, write_market
 
 
 def loaded(spark, path) -> dict:
     return dict(rows_of(Table(spark, path).read().select("folder", "symbol")))
 
 
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def assert_right(result, name, data_dir):
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
 
@@ -26,7 +34,7 @@ def test_a_reload_replaces_sound_folders_and_spares_all_others(spark, tmp_path,
     table = str(tmp_path / "bars")
     first = {f"{folder}/A.csv": ["A"] for folder in ("shrinks", "breaks", "vanishes", "emptied")}
     first |= {"shrinks/B.csv": ["B"], "shrinks/all_stocks.csv": ["A", "B"], "bare/A.csv": ["A"]}
-    loading.reload_table(spark, land(tmp_path / "first", first), table, buckets=2)
+    loading.reload_table(spark, land(tmp_path / "first", first), table)
     before = loaded(spark, table)
     assert set(before.values()) == {1} and len(before) == 6
 
@@ -70,6 +78,74 @@ def test_landing_writes_equal_copies_and_accounts_for_every_ticker(spark, unruly
     assert skipped and skipped == set(column(frames, "ticker")) - set(column(result.bars, "symbol"))
 
 
+def test_wanted_tickers_without_a_download_are_reported(spark, unruly_market, tmp_path):
+    frames = read_input(spark, unruly_market, "vendor_frames")
+    known = run_sql(STATEMENTS["land_vendor_downloads"], unruly_market)["symbol"][0].as_py()
+    result = loading.land_vendor_downloads(frames, str(tmp_path), None, None, [known, "NOWHERE"])
+    assert set(column(result.bars, "symbol")) == {known}
+    assert column(result.skipped_tickers, "ticker") == ["NOWHERE"]
+
+
+def test_every_loader_reads_exactly_the_landed_rows(spark, sample_market, tmp_path):
+    data, root = str(sample_market), str(tmp_path / "landing")
+    for _ in range(2):
+        landed = rows_of(JOBS["land_vendor_downloads"](spark, data, root))
+    read = JOBS["read_bars_csv"](spark, data, landing_root=root)
+    assert rows_of(read.select(BAR_COLUMNS)) == landed
+    for name in ("reload_table", "stream_landing_ingest"):
+        report = JOBS[name](spark, data, tmp_path / name, landing_root=root)
+        assert 0 not in column(report, "rows")
+        assert rows_of(stored_bars(spark, tmp_path / name)) == landed
+
+
+def test_a_combined_export_alone_is_loaded_too(spark, tmp_path):
+    bars = frame(spark, "stock_bars", series("A", range(30)))
+    CsvExport(spark, tmp_path / "runs" / "first", rows_per_file=10).write(bars, [COMBINED])
+    loading.reload_table(spark, str(tmp_path / "runs"), str(tmp_path / "bars"))
+    assert loaded(spark, tmp_path / "bars") == {("first", "A"): 30}
+
+
+def test_files_that_spark_would_hide_are_read_under_their_names(spark, tmp_path):
+    names = ["a/A.csv", "a/_X.csv", "a/.SPX.csv", "a/_Y=1.csv", "a/B:C.csv"]
+    names += ["_b/%41 +é.csv", "c/%41 +é.csv"]
+    root = land(tmp_path / "landing folder", dict.fromkeys(names, ["A"]))
+    bars = loading.read_bars_csv(spark, root, str(tmp_path / "reports")).bars
+    assert sorted(f"{row.folder}/{row.file_name}" for row in bars.collect()) == sorted(names)
+
+
+def test_loading_one_folder_leaves_the_files_of_the_others_alone(spark, tmp_path):
+    table = str(tmp_path / "bars")
+    every_folder = land(tmp_path / "all", {f"{number}/A.csv": ["A"] for number in range(40)})
+    loading.reload_table(spark, every_folder, table)
+    before = rows_on_disk(tmp_path / "bars")
+    loading.reload_table(spark, land(tmp_path / "one", {"7/B.csv": ["B"]}), table)
+    assert rows_on_disk(tmp_path / "bars") - before == 2
+    assert not Table(spark, table).obsolete_folders()
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("merge_bar_updates", "bars"),
+        ("backfill_symbol_ranges", "bars"),
+        ("incremental_feature_refresh", "averages"),
+    ],
+)
+def test_corrections_across_all_years_write_little(spark, tmp_path, name, table):
+    days, time = weekdays(1200), dt.datetime(2030, 1, 1)
+    stored = [bar for number in range(100) for bar in series(f"S{number}", range(1, 1201))]
+    keys = [(symbol, day) for symbol in ("S1", "S2") for day in days[60::50]]
+    lines = [f"{symbol},{day},7,7,7,7,1" for symbol, day in keys]
+    market = write_market(
+        tmp_path,
+        stock_bars=stored,
+        bar_updates=[(n, time, "upsert", *key, *[7.0] * 4, 1) for n, key in enumerate(keys)],
+        landing_files=[("a", "S.csv", time, "\n".join([HEADER, *lines]))],
+    )
+    assert_right(JOBS[name](spark, str(market), tmp_path / "work"), name, market)
+    assert rows_on_disk(tmp_path / "work" / table) < 1.05 * len(stored)
+
+
 def test_an_empty_ticker_survives_landing(spark, tmp_path):
     header = [[name] for name in ("Open", "High", "Low", "Close", "Volume")]
     quotes = [{"date": dt.date(2024, 1, 2), "cells": [1.0] * 5}]
@@ -78,21 +154,25 @@ def test_an_empty_ticker_survives_landing(spark, tmp_path):
     assert column(landed.bars, "symbol") == [""]
 
 
-def test_a_stopped_run_resumes_after_its_finished_stages(
-    spark, unruly_market, tmp_path, stop_before_commit
+def test_a_stopped_run_resumes_and_a_finished_one_starts_over(
+    spark, unruly_market, sample_market, tmp_path, stop_before_commit
 ):
-    def run(**options):
-        return JOBS["download_to_features"](spark, str(unruly_market), tmp_path, **options)
+    def run():
+        return JOBS["download_to_features"](spark, str(unruly_market), tmp_path)
 
     def commits() -> set[int]:
-        return {len(list(log.glob("*.json"))) for log in tmp_path.rglob("_commits")}
+        """How often each stage has finished."""
+        files = (log.glob("*.json") for log in tmp_path.rglob("_commits"))
+        logs = ([json.loads(file.read_text()) for file in own] for own in files)
+        return {sum(bool(commit["label"]) for commit in log) for log in logs} - {0}
 
     for stage in ("bars", "features/rsi"):
         with stop_before_commit(stage):
             run()
     assert_right(run(), "download_to_features", unruly_market)
     assert commits() == {1}
-    run(run_id="second")
+    again = JOBS["download_to_features"](spark, str(sample_market), tmp_path)
+    assert_right(again, "download_to_features", sample_market)
     assert commits() == {2}
 
 
@@ -103,6 +183,7 @@ def test_a_run_fails_if_landed_rows_go_missing(spark, unruly_market, tmp_path, s
     export.log.commit(**{**export.log.latest(), "rows": export.rows_written() + 1})
     with pytest.raises(RuntimeError, match="Landed .* but loaded"):
         JOBS["download_to_features"](spark, str(unruly_market), tmp_path)
+    assert not Table(spark, tmp_path / "bars").exists()
 
 
 def test_one_failing_feature_fails_the_run(spark, unruly_market, tmp_path, stop_before_commit):

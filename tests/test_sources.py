@@ -1,5 +1,7 @@
+import csv
 import datetime as dt
 import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,8 +15,8 @@ from barwright.schemas import BAR_SCHEMA
 from barwright.sources.exports import COMBINED, PER_SYMBOL, CsvExport
 from barwright.sources.folders import list_files, unpack_archive
 from barwright.sources.inputs import read_input
-from barwright.sources.tables import Layout, Table
-from tests.comparing import assert_same_rows, column, rows_of, run_sql
+from barwright.sources.tables import MAX_FOLDERS, Layout, Table
+from tests.comparing import assert_same_rows, column, rows_of, run_sql, settings
 from tests.markets import HEADER, frame, series, weekdays
 
 
@@ -65,17 +67,43 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_them(table, ba
     assert (opened.count(), table.read().count()) == (42, 1)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table, bars):
+def test_an_upsert_writes_only_its_rows_and_marks(spark, table, bars):
     table.replace(bars)
     before = set(table.read().inputFiles())
     corrected = bars.where("symbol = 'B'").withColumn("close_price", F.lit(6.0))
     table.upsert(corrected, corrected.select("symbol", "date"))
-    (replaced,) = before - set(table.read().inputFiles())
-    assert "2024-01-01" in replaced
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["part=2024-01-01"]
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 2
     assert column(table.read().where("symbol = 'B'"), "close_price") == [6]
     assert table.read().count() == 42
 
+    table.compact()
+    assert {Path(folder).name for folder in table.obsolete_folders()} == {"part=2024-01-01"}
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 42
+
+
+def test_removed_rows_stay_removed_when_only_the_latest_folders_merge(spark, tmp_path):
+    table, expected = Table(spark, tmp_path), {key: -1 for key in range(50_000)}
+    table.replace(spark.range(len(expected)).withColumn("value", F.lit(-1)))
+    original = set(table.read().inputFiles())
+    for step in range(MAX_FOLDERS + 3):
+        changed = spark.range(step, step + 2, numPartitions=1)
+        table.upsert(changed.where("id % 2 = 0").withColumn("value", F.lit(step)), changed)
+        expected.pop(step + 1 - step % 2, None)
+        expected[step + step % 2] = step
+    assert rows_of(table.read()) == dict.fromkeys(expected.items(), 1)
+    assert len(table.log.latest()["parts"]["all"]) <= MAX_FOLDERS
+    assert original <= set(table.read().inputFiles())
+
+
+def test_of_two_writers_that_read_the_same_state_the_second_fails(spark, table, bars):
+    table.replace(bars)
+    rival = Table(spark, table.log.path)
+    stale = rival.read()
+    table.append(bars)
+    with pytest.raises(OSError, match="another job"):
+        rival.replace(stale)
+    assert table.read().count() == 84
+
 
 def test_a_labelled_append_happens_once_even_after_compaction(table, bars):
     table.append(bars, "batch 1")
@@ -91,24 +119,47 @@ def test_the_latest_of_many_commits_is_found(table):
         assert table.holds(f"commit {number}")
 
 
-def test_an_export_has_a_dataset_per_symbol_with_header_and_symbol(spark, tmp_path, bars):
+def exported_symbols(folder: Path) -> Counter:
+    """What a plain CSV reader finds in a folder."""
+    files = (file.read_text().splitlines() for file in folder.iterdir())
+    return Counter(row["symbol"] for lines in files for row in csv.DictReader(lines))
+
+
+def test_an_export_has_a_file_per_symbol_with_header_and_symbol(spark, tmp_path, bars):
     export = CsvExport(spark, tmp_path)
     export.write(bars)
-    (file,) = Path(export.folder(PER_SYMBOL)).glob("ticker=B/*.csv")
-    assert file.read_text() == f"{HEADER}\nB,2024-01-02,5.0,5.0,5.0,5.0,100\n"
+    text = (tmp_path / "per_symbol" / "B.csv").read_text()
+    assert text == f"{HEADER}\nB,2024-01-02,5.0,5.0,5.0,5.0,100\n"
     assert Path(export.folder(COMBINED)).name == "all_stocks"
     assert rows_of(export.read()) == rows_of(bars)
 
 
-def test_an_export_replaces_the_one_before(spark, tmp_path, bars):
+def test_an_export_replaces_the_one_before_for_any_reader(spark, tmp_path, bars):
+    for rows_per_file, rows in [(10, bars), (100, bars), (100, bars.where("symbol = 'B'"))]:
+        CsvExport(spark, tmp_path, rows_per_file).write(rows)
+        expected = Counter(symbol or "" for symbol in column(rows, "symbol"))
+        assert exported_symbols(tmp_path / "per_symbol") == expected
+        assert exported_symbols(tmp_path / "all_stocks") == expected
+
     export = CsvExport(spark, tmp_path)
-    export.write(bars)
     export.write(bars.where("symbol = 'B'"), [COMBINED])
     assert column(export.read(), "symbol") == ["B"]
+    assert not exported_symbols(tmp_path / "per_symbol")
     with pytest.raises(FileNotFoundError):
         export.read(PER_SYMBOL)
 
 
+def test_a_stopped_export_is_not_read_and_leaves_no_rows_behind(
+    spark, tmp_path, bars, stop_before_commit
+):
+    with stop_before_commit("_export", after=1):
+        CsvExport(spark, tmp_path).write(bars)
+    with pytest.raises(FileNotFoundError):
+        CsvExport(spark, tmp_path).read()
+    CsvExport(spark, tmp_path).write(bars.where("symbol = 'B'"))
+    assert exported_symbols(tmp_path / "per_symbol") == {"B": 1}
+
+
 def test_an_empty_export_writes_no_csv(spark, tmp_path, bars):
     export = CsvExport(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -119,7 +170,8 @@ def test_an_empty_export_writes_no_csv(spark, tmp_path, bars):
 
 def test_line_numbers_are_exact_in_files_read_in_chunks(strained_spark, unruly_market, tmp_path):
     unpack_archive(read_input(strained_spark, unruly_market, "landing_files"), tmp_path.as_uri())
-    audit = load_audit(list_files(strained_spark, tmp_path.as_uri()))
+    with settings(strained_spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        audit = load_audit(list_files(strained_spark, tmp_path.as_uri()), tmp_path.as_uri())
     assert_same_rows(audit.toArrow(), run_sql(loading_sql.LOAD_AUDIT, unruly_market))
 
 

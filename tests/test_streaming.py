@@ -1,15 +1,18 @@
 """Streams fed in random order, stopped between the commits of a batch, and started again."""
 
+import datetime as dt
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from barwright.queries.catalog import JOBS
 from barwright.queries.inputs import closing_bars
 from barwright.schemas import TABLE_SCHEMAS
 from barwright.sources.tables import Table
 from barwright.streaming import feeds, landing, trades, updates
 from tests.comparing import STATEMENTS, assert_same_rows, column, run_sql
-from tests.markets import BAD_LINE, land
+from tests.markets import BAD_LINE, land, series, weekdays, write_market
 
 # Per job: its feed, its function, whether that takes the stored bars, and its tables as committed.
 STREAMS = {
@@ -53,16 +56,32 @@ def test_order_batches_and_restarts_do_not_change_the_result(
     assert_same_rows(result.select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_replayed_stream_resumes_and_finds_bars_behind_many_deletes(
+    spark, tmp_path, stop_before_commit
+):
+    days, time = weekdays(300), dt.datetime(2030, 1, 1)
+    feed = [(0, time, "upsert", "A", days[170], *[999.0] * 4, 1)]
+    feed += [(n, time, "delete", "A", day, *[None] * 5) for n, day in enumerate(days[:179:-1], 1)]
+    market = write_market(tmp_path, stock_bars=series("A", range(1, 301)), bar_updates=feed)
+    with stop_before_commit("indicators", after=2):
+        JOBS["stream_indicators"](spark, str(market), tmp_path / "work")
+    result = JOBS["stream_indicators"](spark, str(market), tmp_path / "work")
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS["stream_indicators"], market))
+    assert Table(spark, tmp_path / "work" / "indicators").log.version == 4
+
+
 def test_each_landing_file_is_appended_and_quarantined_once(spark, tmp_path, stop_before_commit):
     def catch_up(files):
-        arrivals = feeds.landing_feed(spark, land(tmp_path / "inbox", files), files_per_batch=1)
-        landing.ingest_landing_files(arrivals, str(tmp_path)).awaitTermination()
+        root = land(tmp_path / "inbox", files)
+        landing.ingest_landing_files(spark, root, str(tmp_path), 2).awaitTermination()
 
     with stop_before_commit("bars", after=1):
         catch_up({"one/B (cópia).csv": ["B", BAD_LINE]})
     catch_up({"two/A.csv": ["A"], "two/all_stocks.csv": ["A"], "three/all_stocks.csv": ["C"]})
+    odd_names = [".SPX.csv", "B:C.csv", "E=%58+.csv", "_X.csv", "_Y=1.csv"]
+    catch_up({f"two/{name}": ["A"] for name in odd_names})
     catch_up({})
 
     bars = Table(spark, tmp_path / "bars").read()
-    assert sorted(column(bars, "file_name")) == ["A.csv", "B (cópia).csv"]
+    assert sorted(column(bars, "file_name")) == sorted(["A.csv", "B (cópia).csv", *odd_names])
     assert column(Table(spark, tmp_path / "quarantine").read(), "line") == [BAD_LINE]

@@ -3,34 +3,40 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from barwright.queries.catalog import JOBS
-from barwright.session import build_session
+from barwright.queries.inputs import BAR_TABLE_SETTING
+from barwright.session import build_session, setting
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's own keyword arguments."""
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
+        if name in JOBS:
+            command.add_argument("--bars", help="read this loaded table in place of stock_bars")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{option.name.replace('_', '-')}"
             command.add_argument(flag, default=option.default, help="default: %(default)s")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that ``argv`` names, and write or print its result."""
-    options = vars(build_parser().parse_args(argv))
-    job, output, show = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, output, show = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("barwright").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    bars = options.pop("bars", None) or spark.conf.get(BAR_TABLE_SETTING, "")
+    with setting(spark, BAR_TABLE_SETTING, bars):
+        result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -34,14 +34,15 @@ class Charts:
     long_symbols: HotKeys
     requests: DataFrame | None = None
     popular_symbols: HotKeys | None = None
+    in_date_order: bool = False
 
     @classmethod
     def for_symbol(
         cls, stored: DataFrame, symbol: str | None, start: Day | None = None, end: Day | None = None
     ) -> "Charts":
         """One chart of each kind, in date order. The symbol and period reach the file scan."""
-        shown = stored.where((F.col("symbol") == F.lit(symbol)) & in_period(start, end))
-        return cls(shown, find_hot_keys(shown, ["symbol"]))
+        shown = chart_slice(stored, symbol, start, end)
+        return cls(shown, find_hot_keys(shown, ["symbol"]), in_date_order=True)
 
     @classmethod
     def for_requests(cls, stored: DataFrame, requests: DataFrame) -> "Charts":
@@ -85,7 +86,8 @@ class Charts:
     def _slices(self, measure: str) -> Series:
         rows, order = self.stored.select(*BAR_KEY, measure), ["date", measure]
         if self.requests is None:
-            return Series.of(rows, ["symbol"], order, self.long_symbols).in_key_ranges()
+            series = Series.of(rows, ["symbol"], order, self.long_symbols)
+            return series.in_key_ranges() if self.in_date_order else series
         keys = ["symbol", LANE, "request_id"]
         slices = (
             fan_out_join(self.requests, rows, ["symbol"], self.popular_symbols, self.long_symbols)
@@ -95,9 +97,16 @@ class Charts:
         return Series.of(slices, keys, order, self.long_symbols)
 
     def _table(self, series: Series, *columns: Column | str) -> DataFrame:
-        if self.requests is None:
-            return series.select_sorted("date", *columns)
-        return series.select("request_id", "date", *columns)
+        if self.requests is not None:
+            return series.select("request_id", "date", *columns)
+        return (series.select_sorted if self.in_date_order else series.select)("date", *columns)
+
+
+def chart_slice(
+    stored: DataFrame, symbol: str | None, start: Day | None, end: Day | None
+) -> DataFrame:
+    """The rows behind the charts of one symbol and period."""
+    return stored.where((F.col("symbol") == F.lit(symbol)) & in_period(start, end))
 
 
 def return_direction(returns: DataFrame) -> DataFrame:
@@ -119,10 +128,11 @@ def compare_symbols(
     start: Day | None = None,
     end: Day | None = None,
     periods_per_year: int = SESSIONS_PER_YEAR,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Price level, total volume and annualised volatility per symbol, dearest symbol first."""
     shown = stored.where(in_period(start, end)).select(*BAR_KEY, "close_price", "volume")
-    series = features.with_returns(Series.of(shown, ["symbol"], ["date", "close_price"]))
+    series = features.with_returns(Series.of(shown, ["symbol"], ["date", "close_price"], hot))
     volatility = annualised(F.stddev_samp("return_pct"), periods_per_year)
     return (
         series.select("*")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from barwright.functions.times import Day
-from barwright.operators.charts import Charts, compare_symbols
+from barwright.operators.charts import Charts, chart_slice, compare_symbols
 from barwright.operators.ingest import combine_bars
 from barwright.operators.profiles import coverage
+from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.series import Series
 from barwright.session import checkpoint
 
@@ -19,7 +20,8 @@ def dashboard_refresh(
 
     The charts default to the first symbol and the whole history. Rows have a ``section``, a
     ``symbol``, a ``date``, a ``measure`` and its ``value``. ``stored`` fixes its list of files
-    when it is opened, so all sections see the same state of the table.
+    when it is opened, so all sections see the same state of the table. The charts' rows are read
+    from it once, for all four.
     """
     directory = checkpoint(stored.groupBy("symbol").agg(*coverage()))
     if symbol is None:
@@ -30,7 +32,10 @@ def dashboard_refresh(
     bounds = directory.agg(
         F.min("earliest").alias("min_date"), F.max("latest").alias("max_date")
     ).unpivot([], None, "measure", "date")
-    charts = Charts.for_symbol(stored, symbol, start, end)
+    columns = stored.select("symbol", "date", "close_price", "volume")
+    charted = chart_slice(columns, symbol, start, end)
+    hot = find_hot_keys(stored, ["symbol"])
+    charts = Charts(checkpoint(charted), hot.only(symbol))
     views = {
         "price": charts.price_view(),
         "volatility": charts.volatility_view(),
@@ -42,7 +47,7 @@ def dashboard_refresh(
         _section("symbols", _measures(positions.select("symbol", "position"))),
         _section("bounds", bounds),
         *(_section(name, _measures(view.select("*", shown))) for name, view in views.items()),
-        _section("compare", _measures(compare_symbols(stored, start, end))),
+        _section("compare", _measures(compare_symbols(stored, start, end, hot=hot))),
     )
 
 

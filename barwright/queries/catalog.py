@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,15 @@ from barwright.queries import (
     upkeep,
 )
 
-TOPICS = (loading, upkeep, features, charts, indicators, market, tape, streams, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for topic in TOPICS
-    for name, job in vars(topic).items()
-    if inspect.isfunction(job) and job.__module__ == topic.__name__ and not name.startswith("_")
-}
+def jobs_of(*topics: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define, by name."""
+    return {
+        name: job
+        for topic in topics
+        for name, job in vars(topic).items()
+        if inspect.isfunction(job) and job.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(loading, upkeep, features, charts, indicators, market, tape, streams, models)

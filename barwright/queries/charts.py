@@ -10,7 +10,13 @@ from barwright.queries.inputs import COMPARISON_END, COMPARISON_START, closing_b
 from barwright.sources.inputs import read_input
 
 
-def _requested(spark: SparkSession, data_dir: str) -> charts.Charts:
+def _charts(
+    spark: SparkSession, data_dir: str, symbol: str | None, start: Day | None, end: Day | None
+) -> charts.Charts:
+    if symbol is not None:
+        return charts.Charts.for_symbol(stored_bars(spark, data_dir), symbol, start, end)
+    if start or end:
+        raise ValueError("A period needs a symbol; chart requests bring their own")
     requests = read_input(spark, data_dir, "view_requests")
     return charts.Charts.for_requests(stored_bars(spark, data_dir), requests)
 
@@ -26,24 +32,48 @@ def dashboard_refresh(
     return dashboard.dashboard_refresh(stored_bars(spark, data_dir), symbol, start, end)
 
 
-def price_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The close with its 20-day and 50-day averages, for every chart request."""
-    return _requested(spark, data_dir).price_view()
+def price_view(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """The close with its 20-day and 50-day averages, for a symbol or all requests."""
+    return _charts(spark, data_dir, symbol, start, end).price_view()
 
 
-def volatility_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily return, its direction and its 20-day volatility, for every chart request."""
-    return _requested(spark, data_dir).volatility_view()
+def volatility_view(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """The daily return, its direction and its 20-day volatility, for a symbol or all requests."""
+    return _charts(spark, data_dir, symbol, start, end).volatility_view()
 
 
-def rsi_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RSI with its overbought and oversold zones, for every chart request."""
-    return _requested(spark, data_dir).rsi_view()
+def rsi_view(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """The RSI with its overbought and oversold zones, for a symbol or all requests."""
+    return _charts(spark, data_dir, symbol, start, end).rsi_view()
 
 
-def volume_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume with its 30-day baseline and spike flag, for every chart request."""
-    return _requested(spark, data_dir).volume_view()
+def volume_view(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """The volume with its 30-day baseline and spike flag, for a symbol or all requests."""
+    return _charts(spark, data_dir, symbol, start, end).volume_view()
 
 
 def compare_symbols(

@@ -1,6 +1,14 @@
+import datetime as dt
+import shutil
+
+import pyarrow.parquet as pq
+import pytest
+
 from barwright import cli
 from barwright.queries.catalog import JOBS
-from tests.comparing import rows_of
+from barwright.schemas import BAR_COLUMNS
+from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
+from tests.markets import series, weekdays, write_market
 
 
 def test_help_describes_every_job():
@@ -18,3 +26,35 @@ def test_options_reach_the_job_and_its_result_is_written(spark, sample_market, t
 def test_a_result_is_printed_without_an_output_folder(spark, sample_market, capsys):
     cli.main(["table_profile", str(sample_market)])
     assert "total_rows" in capsys.readouterr().out
+
+
+def test_jobs_run_on_each_other_s_output(spark, sample_market, tmp_path):
+    data, landing, work = str(sample_market), str(tmp_path / "landing"), str(tmp_path / "work")
+    cli.main(["land_vendor_downloads", data, "--work-dir", landing])
+    cli.main(["reload_table", data, "--landing-root", landing, "--work-dir", work])
+    cli.main(["merge_bar_updates", data, "--work-dir", work])
+    cli.main(["rsi", work, "--output", str(tmp_path / "rsi")])
+    output = str(tmp_path / "dashboard_refresh")
+    cli.main(["dashboard_refresh", data, "--bars", f"{work}/bars", "--output", output])
+
+    market = write_market(tmp_path)
+    shutil.copyfile(sample_market / "bar_updates.parquet", market / "bar_updates.parquet")
+    for name, source in (("land_vendor_downloads", sample_market), ("merge_bar_updates", market)):
+        bars = run_sql(STATEMENTS[name], source).select(BAR_COLUMNS)
+        pq.write_table(bars, market / "stock_bars.parquet")
+    for name in ("rsi", "dashboard_refresh"):
+        result = spark.read.parquet(str(tmp_path / name)).toArrow()
+        assert_same_rows(result, run_sql(STATEMENTS[name], market))
+
+
+@pytest.mark.parametrize("name", ["price_view", "volatility_view", "rsi_view", "volume_view"])
+def test_a_chart_of_one_symbol_and_period_equals_that_request(spark, tmp_path, name):
+    days = weekdays(40)
+    request = (1, dt.datetime(2025, 1, 1), "A", days[5], days[30])
+    stored = series("A", [10 + n % 7 for n in range(40)]) + series("B", range(1, 41))
+    data = str(write_market(tmp_path, stock_bars=stored, view_requests=[request]))
+    output = tmp_path / name
+    period = ["--start", str(days[5]), "--end", str(days[30])]
+    cli.main([name, data, "--symbol", "A", *period, "--output", str(output)])
+    requested = JOBS[name](spark, data).drop("request_id")
+    assert rows_of(spark.read.parquet(str(output))) == rows_of(requested)

@@ -1,15 +1,21 @@
 """The shape of the plans that decide the cost at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from barwright.operators.charts import Charts
 from barwright.operators.cleaning import closing_bars
 from barwright.operators.indicators import feature_table
+from barwright.plans import feature_runs
 from barwright.queries.catalog import JOBS
 from barwright.queries.inputs import stored_bars
+from barwright.scaling import series
+from barwright.scaling.hot_keys import find_hot_keys
+from barwright.sources.folders import list_files, scan_lines
 from tests.comparing import settings
+from tests.markets import land
 
 
 @pytest.fixture
@@ -79,3 +85,23 @@ def test_requested_charts_shuffle_their_inputs_but_not_their_output(spark, sampl
 
 def test_daily_leaders_are_cut_down_before_the_shuffle(spark, sample_market, plan_of):
     assert nodes(plan_of(JOBS["top_movers"](spark, str(sample_market))), "WindowGroupLimit") == 2
+
+
+def test_the_dashboard_s_charts_share_one_read_of_their_slice(spark, sample_market, plan_of):
+    plan = plan_of(JOBS["dashboard_refresh"](spark, str(sample_market)))
+    assert nodes(plan, "Scan parquet") == 1 and "EqualTo(symbol" not in plan
+    assert "rangepartitioning(symbol" not in plan
+
+
+def test_a_feature_run_looks_for_hot_keys_once(spark, sample_market, monkeypatch):
+    probe = Mock(wraps=find_hot_keys)
+    for module in (feature_runs, series):
+        monkeypatch.setattr(module, "find_hot_keys", probe)
+    JOBS["feature_batch_run"](spark, str(sample_market))
+    assert probe.call_count == 1
+
+
+def test_ordinary_landing_files_are_read_by_spark_alone(spark, tmp_path, plan_of):
+    root = land(tmp_path, {"one/A.csv": ["A"], "two/B.csv": ["B"]})
+    plan = plan_of(scan_lines(list_files(spark, root), root))
+    assert nodes(plan, "Scan text") == 1 and "Arrow" not in plan and "Python" not in plan

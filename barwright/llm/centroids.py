@@ -21,10 +21,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def balanced_centroids(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     """``count`` unit centroids that are each nearest to a similar share of the sample.
 
-    The sample is halved again and again, so dense regions get many centroids and centroids with close
-    numbers are close. A few steps towards each cell's geometric median then straighten the borders;
-    a mean would let stray vectors drag a centroid out of a tight cluster. In each step, the centroids
-    of the emptiest cells move over to take half of a cell that has grown too full.
+    The sample is halved again and again, so dense regions get many centroids and centroids with
+    close numbers are close. A few steps towards each cell's geometric median then straighten the
+    borders; a mean would let stray vectors drag a centroid out of a tight cluster. In each step,
+    the centroids of the emptiest cells move over to take half of a cell that has grown too full.
     """
     random, cells, pending = np.random.default_rng(seed), [], [(sample, count)]
     while pending:
@@ -78,7 +78,7 @@ class CentroidGraph:
         return cls(centroids, np.hstack([near, far]).astype(np.int32))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each unit vector, and their distances, ascending."""
+        """The ``width`` nearest centroids found for each unit vector, with rising distances."""
         width = min(width, len(self.centroids))
         cells = len(self.centroids) + _EXPANDED_AT_ONCE * self.links.shape[1] * vectors.shape[1]
         parts = np.array_split(vectors, len(vectors) * cells // _CELLS_AT_ONCE + 1)
@@ -89,7 +89,8 @@ class CentroidGraph:
     def _beam(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search for many vectors in step, until every beam is expanded."""
         count = len(self.centroids)
-        entries = np.unique(np.linspace(0, count - 1, max(width, _ENTRY_POINTS)).round().astype(int))
+        spread = np.linspace(0, count - 1, max(width, _ENTRY_POINTS))
+        entries = np.unique(spread.round().astype(int))
         seen, expanded = np.zeros((2, len(vectors), count), bool)
         seen[:, entries] = True
         starts = np.tile(entries, (len(vectors), 1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
-    """Left-join ``facts``, whose columns named in ``keys`` must equal those expressions on ``rows``.
+    """Left-join ``facts``, whose columns named in ``keys`` must equal those values of ``rows``.
 
     Null keys match each other. The other columns of ``facts`` replace any of the same names.
     """

@@ -65,7 +65,7 @@ class Shortlists:
         return pa.record_batch(ids | {"score": scores})
 
     def _settle(self) -> tuple[np.ndarray, np.ndarray]:
-        """Score the waiting pairs one by one, so that equal vectors tie exactly, and keep the best."""
+        """Rescore the waiting pairs singly, so that equal vectors tie, and keep the best."""
         pairs = np.hstack(self._pairs)
         steps = pairs.shape[1] * self._units[0].shape[1] // _CELLS_AT_ONCE + 1
         scores = np.concatenate([self._cosines(*part) for part in np.array_split(pairs, steps, 1)])

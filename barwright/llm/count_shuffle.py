@@ -3,7 +3,8 @@
 A corpus has nearly as many distinct n-grams as words, and as Spark rows they would shuffle several
 times its size. Here a task sums what it has, sorts it by shard and packs each shard's part into one
 binary value of a few bytes per record. Spark moves the blocks, and one task sums each shard. Shards
-follow the hash of the whole key and a block holds a key once, so frequent keys make no shard larger.
+follow the hash of the whole key and a block holds a key once, so frequent keys make no shard
+larger.
 """
 
 import io
@@ -104,7 +105,7 @@ def _sum_blocks(blocks: Iterable[bytes], keys: int, sums: int) -> Counts:
 
 
 def _pack(columns: list[np.ndarray], offsets: np.ndarray) -> list[bytes]:
-    """Each range of rows as its columns' widths, then their byte planes, entropy-coded one by one."""
+    """Each range of rows as its columns' widths and their byte planes, coded one by one."""
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
     planes = [
         (column >> 8 * byte).astype(np.uint8)

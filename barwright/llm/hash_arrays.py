@@ -1,15 +1,14 @@
 """Tables from 64-bit hashes to rows of integers, kept as sorted arrays that tasks memory-map.
 
 A shard is one file of consecutive NumPy arrays. A key's leading bits pick a range of about eight
-entries in a directory, so only its next bits are stored and a lookup touches few pages. Most entries
-have the same few rows of small counts, so an entry holds the number of its row.
+entries in a directory, so only its next bits are stored and a lookup touches few pages. Most
+entries have the same few rows of small counts, so an entry holds the number of its row.
 """
 
 import hashlib
 import io
 import os
 import shutil
-import uuid
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,7 +20,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 
 from barwright.llm.arrays import hash_rows, narrow, offsets_of, run_offsets
-from barwright.sources.paths import arrow_path
+from barwright.sources.paths import arrow_path, published_file
 
 _ALIGNMENT = 64
 
@@ -79,14 +78,10 @@ class HashArrays:
 
     def write(self, number: int, shard: Shard) -> None:
         """Publish a shard whole or not at all. A retried task publishes the same bytes again."""
-        system, path = arrow_path(self._path(number))
-        system.create_dir(path.rpartition("/")[0])
-        attempt = f"{path}.{uuid.uuid4().hex}"
-        with system.open_output_stream(attempt, compression=None) as file:
+        with published_file(*arrow_path(self._path(number))) as file:
             for array in shard:
                 npy.write_array(file, array, version=(1, 0))
                 file.write(bytes(-array.nbytes % _ALIGNMENT))
-        system.move(attempt, path)
 
     def shard(self, number: int) -> Shard:
         """One shard, as views of its memory-mapped file."""
@@ -133,10 +128,9 @@ def _local_file(path: str) -> str:
     system, inner = arrow_path(path)
     if isinstance(system, fs.LocalFileSystem):
         return inner
-    cached = os.path.join(SparkFiles.getRootDirectory(), hashlib.sha256(path.encode()).hexdigest())
+    local, name = fs.LocalFileSystem(), hashlib.sha256(path.encode()).hexdigest()
+    cached = os.path.join(os.path.abspath(SparkFiles.getRootDirectory()), name)
     if not os.path.exists(cached):
-        attempt = f"{cached}.{uuid.uuid4().hex}"
-        with system.open_input_file(inner) as source, open(attempt, "wb") as copy:
+        with system.open_input_file(inner) as source, published_file(local, cached) as copy:
             shutil.copyfileobj(source, copy)
-        os.replace(attempt, cached)
     return cached

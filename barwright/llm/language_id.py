@@ -30,8 +30,8 @@ _BATCH = 32
 class LanguageIdentifier:
     """A fitted model, whose size is fixed by its buckets, dimensions and languages.
 
-    For a text of ``n`` words the logits are scaled by ``sharpness * n / (n + half_words)``. Both are
-    fitted on held-out text, so that a score is the chance of being right at every length.
+    For a text of ``n`` words the logits are scaled by ``sharpness * n / (n + half_words)``. Both
+    are fitted on held-out text, so that a score is the chance of being right at every length.
     """
 
     languages: list[str]
@@ -81,7 +81,8 @@ class LanguageIdentifier:
         example = np.zeros(len(coded.dictionary), np.int64)
         example[kind] = chosen
         buckets, sizes = _subwords(words, example, len(self.embeddings))
-        per_word = np.column_stack([_sum_rows(self.embeddings, buckets, sizes) @ self.weights, sizes])
+        embedded = _sum_rows(self.embeddings, buckets, sizes)
+        per_word = np.column_stack([embedded @ self.weights, sizes])
         sums = _sum_rows(per_word, kind, counts)
         return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
@@ -96,7 +97,7 @@ class LanguageIdentifier:
         self.weights -= rate * means.T @ errors / len(labels)
 
     def _calibrate(self, logits: np.ndarray, counts: np.ndarray, labels: np.ndarray):
-        """Minimise the held-out log loss, against Platt's targets so that the scale stays finite."""
+        """Minimise the held-out log loss, against Platt's targets so the scale stays finite."""
         targets = np.full(logits.shape, 1 / (len(labels) + logits.shape[1]))
         targets[np.arange(len(labels)), labels] *= len(labels) + 1
 
@@ -167,10 +168,12 @@ def _balanced_sample(docs: DataFrame, sample_bytes: int, seed: int) -> pa.Table:
         (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5).alias("draw"),
     )
     sizes = labelled.select("lang", "draw", F.length("text").alias("bytes")).distinct()
-    totals = staged(sizes.groupBy("lang").agg(F.sum("bytes").alias("bytes"), F.min("draw").alias("low")))
+    totals = sizes.groupBy("lang").agg(F.sum("bytes").alias("bytes"), F.min("draw").alias("low"))
+    totals = staged(totals)
     share = sample_bytes / max(totals.count(), 1)
     limits = totals.select("lang", F.greatest(2 * share / F.col("bytes"), "low").alias("cut_off"))
-    thinned = labelled.join(limits, "lang").where("draw <= cut_off").dropDuplicates(["lang", "draw"])
+    thinned = labelled.join(limits, "lang").where("draw <= cut_off")
+    thinned = thinned.dropDuplicates(["lang", "draw"])
     so_far = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("draw"))
     sample = thinned.withColumn("before", so_far - F.length("text")).where(F.col("before") < share)
     return sample.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])

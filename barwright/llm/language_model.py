@@ -1,9 +1,10 @@
 """An interpolated, modified Kneser-Ney n-gram model (Chen and Goodman, 1998), without pruning.
 
-Tokens are the words of a text, with A-Z in lower case, and then an end mark. A first pass counts and
-numbers them. A second counts the longest n-grams, and each order then passes to the next lower one
-what it needs: how many words precede an n-gram, and how the counts that follow it are spread. Every
-order is stored as sorted hash arrays, which scoring tasks memory-map, so scoring shuffles nothing.
+Tokens are the words of a text, with A-Z in lower case, and then an end mark. A first pass counts
+and numbers them. A second counts the longest n-grams, and each order then passes to the next lower
+one what it needs: how many words precede an n-gram, and how the counts that follow it are spread.
+Every order is stored as sorted hash arrays, which scoring tasks memory-map, so scoring shuffles
+nothing.
 """
 
 import json
@@ -176,8 +177,8 @@ def train_language_model(
     """Count every n-gram of every whole ``text`` and store the model in the new folder ``path``.
 
     There is one shard, and one task in each step, for every ``shard_bytes`` of text. Null texts are
-    empty, repeated rows count each time, other columns are ignored, and an empty table gives a model
-    that knows no token.
+    empty, repeated rows count each time, other columns are ignored, and an empty table gives a
+    model that knows no token.
     """
     spark = docs.sparkSession
     path = qualified(spark, path or new_work_folder(spark))

@@ -98,7 +98,7 @@ SENTENCES = {
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unencumbered": "this is free and unencumbered software released into the public domain",
     "dedication": "(?<!software )(?:released|placed|dedicated) (?:in|into|to) the public domain",
-    "as_is": "as is(?: basis)? (?:without|and any|and the author disclaims)(?: \\w+){0,4} warrant\\w+",
+    "as_is": r"as is(?: basis)? (?:without|and any|and the author)(?: \w+){0,4} warrant\w+",
     "no_warranty": "distributed in the hope that it will be useful but without any warranty",
 }
 

@@ -39,8 +39,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``sentence_ids`` lists the known sentences in order, with ``unknown`` for one that speaks of a
     licence in other words. ``licenses`` holds the distinct names that the rules make of them, in
-    order of appearance. ``license_kind`` is the first of ``license_catalog.KINDS`` among those, else
-    ``unknown`` if there was any licence sentence, else ``none``.
+    order of appearance. ``license_kind`` is the first of ``license_catalog.KINDS`` among those,
+    else ``unknown`` if there was any licence sentence, else ``none``.
 
     Null and empty texts have empty lists and the kind ``none``. Each row is scanned alone, so
     repeated rows and null ids need no care. Other columns pass through unless they have one of the
@@ -72,7 +72,10 @@ def _sentence_ids(sentence: Column) -> Column:
     def places(patterns: Mapping[str, str], start: Column) -> Column:
         rest = F.substr(sentence, start)
         found = (
-            F.struct((start + F.regexp_instr(rest, F.lit(f" {pattern} "))).alias("place"), F.lit(name).alias("id"))
+            F.struct(
+                (start + F.regexp_instr(rest, F.lit(f" {pattern} "))).alias("place"),
+                F.lit(name).alias("id"),
+            )
             for name, pattern in patterns.items()
         )
         return F.filter(F.array(*found), lambda match: match["place"] > start)
@@ -94,7 +97,8 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _licenses(sentence_ids: Column) -> Column:
     """Let each rule in turn replace the stretches of ids that it matches by its ``<name>``."""
-    sequence = F.when(F.size(sentence_ids) > 0, F.concat(F.array_join(sentence_ids, ";"), F.lit(";")))
+    listed = F.concat(F.array_join(sentence_ids, ";"), F.lit(";"))
+    sequence = F.when(F.size(sentence_ids) > 0, listed)
     for rule in catalog.RULES:
         sequence = F.regexp_replace(sequence, f"(?<![^;>]){rule.sequence}", f"<{rule.name}>")
     names = F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>")))

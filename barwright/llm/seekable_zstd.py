@@ -1,6 +1,7 @@
 """The Zstandard seekable format: independent frames, then a skippable frame with their sizes.
 
-Any Zstandard reader can stream such a file from its start. With the table, one frame can be read alone.
+Any Zstandard reader can stream such a file from its start. With the table, one frame can be read
+alone.
 """
 
 import struct

@@ -3,11 +3,11 @@
 Paragraphs are lines. They are sketched and banded for high recall, colliding ones are verified by
 their exact Jaccard similarity, and each connected component stays only in its first document.
 
-A passage that was pasted into the middle of a line, or that runs over several short lines, leaves no
-similar paragraphs. So every run of ``min_words`` words is also taken as a sliding paragraph, with a
-sketch of one band: the smallest hash among its long shingles. Equal runs always collide, and
-neighbouring runs share their minimum, so only about one word in eighteen is shuffled. Colliding runs
-are then compared whole, at an edit distance of zero.
+A passage that was pasted into the middle of a line, or that runs over several short lines, leaves
+no similar paragraphs. So every run of ``min_words`` words is also taken as a sliding paragraph,
+with a sketch of one band: the smallest hash among its long shingles. Equal runs always collide, and
+neighbouring runs share their minimum, so only about one word in eighteen is shuffled. Colliding
+runs are then compared whole, at an edit distance of zero.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,8 @@
 """Allowing or blocking URLs by rules, and by character models of the URLs that the rules decide.
 
 One variable-order Markov model learns the allowed URLs and another the blocked ones. A URL without
-a rule is judged by the difference of its log-likelihoods per character, calibrated on held-out ruled
-URLs. Everything is DataFrame expressions, aggregations and joins.
+a rule is judged by the difference of its log-likelihoods per character, calibrated on held-out
+ruled URLs. Everything is DataFrame expressions, aggregations and joins.
 """
 
 import string
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barwright.llm.columns import attach
 from barwright.session import staged
 
-# The models' alphabet is printable ASCII with one case and one digit, an end mark and one symbol for
+# The models' alphabet is printable ASCII with one case and one digit, an end mark and a symbol for
 # all other characters. That bounds the models whatever the number of URLs.
 _START, _END, _OTHER = "\x02", "\x03", "\x01"
 _ALPHABET_SIZE = len(string.ascii_lowercase + string.punctuation + "0" + _END + _OTHER)
@@ -38,7 +38,7 @@ def filter_urls(
     min_context: int = 3,
     block_above: float = 0.5,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_chance`` for ``url``.
+    """Add a URL's ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_chance``.
 
     The longest fitting rule decides; of equally long ones, that with the longer host, then a block.
     Any other URL is blocked if its ``block_chance`` exceeds ``block_above``. ``log_ratio`` is its
@@ -103,11 +103,14 @@ def _grams(max_order: int) -> Column:
     return F.explode(F.regexp_extract_all(padded, overlapping)).alias("gram")
 
 
-def _gram_ratios(wanted: DataFrame, counts: DataFrame, max_order: int, min_context: int) -> DataFrame:
+def _gram_ratios(
+    wanted: DataFrame, counts: DataFrame, max_order: int, min_context: int
+) -> DataFrame:
     """The log ``ratio`` of the two models for each wanted ``gram``.
 
     Witten-Bell smoothing mixes every order into the next, starting from the uniform distribution: a
-    context trusts the shorter one in proportion to the number of different symbols that followed it.
+    context trusts the shorter one in proportion to the number of different symbols that followed
+    it.
     """
     order = F.explode(F.sequence(F.lit(0), F.lit(max_order))).alias("order")
     ending = F.right("gram", F.col("order") + 1)
@@ -146,8 +149,8 @@ def _gram_ratios(wanted: DataFrame, counts: DataFrame, max_order: int, min_conte
 def _calibration(trial: DataFrame) -> Column:
     """The chance of a block given ``log_ratio``, with equal priors.
 
-    It is the logistic curve that follows from normal scores of equal variance in both classes. If the
-    held-out URLs are too few to show the classes apart, the ratio is taken at face value.
+    It is the logistic curve that follows from normal scores of equal variance in both classes. If
+    the held-out URLs are too few to show the classes apart, the ratio is taken at face value.
     """
     moments = trial.groupBy("verdict").agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
     slope, middle = 1.0, 0.0

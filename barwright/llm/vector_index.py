@@ -78,9 +78,9 @@ class VectorIndex:
             return pa.Table.from_batches([shortlists.hits()])
 
         visits = staged(queries.mapInArrow(route, _shelved(queries)))
-        visits, postings = _in_crowds(visits, self.postings, shared.value["shelf_rows"])
+        sides = _in_crowds(visits, self.postings, shared.value["shelf_rows"])
         tasks, key = shuffle_partitions(queries.sparkSession), ("shelf", "crowd")
-        visits, postings = (side.repartition(tasks, *key).groupBy(*key) for side in (visits, postings))
+        visits, postings = (own.repartition(tasks, *key).groupBy(*key) for own in sides)
         return ranked(visits.cogroup(postings).applyInArrow(search_shelf, HITS), k)
 
 
@@ -97,9 +97,9 @@ def build_vector_index(
     """Index the ``embedding`` of every row under its ``vec_id``, for up to ``max_k`` neighbours.
 
     Centroids are fitted on a sample of at most ``sample_numbers`` components. A vector goes to at
-    most ``replicas`` lists, no more than ``replica_ratio`` times as far as its nearest. A shelf holds
-    about ``shelf_numbers`` components. Searches are widened until ``trial_queries`` sampled vectors
-    find ``target_recall`` of their neighbours, as brute force over all rows gives them.
+    most ``replicas`` lists, no more than ``replica_ratio`` times as far as its nearest. A shelf
+    holds about ``shelf_numbers`` components. Searches are widened until ``trial_queries`` sampled
+    vectors find ``target_recall`` of their neighbours, as brute force over all rows gives them.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite components, take
     no part. Shorter vectors are padded with zeros. Repeated rows count once, other columns are
@@ -114,7 +114,7 @@ def build_vector_index(
 
     assigned = staged(_assign(vectors, graph, dimensions, replicas, replica_ratio))
     sizes, homes = _list_sizes(assigned, len(graph.centroids))
-    layout = _Layout(**vars(graph), sizes=sizes, homes=homes, shelf_rows=shelf_numbers // dimensions + 1)
+    layout = _Layout(graph.centroids, graph.links, sizes, homes, shelf_numbers // dimensions + 1)
     shared = spark.sparkContext.broadcast(vars(layout))
 
     def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ class _Layout(CentroidGraph):
         offsets = offsets_of(self.sizes)
         first, last = offsets[lists] // self.shelf_rows, (offsets[lists + 1] - 1) // self.shelf_rows
         spans = last - first + 1
-        return _per_shelf(batch, np.repeat(rows, spans), ranges(first, spans), np.repeat(lists, spans))
+        return _per_shelf(batch, rows.repeat(spans), ranges(first, spans), lists.repeat(spans))
 
 
 def _contenders(vectors: DataFrame, max_k: int) -> DataFrame:
@@ -170,7 +170,8 @@ def _contenders(vectors: DataFrame, max_k: int) -> DataFrame:
     Spark applies that limit before the shuffle too, however many copies there are.
     """
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return vectors.distinct().withColumn("copy", copy).where(F.col("copy") <= max_k + 1).drop("copy")
+    numbered = vectors.distinct().withColumn("copy", copy)
+    return numbered.where(F.col("copy") <= max_k + 1).drop("copy")
 
 
 def _sample(vectors: DataFrame, rows: int, bound: int) -> pa.Table:
@@ -206,7 +207,8 @@ def _assign(
             for n in range(1, lists.shape[1]):
                 shadowed = (chosen[:, :n] & (apart[:, n, :n] < distances[:, n, None])).any(axis=1)
                 chosen[:, n] &= ~shadowed & (chosen[:, :n].sum(axis=1) < replicas)
-            yield batch.append_column("lists", ragged(offsets_of(chosen.sum(axis=1)), lists[chosen]))
+            offsets = offsets_of(chosen.sum(axis=1))
+            yield batch.append_column("lists", ragged(offsets, lists[chosen]))
 
     return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, lists array<long>")
 
@@ -244,7 +246,7 @@ def _calibrate(
 
 
 def _in_crowds(visits: DataFrame, postings: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
-    """Split the queries of a popular shelf into crowds of about ``rows``, each with its own copy."""
+    """Split a popular shelf's queries into crowds of about ``rows``, each with a copy of it."""
     crowds = staged(visits.groupBy("shelf").agg(F.ceil(F.count("*") / rows).alias("crowds")))
     own, each = F.pmod(F.xxhash64("vec_id"), "crowds"), F.sequence(F.lit(0), F.col("crowds") - 1)
     return (

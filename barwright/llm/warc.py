@@ -24,6 +24,7 @@ from barwright.sources.paths import arrow_path, exists, qualified
 
 _INDEX = "record_id string, bundle string, frame long, offset long, length long"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_PAYLOAD_TYPE = "text/html; charset=utf-8"
 _NO_URL = "about:blank"
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
@@ -43,10 +44,11 @@ def write_archive(
 
     Of equal payloads of at least ``revisit_bytes``, the one with the largest ``page_id`` is a
     response and the others revisit it. Smaller payloads are always responses. A null ``html`` is an
-    empty payload, and a payload larger than a frame ends its frame. A null ``page_id`` counts as the
-    smallest and, like a null ``url``, reads back as null. Line breaks in a URL are percent-encoded.
-    A repeated row repeats its record, id and all. Other columns are ignored, and an empty table
-    gives an empty archive. A write that was stopped can be run again; a finished one is refused.
+    empty payload, and a payload larger than a frame ends its frame. A null ``page_id`` counts as
+    the smallest and, like a null ``url``, reads back as null. Line breaks in a URL are
+    percent-encoded. A repeated row repeats its record, id and all. Other columns are ignored, and
+    an empty table gives an empty archive. A write that was stopped can be run again; a finished one
+    is refused.
     """
     spark = pages.sparkSession
     if exists(spark, f"{path}/index/_SUCCESS"):
@@ -56,7 +58,9 @@ def write_archive(
     shared = (
         rows.where(F.length("payload") >= revisit_bytes)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("copies")
+        )
     )
     rows = rows.join(staged(shared.where("copies > 1")), "digest", "left")
     records = rows.select("record_id", _record(captured_at or datetime.now(UTC)).alias("record"))
@@ -86,7 +90,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     wanted = records.select(F.col("refers_to_record").alias("record_id")).dropna().distinct()
     originals = records.join(wanted, "record_id").dropDuplicates(["record_id"])
     originals = originals.select("record_id", F.struct("page_id", *columns))
-    joined = records.join(staged(originals.toDF("refers_to_record", "original")), "refers_to_record")
+    originals = staged(originals.toDF("refers_to_record", "original"))
+    joined = records.join(originals, "refers_to_record")
     inherited = {name: F.col("original")[name] for name in columns}
     revisits = joined.withColumns(inherited | {"refers_to": F.col("original.page_id")})
     responses = records.where(F.col("refers_to_record").isNull())
@@ -96,17 +101,18 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def _record_id() -> Column:
     """A name-based UUID of the page, so that a retried task gives a record the same id."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _record(captured_at: datetime) -> Column:
     def head(first_line: str, fields: dict[str, Column]) -> Column:
-        lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        lines = (F.concat(F.lit(f"{name}: "), own.cast("string")) for name, own in fields.items())
         text = F.concat_ws(_LINE_END, F.lit(first_line), *lines)
         return F.concat(text.cast("binary"), F.lit(_BLANK_LINE))
 
     revisit = F.col("original.record_id") != F.col("record_id")
-    http = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http = {"Content-Type": F.lit(_PAYLOAD_TYPE), "Content-Length": F.length("payload")}
     http = head("HTTP/1.1 200 OK", http)
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -149,7 +155,7 @@ def _read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read(places: DataFrame, path: str) -> DataFrame:
-    """The records at each ``bundle``, ``frame`` and ``offset``; a null offset means all of a frame."""
+    """The record at each ``bundle``, ``frame`` and ``offset``, or without an offset all there."""
 
     def field(name: str) -> Column:
         return F.get(F.regexp_extract_all("header", F.lit(f"\r\n{name}: ([^\r]*)")), 0)

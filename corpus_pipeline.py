@@ -1,8 +1,9 @@
 """From raw documents to token ids: language filter, deduplication, decontamination, encoding.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. Every stage is a function of the
-session, the documents that the stage before it kept and the folder of input tables. All but the last
-return the columns that they were given. Odd rows are treated as each stage's operator describes.
+session, the documents that the stage before it kept and the folder of input tables. All but the
+last return the columns that they were given. Odd rows are treated as each stage's operator
+describes.
 """
 
 import argparse
@@ -21,7 +22,7 @@ from barwright.session import build_session, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects, such as those without letters."""
+    """Drop the documents that a model of the labelled ones rejects, like those without letters."""
     model = train_language_identifier(docs)
     return model.predict(_wrapped(docs)).where("not rejected").select("row.*")
 

@@ -1,10 +1,24 @@
-"""Adding columns to a caller's table, whatever its other columns are called."""
+"""Joining results back to a caller's table, whatever its other columns are called."""
 
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT = ["doc_id", "text_key"]
+
+
+def text_key() -> Column:
+    """A hash of the text. With ``doc_id`` it names a document even where ids are null or shared."""
+    return F.xxhash64("text").alias("text_key")
+
+
+def of_documents(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join with a table of ``doc_id`` and ``text_key``."""
+    own_id, own_key = unused_name(), unused_name()
+    same = [F.col("doc_id").eqNullSafe(F.col(own_id)), text_key() == F.col(own_key)]
+    return docs.join(named.select(*DOCUMENT).toDF(own_id, own_key), same, how)
+
 
 def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
     """Left-join ``facts``, whose columns named in ``keys`` must equal those values of ``rows``.

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import cuts, distinct, offsets_of, ranges, run_offsets
 from barwright.llm.batches import as_list, slices, utf8
-from barwright.llm.columns import attach, unused_name
+from barwright.llm.columns import DOCUMENT, attach, of_documents, text_key
 from barwright.llm.tiling import greedy_tiles
 from barwright.llm.words import ALPHANUMERICS, Words, lower_case
 from barwright.session import staged
 
-_DOCUMENT = ["doc_id", "text_key"]
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_start", "doc_start", "length")]))
 _MATCHES_AT_ONCE = 1 << 20
 _FILTER_BITS = 22
@@ -48,10 +47,10 @@ def benchmark_matches(
     """
     if not 0 < min_coverage <= 1 or min_match < 1:
         raise ValueError("The coverage must be in (0, 1] and a tile needs a token")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), utf8().alias("text"))
+    texts = docs.select("doc_id", text_key(), utf8().alias("text"))
     items = staged(benchmark.groupBy(utf8().alias("text")).agg(F.min("item_id").alias("item_id")))
     schema = (
-        f"{texts.select(*_DOCUMENT).schema.toDDL()}, {items.select('item_id').schema.toDDL()}, "
+        f"{texts.select(*DOCUMENT).schema.toDDL()}, {items.select('item_id').schema.toDDL()}, "
         "coverage double, tiles array<struct<item_start: long, doc_start: long, length: long>>"
     )
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
@@ -72,12 +71,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     are null and 0 for a clean document.
     """
     matches = benchmark_matches(docs, benchmark, **options).drop("tiles").distinct()
-    best = matches.groupBy(*_DOCUMENT).agg(
+    best = matches.groupBy(*DOCUMENT).agg(
         F.count("*").alias("n_items"),
         F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
-    keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
+    keys = docs.select("doc_id", text_key())
     flagged = attach(keys, staged(best), doc_id=F.col("doc_id"), text_key=F.col("text_key"))
     contaminated = F.col("n_items").isNotNull().alias("contaminated")
     flagged = flagged.select("doc_id", contaminated, "n_items", "item_id", "coverage")
@@ -86,10 +85,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows without any of the ``benchmark_matches``, with all their columns."""
-    doc_id, text_key = unused_name(), unused_name()
-    matched = benchmark_matches(docs, benchmark, **options).select(*_DOCUMENT).distinct()
-    same = [F.col("doc_id").eqNullSafe(F.col(doc_id)), F.xxhash64("text") == F.col(text_key)]
-    return docs.join(staged(matched).toDF(doc_id, text_key), same, "left_anti")
+    matched = benchmark_matches(docs, benchmark, **options).select(*DOCUMENT).distinct()
+    return of_documents(docs, staged(matched), "left_anti")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -154,6 +151,6 @@ def _match_block(
                 found.append((doc, item, coverage, sorted(tiles)))
         if found:
             doc, item, coverage, tiles = map(list, zip(*found, strict=True))
-            columns = {name: batch[name].take(doc) for name in _DOCUMENT}
+            columns = {name: batch[name].take(doc) for name in DOCUMENT}
             columns |= {"item_id": item_ids.take(item), "coverage": coverage}
             yield pa.record_batch(columns | {"tiles": pa.array(tiles, _TILES)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.columns import unused_name
+from barwright.llm.columns import of_documents, text_key
 from barwright.llm.jaccard import Jaccard
 from barwright.llm.minhash import Banding
 from barwright.llm.similar_texts import group_similar
@@ -20,8 +20,8 @@ def near_duplicate_groups(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key``.
 
     Documents are linked when the Jaccard similarity of their sets of shingles reaches
-    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links reach, and that document is
-    ``kept``. Every link is confirmed on the full sets; the sketch of at most ``max_bins`` values
+    ``threshold``. ``component_id`` is the smallest ``doc_id`` that links reach, and that document
+    is ``kept``. Every link is confirmed on the full sets; the sketch of at most ``max_bins`` values
     overlooks a pair right at the threshold with a chance of about ``miss_rate``.
 
     A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has none and
@@ -30,7 +30,7 @@ def near_duplicate_groups(
     which the hash ``text_key`` tells apart. Texts of any length count whole, other columns are
     ignored, and an empty table gives no rows.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    rows = docs.select("doc_id", "text", text_key())
     similarity = Jaccard(threshold, shingle_words)
     grouped = group_similar(rows, similarity, Banding.tuned(threshold, miss_rate, max_bins))
     groups = grouped.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
@@ -45,10 +45,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Rows that repeat both the id and the text of a kept document all stay.
+    Of kept rows that have the same id and the same text, one stays: that with the smallest hash of
+    its other columns.
     """
-    doc_id, text_key = unused_name(), unused_name()
-    dropped = near_duplicate_groups(docs, **options).where("not kept")
-    dropped = staged(dropped.select("doc_id", "text_key").distinct()).toDF(doc_id, text_key)
-    same = [F.col("doc_id") == F.col(doc_id), F.xxhash64("text") == F.col(text_key)]
-    return docs.join(dropped, same, "left_anti")
+    counted = near_duplicate_groups(docs, **options).groupBy("doc_id", "text_key", "kept").count()
+    surplus = staged(counted.where("not kept or count > 1"))
+    kept = of_documents(docs, surplus, "left_anti")
+    if (repeated := surplus.where("kept")).isEmpty():
+        return kept
+    row = F.struct("*")
+    copies = of_documents(docs, repeated, "left_semi").groupBy("doc_id", text_key())
+    return kept.union(copies.agg(F.min_by(row, F.md5(F.to_json(row))).alias("row")).select("row.*"))

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import distinct, offsets_of, owners, ranges, run_offsets
 from barwright.llm.batches import annotate, as_list, ragged, slices, utf8
-from barwright.llm.columns import attach, unused_name
+from barwright.llm.columns import DOCUMENT, attach, text_key, unused_name
 from barwright.llm.jaccard import Jaccard, shingle_sets
 from barwright.llm.minhash import Banding
 from barwright.llm.similar_texts import group_similar
 from barwright.llm.words import Words
 from barwright.session import staged
 
-_DOCUMENT = ["doc_id", "text_key"]
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -51,17 +50,15 @@ def remove_repeated_passages(
     id, which take no part. Texts of any length count whole, other columns pass through unless they
     have one of the two added names, and an empty table gives no rows.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.xxhash64("text").alias("text_key"), "text"
-    )
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_key(), "text")
     banding = Banding.tuned(threshold, miss_rate, max_bins)
     lines = _repeated_lines(texts, Jaccard(threshold, shingle_words), banding, min_words)
-    repeats = staged(lines).join(staged(_repeated_runs(texts, min_words)), _DOCUMENT, "full")
+    repeats = staged(lines).join(staged(_repeated_runs(texts, min_words)), DOCUMENT, "full")
 
     found, rest = unused_name(), unused_name()
-    repeats = staged(repeats.select(*_DOCUMENT, F.struct("lines", "runs").alias(found)))
+    repeats = staged(repeats.select(*DOCUMENT, F.struct("lines", "runs").alias(found)))
     cut = annotate(
-        attach(docs, repeats, doc_id=F.col("doc_id"), text_key=F.xxhash64("text")),
+        attach(docs, repeats, doc_id=F.col("doc_id"), text_key=text_key()),
         partial(_cut_texts, rest, min_words),
         f"{rest} binary, removed_words long, removed_spans array<struct<start: long, end: long>>",
         F.when(F.col(found).isNotNull(), utf8()),
@@ -74,11 +71,11 @@ def _repeated_lines(
     texts: DataFrame, similarity: Jaccard, banding: Banding, min_words: int
 ) -> DataFrame:
     """Per document, the numbers of the ``lines`` whose component starts in an earlier one."""
-    lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.where(F.octet_length("text") >= 2 * min_words - 1)
     grouped = group_similar(lines, similarity, banding, min_words).where("root is not null")
     later = _in_several_documents(staged(grouped), "root").where("doc_id > first")
-    return later.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("lines"))
+    return later.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
 
 
 def _repeated_runs(texts: DataFrame, size: int) -> DataFrame:
@@ -89,10 +86,10 @@ def _repeated_runs(texts: DataFrame, size: int) -> DataFrame:
     suspects = staged(colliding.groupBy("doc_id").agg(F.collect_set("minimum").alias("minima")))
     runs = texts.withColumn("text", utf8()).join(suspects, "doc_id").mapInArrow(
         partial(_colliding_runs, size),
-        f"{texts.select(*_DOCUMENT).schema.toDDL()}, start int, run long",
+        f"{texts.select(*DOCUMENT).schema.toDDL()}, start int, run long",
     )
     later = _in_several_documents(staged(runs), "run").where("doc_id > first")
-    return later.groupBy(*_DOCUMENT).agg(F.collect_set("start").alias("runs"))
+    return later.groupBy(*DOCUMENT).agg(F.collect_set("start").alias("runs"))
 
 
 def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
@@ -135,7 +132,7 @@ def _colliding_runs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         text = owners(counts)[chosen]
         starts = (chosen - offsets_of(counts)[text]).astype(np.int32)
         fingerprints = words.grams(size)[0][chosen].view(np.int64)
-        runs = batch.select(_DOCUMENT).take(text).append_column("start", pa.array(starts))
+        runs = batch.select(DOCUMENT).take(text).append_column("start", pa.array(starts))
         yield runs.append_column("run", pa.array(fingerprints))
 
 

@@ -55,7 +55,7 @@ def test_null_shared_and_repeated_ids_with_clashing_columns(spark):
     a, b = prose(1, 20), prose(2, 20)
     docs = documents(spark, [a, a, a, a, b, b, None, None], ids=[None, 1, 1, 2, 2, 3, 4, 5])
     kept = drop_near_duplicates(corpora.with_clashing_columns(docs, "kept"))
-    expected = documents(spark, [a, a, a, b, None, None], ids=[None, 1, 1, 2, 4, 5])
+    expected = documents(spark, [a, a, b, None, None], ids=[None, 1, 2, 4, 5])
     assert rows_of(kept) == rows_of(corpora.with_clashing_columns(expected, "kept"))
 
 

@@ -45,9 +45,9 @@ class LanguageIdentifier:
 
         Only the whole ``text`` is read, and a tie goes to the first language in sort order. A row
         is rejected if its score is under ``min_score``, as happens to mixed texts and unknown
-        scripts. A text that is null or has no letter is ``und`` with score 0 and is rejected, as is
-        every text if the model has learned no language. Other columns pass through unless they
-        have one of the added names.
+        scripts. A text that is null or has no letter is ``und`` with score 0 and is rejected. A
+        model that has learned no language calls the others ``und`` too, but has no ground to reject
+        them. Other columns pass through unless they have one of the added names.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
 
@@ -56,12 +56,13 @@ class LanguageIdentifier:
             chances = np.zeros((len(texts), len(model.languages) + 1))
             if model.languages:
                 chances[:, 1:] = model.probabilities(as_list(texts))
-            chances[~has_letter.to_numpy(zero_copy_only=False)] = 0
+            letterless = ~has_letter.to_numpy(zero_copy_only=False)
+            chances[letterless] = 0
             best, score = chances.argmax(axis=1), chances.max(axis=1)
             return {
                 "lang_pred": pa.array([UNDETERMINED, *model.languages]).take(best),
                 "score": score,
-                "rejected": (best == 0) | (score < min_score),
+                "rejected": letterless | ((best > 0) & (score < min_score)),
             }
 
         has_letter = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))

@@ -69,4 +69,4 @@ def test_the_model_ignores_partitioning_and_repeated_rows(labelled, model):
 def test_empty_tables(spark, labelled, model):
     assert model.predict(documents(spark, [])).isEmpty()
     row = train_language_identifier(labelled.limit(0)).predict(documents(spark, ["kako"])).first()
-    assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+    assert (row.lang_pred, row.score, row.rejected) == ("und", 0, False)

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole texts, by tree concatenation.
 
-A text is halved, at any character, until its pieces are short. The pieces of a long text are encoded
-in parallel tasks and then joined pairwise up the tree. Around each join a window is encoded again,
-and doubled until its tokens agree exactly with those of both sides.
+A text is halved, at any character, until its pieces are short. The pieces of a long text are
+encoded in parallel tasks and then joined pairwise up the tree. Around each join a window is encoded
+again, and doubled until its tokens agree exactly with those of both sides.
 
 Token ids are stored as one binary value of little-endian unsigned 32-bit integers, the form that
 training loaders map directly (``numpy.frombuffer(token_ids, "<u4")``).
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import annotate, as_list, slices
-from barwright.llm.vocabulary import ID_TYPE, Vocabulary
+from barwright.llm.vocabulary import Vocabulary
+from barwright.llm.word_merges import ID_TYPE
 from barwright.session import shuffle_partitions
 
 _DOCUMENT = ["doc_id", "text_key"]
@@ -83,8 +84,8 @@ def concatenate(left: Encoded, right: Encoded, vocabulary: Vocabulary) -> Encode
     text, join, width = left.text + right.text, len(left.text), _FIRST_WINDOW_CHARS
     while True:
         start, end = _window(text, join, width)
-        parts = vocabulary.encode([text[start:join], text[join:end], text[start:end]])
-        before, after, whole = (np.frombuffer(part, ID_TYPE) for part in parts)
+        parts = text[start:join], text[join:end], text[start:end]
+        before, after, whole = map(vocabulary.ids, parts)
         head = _agreement(left.ids, before, whole) if start else (0, 0)
         tail = _agreement(right.ids[::-1], after[::-1], whole[::-1]) if end < len(text) else (0, 0)
         if head and tail and head[1] + tail[1] <= len(whole):
@@ -116,9 +117,9 @@ def _agreement(piece: np.ndarray, side: np.ndarray, whole: np.ndarray) -> tuple[
 
 def _encode_leaves(leaves: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def tokenize(texts: pa.Array) -> dict:
-        return {"token_ids": pa.array(vocabulary.encode(as_list(texts)), pa.binary())}
+        return {"token_ids": vocabulary.encode(texts)}
 
-    return annotate(leaves, tokenize, "token_ids binary", F.col("text"))
+    return annotate(leaves, tokenize, "token_ids binary", F.col("text"), limit=4 << 20)
 
 
 def _encode_trees(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> DataFrame:

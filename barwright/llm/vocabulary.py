@@ -3,8 +3,9 @@
 import json
 import os
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,65 +15,42 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from barwright.llm.arrays import offsets_of
-
-ID_TYPE = np.dtype("<u4")
-
-# The split pattern of word-level BPE vocabularies. No match of it holds or looks at white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACE_DROPPING_STEPS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_STEPS_WITHIN_WORDS = (
-    *_SPACE_DROPPING_STEPS,
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-)
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 256
-_DIVIDER = b"\x01"
+from barwright.llm.batches import as_list
+from barwright.llm.word_merges import ID_TYPE, WordMerges
 
 
 class Vocabulary:
     """A JSON file of the tokenizers library, without its truncation and padding.
 
-    A relative ``path`` is looked up in ``folder``, which defaults to ``$TOKENIZER_DIR``. The file is
-    read where the application starts and broadcast, so executors need no copy.
+    A relative ``path`` is looked up in ``folder``, which defaults to ``$TOKENIZER_DIR``. The file
+    is read where the application starts and broadcast, so executors need no copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, folder: str | None = None):
         source = Path(folder or os.environ.get("TOKENIZER_DIR", "."), path).read_text("utf-8")
-        description = json.loads(source)
-        self._by_word = _treats_words_alone(description)
-        self._has_decoder = description.get("decoder") is not None
-        self._source = spark.sparkContext.broadcast(source)
+        merges = WordMerges.of(json.loads(source))
+        self._shared = spark.sparkContext.broadcast((source, merges and astuple(merges)))
 
     def __getstate__(self) -> dict:
-        """Each task builds its own tokenizer and its own memory of words."""
-        return {name: vars(self)[name] for name in ("_by_word", "_has_decoder", "_source")}
+        """Each task builds its own tokenizer."""
+        return {"_shared": self._shared}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The packed ids of each text.
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of one text, without added special tokens."""
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
-        Where a word's ids cannot depend on its neighbours, each distinct word is encoded once.
-        """
-        if not self._by_word:
-            return [self._ids(text).tobytes() for text in texts]
-        known, split = self._known_words, [text.encode().split() for text in texts]
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        for words in batched(set(chain.from_iterable(split)).difference(known), _WORDS_PER_CALL):
-            known.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The same for a batch of texts, each packed into one binary value."""
+        if self._merges:
+            return self._merges.encode(texts.cast(pa.string()), self._encode_each)
+        return self._encode_each(texts)
 
     def decode(self, packed: Sequence[bytes]) -> pa.Array:
         """The text of each value of packed ids. Ids outside the vocabulary are skipped."""
         ids = np.frombuffer(b"".join(packed), ID_TYPE)
         offsets = offsets_of([len(value) // ID_TYPE.itemsize for value in packed])
-        if not self._has_decoder and ids.max(initial=0) < len(self._spellings):
+        if self._tokenizer.decoder is None and ids.max(initial=0) < len(self._spellings):
             tokens = self._spellings.take(ids)
             if not tokens.null_count:
                 return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), " ")
@@ -80,55 +58,23 @@ class Vocabulary:
         texts = [self._tokenizer.decode(own, skip_special_tokens=False) for own in lists]
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """Encode many words in one call, told apart by a divider that none of them holds."""
-        ids = self._ids(b"".join(b"%s %s " % (word, _DIVIDER) for word in words).decode())
-        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
-        if len(ends) != len(words):
-            return [self._ids(word.decode()).tobytes() for word in words]
-        packed, size = ids.tobytes(), ID_TYPE.itemsize
-        return [packed[a + size : b] for a, b in pairwise([-size, *(ends * size).tolist()])]
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self.ids(text).tobytes() for text in as_list(texts)], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._source.value)
+        tokenizer = Tokenizer.from_str(self._shared.value[0])
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _known_words(self) -> dict[bytes, bytes]:
-        return {}
-
-    @cached_property
-    def _divider(self) -> np.ndarray:
-        return self._ids(_DIVIDER.decode())
+    def _merges(self) -> WordMerges | None:
+        tables = self._shared.value[1]
+        return tables and WordMerges(*tables)
 
     @cached_property
     def _spellings(self) -> pa.Array:
         ids = range(self._tokenizer.get_vocab_size())
         return pa.array([self._tokenizer.id_to_token(number) for number in ids], pa.string())
-
-
-def _treats_words_alone(description: dict) -> bool:
-    """Whether white space is dropped before the model runs and no earlier step looks across it."""
-
-    def steps(part: str, listed: str) -> list[dict]:
-        step = description.get(part)
-        return step.get(listed, [step]) if step else []
-
-    def among(step: dict, kinds: Sequence[dict]) -> bool:
-        return any(kind.items() <= step.items() for kind in kinds)
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        any(among(step, _SPACE_DROPPING_STEPS) for step in splitters[:1])
-        and all(among(step, _STEPS_WITHIN_WORDS) for step in splitters)
-        and all(among(step, _STEPS_WITHIN_WORDS) for step in steps("normalizer", "normalizers"))
-        and all(t["content"].split() == [t["content"]] for t in description["added_tokens"])
-    )

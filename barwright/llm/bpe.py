@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import annotate, as_list, slices
+from barwright.llm.columns import DOCUMENT, text_key
 from barwright.llm.vocabulary import Vocabulary
 from barwright.llm.word_merges import ID_TYPE
 from barwright.session import shuffle_partitions
 
-_DOCUMENT = ["doc_id", "text_key"]
+_SLICE_BYTES = 3 << 20
 _FIRST_WINDOW_CHARS = 128
 _AGREEING_TOKENS = 4
 
@@ -35,20 +36,46 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 32_768) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 32_768, round_trip: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens`` and ``token_ids``, without added special tokens.
 
-    The ids are those that the tokenizers library gives for the whole text, although it never sees
-    much more than ``leaf_chars`` characters at once. Texts up to that length are a tree of one leaf
-    and are not shuffled. A null text is empty, invalid UTF-8 counts as U+FFFD, null and repeated
-    ids each keep their row, other columns are ignored, and an empty table gives no rows.
+    The ids are those that the tokenizers library gives for the whole text. Texts up to
+    ``leaf_chars`` are a tree of one leaf and are not shuffled. ``round_trip`` adds the column that
+    ``decode`` would, without a second Python process in every task.
+
+    A null text is empty, invalid UTF-8 counts as U+FFFD, null and repeated ids each keep their row,
+    other columns are ignored, and an empty table gives no rows.
     """
+
+    def finish(token_ids: pa.Array) -> dict:
+        decoded = {"decoded": vocabulary.decode(as_list(token_ids))} if round_trip else {}
+        return {"token_ids": token_ids} | decoded
+
+    def tokenize(texts: pa.Array) -> dict:
+        return finish(vocabulary.encode(texts))
+
+    def join(leaves: pa.Table) -> pa.Table:
+        leaves = leaves.sort_by("leaf")
+        ids = (np.frombuffer(packed, ID_TYPE) for packed in as_list(leaves["token_ids"]))
+        root = join_tree(list(map(Encoded, as_list(leaves["text"]), ids)), vocabulary)
+        row = {name: leaves[name][:1] for name in ("doc_id", "copies")}
+        return pa.table(row | finish(pa.array([root.ids.tobytes()])))
+
+    results = "token_ids binary" + ", decoded string" * round_trip
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_chars
-    short = _encode_leaves(docs.where(~is_long).select("doc_id", text), vocabulary)
-    long = _encode_trees(docs.where(is_long).select("doc_id", text), vocabulary, leaf_chars)
+    short, long = (docs.where(own).select("doc_id", text) for own in (~is_long, is_long))
+
+    leaves = _encoded_leaves(long, vocabulary, leaf_chars)
+    schema = f"{leaves.select('doc_id', 'copies').schema.toDDL()}, {results}"
+    roots = leaves.groupBy(*DOCUMENT).applyInArrow(join, schema)
+    each_copy = roots.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    single_leaves = annotate(short, tokenize, results, F.col("text"), limit=_SLICE_BYTES)
+    encoded = single_leaves.drop("text").unionByName(each_copy)
     n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens")
-    return short.drop("text").unionByName(long).select("doc_id", n_tokens, "token_ids")
+    return encoded.select("doc_id", n_tokens, *encoded.columns[1:])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -115,16 +142,12 @@ def _agreement(piece: np.ndarray, side: np.ndarray, whole: np.ndarray) -> tuple[
     return len(piece) - (len(side) - same), same
 
 
-def _encode_leaves(leaves: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def tokenize(texts: pa.Array) -> dict:
-        return {"token_ids": vocabulary.encode(texts)}
-
-    return annotate(leaves, tokenize, "token_ids binary", F.col("text"), limit=4 << 20)
+def _encoded_leaves(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> DataFrame:
+    """Cut the texts, deal the leaves out over all tasks and encode them.
 
-
-def _encode_trees(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> DataFrame:
-    """Rows that are repeated whole share one tree, so that a group is never more than one text."""
-    texts = docs.groupBy("doc_id", F.md5("text").alias("text_key")).agg(
+    Rows that are repeated whole share one tree, so that a group is never more than one text.
+    """
+    texts = docs.groupBy("doc_id", text_key()).agg(
         F.count("*").alias("copies"), F.first("text").alias("text")
     )
 
@@ -133,19 +156,12 @@ def _encode_trees(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -> D
             leaves = [halve(text, leaf_chars) for text in as_list(batch["text"])]
             yield batch.drop_columns("text").append_column("leaves", pa.array(leaves))
 
-    def join(leaves: pa.Table) -> pa.Table:
-        leaves = leaves.sort_by("leaf")
-        ids = (np.frombuffer(packed, ID_TYPE) for packed in as_list(leaves["token_ids"]))
-        root = join_tree(list(map(Encoded, as_list(leaves["text"]), ids)), vocabulary)
-        row = leaves.select(["doc_id", "copies"]).slice(0, 1)
-        return row.append_column("token_ids", pa.array([root.ids.tobytes()]))
+    def tokenize(leaves: pa.Array) -> dict:
+        return {"token_ids": vocabulary.encode(leaves)}
 
-    leaves = (
+    dealt = (
         texts.mapInArrow(cut, f"{texts.drop('text').schema.toDDL()}, leaves array<string>")
-        .select(*_DOCUMENT, "copies", F.posexplode("leaves").alias("leaf", "text"))
-        .repartition(shuffle_partitions(docs.sparkSession), *_DOCUMENT, "leaf")
+        .select(*DOCUMENT, "copies", F.posexplode("leaves").alias("leaf", "text"))
+        .repartition(shuffle_partitions(docs.sparkSession), *DOCUMENT, "leaf")
     )
-    schema = f"{texts.select('doc_id', 'copies').schema.toDDL()}, token_ids binary"
-    roots = _encode_leaves(leaves, vocabulary).groupBy(*_DOCUMENT).applyInArrow(join, schema)
-    each_copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return roots.withColumn("copies", each_copy).select("doc_id", "token_ids")
+    return annotate(dealt, tokenize, "token_ids binary", F.col("text"), limit=_SLICE_BYTES)

@@ -83,8 +83,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report the token count and digests of both results."""
     vocabulary = Vocabulary(spark, tokenizer)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -50,14 +50,16 @@ def test_every_plain_letter_and_mark_is_merged_as_the_library_does(codecs):
     assert [np.frombuffer(own, ID_TYPE).tolist() for own in packed] == expected
 
 
-def test_every_row_is_encoded_and_decoded_as_the_library_does(spark, codecs):
+@pytest.mark.parametrize("in_one_step", [False, True])
+def test_every_row_is_encoded_and_decoded_as_the_library_does(spark, codecs, in_one_step):
     vocabulary, library = codecs
     long, unbroken = " ".join(prose(1, 20_000)), "".join(prose(2, 3000))
     texts = [*ODD_TEXTS, "".join(TRICKY), "a" * 9001, long, *[unbroken] * 3, unbroken[1:]]
     ids = [*range(len(texts) - 4), None, -1, -1, -1]
     docs = documents(spark, texts, ids)
     docs = corpora.with_clashing_columns(docs, "token_ids", "leaf", "copies")
-    rows = bpe.decode(bpe.encode(docs, vocabulary, leaf_chars=2000), vocabulary).collect()
+    encoded = bpe.encode(docs, vocabulary, leaf_chars=2000, round_trip=in_one_step)
+    rows = (encoded if in_one_step else bpe.decode(encoded, vocabulary)).collect()
 
     expected = Counter()
     for doc_id, text in zip(ids, texts, strict=True):

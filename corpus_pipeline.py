@@ -50,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token ids, with a digest of the text that they decode to."""
     vocabulary = Vocabulary(spark, DEFAULT_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode(docs, vocabulary, round_trip=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

@@ -10,7 +10,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import cuts, mix, offsets_of, owners, ranges, run_offsets
@@ -24,6 +24,7 @@ _LETTER = r"\p{L}"
 _SUBWORD_BYTES = np.array([2, 3, 5])
 _ROWS_AT_ONCE = 1 << 16
 _BATCH = 32
+_OVERDRAW = 1.1
 
 
 @dataclass
@@ -161,7 +162,7 @@ def train_language_identifier(
 def _balanced_sample(docs: DataFrame, sample_bytes: int, seed: int) -> pa.Table:
     """The texts with the smallest hashes in each language, up to its share of the bytes.
 
-    A cut-off on the hash thins every language to about twice its share before any text moves.
+    A cut-off on the hash thins every language to little more than its share before any text moves.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"),
@@ -172,12 +173,13 @@ def _balanced_sample(docs: DataFrame, sample_bytes: int, seed: int) -> pa.Table:
     totals = sizes.groupBy("lang").agg(F.sum("bytes").alias("bytes"), F.min("draw").alias("low"))
     totals = staged(totals)
     share = sample_bytes / max(totals.count(), 1)
-    limits = totals.select("lang", F.greatest(2 * share / F.col("bytes"), "low").alias("cut_off"))
-    thinned = labelled.join(limits, "lang").where("draw <= cut_off")
-    thinned = thinned.dropDuplicates(["lang", "draw"])
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("draw"))
-    sample = thinned.withColumn("before", so_far - F.length("text")).where(F.col("before") < share)
-    return sample.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    cut_off = F.greatest(_OVERDRAW * share / F.col("bytes"), "low")
+    thinned = labelled.join(totals, "lang").where(F.col("draw") <= cut_off)
+    drawn = thinned.dropDuplicates(["lang", "draw"]).toArrow()
+    drawn = drawn.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    by_language = run_offsets(drawn["lang"].to_numpy())
+    before = offsets_of(pc.binary_length(drawn["text"]).to_numpy())[:-1]
+    return drawn.filter(before - before[by_language[:-1]].repeat(np.diff(by_language)) < share)
 
 
 def _words(texts: list[bytes]) -> Words:

@@ -1,12 +1,15 @@
 """Exact Jaccard similarity of the sets of word shingles of texts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from barwright.llm.arrays import distinct, hash_rows, offsets_of, owners, ranges, run_offsets
+from barwright.llm.batches import as_list, slices
 from barwright.llm.words import Words
 
 _COLUMNS_AT_ONCE = 2048
@@ -25,6 +28,20 @@ class Jaccard:
         self.shingle_words = shingle_words
         self.threshold = Fraction(threshold).limit_denominator(10_000)
 
+    def check(self, edges: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add ``similar`` to edges of ``key`` and ``hub``, given each ``key`` with its ``text``."""
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", "hub_text"):
+                own, hubs = as_list(batch["text"]), as_list(batch["hub_text"])
+                different = list({*own, *hubs})
+                sets = dict(zip(different, self.sets(different), strict=True))
+                similar = [self.links(sets[a], sets[b]) for a, b in zip(own, hubs, strict=True)]
+                yield batch.select(["key", "hub"]).append_column("similar", pa.array(similar))
+
+        pairs = edges.join(texts, "key").join(texts.toDF("hub", "hub_text"), "hub")
+        return pairs.mapInArrow(compare, "key long, hub long, similar boolean")
+
     def sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The sorted, distinct shingles of each text."""
         return shingle_sets(*Words(texts).shingles(self.shingle_words))
@@ -56,7 +73,8 @@ def _intersection_sizes(
 ) -> np.ndarray:
     """Multiply the set-by-shingle matrix with itself.
 
-    Shingles held by the very same sets become one weighted column, which leaves few for near copies.
+    Shingles held by the very same sets become one weighted column, which leaves few for near
+    copies.
     """
     order = np.argsort(shingles)
     holders, offsets = owners(sizes)[order], run_offsets(shingles[order])

@@ -1,7 +1,8 @@
 """The exact links between groups of texts that shared buckets but that no star connected.
 
-A neighbourhood is usually a handful of texts. A large one is first split by a lossless prefix
-filter, and whatever stays large is cut into tiles of bounded size. A tile returns stars, not pairs.
+A neighbourhood is usually a handful of texts. A large one first gets stars around its most typical
+texts and is split by a lossless prefix filter. Whatever is still open is cut into tiles of bounded
+size, and a tile returns stars, not pairs.
 """
 
 from fractions import Fraction
@@ -32,28 +33,29 @@ def remaining_links(members: DataFrame, similarity: Jaccard) -> DataFrame:
     block_bytes = int(members.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
     share = F.greatest(F.length("text") / block_bytes, F.lit(1 / _BLOCK_TEXTS))
     members = _with_block_counts(staged(members.withColumn("share", share)), min_texts=3)
-    large = members.where("blocks > 1").drop("blocks", "open_blocks")
-    if not large.isEmpty():
-        split = _with_block_counts(staged(_split_by_prefixes(large, similarity)), min_texts=2)
-        members = members.where("blocks = 1").unionByName(split)
-    tile = ("neighbourhood", "low", "high")
-    tiles = _tiles(members).repartition(shuffle_partitions(members.sparkSession), *tile)
-
-    def link(texts: pa.Table) -> pa.Table:
-        return _link_tile(texts, similarity)
+    large = members.where("blocks > 1").drop("neighbourhood", "largest", "blocks", "open_blocks")
+    if large.isEmpty():
+        return _tile_links(members, similarity)
 
-    return tiles.groupBy(*tile).applyInArrow(link, FOREST)
+    edges = staged(_prefix_stars(large, similarity))
+    confirmed = similarity.check(edges, large.select("key", "text")).where("similar")
+    forest = components(large.select("key", "root").union(confirmed.drop("similar")))
+    regrouped = with_root(large.drop("root"), forest)
+    split = staged(with_root(regrouped, components(edges), root="neighbourhood"))
+    members = members.where("blocks = 1").unionByName(_with_block_counts(split, min_texts=2))
+    return forest.union(_tile_links(members, similarity))
 
 
 def _with_block_counts(members: DataFrame, min_texts: int) -> DataFrame:
     """Keep the neighbourhoods of several groups and say how many ``blocks`` each fills.
 
-    ``open_blocks`` is the number that it fills without its largest group.
+    ``open_blocks`` is the number that it fills without its ``largest`` group.
     """
     groups = members.groupBy("neighbourhood", "root").agg(
         F.sum("share").alias("share"), F.count("*").alias("texts")
     )
     counts = groups.groupBy("neighbourhood").agg(
+        F.max_by("root", "share").alias("largest"),
         F.ceil(F.sum("share")).alias("blocks"),
         F.ceil(F.sum("share") - F.max("share")).alias("open_blocks"),
         ((F.count("*") > 1) & (F.sum("texts") >= min_texts)).alias("unsettled"),
@@ -61,27 +63,29 @@ def _with_block_counts(members: DataFrame, min_texts: int) -> DataFrame:
     return members.join(staged(counts.where("unsettled").drop("unsettled")), "neighbourhood")
 
 
-def _split_by_prefixes(members: DataFrame, similarity: Jaccard) -> DataFrame:
-    """Keep texts in one neighbourhood only as far as their rarest shingles connect them.
+def _prefix_stars(members: DataFrame, similarity: Jaccard) -> DataFrame:
+    """A star for each rare shingle, around the holder that could be similar to most partners.
 
-    This parts texts that share nothing but boilerplate, and sets aside most of the heavily edited
-    copies of a popular text.
+    Similar texts of different groups always meet in one of these stars. Texts that share nothing
+    but boilerplate do not, and neither do most of the heavily edited copies of a popular text.
     """
-    list_sets = partial(_list_sets, similarity)
-    sets = annotate(members.select("key", "root", "text"), list_sets, "set array<long>", F.col("text"))
+    texts = members.select("key", "root", "text")
+    sets = annotate(texts, partial(_list_sets, similarity), "set array<long>", F.col("text"))
     entries = staged(sets.drop("text")).select(
         "key", "root", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle")
     )
     prefixes = staged(_prefixes(entries, similarity.threshold))
     lists = prefixes.groupBy("shingle").agg(
-        F.min("key").alias("hub"),
+        F.max(F.struct("reach", "key")).alias("widest"),
         F.min("size").alias("smallest"),
-        F.max("reach").alias("widest"),
         (F.min("root") < F.max("root")).alias("mixed"),
     )
-    live = prefixes.join(staged(lists.where("mixed")), "shingle")
-    edges = live.where("reach >= smallest and size <= widest").select("key", "hub").distinct()
-    return with_root(members.drop("neighbourhood"), components(edges), root="neighbourhood")
+    return (
+        prefixes.join(staged(lists.where("mixed")), "shingle")
+        .where("reach >= smallest and size <= widest.reach and key != widest.key")
+        .select("key", F.col("widest.key").alias("hub"))
+        .distinct()
+    )
 
 
 def _list_sets(similarity: Jaccard, texts: pa.Array) -> dict:
@@ -93,8 +97,8 @@ def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The shingles that can be the rarest one which a text shares with a similar text.
 
     The two then share at most the ``rest``, this shingle and the commoner ones, and that suffices
-    only for a partner of up to ``reach`` shingles (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008).
+    only for a partner of up to ``reach`` shingles (Xiao et al., "Efficient Similarity Joins for
+    Near Duplicate Detection", 2008).
     """
     frequencies = staged(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "shingle")
@@ -109,28 +113,29 @@ def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Send each text to the tiles ``(low, high)`` of its block.
+def _tile_links(members: DataFrame, similarity: Jaccard) -> DataFrame:
+    """Compare the blocks ``low`` and ``high`` of a neighbourhood in one task, by a matrix product.
 
     Only the largest group goes beyond the open blocks, and there it is not compared with itself.
     """
-    groups = members.groupBy("neighbourhood", "root").agg(F.sum("share").alias("share"))
-    largest = groups.groupBy("neighbourhood").agg(F.max_by("root", "share").alias("largest"))
+
+    def link(texts: pa.Table) -> pa.Table:
+        roots, block = texts["root"].to_numpy(), texts["block"].to_numpy()
+        rows, columns = (np.flatnonzero(block == texts[own][0].as_py()) for own in ("low", "high"))
+        linked = similarity.link_matrix(similarity.sets(as_list(texts["text"])), rows, columns)
+        row, column = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        return pa.Table.from_batches([stars(roots[rows[row]], roots[columns[column]])])
+
     blocks, open_blocks = F.col("blocks"), F.col("open_blocks")
     homes = F.when(F.col("root") == F.col("largest"), blocks).otherwise(open_blocks)
     partners = F.when(F.col("block") < open_blocks, blocks).otherwise(open_blocks)
+    tile = ("neighbourhood", "low", "high")
     return (
-        members.join(staged(largest), "neighbourhood")
-        .withColumn("block", F.pmod("key", homes))
+        members.withColumn("block", F.pmod("key", homes))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("neighbourhood", "low", "high", "block", "root", "text")
+        .select(*tile, "block", "root", "text")
+        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInArrow(link, FOREST)
     )
-
-
-def _link_tile(texts: pa.Table, similarity: Jaccard) -> pa.Table:
-    roots, blocks = texts["root"].to_numpy(), texts["block"].to_numpy()
-    rows, columns = (np.flatnonzero(blocks == texts[side][0].as_py()) for side in ("low", "high"))
-    linked = similarity.link_matrix(similarity.sets(as_list(texts["text"])), rows, columns)
-    row, column = np.nonzero(linked & (roots[rows, None] != roots[columns]))
-    return pa.Table.from_batches([stars(roots[rows[row]], roots[columns[column]])])

@@ -10,7 +10,6 @@ one node of the graph.
    still connects form a neighbourhood, and ``neighbourhoods`` finds the links inside it exactly.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import offsets_of
-from barwright.llm.batches import annotate, as_list, ragged, slices, utf8
+from barwright.llm.batches import annotate, as_list, ragged, utf8
 from barwright.llm.components import components, with_root
 from barwright.llm.jaccard import Jaccard, shingle_sets
 from barwright.llm.minhash import Banding
@@ -44,7 +43,7 @@ def group_similar(
     edges = staged(_star_edges(signed))
     candidates = edges.select(F.explode(F.array("key", "hub")).alias("key")).distinct()
     texts = staged(_texts_of(keyed, staged(candidates)))
-    checked = staged(_check(edges, texts, similarity))
+    checked = staged(similarity.check(edges, texts))
     forest = components(checked.where("similar").select("key", "hub"))
 
     members = _neighbourhood_members(texts, forest, checked.where("not similar"))
@@ -61,7 +60,8 @@ def _sign(shingle_words: int, banding: Banding, min_words: int, texts: pa.Array)
     sizes = np.zeros(len(texts), np.int64)
     sizes[long_enough] = [len(own) for own in shingle_sets(shingles, counts)]
     buckets = banding.buckets(shingles, counts).ravel()
-    return {"n_shingles": sizes, "buckets": ragged(offsets_of(long_enough * banding.bands), buckets)}
+    offsets = offsets_of(long_enough * banding.bands)
+    return {"n_shingles": sizes, "buckets": ragged(offsets, buckets)}
 
 
 def _star_edges(signed: DataFrame) -> DataFrame:
@@ -78,19 +78,6 @@ def _texts_of(keyed: DataFrame, keys: DataFrame) -> DataFrame:
     return texts.join(keys, "key")
 
 
-def _check(edges: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", "hub_text"):
-            own, hubs = as_list(batch["text"]), as_list(batch["hub_text"])
-            different = list({*own, *hubs})
-            sets = dict(zip(different, similarity.sets(different), strict=True))
-            similar = [similarity.links(sets[a], sets[b]) for a, b in zip(own, hubs, strict=True)]
-            yield batch.select(["key", "hub"]).append_column("similar", pa.array(similar))
-
-    pairs = edges.join(texts, "key").join(texts.toDF("hub", "hub_text"), "hub")
-    return pairs.mapInArrow(compare, "key long, hub long, similar boolean")
-
-
 def _neighbourhood_members(texts: DataFrame, forest: DataFrame, refuted: DataFrame) -> DataFrame:
     ends = with_root(with_root(refuted, forest), forest, "hub", "hub_root")
     joined = components(ends.where("root != hub_root").select("root", "hub_root"))

@@ -10,10 +10,20 @@ from typing import NamedTuple
 # From the most to the least restrictive for reuse.
 KINDS = ("non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain", "reserved")
 
-# Every sentence of SENTENCES holds one of these before it is normalised.
+# Only sentences that hold one of these, in lower case, are normalised and matched.
 KEYWORDS = (
-    "licen[sc]|copyright|©|reserved|permission|redistribut|warrant|advertising|endorse|domain"
-    "|commons|under|cc[ -]?(?:by|0)"
+    "licen",
+    "copyright",
+    "©",
+    "reserved",
+    "permission",
+    "redistribut",
+    "warrant",
+    "advertising",
+    "endorse",
+    "domain",
+    "under",
+    "terms",
 )
 
 

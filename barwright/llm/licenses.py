@@ -6,7 +6,9 @@ keyword, normalise them, map them to the ids of known sentences, and match the s
 against ordered rules.
 """
 
+import operator
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from barwright.llm import license_catalog as catalog
 from barwright.llm.columns import unused_name
 
 _SENTENCE_END = r"(?<!\bv|\bver|\binc|\bltd|\be\.g|\bi\.e)[.!?]\s|\n[ \t\r*#/;-]*+\n"
-_KEYWORD = f"(?:{catalog.KEYWORDS})"
 
 # Rewrites that bring a lower-case sentence into the form that the catalogue matches, in order.
 _NORMALISATION = (
@@ -48,8 +49,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     step = unused_name()
     lowered = F.lower(F.coalesce("text", F.lit("")))
-    sentences = F.when(F.col(step).rlike(_KEYWORD), F.split(step, _SENTENCE_END))
-    legal = F.filter(sentences, lambda sentence: sentence.rlike(_KEYWORD))
+    sentences = F.when(_has_keyword(F.col(step)), F.split(step, _SENTENCE_END))
+    legal = F.filter(sentences, _has_keyword)
     ids = F.flatten(F.transform(F.transform(legal, _normalised), _sentence_ids))
     return (
         docs.withColumn(step, lowered)
@@ -60,6 +61,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
 
 
+def _has_keyword(text: Column) -> Column:
+    """Plain byte searches, which are several times faster than one pattern of alternatives."""
+    return reduce(operator.or_, map(text.contains, catalog.KEYWORDS))
+
+
 def _normalised(sentence: Column) -> Column:
     for pattern, replacement in _NORMALISATION:
         sentence = F.regexp_replace(sentence, pattern, replacement)

@@ -23,8 +23,9 @@ from barwright.session import build_session, staged
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones rejects, like those without letters."""
-    model = train_language_identifier(docs)
-    return model.predict(_wrapped(docs)).where("not rejected").select("row.*")
+    model, shielded = train_language_identifier(docs), _shielded(docs)
+    accepted = model.predict(shielded).where("not rejected")
+    return accepted.select(shielded.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +35,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that an earlier document holds, and drop what that leaves empty."""
-    cut = remove_repeated_passages(_wrapped(docs)).where("removed_words = 0 or text != ''")
-    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        was_cut = F.col("removed_words") > 0
-        columns["n_chars"] = F.when(was_cut, F.length("text")).otherwise(columns["n_chars"])
-    return cut.select(*(column.alias(name) for name, column in columns.items()))
+    shielded = _shielded(docs)
+    cut = remove_repeated_passages(shielded).where("removed_words = 0 or text != ''")
+    if "n_chars" in docs.columns:
+        shortened = F.when(F.col("removed_words") > 0, F.length("text"))
+        cut = cut.withColumn("n_chars", F.coalesce(shortened, "n_chars"))
+    return cut.select(shielded.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +72,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """What an operator reads, beside the whole ``row``, which its added columns cannot replace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """Rename the columns that only pass through, so that an operator's own cannot replace them."""
+    used = ("doc_id", "text", "n_chars")
+    return docs.toDF(*(own if own in used else f"other_{n}" for n, own in enumerate(docs.columns)))
 
 
 if __name__ == "__main__":

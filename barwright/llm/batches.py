@@ -63,7 +63,9 @@ def annotate(
     inputs = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate([text, *more])))
     packed = unused_name()
     unpacked = {name: F.col(packed)[name] for name in annotation.returnType.names}
-    return rows.withColumn(packed, annotation(inputs)).withColumns(unpacked).drop(packed)
+    # Otherwise a filter on one of the new columns would make Spark compute them all a second time.
+    once = annotation.asNondeterministic()(inputs)
+    return rows.withColumn(packed, once).withColumns(unpacked).drop(packed)
 
 
 def _weights(texts: pa.Array) -> np.ndarray:

@@ -51,16 +51,17 @@ def filter_urls(
     allowed. Other columns pass through unless they have an added name. No rows give no rows.
     """
     url = F.coalesce("url", F.lit(""))
-    urls = staged(apply_rules(pages.select(url.alias("url")).distinct(), rules))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    grams = urls.select("url", "verdict", held_out.alias("held_out"), _grams(max_order))
+    urls = apply_rules(pages.select(url.alias("url")).distinct(), rules)
+    urls = staged(urls.withColumn("key", F.xxhash64("url")))
+    held_out = F.pmod("key", F.lit(_CALIBRATION_FOLDS)) == 0
+    grams = urls.select("key", "verdict", held_out.alias("held_out"), _grams(max_order))
     counts = staged(grams.groupBy("gram", "verdict", "held_out").count())
 
     def log_ratios(scored: Column, learned: Column) -> DataFrame:
         wanted = counts.where(scored).select("gram").distinct()
         ratios = staged(_gram_ratios(wanted, counts.where(learned), max_order, min_context))
         per_character = grams.where(scored).join(ratios, "gram")
-        return per_character.groupBy("url", "verdict").agg(F.avg("ratio").alias("log_ratio"))
+        return per_character.groupBy("key", "verdict").agg(F.avg("ratio").alias("log_ratio"))
 
     ruled = F.col("verdict").isNotNull()
     trial = log_ratios(ruled & F.col("held_out"), learned=ruled & ~F.col("held_out"))
@@ -68,11 +69,11 @@ def filter_urls(
     chance = _calibration(trial) if both_learned else F.lit(None).cast("double")
     by_model = F.when(F.col("block_chance") > block_above, "block").otherwise("allow")
     judged = (
-        urls.join(log_ratios(F.lit(True), learned=ruled).drop("verdict"), "url")
+        urls.join(log_ratios(F.lit(True), learned=ruled).drop("verdict"), "key")
         .withColumn("block_chance", chance)
         .withColumn("verdict", F.coalesce("verdict", by_model))
     )
-    return attach(pages, staged(judged), url=url)
+    return attach(pages, staged(judged.drop("key")), url=url)
 
 
 def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

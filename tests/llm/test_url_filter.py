@@ -68,7 +68,7 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_unruled_urls_are_judged_like_the_ruled_ones_they_resemble(strained_spark):
     allowed, blocked = addresses(1, "site.com", GOOD, 300), addresses(2, "spam.com", BAD, 60)
     good, bad = addresses(3, "other.org", GOOD, 30), addresses(4, "other.org", BAD, 30)
-    odd = [None, None, "", "no scheme ü\n", f"https://a.org/{'casino-' * 5000}", *[bad[0]] * 200]
+    odd = [None, None, "", "no scheme ü\n", f"https://a.org/{'casino-' * 20_000}", *[bad[0]] * 200]
     urls = [*allowed, *blocked, *good, *bad, *odd]
     table = corpora.with_clashing_columns(pages(strained_spark, urls), "verdict", "host")
     judged = by_id(filter_urls(table, RULES), "page_id")

@@ -228,7 +228,8 @@ def _calibrate(
 ) -> tuple[int, float, float]:
     """The narrowest beam and smallest ratio that reach the target recall, and the recall then."""
     truth = staged(exact_neighbours(assigned, trials, dimensions, k))
-    truth = truth.join(assigned.select("vec_id", "lists"), "vec_id").toArrow()
+    truth = truth.join(assigned.select("vec_id", "lists"), "vec_id")
+    truth = truth.groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).toArrow()
     if not len(truth):
         return len(layout.sizes), math.inf, 1.0
     asker = pc.index_in(truth["query_id"], trials["vec_id"].combine_chunks()).to_numpy()

@@ -7,6 +7,7 @@ alone. It also passes over hidden names, and those few files are fetched through
 
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
@@ -167,7 +168,7 @@ def _entries(root: str, folder: str) -> Iterator[tuple[str, int]]:
     """
     system, inner = arrow_path(f"{root}/{folder}")
     if isinstance(system, fs.LocalFileSystem):
-        found = ((own.name, own.is_dir(), own.stat().st_mtime_ns) for own in os.scandir(inner))
+        found = _mounted_entries(inner)
     else:
         listed = system.get_file_info(fs.FileSelector(inner))
         found = ((own.base_name, not own.is_file, own.mtime_ns or 0) for own in listed)
@@ -176,6 +177,13 @@ def _entries(root: str, folder: str) -> Iterator[tuple[str, int]]:
             yield folder + name + "/" * is_folder, nanoseconds // 1000
 
 
+def _mounted_entries(folder: str) -> Iterator[tuple[str, bool, int]]:
+    for entry in os.scandir(folder):
+        # A draft can be renamed between being listed and being looked at.
+        with suppress(FileNotFoundError):
+            yield entry.name, entry.is_dir(), entry.stat().st_mtime_ns
+
+
 def _walk(root: str, path: str, modified: int) -> Iterator[tuple[str, int]]:
     is_leaf = True
     for entry in _entries(root, path) if path.endswith("/") else ():

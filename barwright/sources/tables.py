@@ -103,6 +103,7 @@ class Table:
         change = self._scan(state, []).unionByName(rows, allowMissingColumns=True)
         state["schema"] = change.drop(_VERSION, _IS_MARK).schema.jsonValue()
         if replaced is not None:
+            # Always true, but Spark refuses it for a key that lacks the partition's columns.
             marks = replaced.withColumn(_IS_MARK, _part_name(state).isNotNull())
             change = change.unionByName(marks, allowMissingColumns=True)
             state["keys"] += [] if replaced.columns in state["keys"] else [replaced.columns]

@@ -25,7 +25,7 @@ def ingest_landing_files(
     with hidden names, such as ``.SPX.csv``, are looked for at the start and after every batch of a
     live stream, and are loaded under their true names like any other.
     """
-    root, aliases = qualified(spark, landing_root), f"{path}/aliases"
+    root, aliases = qualified(spark, landing_root), f"{path}/{folders.RECORDS_NAME}/aliases"
     bars, quarantine = Table(spark, f"{path}/bars"), Table(spark, f"{path}/quarantine")
 
     def apply(batch: DataFrame, label: str) -> None:

@@ -79,17 +79,33 @@ def _repeated_lines(
 
 
 def _repeated_runs(texts: DataFrame, size: int) -> DataFrame:
-    """Per document, the first words of the ``runs`` that an earlier one holds too."""
-    signed = annotate(texts, partial(_distinct_minima, size), "minima array<long>", utf8())
-    minima = staged(signed.drop("text")).select("doc_id", F.explode("minima").alias("minimum"))
+    """Per document, the first words of ``runs`` that cover all which an earlier one holds too.
+
+    An exact copy repeats from end to end, so copies are set aside before any run is compared.
+    """
+    schema = "minima array<long>, last_run int"
+    signed = annotate(texts, partial(_distinct_minima, size), schema, utf8())
+    signed = staged(signed.drop("text").where("last_run >= 0"))
+    copies = _in_several_documents(signed.drop("minima"), "text_key").where("doc_id > first")
+    copies = staged(copies.distinct())
+
+    originals = signed.join(copies, DOCUMENT, "left_anti")
+    minima = originals.select("doc_id", F.explode("minima").alias("minimum"))
     colliding = _in_several_documents(minima, "minimum")
     suspects = staged(colliding.groupBy("doc_id").agg(F.collect_set("minimum").alias("minima")))
-    runs = texts.withColumn("text", utf8()).join(suspects, "doc_id").mapInArrow(
-        partial(_colliding_runs, size),
-        f"{texts.select(*DOCUMENT).schema.toDDL()}, start int, run long",
+    schema = f"{texts.select(*DOCUMENT).schema.toDDL()}, start int, run long"
+    suspect_texts = texts.withColumn("text", utf8()).join(suspects, "doc_id")
+    runs = staged(suspect_texts.mapInArrow(partial(_colliding_runs, size), schema))
+
+    end_to_end = F.array_append(F.sequence(F.lit(0), "last_run", F.lit(size)), F.col("last_run"))
+    return (
+        _in_several_documents(runs, "run")
+        .where("doc_id > first")
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set("start").alias("runs"))
+        .join(copies, DOCUMENT, "left_anti")
+        .union(copies.select(*DOCUMENT, end_to_end))
     )
-    later = _in_several_documents(staged(runs), "run").where("doc_id > first")
-    return later.groupBy(*DOCUMENT).agg(F.collect_set("start").alias("runs"))
 
 
 def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
@@ -119,7 +135,8 @@ def _distinct_minima(size: int, texts: pa.Array) -> dict:
     text = owners(counts)
     changes = run_offsets(text, minima)[:-1]
     sets = shingle_sets(minima[changes], np.bincount(text[changes], minlength=len(texts)))
-    return {"minima": ragged(offsets_of([*map(len, sets)]), np.concatenate(sets))}
+    minima = ragged(offsets_of([*map(len, sets)]), np.concatenate(sets))
+    return {"minima": minima, "last_run": counts.astype(np.int32) - 1}
 
 
 def _colliding_runs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,15 +7,18 @@ with each period and the same day can have different values in different charts.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barwright.functions.frames import trailing_deviation
 from barwright.functions.indicators import (
     OVERBOUGHT,
     OVERSOLD,
     SESSIONS_PER_YEAR,
     annualised,
+    close_change,
     rsi_zone,
+    simple_rsi,
 )
 from barwright.functions.rounding import rounded
 from barwright.functions.times import Day, in_period, in_requested_period
@@ -61,12 +64,8 @@ class Charts:
 
     def volatility_view(self, window: int = 20) -> DataFrame:
         """The daily return, its rolling deviation, both to 3 decimals, and its direction."""
-        table = self._table(
-            features.with_volatility(self._slices("close_price"), window),
-            rounded(F.col("return_pct"), 3).alias("daily_return_pct"),
-            rounded(F.col("volatility"), 3).alias(f"vol_{window}d"),
-        )
-        return return_direction(table)
+        series = features.with_volatility(self._slices("close_price"), window)
+        return return_direction(self._table(series, *_volatility_columns(window)))
 
     def rsi_view(self, period: int = 14) -> DataFrame:
         """The unrounded close with its RSI and zone."""
@@ -75,16 +74,32 @@ class Charts:
 
     def volume_view(self, window: int = 30, factor: float = 2) -> DataFrame:
         """The volume with its baseline. A spike is a ratio above ``factor`` as shown, rounded."""
-        table = self._table(
-            features.with_volume_baseline(self._slices("volume"), window),
-            "volume",
-            rounded(F.col("baseline"), 0).alias(f"avg_vol_{window}d"),
-            rounded(F.try_divide("volume", "baseline"), 2).alias("ratio"),
-        )
-        return table.withColumn("spike", F.coalesce(F.col("ratio") > factor, F.lit(False)))
-
-    def _slices(self, measure: str) -> Series:
-        rows, order = self.stored.select(*BAR_KEY, measure), ["date", measure]
+        series = features.with_volume_baseline(self._slices("volume"), window)
+        return self._table(series, "volume", *_volume_columns(window, factor))
+
+    def all_views(self) -> DataFrame:
+        """The four charts side by side, in one pass over a table with one row per symbol and date.
+
+        A day without a return or a change has nulls there. Such days form a series of their own, so
+        they take no place in the others' frames.
+        """
+        series = features.with_moving_averages(self._slices("close_price", "volume"), (20, 50))
+        series = features.with_returns(features.with_volume_baseline(series, 30))
+        series = series.with_columns(lambda w: {"change": close_change(w)}, behind=1)
+
+        def days_with(name: str) -> WindowSpec:
+            return Window.partitionBy(*series.keys, F.isnull(name)).orderBy("date")
+
+        indicators = {
+            "volatility": trailing_deviation("return_pct", 20, days_with("return_pct")),
+            "rsi_14": rounded(simple_rsi(F.col("change"), 14, days_with("change")), 2),
+        }
+        series = Series(series.keys, series.order, series.select("*").withColumns(indicators))
+        prices = ["close_price", "volume", "ma_20", "ma_50", *_volatility_columns(20), "rsi_14"]
+        return self._table(series, *prices, *_volume_columns(30, factor=2))
+
+    def _slices(self, *measures: str) -> Series:
+        rows, order = self.stored.select(*BAR_KEY, *measures), ["date", *measures]
         if self.requests is None:
             series = Series.of(rows, ["symbol"], order, self.long_symbols)
             return series.in_key_ranges() if self.in_date_order else series
@@ -133,16 +148,33 @@ def compare_symbols(
     """Price level, total volume and annualised volatility per symbol, dearest symbol first."""
     shown = stored.where(in_period(start, end)).select(*BAR_KEY, "close_price", "volume")
     series = features.with_returns(Series.of(shown, ["symbol"], ["date", "close_price"], hot))
+    compared = series.select("*").groupBy("symbol").agg(*comparison_measures(periods_per_year))
+    return compared.orderBy(F.desc("avg_close"), F.asc_nulls_last("symbol"))
+
+
+def comparison_measures(periods_per_year: int = SESSIONS_PER_YEAR) -> list[Column]:
+    """The aggregates by which series of closes, volumes and returns are compared."""
     volatility = annualised(F.stddev_samp("return_pct"), periods_per_year)
-    return (
-        series.select("*")
-        .groupBy("symbol")
-        .agg(
-            rounded(F.avg("close_price"), 2).alias("avg_close"),
-            rounded(F.max("close_price"), 2).alias("max_close"),
-            rounded(F.min("close_price"), 2).alias("min_close"),
-            F.sum("volume").alias("total_volume"),
-            rounded(volatility, 2).alias("annualised_vol_pct"),
-        )
-        .orderBy(F.desc("avg_close"), F.asc_nulls_last("symbol"))
-    )
+    return [
+        rounded(F.avg("close_price"), 2).alias("avg_close"),
+        rounded(F.max("close_price"), 2).alias("max_close"),
+        rounded(F.min("close_price"), 2).alias("min_close"),
+        F.sum("volume").alias("total_volume"),
+        rounded(volatility, 2).alias("annualised_vol_pct"),
+    ]
+
+
+def _volatility_columns(window: int) -> list[Column]:
+    return [
+        rounded(F.col("return_pct"), 3).alias("daily_return_pct"),
+        rounded(F.col("volatility"), 3).alias(f"vol_{window}d"),
+    ]
+
+
+def _volume_columns(window: int, factor: float) -> list[Column]:
+    ratio = rounded(F.try_divide("volume", "baseline"), 2)
+    return [
+        rounded(F.col("baseline"), 0).alias(f"avg_vol_{window}d"),
+        ratio.alias("ratio"),
+        F.coalesce(ratio > factor, F.lit(False)).alias("spike"),
+    ]

@@ -50,12 +50,18 @@ def land_vendor_downloads(
     ``tickers`` are the wanted ones, by default all that were downloaded. Those without a download
     or without data in the period fail nothing; they are listed in ``skipped_tickers``.
     """
-    spark = frames.sparkSession
     bars, wanted = vendor.current_bars(frames, start, end), frames.select("ticker")
     if tickers is not None:
         bars = select_symbols(bars, tickers)
-        wanted = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
-    bars = checkpoint(bars)
+        wanted = frames.sparkSession.createDataFrame([(own,) for own in tickers], "ticker string")
+    return land_bars(bars, wanted, landing_path, label)
+
+
+def land_bars(
+    bars: DataFrame, wanted: DataFrame, landing_path: str, label: str | None = None
+) -> Landed:
+    """Make ``bars`` the whole landing folder, and list each wanted ``ticker`` that has none."""
+    spark, bars = bars.sparkSession, checkpoint(bars)
     without_data = wanted.subtract(bars.select("symbol").distinct())
     skipped = publish(without_data, f"{landing_path}/{RECORDS_NAME}/skipped_tickers")
     export = CsvExport(spark, landing_path)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators import cleaning, revisions
+from barwright.plans.loading import backfill_symbol_ranges
 from barwright.scaling.pruning import among
+from barwright.scaling.series import Series
 from barwright.schemas import BAR_COLUMNS, BAR_KEY
-from barwright.session import checkpoint
+from barwright.session import checkpoint, staged
 from barwright.sources.tables import Table, publish
 
 logger = logging.getLogger(__name__)
@@ -50,6 +52,65 @@ def merge_bar_updates(table: Table, updates: DataFrame) -> DataFrame:
     return table.read().select(*BAR_COLUMNS, "update_id")
 
 
+def enforce_key(table: Table, keyless_path: str) -> None:
+    """Leave one row per symbol and date in a bar table, and set rows that lack either aside.
+
+    Those can only go in a full rewrite. Without any, just the repeated keys are written.
+    """
+    stored = table.read().select(*BAR_COLUMNS)
+    keyless, unique = stored.where(~cleaning.has_key()), cleaning.dedupe_bars(stored)
+    if keyless.isEmpty():
+        repeated = staged(unique.where("copies > 1").select(*BAR_COLUMNS))
+        table.upsert(repeated, replaced=repeated.select(*BAR_KEY))
+    else:
+        publish(keyless, keyless_path)
+        table.replace(unique.select(*BAR_COLUMNS))
+
+
+def bring_up_to_date(
+    table: Table, files: DataFrame, updates: DataFrame, report_path: str
+) -> DataFrame:
+    """Backfill from landing files, merge the feed, enforce the key, and return that state.
+
+    Each stage is one commit and is harmless to repeat, so a stopped run leaves a whole table and
+    is simply run again. ``quarantine`` and ``keyless`` are written under ``report_path``.
+    """
+    backfill_symbol_ranges(table, files, f"{report_path}/quarantine")
+    merge_bar_updates(table, updates)
+    enforce_key(table, f"{report_path}/keyless")
+    return table.read().select(*BAR_COLUMNS)
+
+
+def compact_bar_table(table: Table, index_path: str, rows_per_file: int) -> DataFrame:
+    """Cluster a bar table by symbol and date, and return its rows with their ``file_number``.
+
+    Spark skips files by their Parquet statistics. For readers that want to choose before they open
+    any, the table at ``index_path`` lists each ``file`` with its lowest and highest symbol and
+    date. A rerun on an unchanged table writes nothing.
+    """
+    table.cluster(rows_per_file)
+    rows = table.read().select(*BAR_COLUMNS, F.col("_metadata.file_path").alias("file"))
+    rows = rows.withColumn("file", F.substring_index("file", "/", -3))
+    index, label = Table(table.spark, index_path), f"before commit {table.log.version}"
+    if not index.holds(label):
+        index.replace(_file_ranges(rows), label)
+    numbers = index.read().select("file", "file_number")
+    return rows.join(numbers, "file").select("file_number", *BAR_COLUMNS)
+
+
+def _file_ranges(rows: DataFrame) -> DataFrame:
+    place = F.struct(*(part for name in BAR_KEY for part in (F.isnull(name), F.col(name))))
+    files = rows.groupBy("file").agg(
+        F.count("*").alias("rows"),
+        *(F.min(name).alias(f"min_{name}") for name in BAR_KEY),
+        *(F.max(name).alias(f"max_{name}") for name in BAR_KEY),
+        F.struct(F.min(place).alias("first"), F.max(place).alias("last")).alias("span"),
+    )
+    in_order = Series.of(staged(files.withColumn("table", F.lit(0))), ["table"], ["span", "file"])
+    number = F.col("file_number").cast("int")
+    return in_order.with_row_number("file_number").select(number, *files.drop("span").columns)
+
+
 def refresh_averages(table: Table, updates: DataFrame) -> DataFrame:
     """Bring a table of ``rounded_averages`` up to date, and return the rows that changed."""
     deciding = checkpoint(revisions.last_updates(updates, ["close_price"]))

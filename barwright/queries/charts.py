@@ -1,24 +1,50 @@
 """The tables behind a dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.functions.times import Day
 from barwright.operators import charts, features, market, revisions
 from barwright.operators.indicators import LONGEST_FRAME
-from barwright.plans import dashboard
-from barwright.queries.inputs import COMPARISON_END, COMPARISON_START, closing_bars, stored_bars
+from barwright.plans import dashboard, upkeep, watchlists
+from barwright.queries.inputs import (
+    COMPARISON_END,
+    COMPARISON_START,
+    closing_bars,
+    stored_bars,
+    work_folder,
+    working_copy,
+)
+from barwright.schemas import TABLE_SCHEMAS
 from barwright.sources.inputs import read_input
 
 
 def _charts(
-    spark: SparkSession, data_dir: str, symbol: str | None, start: Day | None, end: Day | None
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None,
+    start: Day | None,
+    end: Day | None,
+    bars: DataFrame | None = None,
 ) -> charts.Charts:
+    bars = stored_bars(spark, data_dir) if bars is None else bars
     if symbol is not None:
-        return charts.Charts.for_symbol(stored_bars(spark, data_dir), symbol, start, end)
+        return charts.Charts.for_symbol(bars, symbol, start, end)
     if start or end:
         raise ValueError("A period needs a symbol; chart requests bring their own")
-    requests = read_input(spark, data_dir, "view_requests")
-    return charts.Charts.for_requests(stored_bars(spark, data_dir), requests)
+    return charts.Charts.for_requests(bars, read_input(spark, data_dir, "view_requests"))
+
+
+def _watchlists(
+    spark: SparkSession, data_dir: str, tickers: str | None, start: Day | None, end: Day | None
+) -> DataFrame:
+    if tickers is not None:
+        named = spark.range(1).select(F.col("id"), F.explode(F.lit(tickers.split(","))))
+        period = (F.lit(bound).cast("date") for bound in (start, end))
+        return named.select("*", *period).toDF(*TABLE_SCHEMAS["watchlists"].names)
+    if start or end:
+        raise ValueError("A period needs tickers; watchlists bring their own")
+    return read_input(spark, data_dir, "watchlists")
 
 
 def dashboard_refresh(
@@ -83,6 +109,35 @@ def compare_symbols(
     return charts.compare_symbols(stored_bars(spark, data_dir), start, end)
 
 
+def updates_to_charts(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    symbol: str | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """Update a copy of the bar table from files and the feed, then draw all four charts from it."""
+    folder = work_folder(spark, work_dir)
+    files, feed = (read_input(spark, data_dir, name) for name in ("landing_files", "bar_updates"))
+    bars = upkeep.bring_up_to_date(working_copy(spark, data_dir, folder), files, feed, folder)
+    return _charts(spark, data_dir, symbol, start, end, bars).all_views()
+
+
+def watchlist_to_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    tickers: str | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """Land, load and compare what each watchlist wants, accounting for tickers without data."""
+    folder, wanted = work_folder(spark, work_dir), _watchlists(spark, data_dir, tickers, start, end)
+    frames = read_input(spark, data_dir, "vendor_frames")
+    return watchlists.watchlist_to_comparison(wanted, frames, f"{folder}/landing", f"{folder}/bars")
+
+
 def return_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily return of the market, labelled up or down."""
     return charts.return_direction(features.returns_volatility(stored_bars(spark, data_dir)))

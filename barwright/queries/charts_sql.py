@@ -1,8 +1,18 @@
 """The dashboard's tables, stated in SQL."""
 
-from barwright.queries import features_sql
+from barwright.queries import features_sql, upkeep_sql
 from barwright.queries.features_sql import AVERAGES, VOLATILITY, steps
-from barwright.queries.inputs_sql import BARS, IN_PERIOD, INDICATORS, RSI, ZONE, last, rounded
+from barwright.queries.inputs_sql import (
+    BARS,
+    COVERAGE,
+    IN_PERIOD,
+    INDICATORS,
+    RSI,
+    ZONE,
+    last,
+    rounded,
+)
+from barwright.queries.loading_sql import QUOTES
 
 _SLICES = f"(SELECT * FROM view_requests JOIN stock_bars USING (symbol) WHERE {IN_PERIOD})"
 _STEPS = steps(_SLICES, "request_id")
@@ -29,18 +39,56 @@ FROM (
     WINDOW series AS (PARTITION BY request_id ORDER BY date, volume)
 )"""
 
+_MEASURES = f"""
+{rounded("avg(close_price)", 2)} AS avg_close, {rounded("max(close_price)", 2)} AS max_close,
+{rounded("min(close_price)", 2)} AS min_close, sum(volume)::BIGINT AS total_volume,
+{rounded("100 * sqrt(252 * var_samp(ret))", 2)} AS annualised_vol_pct"""
+
 
 def _comparison(period: str) -> str:
     return f"""
-SELECT symbol, {rounded("avg(close_price)", 2)} AS avg_close,
-       {rounded("max(close_price)", 2)} AS max_close,
-       {rounded("min(close_price)", 2)} AS min_close, sum(volume)::BIGINT AS total_volume,
-       {rounded("100 * sqrt(252 * var_samp(ret))", 2)} AS annualised_vol_pct
+SELECT symbol, {_MEASURES}
 FROM {steps(f"(SELECT * FROM stock_bars WHERE {period})", "symbol")} GROUP BY ALL"""
 
 
 COMPARE_SYMBOLS = _comparison("date BETWEEN DATE '2021-01-01' AND DATE '2024-06-30'")
 
+WATCHLIST_TO_COMPARISON = f"""
+WITH {QUOTES}, pairs AS (
+    SELECT DISTINCT list_id, symbol FROM watchlists WHERE symbol IS NOT NULL
+), held AS (
+    SELECT * FROM pairs p JOIN adjusted USING (symbol) WHERE status = 'current' AND EXISTS (
+        FROM watchlists w WHERE w.list_id = p.list_id AND w.symbol = p.symbol AND {IN_PERIOD}
+    )
+), compared AS (
+    SELECT list_id, symbol, {COVERAGE}, {_MEASURES}
+    FROM {steps("held", "list_id, symbol")} GROUP BY ALL
+)
+SELECT list_id, symbol,
+       CASE WHEN "rows" > 0 THEN 'loaded'
+            WHEN symbol NOT IN (SELECT ticker FROM frames) THEN 'no_download'
+            WHEN symbol NOT IN (SELECT ticker FROM frames WHERE defect IS NULL) THEN 'unusable'
+            ELSE 'outside_period' END AS status,
+       coalesce("rows", 0) AS "rows", compared.* EXCLUDE (list_id, symbol, "rows")
+FROM pairs LEFT JOIN compared USING (list_id, symbol)"""
+
+
+def _on_bars(table: str, statement: str) -> str:
+    """A statement that reads ``table`` in place of the stored bars."""
+    return statement.replace("stock_bars", table)
+
+
+UPDATES_TO_CHARTS = f"""
+WITH backfilled AS ({upkeep_sql.BACKFILL_SYMBOL_RANGES}),
+merged AS ({_on_bars("backfilled", upkeep_sql.MERGE_BAR_UPDATES)}),
+updated AS MATERIALIZED ({_on_bars("merged", upkeep_sql.DEDUPE_BARS)})
+SELECT request_id, date, price.close_price, volume, ma_20, ma_50, daily_return_pct, vol_20d, rsi_14,
+       avg_vol_30d, ratio, spike
+FROM ({_on_bars("updated", PRICE_VIEW)}) price
+LEFT JOIN ({_on_bars("updated", VOLATILITY_VIEW)}) USING (request_id, date)
+LEFT JOIN ({_on_bars("updated", RSI_VIEW)}) USING (request_id, date)
+LEFT JOIN ({_on_bars("updated", VOLUME_VIEW)}) USING (request_id, date)"""
+
 
 def _section(name: str, table: str, *measures: str) -> str:
     return f"""

@@ -6,7 +6,7 @@ from barwright.operators import cleaning
 from barwright.schemas import BAR_COLUMNS
 from barwright.session import new_work_folder
 from barwright.sources.inputs import read_input
-from barwright.sources.tables import Table
+from barwright.sources.tables import BY_SYMBOL, Table
 
 BAR_TABLE_SETTING = "spark.barwright.bars"
 
@@ -41,3 +41,11 @@ def full_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """The folder that the caller chose, or else a new one."""
     return str(work_dir) if work_dir else new_work_folder(spark)
+
+
+def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Table:
+    """The changeable bar table in ``folder``, which starts as a copy of the stored one."""
+    table = Table(spark, f"{folder}/bars", BY_SYMBOL)
+    if not table.exists():
+        table.replace(stored_bars(spark, data_dir))
+    return table

@@ -21,7 +21,7 @@ def _cell(title: str) -> str:
     return f"nullif(quote.cells[list_position(titles, '{title}')], 'NaN'::DOUBLE)"
 
 
-_QUOTES = f"""{_FRAMES}, quoted AS (
+QUOTES = f"""{_FRAMES}, quoted AS (
     SELECT frame_id, status, ticker AS symbol, quote.date AS date, {_cell("open")} AS open_price,
            {_cell("high")} AS high_price, {_cell("low")} AS low_price,
            {_cell("close")} AS close_price, {_cell("volume")}::BIGINT AS volume,
@@ -45,7 +45,7 @@ SELECT frame_id, ticker, status, len(quotes) AS "rows",
 FROM frames"""
 
 VENDOR_RESTATEMENTS = f"""
-WITH {_QUOTES}, compared AS (
+WITH {QUOTES}, compared AS (
     SELECT *,
            max(close_price) FILTER (status = 'current') OVER (PARTITION BY symbol, date) AS newest,
            abs(newest / close_price - 1) AS change
@@ -56,12 +56,12 @@ SELECT frame_id, symbol AS ticker, count(*) AS shared_rows,
        max(date) FILTER (change > 1e-4) AS last_restated, 100 * max(change) AS max_change_pct
 FROM compared WHERE status = 'superseded' AND newest IS NOT NULL GROUP BY ALL"""
 
-NORMALIZE_BARS = f"WITH {_QUOTES} SELECT {COLUMNS}, frame_id FROM quoted"
+NORMALIZE_BARS = f"WITH {QUOTES} SELECT {COLUMNS}, frame_id FROM quoted"
 
-ADJUST_PRICES = f"WITH {_QUOTES} SELECT {COLUMNS}, frame_id FROM adjusted"
+ADJUST_PRICES = f"WITH {QUOTES} SELECT {COLUMNS}, frame_id FROM adjusted"
 
 LAND_VENDOR_DOWNLOADS = f"""
-WITH {_QUOTES} SELECT {COLUMNS} FROM adjusted
+WITH {QUOTES} SELECT {COLUMNS} FROM adjusted
 WHERE status = 'current' AND year(date) BETWEEN 2020 AND 2024"""
 
 _LAST_ROW = f"{BY_PLACE} QUALIFY place = max(place) OVER (PARTITION BY symbol)"

@@ -2,22 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import cleaning, revisions, sessions
+from barwright.operators import cleaning, revisions, sessions, spelling
 from barwright.operators.indicators import rounded_averages
 from barwright.plans import loading, upkeep
-from barwright.queries.inputs import closing_bars, stored_bars, work_folder
+from barwright.queries.inputs import closing_bars, stored_bars, work_folder, working_copy
 from barwright.sources.inputs import read_input
 from barwright.sources.tables import BY_SYMBOL, Table, publish
 
 
-def _working_copy(spark: SparkSession, data_dir: str, folder: str) -> Table:
-    """The changeable bar table in ``folder``, which starts as a copy of the stored one."""
-    table = Table(spark, f"{folder}/bars", BY_SYMBOL)
-    if not table.exists():
-        table.replace(stored_bars(spark, data_dir))
-    return table
-
-
 def validate_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Separate clean rows from those that break a rule, and list every breach."""
     return upkeep.validate_bars(
@@ -66,7 +58,7 @@ def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_bar_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge new bars, corrections and deletions into a copy of the bar table."""
-    table = _working_copy(spark, data_dir, work_folder(spark, work_dir))
+    table = working_copy(spark, data_dir, work_folder(spark, work_dir))
     return upkeep.merge_bar_updates(table, read_input(spark, data_dir, "bar_updates"))
 
 
@@ -76,12 +68,32 @@ def backfill_symbol_ranges(
     """Replace each symbol's downloaded-again stretch in a copy of the bar table."""
     folder = work_folder(spark, work_dir)
     return loading.backfill_symbol_ranges(
-        _working_copy(spark, data_dir, folder),
+        working_copy(spark, data_dir, folder),
         read_input(spark, data_dir, "landing_files"),
         f"{folder}/quarantine",
     )
 
 
+def compact_bar_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rows_per_file: int = 100_000
+) -> DataFrame:
+    """Rewrite a copy of the bar table as well-filled files in symbol and date order."""
+    folder = work_folder(spark, work_dir)
+    table = working_copy(spark, data_dir, folder)
+    return upkeep.compact_bar_table(table, f"{folder}/bar_files", int(rows_per_file))
+
+
+def resolve_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed symbol that each mistyped ticker in bars, downloads and watchlists means."""
+    frames = read_input(spark, data_dir, "vendor_frames")
+    sources = {
+        "stock_bars": stored_bars(spark, data_dir),
+        "vendor_frames": frames.withColumnRenamed("ticker", "symbol"),
+        "watchlists": read_input(spark, data_dir, "watchlists"),
+    }
+    return spelling.resolve_symbols(sources, read_input(spark, data_dir, "listings"))
+
+
 def bar_revision_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

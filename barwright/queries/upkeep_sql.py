@@ -101,6 +101,31 @@ UNION ALL
 SELECT 'stored', {COLUMNS} FROM stock_bars b
 ANTI JOIN spans s ON b.symbol = s.symbol AND date BETWEEN earliest AND latest"""
 
+_FOLDED = """
+translate(trim(symbol, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+
+RESOLVE_SYMBOLS = f"""
+WITH typed AS (
+    SELECT 'stock_bars' AS source, symbol FROM stock_bars
+    UNION ALL SELECT 'vendor_frames', ticker FROM vendor_frames
+    UNION ALL SELECT 'watchlists', symbol FROM watchlists
+), unlisted AS (
+    SELECT source, symbol, {_FOLDED} AS a, count(*) AS "rows"
+    FROM typed ANTI JOIN listings USING (symbol) WHERE symbol IS NOT NULL GROUP BY ALL
+), matches AS (
+    SELECT source, symbol, listed, (a <> b)::INTEGER AS distance
+    FROM unlisted, (SELECT symbol AS listed, {_FOLDED} AS b FROM listings)
+    WHERE list_bool_or([
+        left(a, i) = left(b, i)
+        AND (a[i + 2:] = b[i + 2:] OR a[i + 1:] = b[i + 2:] OR a[i + 2:] = b[i + 1:])
+        FOR i IN range(length(a) + 1)
+    ])
+    QUALIFY distance = min(distance) OVER (PARTITION BY source, symbol)
+)
+SELECT source, symbol, "rows", distance, count(listed) AS candidates,
+       if(count(listed) = 1, min(listed), NULL) AS listed_symbol
+FROM unlisted LEFT JOIN matches USING (source, symbol) GROUP BY ALL"""
+
 _BY_VERSION = "WINDOW series AS (PARTITION BY symbol, date ORDER BY published_at, update_id)"
 
 BAR_REVISION_HISTORY = f"""

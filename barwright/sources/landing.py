@@ -23,6 +23,15 @@ _FIELD_SHAPES = {
 _LINE_SHAPE = r"\A" + ",".join(f"(?:{_FIELD_SHAPES[name]})?" for name in BAR_COLUMNS) + r"\z"
 
 
+def unquoted(symbol: Column) -> Column:
+    """A symbol in a form that needs no quotes, which landing lines do not have.
+
+    Ordinary symbols stay as they are. Any other becomes a tilde and its percent-encoding.
+    """
+    needs_quotes = symbol.rlike(r'[,"\x00-\x1f]|\A(?:[~#]|\z)')
+    return F.when(needs_quotes, F.concat(F.lit("~"), F.url_encode(symbol))).otherwise(symbol)
+
+
 def is_ticker_file() -> Column:
     """Whether a file is a CSV and not some combined copy. Case matters."""
     name = F.col("file_name")

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.session import shuffle_partitions
 from barwright.sources.commits import CommitLog
 
 MAX_FOLDERS = 8
-_PART, _VERSION, _IS_MARK = "part", "_version", "_is_mark"
+_PART, _VERSION, _IS_MARK, _TIE = "part", "_version", "_is_mark", "_tie"
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,28 @@ class Table:
             rows = rows.unionByName(marks.agg(F.max(_VERSION).alias(_VERSION)), True)
         self._write(rows, state | {"parts": kept}, state["label"], has_marks)
 
+    def cluster(self, rows_per_file: int) -> None:
+        """Rewrite all rows in the layout's order from file to file, with nulls last.
+
+        Each task takes a range of about two files or more and fills all but its last one. A table
+        that has not changed since it was clustered with the same limit is left alone.
+        """
+        if rows_per_file < 1 or not self.layout.order:
+            raise ValueError("Clustering needs an order and room for a row in each file")
+        rows, state = self.read(), self.log.latest()
+        clustering = [*self.layout.order, rows_per_file]
+        if state.get("clustering") == clustering:
+            return
+        order, folder = [*map(F.asc_nulls_last, self.layout.order)], self.log.new_folder()
+        tasks = min(rows.count() // (2 * rows_per_file) + 1, shuffle_partitions(self.spark))
+        # The input partition breaks ties, so that a flood of one key can span several tasks.
+        tied = rows.withColumn(_TIE, F.spark_partition_id())
+        dealt = tied.repartitionByRange(tasks, *order, _TIE).drop(_TIE).sortWithinPartitions(*order)
+        dealt.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.log.path}/{folder}")
+        parts = {"all": [{"name": folder, "bytes": self.log.size(folder), "has_marks": False}]}
+        clustered = {"partition": None, "parts": parts, "clustering": clustering}
+        self.log.commit(state["label"], **self._blank(rows.schema) | clustered)
+
     def obsolete_folders(self) -> list[str]:
         """Folders that the current rows do not use, for a retention job to remove between runs."""
         parts = (self.log.latest() or {"parts": {}})["parts"]
@@ -180,7 +203,7 @@ class Table:
         for name in self.log.subfolders(folder) if partitioned else [folder]:
             entry = {"name": name, "bytes": self.log.size(name), "has_marks": has_marks}
             parts.setdefault(name.partition("=")[2] or "all", []).append(entry)
-        self.log.commit(**state | {"label": label, "parts": parts})
+        self.log.commit(**state | {"label": label, "parts": parts, "clustering": None})
 
 
 def publish(rows: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:

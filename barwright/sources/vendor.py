@@ -22,9 +22,14 @@ def _defect() -> Column:
     return F.when(F.size("quotes.date") == 0, "empty").when(F.size(absent) > 0, "missing_columns")
 
 
+def is_usable() -> Column:
+    """Whether a frame has quotes and all required columns."""
+    return _defect().isNull()
+
+
 def usable_frames(frames: DataFrame) -> DataFrame:
-    """The frames that have quotes and all required columns."""
-    return frames.where(_defect().isNull())
+    """The frames that can be turned into bars."""
+    return frames.where(is_usable())
 
 
 def _current_ids(frames: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def adjusted_bars(frames: DataFrame) -> DataFrame:
     return adjust_prices(bars, where=F.col("has_adj_close")).drop("has_adj_close")
 
 
-def current_bars(frames: DataFrame, start: Day | None, end: Day | None) -> DataFrame:
+def current_bars(frames: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """The adjusted bars of each ticker's latest usable download, within the period."""
     current = frames.join(_current_ids(frames), "frame_id", "left_semi")
     return adjusted_bars(current).where(in_period(start, end)).drop("frame_id")

@@ -5,12 +5,16 @@ times its size. Here a task sums what it has, sorts it by shard and packs each s
 binary value of a few bytes per record. Spark moves the blocks, and one task sums each shard. Shards
 follow the hash of the whole key and a block holds a key once, so frequent keys make no shard
 larger.
+
+The shards grow in number with the corpus, and a block for each would shrink to a single record. So
+a task packs a bounded number of blocks, each for a range of shards, and relays split those further.
 """
 
 import io
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,6 +28,7 @@ from barwright.llm.batches import as_list, slices
 
 BLOCKS = "shard int, block binary"
 _PENDING_RECORDS = 2 << 20
+_RELAY_BYTES = 4 << 20
 
 
 @dataclass
@@ -40,13 +45,16 @@ class Counts:
         """One record per key, in the order of the keys' hashes."""
         return self._merged(np.argsort(hash_rows(*self.keys)))[0]
 
-    def to_blocks(self, shards: int) -> pa.RecordBatch:
-        """One row of ``BLOCKS`` per shard. Sorting by the first key column makes it compress."""
+    def to_blocks(self, shards: int, span: int) -> pa.RecordBatch:
+        """One row of ``BLOCKS`` per range of ``span`` shards, under the first of them.
+
+        Sorting by the first key column makes a block compress.
+        """
         hashes = hash_rows(*self.keys)
-        shard = hashes % shards
+        part = hashes % shards // span
         leading = np.minimum(self.keys[0].astype(np.uint64), (1 << 20) - 1)
-        merged, origins = self._merged(np.argsort(shard << 44 | leading << 24 | hashes >> 40))
-        offsets = run_offsets(shard := shard[origins])
+        merged, origins = self._merged(np.argsort(part << 44 | leading << 24 | hashes >> 40))
+        offsets = run_offsets(shard := part[origins] * span)
         blocks = pa.array(_pack([*merged.keys, *merged.sums], offsets), pa.binary())
         return pa.record_batch({"shard": shard[offsets[:-1]].astype(np.int32), "block": blocks})
 
@@ -58,9 +66,27 @@ class Counts:
         return Counts([column[starts] for column in keys], sums), order[starts]
 
 
+class Route:
+    """The fewest hops to ``shards`` in which no task splits its records over ``fan_out`` ways.
+
+    ``spans`` says for how many consecutive shards a block is meant in each hop, down to one.
+    """
+
+    def __init__(self, shards: int, fan_out: int):
+        if fan_out < 2:
+            raise ValueError("A hop must split its records at least two ways")
+        hops = next(n for n in count(1) if fan_out**n >= shards)
+        ways = next(n for n in count(1) if n**hops >= shards)
+        self.shards, self.spans = shards, [ways**n for n in reversed(range(hops))]
+
+    def pack(self, records: Counts) -> pa.RecordBatch:
+        """The blocks with which the records set out."""
+        return records.to_blocks(self.shards, self.spans[0])
+
+
 def sum_by_shard(
     blocks: DataFrame,
-    shards: int,
+    route: Route,
     columns: tuple[int, int],
     finish: Callable[[int, Counts], Iterable[pa.RecordBatch]],
 ) -> DataFrame:
@@ -78,11 +104,30 @@ def sum_by_shard(
         for shard, own in groupby(rows, itemgetter(0)):
             yield from finish(shard, _sum_blocks((block for _, block in own if block), *columns))
 
-    every_shard = blocks.sparkSession.range(shards, numPartitions=1).select(
+    every_shard = blocks.sparkSession.range(route.shards, numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None).cast("binary")
     )
-    dealt = blocks.union(every_shard).repartitionById(shards, "shard")
-    return dealt.mapInArrow(add_up, BLOCKS)
+    addressed = _relayed(blocks, route, columns).union(every_shard)
+    return addressed.repartitionById(route.shards, "shard").mapInArrow(add_up, BLOCKS)
+
+
+def _relayed(blocks: DataFrame, route: Route, columns: tuple[int, int]) -> DataFrame:
+    """Sum and split blocks until each is meant for one shard, with a relay task per shard.
+
+    A record's relay follows from its key and its sender's partition, never from the order of rows,
+    so a task that is run again sends every record the same way.
+    """
+
+    def split(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "block", limit=_RELAY_BYTES):
+            yield _sum_blocks(as_list(batch["block"]), *columns).to_blocks(route.shards, span)
+
+    for span, next_span in pairwise(route.spans):
+        relays = F.least(F.lit(span), route.shards - F.col("shard"))
+        spread = blocks.withColumn("shard", F.col("shard") + F.spark_partition_id() % relays)
+        dealt = spread.repartitionById(route.shards, "shard")
+        blocks = dealt.mapInArrow(partial(split, next_span), BLOCKS)
+    return blocks
 
 
 def _sum_blocks(blocks: Iterable[bytes], keys: int, sums: int) -> Counts:
@@ -124,9 +169,9 @@ def _pack(columns: list[np.ndarray], offsets: np.ndarray) -> list[bytes]:
     return blocks
 
 
-def _unpack(block: bytes, count: int, decompressor: zstandard.ZstdDecompressor) -> list[np.ndarray]:
-    rows, widths = int.from_bytes(block[:4], "little"), block[4 : 4 + count]
-    planes = np.frombuffer(decompressor.decompress(block[4 + count :]), np.uint8).reshape(-1, rows)
+def _unpack(block: bytes, size: int, decompressor: zstandard.ZstdDecompressor) -> list[np.ndarray]:
+    rows, widths = int.from_bytes(block[:4], "little"), block[4 : 4 + size]
+    planes = np.frombuffer(decompressor.decompress(block[4 + size :]), np.uint8).reshape(-1, rows)
     columns, remaining = [], iter(planes)
     for width in widths:
         column = np.zeros(rows, np.min_scalar_type((1 << 8 * width) - 1))

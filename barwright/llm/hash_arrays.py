@@ -22,6 +22,8 @@ from pyspark import SparkFiles
 from barwright.llm.arrays import hash_rows, narrow, offsets_of, run_offsets
 from barwright.sources.paths import arrow_path, published_file
 
+# By default Linux allows a process 65,530 memory maps, those of its libraries and heap included.
+MAX_MAPPED = 48_000
 _ALIGNMENT = 64
 
 
@@ -68,12 +70,14 @@ class HashArrays:
     """The table in ``folder``, in which a key belongs to shard ``key % shards``.
 
     A folder on a mounted file system is mapped in place. From any other store, a shard is fetched
-    once per executor, when it is first needed.
+    once per executor, when it is first needed. At most ``max_mapped`` shards are mapped at a time.
+    Lookups pass through the shards in order, so the one mapped last is the best to give way.
     """
 
     folder: str
     shards: int
     width: int
+    max_mapped: int = MAX_MAPPED
     _mapped: dict[int, Shard] = field(default_factory=dict, repr=False, compare=False)
 
     def write(self, number: int, shard: Shard) -> None:
@@ -86,6 +90,8 @@ class HashArrays:
     def shard(self, number: int) -> Shard:
         """One shard, as views of its memory-mapped file."""
         if number not in self._mapped:
+            if len(self._mapped) >= self.max_mapped:
+                self._mapped.popitem()
             with pa.memory_map(_local_file(self._path(number))) as file:
                 self._mapped[number] = Shard(*_views(file.read_buffer()))
         return self._mapped[number]

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import hash_rows, narrow, offsets_of, ranges
 from barwright.llm.batches import annotate, as_list, slices, utf8
-from barwright.llm.count_shuffle import BLOCKS, Counts, sum_by_shard
-from barwright.llm.hash_arrays import HashArrays, Shard
+from barwright.llm.count_shuffle import BLOCKS, Counts, Route, sum_by_shard
+from barwright.llm.hash_arrays import MAX_MAPPED, HashArrays, Shard
 from barwright.llm.words import Words
 from barwright.session import new_work_folder, staged
 from barwright.sources.paths import exists, qualified
@@ -53,9 +53,10 @@ class LanguageModel:
     discounts: list[list[float]] = field(default_factory=list)
 
     def __post_init__(self):
-        self._vocabulary = HashArrays(f"{self.path}/vocabulary", self.shards, width=2)
+        table = partial(HashArrays, shards=self.shards, max_mapped=MAX_MAPPED // (self.order + 1))
+        self._vocabulary = table(f"{self.path}/vocabulary", width=2)
         self._grams = {
-            n: HashArrays(f"{self.path}/order-{n}", self.shards, 1 if n == self.order else 5)
+            n: table(f"{self.path}/order-{n}", width=1 if n == self.order else 5)
             for n in range(1, self.order + 1)
         }
 
@@ -111,10 +112,12 @@ class LanguageModel:
         sequence[targets] = numbers[kinds]
         return sequence, targets, sizes, frequencies[kinds]
 
-    def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _count_words(
+        self, route: Route, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", limit=_SLICE_BYTES):
             words, kinds, _ = _tokens(batch["text"])
-            yield Counts([words], [np.bincount(kinds)]).to_blocks(self.shards)
+            yield route.pack(Counts([words], [np.bincount(kinds)]))
 
     def _store_words(self, shard: int, words: Counts) -> list:
         """Number the words by rank within their shard, so that frequent ones get small numbers."""
@@ -126,13 +129,17 @@ class LanguageModel:
         self._vocabulary.write(shard, stored)
         return []
 
-    def _count_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _count_grams(
+        self, route: Route, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", limit=_SLICE_BYTES):
             sequence, targets, _, _ = self._number_tokens(batch["text"])
             grams = [sequence[targets - back] for back in reversed(range(self.order))]
-            yield Counts(grams, [np.ones(len(targets), np.uint8)]).to_blocks(self.shards)
+            yield route.pack(Counts(grams, [np.ones(len(targets), np.uint8)]))
 
-    def _store_grams(self, n: int, shard: int, grams: Counts) -> Iterator[pa.RecordBatch]:
+    def _store_grams(
+        self, route: Route, n: int, shard: int, grams: Counts
+    ) -> Iterator[pa.RecordBatch]:
         """Store a shard, and credit each n-gram to its last and to its first ``n - 1`` tokens."""
         self._grams[n].write(shard, Shard.of(hash_rows(*grams.keys), grams.sums, np.uint32))
         if n > 1:
@@ -141,8 +148,8 @@ class LanguageModel:
                 flags.view(np.uint8)
                 for flags in (counts > 0, counts == 1, counts == 2, counts > 2, counts < 0)
             )
-            yield Counts(grams.keys[1:], [seen, *[zero] * 4]).to_blocks(self.shards)
-            yield Counts(grams.keys[:-1], [zero, counts, once, twice, more]).to_blocks(self.shards)
+            yield route.pack(Counts(grams.keys[1:], [seen, *[zero] * 4]))
+            yield route.pack(Counts(grams.keys[:-1], [zero, counts, once, twice, more]))
 
     def _summarise(self, spark: SparkSession) -> None:
         """Take the totals and the discounts from how often each count occurs in each table."""
@@ -172,13 +179,19 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, path: str | None = None, shard_bytes: int = 8 << 20
+    docs: DataFrame,
+    order: int = 3,
+    path: str | None = None,
+    shard_bytes: int = 8 << 20,
+    fan_out: int = 4096,
 ) -> LanguageModel:
     """Count every n-gram of every whole ``text`` and store the model in the new folder ``path``.
 
-    There is one shard, and one task in each step, for every ``shard_bytes`` of text. Null texts are
-    empty, repeated rows count each time, other columns are ignored, and an empty table gives a
-    model that knows no token.
+    There is one shard, and one task in each step, for every ``shard_bytes`` of text. Counts take
+    one shuffle for every factor of ``fan_out`` in the number of shards, with the same result.
+
+    Null texts are empty, repeated rows count each time, other columns are ignored, and an empty
+    table gives a model that knows no token.
     """
     spark = docs.sparkSession
     path = qualified(spark, path or new_work_folder(spark))
@@ -187,13 +200,14 @@ def train_language_model(
     texts = docs.select(utf8().alias("text"))
     size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     model = LanguageModel(path, order, shards=size // shard_bytes + 1)
+    route = Route(model.shards, fan_out)
 
-    words = texts.mapInArrow(model._count_words, BLOCKS)
-    staged(sum_by_shard(words, model.shards, (1, 1), model._store_words))
-    grams = texts.mapInArrow(model._count_grams, BLOCKS)
+    words = texts.mapInArrow(partial(model._count_words, route), BLOCKS)
+    staged(sum_by_shard(words, route, (1, 1), model._store_words))
+    grams = texts.mapInArrow(partial(model._count_grams, route), BLOCKS)
     for n in range(order, 0, -1):
         columns = n, model._grams[n].width
-        grams = sum_by_shard(grams, model.shards, columns, partial(model._store_grams, n))
+        grams = sum_by_shard(grams, route, columns, partial(model._store_grams, route, n))
     staged(grams)
 
     model._summarise(spark)

@@ -1,11 +1,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from barwright.llm.arrays import hash_rows
+from barwright.llm.count_shuffle import Counts, Route
 from barwright.llm.hash_arrays import HashArrays, Shard
 from barwright.llm.language_model import LanguageModel, train_language_model
 from tests.llm import corpora
@@ -77,6 +79,20 @@ def test_scores_equal_those_of_the_textbook_model(strained_spark, order):
     )
 
 
+def test_relayed_counts_give_the_same_model(spark, model):
+    docs = documents(spark, TRAINING)
+    relayed = train_language_model(docs, shard_bytes=6000, fan_out=2)
+    assert Route(relayed.shards, 2).spans == [4, 2, 1] and relayed.shards < 8
+    assert (relayed.tokens, relayed.discounts) == (model.tokens, model.discounts)
+    assert by_id(relayed.score(docs)) == by_id(model.score(docs))
+
+
+@pytest.mark.parametrize(("shards", "hops"), [(1, 1), (100, 1), (101, 2), (12_000_000, 4)])
+def test_a_task_packs_a_bounded_number_of_blocks(shards, hops):
+    route, records = Route(shards, fan_out=100), Counts([np.arange(50_000)], [np.ones(50_000, int)])
+    assert len(route.spans) == hops and len(route.pack(records)) <= 100
+
+
 @pytest.mark.parametrize("context", [(START, START), ("the", "same"), ("never", "seen")])
 def test_the_textbook_model_is_a_distribution(context):
     textbook = TextbookModel(TRAINING, 3)
@@ -133,3 +149,15 @@ def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, size):
         table.write(number, Shard.of(keys[own], list(rows[own].T), np.uint32))
     assert np.array_equal(table.lookup(keys[::-1]), rows[::-1])
     assert not table.lookup(hash_rows(np.arange(size, size + 10_000))).any()
+
+
+@pytest.mark.skipif(not Path("/proc/self/maps").exists(), reason="needs Linux's list of maps")
+def test_a_table_of_many_shards_holds_few_memory_maps(tmp_path):
+    keys = np.sort(hash_rows(np.arange(2000)))
+    table, values = HashArrays(f"file:{tmp_path}", 40, width=1, max_mapped=5), np.arange(1, 2001)
+    for number in range(40):
+        own = keys % 40 == number
+        table.write(number, Shard.of(keys[own], [values[own]], np.uint32))
+    for _ in range(2):
+        assert np.array_equal(table.lookup(keys)[:, 0], values)
+        assert Path("/proc/self/maps").read_text().count(str(tmp_path)) == 5

@@ -44,8 +44,10 @@ def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each superseded download the vendor has restated since."""
-    return vendor.vendor_restatements(read_input(spark, data_dir, "vendor_frames"))
+    """How much of each superseded download the vendor has restated since, refetches included."""
+    frames = read_input(spark, data_dir, "vendor_frames")
+    refetches = read_input(spark, data_dir, "vendor_refetches")
+    return vendor.vendor_restatements(frames.unionByName(refetches))
 
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from barwright.queries.features_sql import AVERAGES, BY_PLACE, VOLATILITY, steps
 from barwright.queries.inputs_sql import COLUMNS, COVERAGE, RSI, rounded
 
-_FRAMES = """
+
+def _frames(downloads: str) -> str:
+    return f"""
 named AS (
     SELECT *, [replace(lower(levels[1]), ' ', '_') FOR levels IN header] AS titles,
            CASE WHEN len(quotes) = 0 THEN 'empty'
                 WHEN NOT list_has_all(titles, ['open', 'high', 'low', 'close', 'volume'])
                 THEN 'missing_columns' END AS defect
-    FROM vendor_frames
+    FROM {downloads}
 ), frames AS (
     SELECT *, coalesce(defect, if(row_number() OVER newest = 1, 'current', 'superseded')) AS status
     FROM named
@@ -21,13 +23,17 @@ def _cell(title: str) -> str:
     return f"nullif(quote.cells[list_position(titles, '{title}')], 'NaN'::DOUBLE)"
 
 
-QUOTES = f"""{_FRAMES}, quoted AS (
+def _quotes(downloads: str) -> str:
+    return f"""{_frames(downloads)}, quoted AS (
     SELECT frame_id, status, ticker AS symbol, quote.date AS date, {_cell("open")} AS open_price,
            {_cell("high")} AS high_price, {_cell("low")} AS low_price,
            {_cell("close")} AS close_price, {_cell("volume")}::BIGINT AS volume,
            {_cell("adj_close")} AS adj_close, list_contains(titles, 'adj_close') AS is_raw,
-           if(is_raw, adj_close / nullif(close_price, 0), 1) AS factor
-    FROM (SELECT *, unnest(quotes) AS quote FROM frames WHERE defect IS NULL)
+           if(is_raw, adj_close / nullif(close_price, 0), 1) AS factor, quote_place
+    FROM (
+        SELECT *, unnest(quotes) AS quote, generate_subscripts(quotes, 1) AS quote_place
+        FROM frames WHERE defect IS NULL
+    )
 ), adjusted AS (
     SELECT * REPLACE (
         open_price * factor AS open_price, high_price * factor AS high_price,
@@ -35,8 +41,11 @@ QUOTES = f"""{_FRAMES}, quoted AS (
     ) FROM quoted
 )"""
 
+
+QUOTES = _quotes("vendor_frames")
+
 DOWNLOAD_AUDIT = f"""
-WITH {_FRAMES}
+WITH {_frames("vendor_frames")}
 SELECT frame_id, ticker, status, len(quotes) AS "rows",
        len([q FOR q IN quotes
             IF q.date IS NULL OR len([c FOR c IN q.cells IF c IS NULL OR isnan(c)]) > 0]
@@ -44,12 +53,17 @@ SELECT frame_id, ticker, status, len(quotes) AS "rows",
        list_min([q.date FOR q IN quotes]) AS earliest, list_max([q.date FOR q IN quotes]) AS latest
 FROM frames"""
 
+_ALL_DOWNLOADS = "(SELECT * FROM vendor_frames UNION ALL BY NAME SELECT * FROM vendor_refetches)"
+
 VENDOR_RESTATEMENTS = f"""
-WITH {QUOTES}, compared AS (
+WITH {_quotes(_ALL_DOWNLOADS)}, closes AS (
+    SELECT frame_id, status, symbol, date, arg_max(close_price, quote_place) AS close_price
+    FROM adjusted WHERE close_price > 0 AND date IS NOT NULL GROUP BY ALL
+), compared AS (
     SELECT *,
            max(close_price) FILTER (status = 'current') OVER (PARTITION BY symbol, date) AS newest,
            abs(newest / close_price - 1) AS change
-    FROM adjusted WHERE close_price > 0 AND date IS NOT NULL
+    FROM closes
 )
 SELECT frame_id, symbol AS ticker, count(*) AS shared_rows,
        count(*) FILTER (change > 1e-4) AS restated_rows,

@@ -40,6 +40,14 @@ ALERT_SCHEMA = _struct(
     avg_vol_30d=DoubleType(),
 )
 
+_DOWNLOAD_SCHEMA = _struct(
+    frame_id=LongType(),
+    ticker=StringType(),
+    fetched_at=TimestampNTZType(),
+    header=ArrayType(ArrayType(StringType())),
+    quotes=ArrayType(_struct(date=DateType(), cells=ArrayType(DoubleType()))),
+)
+
 TABLE_SCHEMAS = {
     "stock_bars": BAR_SCHEMA,
     "trades": _struct(
@@ -54,13 +62,8 @@ TABLE_SCHEMAS = {
     "bar_updates": _struct(
         update_id=LongType(), published_at=TimestampNTZType(), kind=StringType(), **_BAR_TYPES
     ),
-    "vendor_frames": _struct(
-        frame_id=LongType(),
-        ticker=StringType(),
-        fetched_at=TimestampNTZType(),
-        header=ArrayType(ArrayType(StringType())),
-        quotes=ArrayType(_struct(date=DateType(), cells=ArrayType(DoubleType()))),
-    ),
+    "vendor_frames": _DOWNLOAD_SCHEMA,
+    "vendor_refetches": _DOWNLOAD_SCHEMA,
     "landing_files": _struct(
         folder=StringType(),
         file_name=StringType(),

@@ -1,5 +1,7 @@
 """Vendor downloads: one row per response, with a header of its own and an array of quotes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def _current_ids(frames: DataFrame) -> DataFrame:
     return usable_frames(frames).groupBy("ticker").agg(latest).select("frame_id")
 
 
-def vendor_quotes(frames: DataFrame) -> DataFrame:
+def vendor_quotes(frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per quote under the vendor's column names, whatever their order in each frame."""
     wanted = [*REQUIRED_COLUMNS, "adj_close"]
     places = frames.withColumn("names", _column_names()).select(
@@ -51,14 +53,19 @@ def vendor_quotes(frames: DataFrame) -> DataFrame:
         "frame_id",
         "symbol",
         "date",
+        *keep,
         (F.col("adj_close") >= 0).alias("has_adj_close"),
         *(F.get("cells", F.col(name)).alias(name) for name in wanted),
     )
 
 
-def adjusted_bars(frames: DataFrame) -> DataFrame:
-    """The quotes as standard bars with their ``frame_id``, adjusted unless they already are."""
-    bars = normalize_bars(vendor_quotes(frames), keep=["frame_id", "adj_close", "has_adj_close"])
+def adjusted_bars(frames: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The quotes as standard bars with their ``frame_id``, adjusted unless they already are.
+
+    ``keep`` names further fields of a quote to pass through.
+    """
+    kept = ["frame_id", *keep, "adj_close", "has_adj_close"]
+    bars = normalize_bars(vendor_quotes(frames, keep), keep=kept)
     return adjust_prices(bars, where=F.col("has_adj_close")).drop("has_adj_close")
 
 
@@ -98,18 +105,25 @@ def vendor_restatements(frames: DataFrame, tolerance: float = 1e-4) -> DataFrame
 
     Adjusted history is rescaled after every split and dividend, so results built on an older
     download may need rebuilding. A close counts as restated beyond the relative ``tolerance``.
-    Downloads that share no priced day with the current one are left out.
+    Downloads that share no priced day with the current one are left out. Where a download repeats a
+    day, its last priced quote counts, so that two equal downloads never differ.
     """
     current_ids = _current_ids(frames)
 
     def closes(how: str) -> DataFrame:
         chosen = usable_frames(frames).join(current_ids, "frame_id", how)
-        return adjusted_bars(chosen).where(F.col("close_price") > 0)
+        placed = F.transform("quotes", lambda quote, place: quote.withField("place", place))
+        return (
+            adjusted_bars(chosen.withColumn("quotes", placed), keep=["place"])
+            .where(F.col("close_price") > 0)
+            .groupBy("frame_id", *BAR_KEY)
+            .agg(F.max_by("close_price", "place").alias("close_price"))
+        )
 
-    current = closes("left_semi").groupBy(*BAR_KEY).agg(F.max("close_price").alias("current_close"))
+    current = closes("left_semi").select(*BAR_KEY, F.col("close_price").alias("current_close"))
     change = F.abs(F.col("current_close") / F.col("close_price") - 1)
     restated_on = F.when(change > tolerance, F.col("date"))
-    earlier = closes("left_anti").select("frame_id", *BAR_KEY, "close_price")
+    earlier = closes("left_anti")
     return (
         lookup(earlier, current, BAR_KEY, "inner")
         .groupBy("frame_id", F.col("symbol").alias("ticker"))

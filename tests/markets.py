@@ -177,6 +177,16 @@ class _UnrulyMarket:
             rows.append((frame_id, ticker, fetched, header, quotes + quotes[-1:]))
         return rows
 
+    def vendor_refetches(self) -> list[tuple]:
+        chance, rows = random.Random(0), []
+        for frame_id in range(100, 112):
+            names = chance.sample(["Open", "HIGH", "low", "Close", "Volume"], 5)
+            days = [None, *self.days[40:90], self.days[50]] if frame_id % 4 else []
+            quotes = [{"date": day, "cells": [float(chance.randrange(9))] * 5} for day in days]
+            ticker, fetched = chance.choice([HOT, "S01", "007"]), dt.datetime(2025, 4, 1)
+            rows.append((frame_id, ticker, fetched, [[name] for name in names], quotes))
+        return rows
+
     def _cell(self, name: str) -> float | None:
         usual = float(self.chance.randrange(10**10)) if name == "Volume" else self._price()
         return self.chance.choice([math.nan, None, 0.0, *[usual] * 40])

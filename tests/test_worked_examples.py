@@ -257,6 +257,31 @@ def test_job_gives_the_worked_result(check, name):
     check(name, *EXAMPLES[name])
 
 
+def test_a_refetch_restates_downloads_and_earlier_refetches(check):
+    tables = {
+        "vendor_frames": [download(1, [20.0, 22.0, 12.0])],
+        "vendor_refetches": [download(2, [20.0, 11.0]), download(3, [10.0, 11.0, 12.0])],
+    }
+    check("vendor_restatements", tables, [(1, "A", 3, 2, D[1], 50), (2, "A", 2, 1, D[0], 50)])
+
+
+def test_a_repeated_day_is_restated_only_if_its_last_quote_is(check):
+    def repeating(frame_id: int, early: list[float], final: list[float]) -> tuple:
+        *described, quotes = download(frame_id, final)
+        return *described, download(frame_id, early)[-1] + quotes
+
+    tables = {
+        "vendor_frames": [repeating(1, [9.0, 20.0], [10.0, 20.0])],
+        "vendor_refetches": [repeating(2, [11.0, 20.0], [10.0, 10.0])],
+    }
+    check("vendor_restatements", tables, [(1, "A", 2, 1, D[1], 50)])
+
+
+def test_the_sample_market_has_restated_closes(spark, sample_market):
+    restatements = JOBS["vendor_restatements"](spark, str(sample_market))
+    assert not restatements.where("restated_rows > 0").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("changes", "companies"),
     [

@@ -10,7 +10,22 @@ from typing import NamedTuple
 # From the most to the least restrictive for reuse.
 KINDS = ("non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain", "reserved")
 
-# Only sentences that hold one of these, in lower case, are normalised and matched.
+_GRANTING_VERBS = (
+    "licensed",
+    "released",
+    "distributed",
+    "published",
+    "available",
+    "provided",
+    "modify it",
+    "governed",
+    "covered",
+    "subject",
+)
+
+# Only sentences that hold one of these, in lower case, are normalised and matched. That loses no
+# match: every pattern of SENTENCES holds one, and so does the GRANT that must precede every name.
+# They are single words, because the text between words is not yet normalised.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -24,6 +39,7 @@ KEYWORDS = (
     "domain",
     "under",
     "terms",
+    *(verb.split()[0] for verb in _GRANTING_VERBS),
 )
 
 
@@ -36,8 +52,8 @@ class LicenseRule(NamedTuple):
 
 
 _GRANT = (
-    "(?:(?:licensed|released|distributed|published|available|provided|modify it|governed|covered"
-    "|subject)(?: \\w+){0,3}? (?:under|by|to the terms of)|license(?: identifier)?)"
+    f"(?:(?:{'|'.join(_GRANTING_VERBS)})"
+    "(?: \\w+){0,3}? (?:under|by|to the terms of)|license(?: identifier)?)"
 )
 
 # The name, kind and pattern of each licence that a sentence can grant by naming it.

@@ -1,5 +1,6 @@
 import pytest
 
+from barwright.llm import license_catalog
 from barwright.llm.licenses import scan_licenses
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -43,6 +44,13 @@ CASES = [
     ("Licensed under ISC or MIT. License: GPL v2.", ["ISC", "MIT", "GPL-2.0-only"], "copyleft"),
     ("RELEASED UNDER THE MIT LICENCE. " * 3, ["MIT"], "permissive"),
     (" ".join(prose(1, 200_000)) + " Released under the MIT License.", ["MIT"], "permissive"),
+    ("This page is covered by CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
+    (
+        "Content is governed by Creative Commons Attribution-NonCommercial 4.0.",
+        ["CC-BY-NC-4.0"],
+        "non_commercial",
+    ),
+    ("This code is covered by the GPL v3.", ["GPL-3.0-only"], "copyleft"),
     ("All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "reserved"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("The driving licence was renewed.", [], "unknown"),
@@ -67,6 +75,20 @@ def test_sentences_are_listed_in_order_and_other_columns_kept(scanned):
     assert corpora.keeps_clashing_columns(scanned)
 
 
+def test_the_keyword_filter_loses_no_match(spark, monkeypatch):
+    verbs = ["Licenced", "released", "distributed", "published", "available", "provided"]
+    verbs += ["modify\n * it", "GOVERNED", "covered", "subject"]
+    names = ["CC-BY 4.0", "CC0", "Creative Commons Zero", "GPLv3+", "ISC", "MPL 2.0", "new BSD"]
+    grants = [f"It is {verb} by {name}." for verb in verbs for name in names]
+    plain = [pattern for pattern in license_catalog.SENTENCES.values() if "(" not in pattern]
+    docs = documents(spark, [*grants, *plain, *(text for text, _, _ in CASES)])
+    filtered = corpora.by_id(scan_licenses(docs).drop("text"))
+    # Every text holds the empty keyword, which turns the filter off.
+    monkeypatch.setattr(license_catalog, "KEYWORDS", ("",))
+    assert filtered == corpora.by_id(scan_licenses(docs).drop("text"))
+    assert all(filtered[number].licenses for number in range(len(grants)))
+
+
 def test_the_scan_needs_no_python_and_no_shuffle(spark):
     empty = scan_licenses(documents(spark, []))
     assert empty.isEmpty()

@@ -1,9 +1,10 @@
 """Removing paragraphs and passages that an earlier document already holds.
 
-Paragraphs are lines. They are sketched and banded for high recall, colliding ones are verified by
-their exact Jaccard similarity, and each connected component stays only in its first document.
+Paragraphs are long lines, and consecutive short lines joined until they are as long. They are
+sketched and banded for high recall, colliding ones are verified by their exact Jaccard similarity,
+and each connected component stays only in its first document.
 
-A passage that was pasted into the middle of a line, or that runs over several short lines, leaves
+A passage that was pasted into the middle of a paragraph, or that is wrapped differently, may leave
 no similar paragraphs. So every run of ``min_words`` words is also taken as a sliding paragraph,
 with a sketch of one band: the smallest hash among its long shingles. Equal runs always collide, and
 neighbouring runs share their minimum, so only about one word in eighteen is shuffled. Colliding
@@ -12,6 +13,7 @@ runs are then compared whole, at an edit distance of zero.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeats out of ``text``, and add ``removed_words`` and ``removed_spans``.
 
-    A line of at least ``min_words`` words goes if a chain of lines, each with a similarity of
+    A paragraph is a line of at least ``min_words`` words, or consecutive shorter lines that have as
+    many together. It goes if a chain of paragraphs, each with a similarity of at least
     ``threshold`` to the next, leads to a document with a smaller ``doc_id``. So does any run of
     ``min_words`` words that such a document has too, apart from white space and the case of A-Z.
     The spans are half-open ranges of UTF-8 bytes in the original text.
@@ -70,12 +73,54 @@ def remove_repeated_passages(
 def _repeated_lines(
     texts: DataFrame, similarity: Jaccard, banding: Banding, min_words: int
 ) -> DataFrame:
-    """Per document, the numbers of the ``lines`` whose component starts in an earlier one."""
-    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.where(F.octet_length("text") >= 2 * min_words - 1)
-    grouped = group_similar(lines, similarity, banding, min_words).where("root is not null")
+    """Per document, the ``lines`` of the paragraphs whose component starts in an earlier one."""
+    schema = f"{texts.select(*DOCUMENT).schema.toDDL()}, start int, end int, text binary"
+    paragraphs = (
+        texts.withColumn("text", utf8())
+        .mapInArrow(partial(_paragraphs, min_words), schema)
+        .withColumn("text", F.col("text").cast("string"))
+    )
+    grouped = group_similar(paragraphs, similarity, banding, min_words).where("root is not null")
     later = _in_several_documents(staged(grouped), "root").where("doc_id > first")
-    return later.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
+    lines = F.sequence("start", F.col("end") - 1)
+    return later.groupBy(*DOCUMENT).agg(F.flatten(F.collect_set(lines)).alias("lines"))
+
+
+def _paragraphs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        found = [
+            (row, start, end, b"\n".join(lines[start:end]))
+            for row, lines in enumerate(text.split(b"\n") for text in as_list(batch["text"]))
+            for start, end in _paragraph_ranges(lines, size)
+        ]
+        if found:
+            rows, starts, ends, texts = zip(*found, strict=True)
+            yield (
+                batch.select(DOCUMENT)
+                .take(pa.array(rows))
+                .append_column("start", pa.array(starts, pa.int32()))
+                .append_column("end", pa.array(ends, pa.int32()))
+                .append_column("text", pa.array(texts, pa.binary()))
+            )
+
+
+def _paragraph_ranges(lines: list[bytes], size: int) -> Iterator[tuple[int, int]]:
+    """Half-open ranges of lines with ``size`` words or more: a long line, or several short ones.
+
+    Short lines that are left over join the short ones before them. Ranges never overlap, since a
+    chain of overlapping paragraphs would lead from a repeated passage into text that is new.
+    """
+    counts = enumerate(len(line.split(maxsplit=size)) for line in lines)
+    for _, stretch in groupby(counts, lambda line: line[1] >= size):
+        stretch = list(stretch)
+        bounds, words = [stretch[0][0]], 0
+        for number, count in stretch:
+            words += count
+            if words >= size:
+                bounds.append(number + 1)
+                words = 0
+        bounds[-1] = stretch[-1][0] + 1
+        yield from pairwise(bounds)
 
 
 def _repeated_runs(texts: DataFrame, size: int) -> DataFrame:

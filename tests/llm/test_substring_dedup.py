@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 
 from barwright.llm.substring_dedup import remove_repeated_passages
@@ -85,6 +87,27 @@ def test_first_holders_and_clean_or_odd_texts_are_untouched(cut):
     assert corpora.keeps_clashing_columns(cut.values())
 
 
+def wrapped(words: list[str], *breaks: int) -> list[list[str]]:
+    return [words[start:end] for start, end in pairwise([0, *breaks, len(words)])]
+
+
+def test_near_copies_over_short_lines_are_cut(spark):
+    # Made-up texts, edited so that no 50 words in a row are unchanged.
+    note, verse, own = prose(30, 96), prose(31, 150), [prose(32, 60), prose(33, 60), prose(34, 8)]
+    texts = [
+        lines(*wrapped(note, 25, 73, 75)),
+        lines(*wrapped(verse, *range(10, 150, 10))),
+        lines(*wrapped(edited(note, 30, 60), 25, 73, 75)),
+        lines(own[0], *wrapped(edited(note, 47), 20, 20, 60), *own[1:]),
+        lines(*wrapped(edited(verse[:100], 25, 70) + prose(35, 50), *range(10, 150, 10))),
+        lines(*wrapped(edited(note, 10, 40, 80), 25, 73, 75)),
+    ]
+    rows = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed_words for row in rows] == [0, 0, 96, 96, 100, 0]
+    rest = lines(*wrapped(prose(35, 50), 10, 20, 30, 40))
+    assert [row.text for row in rows] == [*texts[:2], "", lines(*own), rest, texts[5]]
+
+
 def test_rows_without_an_id_take_no_part_and_repeated_rows_are_cut_alike(spark):
     docs = documents(spark, [PASSAGE] * 5, ids=[None, 1, 1, 2, 2])
     removed = remove_repeated_passages(docs).orderBy("doc_id").collect()

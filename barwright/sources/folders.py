@@ -8,6 +8,7 @@ alone. It also passes over hidden names, and those few files are fetched through
 import os
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.frames import so_far
 from barwright.scaling.pruning import among
-from barwright.session import shuffle_partitions, staged
+from barwright.session import checkpoint, shuffle_partitions, staged
 from barwright.sources.paths import arrow_path, published_file, qualified
 
 # The name that marks a copy of all of a folder's tickers, and the other subfolders of an export.
@@ -27,7 +28,7 @@ RECORDS_NAME = "_export"
 
 _EXPORTED = rf"{PER_SYMBOL_NAME}/[^/]+|{COMBINED_NAME}/{COMBINED_NAME}-\d+\.csv"
 _FOLDER_AND_FILE = rf"(?s)\A(?:(.+?)/)??({_EXPORTED}|[^/]*)\z"
-_ENTRIES = "path string, modified_at timestamp_ntz"
+_ENTRIES = "path string, modified_at timestamp_ntz, is_leaf boolean"
 _ENTRIES_AT_ONCE = 10_000
 
 
@@ -35,24 +36,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``, with its ``path`` from there, listed in parallel.
 
     An empty folder has one row without a file name, and ``modified_at`` is in UTC. The listing is
-    taken once, so all steps see the same files.
+    taken once, so all steps see the same files. Subfolders are dealt out over tasks at every
+    level, and the entries directly inside one folder are listed by one task.
     """
     root = qualified(spark, root)
 
-    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(_entries(root, ""))
-
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = zip(batch["path"].to_pylist(), batch["modified_at"].cast("int64").to_pylist())
-            yield from _as_batches(found for entry in entries for found in _walk(root, *entry))
+            yield from _as_batches(found for entry in entries for found in _opened(root, *entry))
 
-    listing = (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(top_level, _ENTRIES)
-        .repartition(shuffle_partitions(spark), "path")
-        .mapInArrow(descend, _ENTRIES)
+    folders = spark.range(1, numPartitions=1).select(
+        F.lit("").alias("path"), F.lit(None).cast("timestamp_ntz").alias("modified_at")
     )
+    levels = [checkpoint(folders.mapInArrow(descend, _ENTRIES))]
+    while not (folders := levels[-1].where("not is_leaf")).isEmpty():
+        dealt = folders.repartition(shuffle_partitions(spark), "path")
+        levels.append(checkpoint(dealt.mapInArrow(descend, _ENTRIES)))
+    listing = reduce(DataFrame.union, levels).where("is_leaf").drop("is_leaf")
     return staged(with_folder_and_name(listing))
 
 
@@ -184,16 +185,18 @@ def _mounted_entries(folder: str) -> Iterator[tuple[str, bool, int]]:
             yield entry.name, entry.is_dir(), entry.stat().st_mtime_ns
 
 
-def _walk(root: str, path: str, modified: int) -> Iterator[tuple[str, int]]:
-    is_leaf = True
-    for entry in _entries(root, path) if path.endswith("/") else ():
-        is_leaf = False
-        yield from _walk(root, *entry)
-    if is_leaf:
-        yield path, modified
+def _opened(root: str, folder: str, modified: int | None) -> Iterator[tuple[str, int, bool]]:
+    """A folder's entries and whether each is a leaf. An empty subfolder is a leaf itself."""
+    is_empty = True
+    for path, time in _entries(root, folder):
+        is_empty = False
+        yield path, time, not path.endswith("/")
+    if is_empty and folder:
+        yield folder, modified, True
 
 
-def _as_batches(entries: Iterator[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
+def _as_batches(entries: Iterator[tuple[str, int, bool]]) -> Iterator[pa.RecordBatch]:
     for some in batched(entries, _ENTRIES_AT_ONCE):
-        paths, times = zip(*some, strict=True)
-        yield pa.record_batch({"path": paths, "modified_at": pa.array(times, pa.timestamp("us"))})
+        paths, times, leaves = zip(*some, strict=True)
+        times = pa.array(times, pa.timestamp("us"))
+        yield pa.record_batch({"path": paths, "modified_at": times, "is_leaf": leaves})

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barwright.operators.ingest import adjust_prices, normalize_bars
@@ -12,12 +13,13 @@ from barwright.operators.landing_checks import load_audit
 from barwright.operators.universe import select_symbols
 from barwright.queries import loading_sql
 from barwright.schemas import BAR_SCHEMA
+from barwright.sources import folders
 from barwright.sources.exports import COMBINED, PER_SYMBOL, CsvExport
 from barwright.sources.folders import list_files, unpack_archive
 from barwright.sources.inputs import read_input
 from barwright.sources.tables import MAX_FOLDERS, Layout, Table
 from tests.comparing import assert_same_rows, column, rows_of, run_sql, settings
-from tests.markets import HEADER, frame, series, weekdays
+from tests.markets import HEADER, frame, land, series, weekdays
 
 
 @pytest.fixture
@@ -175,6 +177,21 @@ def test_line_numbers_are_exact_in_files_read_in_chunks(strained_spark, unruly_m
     assert_same_rows(audit.toArrow(), run_sql(loading_sql.LOAD_AUDIT, unruly_market))
 
 
+def test_nested_folders_are_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    names = [f"vendor/daily/{number}/A.csv" for number in range(20)]
+    root, as_batches = land(tmp_path, dict.fromkeys(names, ["A"])), folders._as_batches
+    (tmp_path / "vendor/daily/none").mkdir()
+
+    def with_task(entries):
+        ending = f".csv@{TaskContext.get().taskAttemptId()}"
+        return as_batches((path.replace(".csv", ending), *rest) for path, *rest in entries)
+
+    monkeypatch.setattr(folders, "_as_batches", with_task)
+    listed = [path.partition("@") for path in column(list_files(spark, root), "path")]
+    assert sorted(path for path, _, _ in listed) == sorted([*names, "vendor/daily/none/"])
+    assert len({task for _, _, task in listed if task}) > 1
+
+
 @pytest.mark.parametrize("place", [("..", "A.csv"), ("run", "../A.csv")])
 def test_an_archive_cannot_write_outside_its_root(spark, tmp_path, place):
     archive = frame(spark, "landing_files", [(*place, dt.datetime(2025, 1, 1), HEADER)])

@@ -277,9 +277,9 @@ def test_a_repeated_day_is_restated_only_if_its_last_quote_is(check):
     check("vendor_restatements", tables, [(1, "A", 2, 1, D[1], 50)])
 
 
-def test_the_sample_market_has_restated_closes(spark, sample_market):
+def test_the_sample_market_has_restated_histories(spark, sample_market):
     restatements = JOBS["vendor_restatements"](spark, str(sample_market))
-    assert not restatements.where("restated_rows > 0").isEmpty()
+    assert not restatements.where("restated_rows > 5").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,8 @@ from barwright.session import shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.barwright.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.barwright.taskRows"
+DEFAULT_TASK_ROWS = 300_000
 
 # Lanes are hashed to tasks, so several small ones per task even out better than one large one.
 _LANES_PER_TASK = 4
@@ -26,6 +28,7 @@ class HotKeys:
     key: Column
     lanes: dict
     bunched: bool
+    table_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
@@ -39,6 +42,20 @@ class HotKeys:
         is_hot = self._among(list(self.lanes))
         return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
 
+    def in_bounded_tasks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of a large table, shuffled by ``keys`` with a task per ``taskRows`` of them.
+
+        Spark never raises the session's number of partitions, and merges them by their compressed
+        size, of which sorts and hash tables take many times as much. A table that leaves each core
+        with fewer rows anyway is returned as it is.
+        """
+        spark = rows.sparkSession
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        tasks = math.ceil(self.table_rows / task_rows)
+        if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+            return rows
+        return rows.repartition(tasks, *keys)
+
     def dispersed(self, rows: DataFrame) -> DataFrame:
         """The rows, dealt out afresh if a hot group sits in too few input partitions.
 
@@ -110,6 +127,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
         key,
         lanes={group.key: lanes_for(group.size) for group in hot},
         bunched=any(group.size > per_core * group.sources for group in hot),
+        table_rows=total / fraction,
     )
 
 
@@ -122,7 +140,6 @@ def in_one_shuffle(
     by its own, finer key.
     """
     hot = find_hot_keys(rows, keys)
-    if not hot:
-        return steps(rows.repartition(*keys))
-    ordinary, crowded = hot.split(rows)
-    return steps(ordinary.repartition(*keys)).unionByName(steps(crowded))
+    ordinary, crowded = hot.split(rows) if hot else (rows, None)
+    result = steps(hot.in_bounded_tasks(ordinary.repartition(*keys), keys))
+    return result.unionByName(steps(crowded)) if hot else result

@@ -1,5 +1,7 @@
 """Handing texts to tasks in pieces of bounded size, and taking results back."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -37,6 +39,7 @@ def slices(
     for batch in batches:
         for start, end in cuts(sum(_weights(batch[name]) for name in columns), limit):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def annotate(
@@ -59,6 +62,7 @@ def annotate(
             for start, end in cuts(_weights(batch.field(0)), limit):
                 columns = compute(*batch.slice(start, end - start).flatten())
                 yield pa.record_batch(columns).to_struct_array()
+        release_memory()
 
     inputs = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate([text, *more])))
     packed = unused_name()
@@ -68,5 +72,16 @@ def annotate(
     return rows.withColumn(packed, once).withColumns(unpacked).drop(packed)
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark keeps idle Python workers and uses them in turn. Their allocators hold on to what was
+    freed, so in a run of several operators every worker would stay as large as its largest task.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

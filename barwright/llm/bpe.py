@@ -24,7 +24,6 @@ from barwright.llm.vocabulary import Vocabulary
 from barwright.llm.word_merges import ID_TYPE
 from barwright.session import shuffle_partitions
 
-_SLICE_BYTES = 3 << 20
 _FIRST_WINDOW_CHARS = 128
 _AGREEING_TOKENS = 4
 
@@ -72,7 +71,7 @@ def encode(
     schema = f"{leaves.select('doc_id', 'copies').schema.toDDL()}, {results}"
     roots = leaves.groupBy(*DOCUMENT).applyInArrow(join, schema)
     each_copy = roots.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-    single_leaves = annotate(short, tokenize, results, F.col("text"), limit=_SLICE_BYTES)
+    single_leaves = annotate(short, tokenize, results, F.col("text"))
     encoded = single_leaves.drop("text").unionByName(each_copy)
     n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, *encoded.columns[1:])
@@ -164,4 +163,4 @@ def _encoded_leaves(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int) ->
         .select(*DOCUMENT, "copies", F.posexplode("leaves").alias("leaf", "text"))
         .repartition(shuffle_partitions(docs.sparkSession), *DOCUMENT, "leaf")
     )
-    return annotate(dealt, tokenize, "token_ids binary", F.col("text"), limit=_SLICE_BYTES)
+    return annotate(dealt, tokenize, "token_ids binary", F.col("text"))

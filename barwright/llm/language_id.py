@@ -68,7 +68,7 @@ class LanguageIdentifier:
 
         has_letter = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
         schema = "lang_pred string, score double, rejected boolean"
-        return annotate(docs, identify, schema, utf8(), has_letter, limit=4 << 20)
+        return annotate(docs, identify, schema, utf8(), has_letter)
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The calibrated probability of every language for each text."""

@@ -5,23 +5,44 @@ grows by its fan-out. The centres of each level are a table that is joined, so n
 number. A symbol descends to the leaves nearest to it and looks for peers there. It then doubles the
 number of leaves for as long as the added ones improve its list, so each searches as far as it
 needs.
+
+The search moves codes, a quarter the size of the vectors, and sends a code once to all the cells
+that a task holds. Only the peers that it finds are compared by their exact vectors.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.return_vectors import as_matrix, clipped_return_vectors, days_in
-from barwright.session import shuffle_partitions, staged
+from barwright.operators.return_vectors import (
+    all_days,
+    as_matrix,
+    clipped_return_vectors,
+    days_in,
+    in_parts,
+)
+from barwright.session import staged
 
 _FIRST_PROBES = 4
-_TILE_SYMBOLS = 2_000
+_MATRIX_SYMBOLS = 2_000
+_BLOCK_SYMBOLS = 1_500
+_TILE_SYMBOLS = 30_000
+_TILE_VISITS = 150_000
 _ROOT = ""
 
+# A code has a bit for each day of the market, and a 16-bit step for each bit that is set.
+_CODE = ["moved", "steps"]
+_CODE_SCHEMA = "symbol string, moved binary, steps binary"
+_STEP_TYPE = np.dtype("<i2")
+
+# Codes blur a similarity by about 1e-5. Closer calls than this are left to the exact vectors.
+_CLOSE_CALL = 2e-4
+
 
 def similar_symbols(
     bars: DataFrame, peers: int = 5, min_moves: int = 60, cell_symbols: int = 16, fan_out: int = 64
@@ -34,128 +55,270 @@ def similar_symbols(
     """
     moves = F.size(F.filter("returns", lambda value: value != 0))
     vectors = staged(clipped_return_vectors(bars).where(moves >= max(min_moves, 1)))
-    levels, residents = _grow_tree(vectors, cell_symbols, fan_out)
-    leaves = levels[-1].count()
+    codes = staged(_codes(vectors))
+    levels, residents = _grow_tree(codes, cell_symbols, fan_out)
+    leaves, kept = levels[-1].count(), 2 * peers
 
-    seekers, probes, visited, found = vectors.select("symbol"), _FIRST_PROBES, [], []
+    seekers, probes, visited, found = codes, _FIRST_PROBES, [], []
     while True:
-        visits = _descend(seekers, vectors, levels, probes)
+        visits = _descend(seekers, levels, probes)
         if visited:
             visits = visits.join(_union(visited), ["symbol", "cell"], "left_anti")
         visited.append(staged(visits))
-        met = _search_cells(visited[-1].join(vectors, "symbol"), residents, peers + 1)
+        met = _search_cells(_with_codes(visited[-1], seekers), residents, kept + 1)
         # In the first pass, the nearer half of the leaves stands in for a pass before it.
         reach = F.when(F.lit(not found) & (F.col("place") <= probes / 2), 0).otherwise(probes)
-        found.append(staged(_best(met.where("symbol != peer"), peers).withColumn("reach", reach)))
+        found.append(staged(_best(met.where("symbol != peer"), kept).withColumn("reach", reach)))
 
-        best = _best(_union(found), peers)
+        best = _best(_union(found).join(seekers, "symbol", "left_semi"), peers)
         is_settled = (F.count("*") == peers) & (F.max("reach") < probes)
         settled = best.groupBy("symbol").agg(is_settled.alias("settled")).where("settled")
         if probes < leaves:
             seekers = staged(seekers.join(settled, "symbol", "left_anti"))
         if probes >= leaves or seekers.isEmpty():
-            return best.select("symbol", "rank", "peer", "similarity")
+            candidates = _best(_union(found), kept).join(_blocks(residents, levels[-1]), "symbol")
+            return _exactly_ranked(candidates, vectors, peers)
         probes *= 2
 
 
 def _grow_tree(
-    vectors: DataFrame, cell_symbols: int, fan_out: int
+    codes: DataFrame, cell_symbols: int, fan_out: int
 ) -> tuple[list[DataFrame], DataFrame]:
-    """The centres of each level with the ``cell`` above them, and the vectors with their leaf.
+    """The centres of each level with the ``cell`` above them, and the codes with their leaf.
 
     Within each cell, a k-means step from random members gives the centres of the next level. A
     centre's ``symbol`` is that of its seed, and names its own cell.
     """
-    leaves = max(vectors.count() / cell_symbols, 1)
+    leaves = max(codes.count() / cell_symbols, 1)
     depth = max(math.ceil(math.log(leaves, fan_out)), 1)
-    levels, members = [], vectors.withColumn("cell", F.lit(_ROOT))
+    levels, homes = [], codes.select("symbol", F.lit(_ROOT).alias("cell"))
     for below in reversed(range(depth)):
         size = cell_symbols * leaves ** (below / depth)
-        wanted = staged(members.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("wanted")))
+        wanted = staged(homes.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("wanted")))
         draw = F.xxhash64("symbol", F.lit(below))
-        lots = members.join(wanted, "cell").groupBy("cell", F.pmod(draw, "wanted"))
+        lots = homes.join(wanted, "cell").groupBy("cell", F.pmod(draw, "wanted"))
         seeds = staged(lots.agg(F.min_by("symbol", draw).alias("symbol")).select("cell", "symbol"))
-        around_seeds = _moved(members, seeds.join(vectors, "symbol"))
-        levels.append(staged(_centres(around_seeds).join(seeds, "symbol")))
-        members = staged(_moved(members, levels[-1]))
-    return levels, members
+        around_seeds = staged(_moved(homes, codes, seeds.join(codes, "symbol")))
+        levels.append(staged(_centres(around_seeds, codes).join(seeds, "symbol")))
+        homes = staged(_moved(homes, codes, levels[-1]))
+    return levels, staged(homes.join(codes, "symbol"))
 
 
-def _moved(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """The members, each in the cell of the nearest of the centres within its present one."""
-    nearest = _best(_search_cells(members.withColumn("place", F.lit(1)), centres, 1), 1)
-    homes = nearest.select("symbol", F.col("peer").alias("cell"))
-    return members.drop("cell").join(homes, "symbol")
+def _moved(homes: DataFrame, codes: DataFrame, centres: DataFrame) -> DataFrame:
+    """The symbols, each in the cell of the nearest of the centres within its present one."""
+    members = _with_codes(homes.withColumn("place", F.lit(1)), codes)
+    nearest = _best(_search_cells(members, centres, 1), 1)
+    return nearest.select("symbol", F.col("peer").alias("cell"))
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    """The sum of each cell's unit vectors, added up in parts by day."""
-    length = F.sqrt(F.aggregate("returns", F.lit(0.0), lambda total, own: total + own * own))
-    return (
-        members.withColumn("length", length)
-        .select(F.col("cell").alias("symbol"), "length", F.inline(F.arrays_zip("days", "returns")))
-        .groupBy("symbol", "days")
-        .agg(F.sum(F.col("returns") / F.col("length")).alias("returns"))
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("days", "returns")).alias("entries"))
-        .select("symbol", "entries.days", "entries.returns")
-    )
+def _centres(homes: DataFrame, codes: DataFrame) -> DataFrame:
+    """The code of the sum of each cell's unit vectors. Crowded cells are added up in parts."""
 
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A sum is a direction with a ``weight``. A matrix's last sum may go on in the next."""
+        sums = []
+        for part in (part for batch in batches for part in _matrices(batch)):
+            weighted = _unit_rows(_decoded(part)) * part[["weight"]].to_numpy()
+            own = pd.concat([*sums, pd.DataFrame(weighted, part["symbol"])])
+            own = own.groupby(level=0, sort=False).sum()
+            sums = [own[-1:]]
+            yield from map(weighed, [own[:-1]] if len(own) > 1 else [])
+        yield from map(weighed, sums)
 
-def _descend(
-    seekers: DataFrame, vectors: DataFrame, levels: list[DataFrame], probes: int
-) -> DataFrame:
+    def weighed(sums: pd.DataFrame) -> pd.DataFrame:
+        return _encoded(sums.index, sums.to_numpy()).assign(weight=np.linalg.norm(sums, axis=1))
+
+    parts = homes.groupBy("cell").agg(F.ceil(F.count("*") / _MATRIX_SYMBOLS).alias("parts"))
+    part = F.pmod(F.xxhash64("symbol"), "parts").alias("part")
+    members = homes.join(parts, "cell").join(codes, "symbol")
+    sums = members.select(F.col("cell").alias("symbol"), *_CODE, F.lit(1.0).alias("weight"), part)
+    for keys in (["symbol", "part"], ["symbol"]):
+        in_order = sums.repartition(*keys).sortWithinPartitions("symbol")
+        sums = in_order.mapInPandas(add_up, f"{_CODE_SCHEMA}, weight double")
+    return sums.drop("weight")
+
+
+def _descend(seekers: DataFrame, levels: list[DataFrame], probes: int) -> DataFrame:
     """Each seeker's nearest leaves with their ``place``, keeping ``probes`` cells per level."""
     visits = seekers.select("symbol", F.lit(_ROOT).alias("cell"), F.lit(1).alias("place"))
-    for centres in levels:
-        visitors = staged(visits).join(vectors, "symbol")
+    for depth, centres in enumerate(levels):
+        visitors = _with_codes(staged(visits) if depth else visits, seekers)
         nearest = _best(_search_cells(visitors, centres, probes), probes)
         visits = nearest.select("symbol", "peer", "rank").toDF(*visits.columns)
     return visits
 
 
+def _with_codes(visits: DataFrame, codes: DataFrame) -> DataFrame:
+    """A row for each visit to a cell, and one without a cell for each visitor's code."""
+    return visits.unionByName(codes, allowMissingColumns=True)
+
+
 def _search_cells(seekers: DataFrame, residents: DataFrame, count: int) -> DataFrame:
-    """Each seeker's ``count`` nearest residents of its ``cell``, which is tiled if crowded."""
-    both = seekers.unionByName(residents, allowMissingColumns=True)
-    is_seeker = F.col("place").isNotNull()
-    shards = both.groupBy("cell").agg(
-        F.ceil(F.count_if(is_seeker) / _TILE_SYMBOLS).alias("seeker_shard"),
-        F.ceil(F.count_if(~is_seeker) / _TILE_SYMBOLS).alias("resident_shard"),
-    )
-    dealt = both.join(staged(shards.where("least(seeker_shard, resident_shard) > 0")), "cell")
-    for shard, is_own in (("seeker_shard", is_seeker), ("resident_shard", ~is_seeker)):
-        one, every = F.pmod(F.xxhash64("symbol"), shard), F.sequence(F.lit(0), F.col(shard) - 1)
-        dealt = dealt.withColumn(shard, F.explode(F.when(is_own, F.array(one)).otherwise(every)))
+    """Rows that include each seeker's ``count`` nearest residents of the cells that it visits.
+
+    ``seekers`` comes from ``_with_codes``. Cells are dealt into districts, crowded ones in parts,
+    and seekers into crowds. A tile is one crowd in one district, and gets each code once.
+    """
+    visits = seekers.where("cell is not null").drop(*_CODE)
+    codes = seekers.where("cell is null").select("symbol", *_CODE)
+    cells = visits.groupBy("cell").agg(F.count("*").alias("visits"))
+    cells = staged(cells.join(residents.groupBy("cell").count(), "cell"))
+    districts, crowds = _grid(cells, codes.count())
+
+    parts = cells.select("cell", F.ceil(F.col("count") / _MATRIX_SYMBOLS).alias("parts"))
+    district = F.pmod(F.xxhash64("cell", "part"), F.lit(districts)).alias("district")
+    crowd = F.pmod(F.xxhash64("symbol"), F.lit(crowds))
+    routes = visits.join(parts, "cell").withColumn("part", _every(F.col("parts")))
+    routes = routes.select("symbol", "cell", "place", district)
+    if districts <= _FIRST_PROBES:
+        codes = codes.withColumn("district", _every(F.lit(districts)))
+    else:
+        codes = codes.join(routes.select("symbol", "district").distinct(), "symbol")
+    housed = residents.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("symbol"), "parts"))
+    housed = housed.select("symbol", "cell", *_CODE, district, _every(F.lit(crowds)).alias("crowd"))
+    dealt = _with_codes(routes, codes).withColumn("crowd", crowd).unionByName(housed, True)
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _nearest(tile[tile["place"].notna()], tile[tile["place"].isna()], count)
+        is_visit, is_code = tile["place"].notna(), tile["cell"].isna()
+        return _nearest(tile[is_visit], tile[is_code], tile[~is_visit & ~is_code], count)
 
-    tile = ["cell", "seeker_shard", "resident_shard"]
     return (
-        dealt.repartition(shuffle_partitions(seekers.sparkSession), *tile)
-        .groupBy(*tile)
+        dealt.withColumn("tile", (F.col("district") * crowds + F.col("crowd")).cast("int"))
+        .drop("district", "crowd")
+        .repartitionById(districts * crowds, "tile")
+        .groupBy("tile")
         .applyInPandas(search, "symbol string, place int, peer string, similarity double")
     )
 
 
-def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each seeker's most similar residents; ties go to the smaller symbol."""
-    residents, days = residents.sort_values("symbol"), days_in(seekers, residents)
-    similarity = _unit_rows(as_matrix(seekers, days)) @ _unit_rows(as_matrix(residents, days)).T
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+def _grid(cells: DataFrame, seekers: int) -> tuple[int, int]:
+    """The numbers of districts and crowds that bound a tile, fill the cores and copy few codes."""
+    visits, residents = (own or 1 for own in cells.agg(F.sum("visits"), F.sum("count")).first())
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    tiles = math.ceil(max(min(cores, visits / _MATRIX_SYMBOLS), visits / _TILE_VISITS))
+
+    def copies_and_grid(districts: int) -> tuple[int, int, int]:
+        travellers = min(seekers * districts, visits)
+        crowds = math.ceil(max(tiles, travellers / _TILE_SYMBOLS) / districts)
+        return travellers + residents * crowds, districts, crowds
+
+    fewest = math.ceil(residents / _TILE_SYMBOLS)
+    return min(map(copies_and_grid, range(fewest, fewest + tiles)))[1:]
+
+
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _nearest(
+    visits: pd.DataFrame, codes: pd.DataFrame, residents: pd.DataFrame, count: int
+) -> pd.DataFrame:
+    """Each visitor's most similar residents of one tile; ties go to the smaller symbol."""
+    residents = residents.sort_values("symbol")
+    visitor = pd.Index(codes["symbol"]).get_indexer(visits["symbol"])
+    guests, found = visits.groupby("cell").indices, []
+    seeking, residing = (own[_CODE].to_records(index=False) for own in (codes, residents))
+    for cell, hosts in residents.groupby("cell").indices.items():
+        if cell not in guests:
+            continue
+        peers = _decoded(residing[hosts])
+        for part in _matrices(guests[cell]):
+            own = _decoded(seeking[visitor[part]])
+            similarity = own @ peers.T / _lengths(own) / _lengths(peers).T
+            best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+            values = np.take_along_axis(similarity, best, axis=1)
+            found.append((part.repeat(best.shape[1]), hosts[best.ravel()], values.ravel()))
+    if not found:
+        return pd.DataFrame()
+    visit, peer, similarity = map(np.concatenate, zip(*found))
+    order = np.lexsort((peer, -similarity, visitor[visit]))
+    owners = visitor[visit[order]]
+    best = order[np.arange(len(order)) - owners.searchsorted(owners) < count]
     return pd.DataFrame(
         {
-            "symbol": seekers["symbol"].to_numpy().repeat(best.shape[1]),
-            "place": seekers["place"].to_numpy(np.int32).repeat(best.shape[1]),
-            "peer": residents["symbol"].to_numpy()[best.ravel()],
-            "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+            "symbol": visits["symbol"].to_numpy()[visit[best]],
+            "place": visits["place"].to_numpy(np.int32)[visit[best]],
+            "peer": residents["symbol"].to_numpy()[peer[best]],
+            "similarity": similarity[best],
         }
     )
 
 
+def _blocks(residents: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each symbol's ``block``: a bounded number of neighbours, which share many of their peers."""
+    parents = leaves.select(F.col("symbol").alias("cell"), F.col("cell").alias("parent"))
+    placed = residents.select("symbol", "cell").join(parents, "cell")
+    parts = placed.groupBy("parent").agg(F.ceil(F.count("*") / _BLOCK_SYMBOLS).alias("parts"))
+    block = F.xxhash64("parent", F.pmod(F.xxhash64("symbol"), "parts")).alias("block")
+    return placed.join(parts, "parent").select("symbol", block)
+
+
+def _exactly_ranked(found: DataFrame, vectors: DataFrame, peers: int) -> DataFrame:
+    """The best ``peers`` by exact similarity, of those that the codes rank so or nearly so.
+
+    A vector goes once to each ``block`` that needs it.
+    """
+    ranked = F.when(F.col("rank") <= peers, F.col("similarity"))
+    lowest = F.min(ranked).over(Window.partitionBy("symbol")) - _CLOSE_CALL
+    close = found.withColumn("lowest", lowest).where("similarity >= lowest")
+    pairs = staged(close.select("block", "symbol", "peer"))
+    needed = pairs.select("block", F.explode(F.array("symbol", "peer")).alias("symbol")).distinct()
+    tasks = max(math.ceil(vectors.count() / _BLOCK_SYMBOLS), 1)
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        own, wanted = block[block["peer"].isna()], block[["symbol", "peer"]].dropna()
+        units, row_of = _unit_rows(as_matrix(own, days_in(own))), pd.Index(own["symbol"])
+        rows = np.column_stack([row_of.get_indexer(wanted[side]) for side in wanted])
+        products = [(units[part[:, 0]] * units[part[:, 1]]).sum(axis=1) for part in _matrices(rows)]
+        return wanted.assign(similarity=np.concatenate(products))
+
+    compared = (
+        pairs.unionByName(staged(needed).join(vectors, "symbol"), allowMissingColumns=True)
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .applyInPandas(compare, "symbol string, peer string, similarity double")
+    )
+    return _best(compared, peers).select("symbol", "rank", "peer", "similarity")
+
+
+def _codes(vectors: DataFrame) -> DataFrame:
+    days = all_days(vectors)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in in_parts(batches, len(days)):
+            yield _encoded(part["symbol"], as_matrix(part, days))
+
+    return vectors.mapInPandas(encode, _CODE_SCHEMA)
+
+
+def _encoded(symbols: Iterable[str], matrix: np.ndarray) -> pd.DataFrame:
+    """The direction of each row, with its largest entry as the largest step."""
+    largest = np.abs(matrix).max(axis=1, keepdims=True)
+    scaled = matrix / np.where(largest > 0, largest, 1) * np.iinfo(_STEP_TYPE).max
+    rows = zip(symbols, np.rint(scaled).astype(_STEP_TYPE))
+    codes = [(own, np.packbits(row != 0).tobytes(), row[row != 0].tobytes()) for own, row in rows]
+    return pd.DataFrame(codes, columns=["symbol", *_CODE])
+
+
+def _decoded(codes: pd.DataFrame | np.recarray) -> np.ndarray:
+    """A row of whole numbers per code, whose products are exact in any order."""
+    moved = np.unpackbits(np.frombuffer(b"".join(codes["moved"]), np.uint8)).view(bool)
+    matrix = np.zeros(len(moved))
+    matrix[moved] = np.frombuffer(b"".join(codes["steps"]), _STEP_TYPE).astype(float)
+    return matrix.reshape(len(codes), -1)
+
+
+def _matrices(rows: pd.DataFrame | np.ndarray) -> Iterator:
+    return (rows[start : start + _MATRIX_SYMBOLS] for start in range(0, len(rows), _MATRIX_SYMBOLS))
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+    return np.where(lengths > 0, lengths, 1)
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    return matrix / _lengths(matrix)
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:

@@ -51,7 +51,7 @@ def interval_start(timestamp: str, minutes: int) -> Column:
 
 def microseconds_between(start: Column, end: Column) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds; negative if ``end`` is earlier."""
-    return ((end - start).cast("decimal(18, 6)") * MICROSECONDS_PER_SECOND).cast("long")
+    return F.call_function("div", end - start, F.lit(datetime.timedelta(microseconds=1)))
 
 
 def ticks(timestamp: str) -> Column:

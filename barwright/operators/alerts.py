@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.frames import by_symbol, so_far, trailing_mean
-from barwright.functions.times import day, interval_start
+from barwright.functions.times import Day, day, interval_start
 from barwright.operators.tape import TRADE_ORDER
 from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import as_of, lookup
@@ -34,18 +34,33 @@ def interval_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy(*_INTERVAL_KEY).agg(F.sum("shares").alias("shares"))
 
 
-def decisive_intervals(totals: DataFrame, baselines: DataFrame, factor: float = 2) -> DataFrame:
+def in_force(baselines: DataFrame, since: Day) -> DataFrame:
+    """The baselines that apply on the day ``since`` or later."""
+    return baselines.where(F.isnull("applies_to") | (F.col("applies_to") >= day(since)))
+
+
+def packed_days(trades: DataFrame) -> DataFrame:
+    """The ``interval_totals`` as one row of ``volumes`` per symbol and day."""
+    volumes = F.collect_list(F.struct("interval", "shares")).alias("volumes")
+    return interval_totals(trades).groupBy(*BAR_KEY).agg(volumes)
+
+
+def unpacked_days(days: DataFrame) -> DataFrame:
+    """One row per interval again."""
+    return days.select("*", F.inline("volumes")).drop("volumes")
+
+
+def decisive_intervals(days: DataFrame, baselines: DataFrame, factor: float = 2) -> DataFrame:
     """The interval that takes a symbol's volume for the day past ``factor`` times its baseline.
 
-    Baselines that lapsed before the first day are skipped at their scan.
+    Of the packed ``days``, only those whose whole volume gets that far are unpacked and sorted.
     """
-    (first_day,) = totals.agg(F.min("date")).first()
-    in_force = baselines.where(F.isnull("applies_to") | (F.col("applies_to") >= day(first_day)))
+    volume = F.aggregate("volumes.shares", F.lit(0).cast("long"), lambda total, own: total + own)
+    judged = as_of(days, baselines).withColumn("threshold", factor * F.col("avg_vol_30d"))
     today = so_far(Window.partitionBy(*BAR_KEY).orderBy("interval"))
     return (
-        as_of(totals, in_force)
+        unpacked_days(judged.where(F.col("threshold") < volume))
         .withColumn("volume_so_far", F.sum("shares").over(today))
-        .withColumn("threshold", factor * F.col("avg_vol_30d"))
         .where(_crosses())
         .withColumn("before_interval", F.col("volume_so_far") - F.col("shares"))
         .drop("volume_so_far", "shares")

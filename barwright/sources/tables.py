@@ -89,14 +89,21 @@ class Table:
         if not self.holds(label):
             self._write(rows, self._blank(rows.schema), label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, in_ranges: bool = False) -> None:
         """Add ``rows``, creating the table if need be."""
-        self.upsert(rows, None, label)
+        self.upsert(rows, None, label, in_ranges)
 
-    def upsert(self, rows: DataFrame, replaced: DataFrame | None, label: str | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        replaced: DataFrame | None,
+        label: str | None = None,
+        in_ranges: bool = False,
+    ) -> None:
         """Drop the rows whose key occurs in ``replaced``, a table of keys, and add ``rows``.
 
-        The key must decide a row's partition. New columns are null in the earlier rows.
+        The key must decide a row's partition. New columns are null in the earlier rows. Rows that
+        come ``in_ranges`` of about the layout's order are written without another shuffle.
         """
         if self.holds(label):
             return
@@ -109,7 +116,7 @@ class Table:
             change = change.unionByName(marks, allowMissingColumns=True)
             state["keys"] += [] if replaced.columns in state["keys"] else [replaced.columns]
         change = change.withColumn(_VERSION, F.lit(self.log.version).cast("long"))
-        self._write(change, state, label, has_marks=replaced is not None)
+        self._write(change, state, label, has_marks=replaced is not None, in_ranges=in_ranges)
         self.compact(MAX_FOLDERS)
 
     def compact(self, max_folders: int = 1) -> None:
@@ -189,7 +196,12 @@ class Table:
         return rows
 
     def _write(
-        self, rows: DataFrame, state: dict, label: str | None, has_marks: bool = False
+        self,
+        rows: DataFrame,
+        state: dict,
+        label: str | None,
+        has_marks: bool = False,
+        in_ranges: bool = False,
     ) -> None:
         """Write ``rows`` to a new folder and commit them together with the parts of ``state``."""
         folder, order = self.log.new_folder(), state["order"]
@@ -197,7 +209,8 @@ class Table:
             rows, order = rows.withColumn(_PART, _part_name(state)), [_PART, *order]
         if order:
             # Rebalancing gives a small group one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+            dealt = rows if in_ranges else rows.hint("rebalance", order[0])
+            rows = dealt.sortWithinPartitions(*order)
         rows.write.parquet(f"{self.log.path}/{folder}", partitionBy=_PART if partitioned else None)
         parts = {part: list(folders) for part, folders in state["parts"].items() if folders}
         for name in self.log.subfolders(folder) if partitioned else [folder]:

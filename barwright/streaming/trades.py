@@ -1,5 +1,7 @@
 """Tables kept current from the live trade tape."""
 
+import datetime
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwright.functions.times import MICROSECONDS_PER_SECOND, ticks
 from barwright.operators import alerts, feed_health, tape
+from barwright.scaling.hot_keys import in_one_shuffle
 from barwright.scaling.pruning import in_same_stretch
 from barwright.schemas import ALERT_SCHEMA, BAR_KEY
 from barwright.session import checkpoint
-from barwright.sources.tables import Layout, Table, publish
+from barwright.sources.tables import Layout, Table
 from barwright.streaming.batches import for_each_batch
 
 _INTERVAL_TICKS = alerts.INTERVAL_MINUTES * 60 * MICROSECONDS_PER_SECOND
@@ -61,11 +64,12 @@ def maintain_volume_alerts(
 
     ``<path>/totals`` has one row of quarter-hour volumes per symbol and day. For the rows that a
     batch changes, those show the quarter hour of the alert. Only if a new trade falls in or before
-    it are that quarter hour's trades read back, from ``<path>/trades``.
+    it are that quarter hour's trades read back, from ``<path>/trades``. ``<path>/baselines`` goes
+    back to the earliest year that a trade has needed.
     """
     spark, by_date = trades.sparkSession, Layout.by_period(period)
     by_expiry = Layout.by_period("year", "applies_to", ["applies_to"])
-    baselines = publish(alerts.volume_baselines(bars), f"{path}/baselines", by_expiry)
+    baselines, first_year = Table(spark, f"{path}/baselines", by_expiry), math.inf
     seen = Table(spark, f"{path}/trades", Layout.by_period(period, order=["tick"]))
     totals = Table(spark, f"{path}/totals", by_date)
     raised = Table(spark, f"{path}/alerts", by_date)
@@ -73,28 +77,36 @@ def maintain_volume_alerts(
     def valid(rows: DataFrame) -> DataFrame:
         return alerts.with_interval(tape.usable_trades(rows)).drop("price")
 
-    def packed(intervals: DataFrame) -> DataFrame:
-        volumes = F.collect_list(F.struct("interval", "shares")).alias("volumes")
-        return alerts.interval_totals(intervals).groupBy(*BAR_KEY).agg(volumes)
+    def merged(days: DataFrame) -> DataFrame:
+        return alerts.packed_days(alerts.unpacked_days(days))
 
-    def unpacked(days: DataFrame) -> DataFrame:
-        return days.select("*", F.inline("volumes")).drop("volumes")
+    def baselines_since(first_day: datetime.date) -> DataFrame:
+        nonlocal first_year
+        if first_day.year < first_year:
+            new_year = first_day.replace(month=1, day=1)
+            baselines.replace(alerts.in_force(alerts.volume_baselines(bars), new_year))
+            first_year = first_day.year
+        return alerts.in_force(baselines.read(), first_day)
 
     def apply(new: DataFrame, label: str) -> None:
-        seen.append(valid(new).withColumn("tick", ticks("traded_at")), label)
-        added = checkpoint(packed(valid(new)))
-        _add_to(totals, added, BAR_KEY, lambda days: packed(unpacked(days)), label)
+        seen.append(valid(new).withColumn("tick", ticks("traded_at")), label, in_ranges=True)
+        added = checkpoint(in_one_shuffle(valid(new), BAR_KEY, alerts.packed_days))
+        _add_to(totals, added, BAR_KEY, merged, label)
+        (first_day,) = added.agg(F.min("date")).first()
+        if first_day is None:
+            return
 
         touched = added.select(*BAR_KEY, F.array_min("volumes.interval").alias("changed_from"))
-        current = unpacked(totals.read(near=added).join(touched, BAR_KEY))
-        decisive = alerts.decisive_intervals(current, baselines).where("interval >= changed_from")
+        current = totals.read(near=added).join(touched, BAR_KEY)
+        decisive = alerts.decisive_intervals(current, baselines_since(first_day))
+        decisive = decisive.where("interval >= changed_from")
         decisive = checkpoint(decisive.withColumn("tick", ticks("interval")))
         if not decisive.isEmpty():
             during = in_same_stretch(decisive, "tick", _INTERVAL_TICKS, reach=_INTERVAL_TICKS - 1)
             crossing = alerts.crossing_trades(seen.read(near=decisive).where(during), decisive)
             raised.upsert(crossing, decisive.select(*BAR_KEY), label)
 
-    totals.create(packed(valid(trades)).schema)
+    totals.create(alerts.packed_days(valid(trades)).schema)
     raised.create(ALERT_SCHEMA)
     return _for_new_trades(trades, apply, path, interval, period)
 
@@ -106,10 +118,15 @@ def _add_to(
     combine: Callable[[DataFrame], DataFrame],
     label: str,
 ) -> None:
-    """Combine ``additions`` with the table's rows of the same keys, and write only those."""
+    """Combine ``additions`` with the table's rows of the same keys, and write only those.
+
+    Additions with a key that is new to the table are written as they are, and replace nothing.
+    """
     keys = additions.select(*key)
-    held = table.read(near=keys).join(keys, key, "left_semi")
-    table.upsert(combine(held.unionByName(additions)), keys, label)
+    held = checkpoint(table.read(near=keys).join(keys, key, "left_semi"))
+    known = held.select(*key)
+    combined = combine(held.unionByName(additions.join(known, key, "left_semi")))
+    table.upsert(combined.unionByName(additions.join(known, key, "left_anti")), known, label)
 
 
 def _for_new_trades(
@@ -124,6 +141,7 @@ def _for_new_trades(
     ``<path>/ledger`` holds the id of every trade seen, sorted by the time of its report. A copy has
     its original's time, so the scan skips all but the batch's own times, however late its trades
     are. The ledger is written last, so a repeated batch finds the same new trades again.
+    Copies are dropped in a shuffle by time, which also serves the tables that are sorted by time.
     """
 
     def entries(rows: DataFrame) -> DataFrame:
@@ -135,9 +153,12 @@ def _for_new_trades(
             return
         arrived = entries(batch)
         earlier = ledger.read(near=arrived).where(in_same_stretch(arrived, "tick", _INTERVAL_TICKS))
-        new = checkpoint(batch.distinct().join(earlier, "trade_id", "left_anti"))
+        earlier = checkpoint(earlier.select("trade_id"))
+        unseen = batch if earlier.isEmpty() else batch.join(earlier, "trade_id", "left_anti")
+        once = unseen.repartitionByRange("reported_at", "trade_id").distinct()
+        new = checkpoint(once.sortWithinPartitions("reported_at"))
         apply(new, label)
-        ledger.append(entries(new), label)
+        ledger.append(entries(new), label, in_ranges=True)
 
     ledger = Table(trades.sparkSession, f"{path}/ledger", Layout.by_period(period, order=["tick"]))
     ledger.create(entries(trades).schema)

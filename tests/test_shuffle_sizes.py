@@ -1,5 +1,6 @@
 """How much the costliest jobs shuffle, by Spark's event log. The markets are made up."""
 
+import datetime as dt
 import json
 from pathlib import Path
 
@@ -7,6 +8,9 @@ import numpy as np
 import pandas as pd
 
 from barwright.models import similarity
+from barwright.queries.catalog import JOBS
+from tests.comparing import STATEMENTS, assert_same_rows, run_sql
+from tests.markets import series, write_market
 from tests.test_models import assert_finds_peers, bars_from_returns, local
 from tests.test_stream_costs import event_log
 
@@ -35,3 +39,14 @@ def test_crowded_cells_and_many_tiles_lose_no_peer(spark, monkeypatch):
     returns = np.random.default_rng(1).normal(0, 0.01, size=(40, 80))
     result = local(similarity.similar_symbols(bars_from_returns(spark, returns)))
     assert_finds_peers(result, by_symbol(returns), recall=1)
+
+
+def test_volume_alerts_shuffle_a_trade_only_a_few_times(spark, tmp_path):
+    times = [dt.datetime(2024, 6, 3) + dt.timedelta(minutes=2 * n) for n in range(9000)]
+    trades = [(n, f"S{n % 10}", time, 10.0, 1, "X", time) for n, time in enumerate(times)]
+    bars = [bar for n in range(10) for bar in series(f"S{n}", [10], [10 * n])]
+    market = write_market(tmp_path, stock_bars=bars, trades=trades)
+    with event_log(spark, tmp_path):
+        result = JOBS["stream_volume_alerts"](spark, str(market)).toArrow()
+    assert_same_rows(result, run_sql(STATEMENTS["stream_volume_alerts"], market))
+    assert result.num_rows and shuffled(tmp_path, "Records") < 5 * len(trades)

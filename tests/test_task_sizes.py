@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators import tape
 from barwright.queries.catalog import JOBS
 from barwright.scaling.hot_keys import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from barwright.session import checkpoint
 from tests.comparing import STATEMENTS, assert_same_rows, column, run_sql, settings
 from tests.markets import series, write_market
 
@@ -37,3 +39,10 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, market, name):
     result = JOBS[name](spark, market)
     assert_bounded_tasks(result)
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], market))
+
+
+def test_reconciling_builds_its_bars_in_bounded_tasks(spark, market, monkeypatch):
+    name, kept = "reconcile_trades_to_bars", []
+    monkeypatch.setattr(tape, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    assert_same_rows(JOBS[name](spark, market).toArrow(), run_sql(STATEMENTS[name], market))
+    assert_bounded_tasks(kept[0])

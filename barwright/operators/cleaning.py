@@ -59,6 +59,8 @@ def _preferred_bars(
     if latest:
         age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
         priced = priced.withColumn("age", age).where(F.col("age") <= latest).drop("age")
+    else:
+        priced = hot.in_bounded_tasks(priced, ["symbol"])
     best_first = Window.partitionBy("symbol").orderBy("date", *map(F.desc, values))
     return (
         priced.withColumn("date_above", F.lag("date").over(best_first))

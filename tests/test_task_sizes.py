@@ -34,7 +34,7 @@ def assert_bounded_tasks(rows) -> None:
     assert max(column(rows.groupBy(F.spark_partition_id()).count(), "count")) < 1.6 * TASK_ROWS
 
 
-@pytest.mark.parametrize("name", ["intraday_bars", "daily_bars"])
+@pytest.mark.parametrize("name", ["intraday_bars", "daily_bars", "rolling_year_range"])
 def test_tasks_hold_a_bounded_number_of_rows(spark, market, name):
     result = JOBS[name](spark, market)
     assert_bounded_tasks(result)

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.operators import tape
+from barwright.operators import cleaning, tape
 from barwright.queries.catalog import JOBS
+from barwright.queries.inputs import stored_bars
 from barwright.scaling.hot_keys import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from barwright.session import checkpoint
 from tests.comparing import STATEMENTS, assert_same_rows, column, run_sql, settings
@@ -46,3 +47,9 @@ def test_reconciling_builds_its_bars_in_bounded_tasks(spark, market, monkeypatch
     monkeypatch.setattr(tape, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
     assert_same_rows(JOBS[name](spark, market).toArrow(), run_sql(STATEMENTS[name], market))
     assert_bounded_tasks(kept[0])
+
+
+def test_bars_are_deduplicated_in_bounded_tasks(spark, market):
+    result = cleaning.dedupe_bars(stored_bars(spark, market))
+    assert_bounded_tasks(result)
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS["dedupe_bars"], market))

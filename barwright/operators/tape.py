@@ -4,6 +4,8 @@
 trade, never of its report, so a late report counts on the day it traded.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,13 +75,35 @@ def merge_partial_bars(partials: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _by_symbol_day(trades: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``steps``, which group by symbol and day, over the valid trades in bounded tasks.
+
+    Dropping copies holds all of a task's trades in memory. So a busy day is dealt out by minute,
+    which leaves few partial bars to merge, and a busy minute by trade.
+    """
+
+    def each_once(usable: DataFrame) -> DataFrame:
+        return usable.distinct()
+
+    def by_trade(busy: DataFrame) -> DataFrame:
+        return in_one_shuffle(busy, ["trade_id"], each_once)
+
+    def by_minute(busy: DataFrame) -> DataFrame:
+        timed = busy.withColumn("minute", interval_start("traded_at", 1))
+        return steps(in_one_shuffle(timed, ["symbol", "minute"], each_once, by_trade))
+
+    return in_one_shuffle(
+        usable_trades(trades), BAR_KEY, lambda usable: steps(each_once(usable)), by_minute
+    )
+
+
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One unadjusted bar per symbol and calendar day, trades outside session hours included."""
 
-    def bars(usable: DataFrame) -> DataFrame:
-        return merge_partial_bars(as_partial_bars(usable.distinct(), *BAR_KEY), *BAR_KEY)
+    def bars(valid: DataFrame) -> DataFrame:
+        return merge_partial_bars(as_partial_bars(valid, *BAR_KEY), *BAR_KEY)
 
-    return in_one_shuffle(usable_trades(trades), BAR_KEY, bars).select(*BAR_COLUMNS)
+    return _by_symbol_day(trades, bars).select(*BAR_COLUMNS)
 
 
 def daily_closes(trades: DataFrame) -> DataFrame:
@@ -98,10 +122,10 @@ def intraday_bars(trades: DataFrame, minutes: int = 5) -> DataFrame:
     today = so_far(Window.partitionBy(*BAR_KEY).orderBy("bar_start"))
     day_vwap = F.sum("turnover").over(today) / F.sum("volume").over(today)
 
-    def bars(usable: DataFrame) -> DataFrame:
-        return _interval_bars(usable.distinct(), minutes).withColumn("day_vwap", day_vwap)
+    def bars(valid: DataFrame) -> DataFrame:
+        return _interval_bars(valid, minutes).withColumn("day_vwap", day_vwap)
 
-    return in_one_shuffle(usable_trades(trades), BAR_KEY, bars).select(
+    return _by_symbol_day(trades, bars).select(
         "symbol", "bar_start", *BAR_VALUES, "trade_count", "vwap", "day_vwap"
     )
 

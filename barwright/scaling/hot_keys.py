@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.session import shuffle_partitions
@@ -50,8 +50,7 @@ class HotKeys:
         with fewer rows anyway is returned as it is.
         """
         spark = rows.sparkSession
-        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-        tasks = math.ceil(self.table_rows / task_rows)
+        tasks = math.ceil(self.table_rows / _task_rows(spark))
         if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
             return rows
         return rows.repartition(tasks, *keys)
@@ -86,12 +85,20 @@ class HotKeys:
         return known | self.key.isNull() if None in values else known
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], fan_out: int = 1, ceiling: float = math.inf
+) -> HotKeys:
     """Estimate the rows per key, reading the key columns only, and keep the oversized groups.
 
     A group is hot if it exceeds both ``spark.barwright.groupRows`` and an even share of one
     shuffle partition. Fewer groups than there are partitions can exceed that share, which bounds
     what is collected here. ``fan_out`` is the number of rows that each row is expected to become.
+    A ``ceiling`` keeps that share from growing past so many rows; then at most one key per
+    ``groupRows`` rows is collected.
 
     The verdict only chooses between two plans with the same result, so it can rest on a sample,
     and compound keys can be told apart by their hash.
@@ -101,7 +108,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
     is_text = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "string"
     key = F.col(keys[0]) if is_text else F.xxhash64(*keys)
     fraction = min(1.0, _WITNESSES / floor)
-    largest = (
+    sizes = (
         rows.select(key.alias("key"))
         .sample(fraction, seed=0)
         .withColumn("source", F.spark_partition_id())
@@ -112,11 +119,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
             F.grouping("key").alias("is_total"),
         )
         .where(F.col("size") > floor * fraction)
-        .orderBy(F.desc("is_total"), F.desc("size"))
-        .take(tasks)
     )
+    if math.isinf(ceiling):
+        sizes = sizes.orderBy(F.desc("is_total"), F.desc("size")).limit(tasks)
+    largest = sorted(sizes.collect(), key=lambda group: -group.is_total)
     total = largest[0].size if largest else 0
-    limit = max(floor * fraction, total / tasks)
+    limit = max(floor * fraction, min(total / tasks, ceiling * fraction))
     per_core = max(limit, total / rows.sparkSession.sparkContext.defaultParallelism)
     hot = [group for group in largest[1:] if group.size > limit]
 
@@ -132,14 +140,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
 
 
 def in_one_shuffle(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    hot_steps: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``steps``, whose groupings and windows all include ``keys``, after one shuffle by them.
 
     Hot groups are left out of that shuffle. For them each step aggregates in parts and shuffles
-    by its own, finer key.
+    by its own, finer key. That suits steps which shrink a group at once. Others need ``hot_steps``,
+    which do the same work spread over tasks, and are given every group too large for one task too.
     """
-    hot = find_hot_keys(rows, keys)
+    ceiling = _task_rows(rows.sparkSession) if hot_steps else math.inf
+    hot = find_hot_keys(rows, keys, ceiling=ceiling)
     ordinary, crowded = hot.split(rows) if hot else (rows, None)
     result = steps(hot.in_bounded_tasks(ordinary.repartition(*keys), keys))
-    return result.unionByName(steps(crowded)) if hot else result
+    return result.unionByName((hot_steps or steps)(crowded)) if hot else result

@@ -1,6 +1,7 @@
 """A larger table must give more tasks, not larger ones."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from barwright.scaling.hot_keys import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from barwright.session import checkpoint
 from tests.comparing import STATEMENTS, assert_same_rows, column, run_sql, settings
 from tests.markets import series, write_market
+from tests.test_stream_costs import event_log
 
 TASK_ROWS = 500
 
@@ -53,3 +55,28 @@ def test_bars_are_deduplicated_in_bounded_tasks(spark, market):
     result = cleaning.dedupe_bars(stored_bars(spark, market))
     assert_bounded_tasks(result)
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS["dedupe_bars"], market))
+
+
+def collect_in_bounded_tasks(rows, folder):
+    """The rows, after checking that no task on the way read much more than its share."""
+    with event_log(rows.sparkSession, folder):
+        result = rows.toArrow()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2 * TASK_ROWS
+    return result
+
+
+@pytest.mark.parametrize("name", ["daily_bars", "intraday_bars"])
+def test_busy_days_and_minutes_are_spread_over_tasks(spark, tmp_path, name):
+    # A made-up tape. Each of ten symbols has too many trades for a task, but under an even share
+    # of a shuffle partition. Half trade within a minute, and one trade is redelivered many times.
+    def trade(n: int) -> tuple:
+        seconds = n * 7 % (3600 if n % 2 else 60)
+        time = dt.datetime(2024, 1, 2, 10) + dt.timedelta(seconds=seconds)
+        return n, f"S{n % 10}", time, 10.0 + n % 97, 1 + n % 13, "X", time
+
+    trades = [*map(trade, [*range(15_000), *range(0, 15_000, 11)]), *[trade(0)] * 3000]
+    market = str(write_market(tmp_path, trades=trades))
+    result = collect_in_bounded_tasks(JOBS[name](spark, market), tmp_path)
+    assert_same_rows(result, run_sql(STATEMENTS[name], market))

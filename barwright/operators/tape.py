@@ -13,7 +13,7 @@ from barwright.functions.frames import by_symbol, middle_of, so_far, sorted_valu
 from barwright.functions.indicators import percent_change, previous_close
 from barwright.functions.times import day, interval_start
 from barwright.operators.cleaning import closing_bars, is_priced
-from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle
+from barwright.scaling.hot_keys import find_hot_keys, in_one_shuffle, in_tasks_for
 from barwright.scaling.joins import as_of, lookup
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -224,11 +224,17 @@ def reconcile_trades_to_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
             F.col("volume").alias("trade_volume"),
         )
     )
-    first, last = traded.agg(F.min("date"), F.max("date")).first()
+    first, last, traded_rows = traded.agg(F.min("date"), F.max("date"), F.count("*")).first()
     with_bars = stored.where(is_priced()).select("symbol").distinct()
-    quoted = closing_bars(stored.where(F.col("date").between(day(first), day(last)))).select(
+    # Not a semi-join, which Spark would move ahead of the shuffle that sizes its tasks.
+    covered = in_tasks_for(traded_rows, traded, ["symbol"]).join(
+        in_tasks_for(traded_rows, with_bars, ["symbol"]), "symbol"
+    )
+    in_span = stored.where(F.col("date").between(day(first), day(last)))
+    quoted = closing_bars(in_span).select(
         *BAR_KEY, F.col("close_price").alias("bar_close"), F.col("volume").alias("bar_volume")
     )
+    compared_rows = traded_rows + in_span.count()
     measures = ["trade_close", "bar_close", "trade_volume", "bar_volume"]
     status = (
         F.when(F.isnull("trade_close"), "bar_only")
@@ -236,8 +242,8 @@ def reconcile_trades_to_bars(trades: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("both")
     )
     return (
-        traded.join(with_bars, "symbol", "left_semi")
-        .join(quoted, BAR_KEY, "full")
+        in_tasks_for(compared_rows, covered, BAR_KEY)
+        .join(in_tasks_for(compared_rows, quoted, BAR_KEY), BAR_KEY, "full")
         .select(
             *BAR_KEY,
             status.alias("status"),

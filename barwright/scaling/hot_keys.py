@@ -43,17 +43,8 @@ class HotKeys:
         return rows.where(~F.coalesce(is_hot, F.lit(False))), rows.where(is_hot)
 
     def in_bounded_tasks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of a large table, shuffled by ``keys`` with a task per ``taskRows`` of them.
-
-        Spark never raises the session's number of partitions, and merges them by their compressed
-        size, of which sorts and hash tables take many times as much. A table that leaves each core
-        with fewer rows anyway is returned as it is.
-        """
-        spark = rows.sparkSession
-        tasks = math.ceil(self.table_rows / _task_rows(spark))
-        if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
-            return rows
-        return rows.repartition(tasks, *keys)
+        """The rows, in as many tasks as ``in_tasks_for`` gives the sampled table."""
+        return in_tasks_for(self.table_rows, rows, keys)
 
     def dispersed(self, rows: DataFrame) -> DataFrame:
         """The rows, dealt out afresh if a hot group sits in too few input partitions.
@@ -89,6 +80,20 @@ def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def in_tasks_for(row_count: float, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, shuffled by ``keys`` with a task per ``taskRows`` of ``row_count``.
+
+    Spark never raises the session's number of partitions, and merges them by their compressed
+    size, of which sorts and hash tables take many times as much. A table that leaves each core
+    with fewer rows anyway is returned as it is. Give both sides of a join the same count.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / _task_rows(spark))
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], fan_out: int = 1, ceiling: float = math.inf
 ) -> HotKeys:

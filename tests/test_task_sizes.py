@@ -80,3 +80,11 @@ def test_busy_days_and_minutes_are_spread_over_tasks(spark, tmp_path, name):
     market = str(write_market(tmp_path, trades=trades))
     result = collect_in_bounded_tasks(JOBS[name](spark, market), tmp_path)
     assert_same_rows(result, run_sql(STATEMENTS[name], market))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_reconciling_joins_in_bounded_tasks(spark, market, tmp_path, broadcast_bytes):
+    name = "reconcile_trades_to_bars"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = collect_in_bounded_tasks(JOBS[name](spark, market), tmp_path)
+    assert_same_rows(result, run_sql(STATEMENTS[name], market))

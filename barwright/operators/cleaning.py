@@ -72,18 +72,30 @@ def _preferred_bars(
 def dedupe_bars(stored: DataFrame) -> DataFrame:
     """The preferred row per symbol and date, with its number of ``copies`` and ``versions``.
 
-    No value disqualifies a row here; only rows without a key are left out.
+    No value disqualifies a row here; only rows without a key are left out. A symbol with too many
+    rows for one task is dealt out by date, and such a date by version.
     """
 
-    def merged(keyed: DataFrame) -> DataFrame:
-        versions = keyed.groupBy(*BAR_COLUMNS).agg(F.count("*").alias("copies"))
-        return versions.groupBy(*BAR_KEY).agg(
+    def versions(keyed: DataFrame) -> DataFrame:
+        return keyed.groupBy(*BAR_COLUMNS).agg(F.count("*").alias("copies"))
+
+    def preferred(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(*BAR_KEY).agg(
             F.max(F.struct(*PREFERENCE)).alias("best"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
         )
 
-    return in_one_shuffle(stored.where(has_key()), ["symbol"], merged).select(
+    def merged(keyed: DataFrame) -> DataFrame:
+        return preferred(versions(keyed))
+
+    def by_version(crowded: DataFrame) -> DataFrame:
+        return preferred(in_one_shuffle(crowded, BAR_COLUMNS, versions))
+
+    def by_date(crowded: DataFrame) -> DataFrame:
+        return in_one_shuffle(crowded, BAR_KEY, merged, by_version)
+
+    return in_one_shuffle(stored.where(has_key()), ["symbol"], merged, by_date).select(
         *BAR_KEY, *(f"best.{name}" for name in BAR_VALUES), "copies", "versions"
     )
 

@@ -88,3 +88,16 @@ def test_reconciling_joins_in_bounded_tasks(spark, market, tmp_path, broadcast_b
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         result = collect_in_bounded_tasks(JOBS[name](spark, market), tmp_path)
     assert_same_rows(result, run_sql(STATEMENTS[name], market))
+
+
+def test_often_restated_symbols_and_bars_are_spread_over_tasks(spark, tmp_path):
+    # Made-up bars. Each of ten symbols has too many rows for a task, but under an even share of a
+    # shuffle partition. Half have one date, and one row has many copies, with zeros of either sign.
+    def bar(n: int, open_price: float | None = None) -> tuple:
+        date = dt.date(2024, 1, 2) + dt.timedelta(n % 71 if n % 2 else 0)
+        return f"S{n % 10}", date, open_price, 99.0, 1.0, 1 + n / 1000, n % 13 or None
+
+    bars = [*map(bar, [*range(15_000), *range(0, 15_000, 11)]), *[bar(0, 0.0), bar(0, -0.0)] * 1500]
+    market = str(write_market(tmp_path, stock_bars=bars))
+    result = collect_in_bounded_tasks(cleaning.dedupe_bars(stored_bars(spark, market)), tmp_path)
+    assert_same_rows(result, run_sql(STATEMENTS["dedupe_bars"], market))

@@ -10,6 +10,7 @@ from barwright.scaling.hot_keys import find_hot_keys
 from barwright.scaling.joins import as_of, lookup
 from barwright.scaling.series import Series
 from barwright.schemas import BAR_KEY
+from barwright.session import checkpoint
 
 INTERVAL_MINUTES = 15
 _INTERVAL_KEY = [*BAR_KEY, "interval"]
@@ -68,10 +69,17 @@ def decisive_intervals(days: DataFrame, baselines: DataFrame, factor: float = 2)
 
 
 def crossing_trades(trades: DataFrame, decisive: DataFrame) -> DataFrame:
-    """The very trade that does so. Only the trades of the decisive intervals are sorted."""
-    busy = find_hot_keys(trades, _INTERVAL_KEY)
+    """The very trade that does so, from one scan of ``trades``.
+
+    Only the trades of the decisive intervals are sorted. A hash join picks them out, which holds
+    just its share of the intervals' keys, however many trades one interval has.
+    """
+    intervals = decisive.select(*_INTERVAL_KEY).hint("shuffle_hash")
+    trades = trades.select(*_INTERVAL_KEY, *TRADE_ORDER, "shares")
+    deciding = checkpoint(trades.join(intervals, _INTERVAL_KEY, "left_semi"))
+    busy = find_hot_keys(deciding, _INTERVAL_KEY)
     limits = decisive.select(*_INTERVAL_KEY, "avg_vol_30d", "threshold", "before_interval")
-    candidates = lookup(trades, limits, _INTERVAL_KEY, "inner", busy)
+    candidates = lookup(deciding, limits, _INTERVAL_KEY, "inner", busy)
     return (
         Series.of(candidates, _INTERVAL_KEY, TRADE_ORDER, busy)
         .with_running_total("in_interval", F.col("shares"))

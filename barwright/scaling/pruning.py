@@ -20,14 +20,23 @@ def among(values: DataFrame, column: Column) -> Column:
     return column.isin(few) if len(few) <= _LISTED_VALUES else F.lit(True)
 
 
-def in_same_stretch(rows: DataFrame, name: str, stretch: int, reach: int = 0) -> Column:
-    """Whether the time ``name`` lies in a few ranges that cover those of ``rows``, plus ``reach``.
+def time_spans(rows: DataFrame, name: str, stretch: int) -> DataFrame:
+    """The ``first`` and ``last`` of the times ``name``, whole numbers, per date and ``stretch``.
 
-    Times are whole numbers. One span per ``stretch`` of them is collected, which the calendar
-    bounds, and the ranges end at the widest gaps between spans.
+    The calendar bounds these spans, so they are collected. They then stand in for ``rows`` in
+    lookups by time, which start no further job.
     """
-    extremes = rows.groupBy(F.floor(F.col(name) / stretch)).agg(F.min(name), F.max(name))
-    spans = sorted((first, last + reach) for _, first, last in extremes.collect())
+    stretches = rows.groupBy("date", F.floor(F.col(name) / stretch).alias("stretch"))
+    spans = stretches.agg(F.min(name).alias("first"), F.max(name).alias("last"))
+    return rows.sparkSession.createDataFrame(spans.toArrow(), spans.schema)
+
+
+def in_same_stretch(times: DataFrame, name: str, reach: int = 0) -> Column:
+    """Whether the time ``name`` lies in a few ranges that cover the ``time_spans``, plus ``reach``.
+
+    The ranges end at the widest gaps between spans.
+    """
+    spans = sorted((span.first, span.last + reach) for span in times.collect())
     gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
     bounds = sorted({0, *gaps[: _RANGES - 1], len(spans)})
     ranges = (F.col(name).between(spans[a][0], spans[b - 1][1]) for a, b in pairwise(bounds))

@@ -63,6 +63,10 @@ class Table:
         """Whether anything has been committed."""
         return self.log.latest() is not None
 
+    def has_files(self) -> bool:
+        """Whether a read would scan anything, as the commit alone tells."""
+        return any((self.log.latest() or {"parts": {}})["parts"].values())
+
     def holds(self, label: str | None) -> bool:
         """Whether the last commit was made under ``label``."""
         return label is not None and self.log.label() == label
@@ -242,4 +246,6 @@ def _part_name(state: dict) -> Column:
 
 def _parts_of(rows: DataFrame, state: dict) -> set[str]:
     """The names of the partitions that rows fall into, whose number the calendar bounds."""
-    return {name for (name,) in rows.select(_part_name(state)).distinct().collect()}
+    names = rows.select(_part_name(state))
+    # Spark evaluates a plain projection of local rows without a job.
+    return {name for (name,) in (names if rows.isLocal() else names.distinct()).collect()}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.functions.times import MICROSECONDS_PER_SECOND, ticks
 from barwright.operators import alerts, feed_health, tape
 from barwright.scaling.hot_keys import in_one_shuffle
-from barwright.scaling.pruning import in_same_stretch
+from barwright.scaling.pruning import in_same_stretch, time_spans
 from barwright.schemas import ALERT_SCHEMA, BAR_KEY
 from barwright.session import checkpoint
 from barwright.sources.tables import Layout, Table
@@ -91,19 +91,19 @@ def maintain_volume_alerts(
     def apply(new: DataFrame, label: str) -> None:
         seen.append(valid(new).withColumn("tick", ticks("traded_at")), label, in_ranges=True)
         added = checkpoint(in_one_shuffle(valid(new), BAR_KEY, alerts.packed_days))
-        _add_to(totals, added, BAR_KEY, merged, label)
+        current = _add_to(totals, added, BAR_KEY, merged, label, reused=True)
         (first_day,) = added.agg(F.min("date")).first()
         if first_day is None:
             return
 
         touched = added.select(*BAR_KEY, F.array_min("volumes.interval").alias("changed_from"))
-        current = totals.read(near=added).join(touched, BAR_KEY)
         decisive = alerts.decisive_intervals(current, baselines_since(first_day))
-        decisive = decisive.where("interval >= changed_from")
+        decisive = decisive.join(touched, BAR_KEY).where("interval >= changed_from")
         decisive = checkpoint(decisive.withColumn("tick", ticks("interval")))
-        if not decisive.isEmpty():
-            during = in_same_stretch(decisive, "tick", _INTERVAL_TICKS, reach=_INTERVAL_TICKS - 1)
-            crossing = alerts.crossing_trades(seen.read(near=decisive).where(during), decisive)
+        times = time_spans(decisive, "tick", _INTERVAL_TICKS)
+        if not times.isEmpty():
+            during = in_same_stretch(times, "tick", reach=_INTERVAL_TICKS - 1)
+            crossing = alerts.crossing_trades(seen.read(near=times).where(during), decisive)
             raised.upsert(crossing, decisive.select(*BAR_KEY), label)
 
     totals.create(alerts.packed_days(valid(trades)).schema)
@@ -117,16 +117,26 @@ def _add_to(
     key: list[str],
     combine: Callable[[DataFrame], DataFrame],
     label: str,
-) -> None:
+    reused: bool = False,
+) -> DataFrame:
     """Combine ``additions`` with the table's rows of the same keys, and write only those.
 
     Additions with a key that is new to the table are written as they are, and replace nothing.
+    Returns the rows that the table now has for these keys, computed only once if ``reused``.
     """
+    if not table.has_files():
+        table.append(additions, label)
+        return additions
     keys = additions.select(*key)
     held = checkpoint(table.read(near=keys).join(keys, key, "left_semi"))
+    if table.holds(label):
+        return held
     known = held.select(*key)
     combined = combine(held.unionByName(additions.join(known, key, "left_semi")))
-    table.upsert(combined.unionByName(additions.join(known, key, "left_anti")), known, label)
+    current = combined.unionByName(additions.join(known, key, "left_anti"))
+    current = checkpoint(current) if reused else current
+    table.upsert(current, known, label)
+    return current
 
 
 def _for_new_trades(
@@ -148,14 +158,18 @@ def _for_new_trades(
         date = F.col("reported_at").cast("date").alias("date")
         return rows.select("trade_id", date, ticks("reported_at").alias("tick"))
 
+    def unseen(batch: DataFrame) -> DataFrame:
+        if not ledger.has_files():
+            return batch
+        times = time_spans(entries(batch), "tick", _INTERVAL_TICKS)
+        earlier = ledger.read(near=times).where(in_same_stretch(times, "tick"))
+        earlier = checkpoint(earlier.select("trade_id"))
+        return batch if earlier.isEmpty() else batch.join(earlier, "trade_id", "left_anti")
+
     def apply_once(batch: DataFrame, label: str) -> None:
         if ledger.holds(label):
             return
-        arrived = entries(batch)
-        earlier = ledger.read(near=arrived).where(in_same_stretch(arrived, "tick", _INTERVAL_TICKS))
-        earlier = checkpoint(earlier.select("trade_id"))
-        unseen = batch if earlier.isEmpty() else batch.join(earlier, "trade_id", "left_anti")
-        once = unseen.repartitionByRange("reported_at", "trade_id").distinct()
+        once = unseen(batch).repartitionByRange("reported_at", "trade_id").distinct()
         new = checkpoint(once.sortWithinPartitions("reported_at"))
         apply(new, label)
         ledger.append(entries(new), label, in_ranges=True)

@@ -59,6 +59,13 @@ def event_log(spark, folder: Path):
     listener.stop()
 
 
+def rows_read(folder: Path) -> int:
+    """The rows that all scans have read, by the event log in ``folder``."""
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def rows_read_and_written(log: Path) -> dict[str, np.ndarray]:
     """Per stream id, a row for each batch."""
     costs, batch_of_stage = defaultdict(lambda: np.zeros((BATCHES, 2), int)), {}

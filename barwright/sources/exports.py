@@ -56,16 +56,19 @@ class CsvExport:
         """
         bars = stored.select(*BAR_COLUMNS).withColumn("symbol", F.nullif("symbol", F.lit("")))
         sizes = staged(bars.groupBy("symbol").count())
-        count = sizes.agg(F.sum("count")).first()[0] or 0
-        filings = {PER_SYMBOL: self._per_symbol(bars, sizes), COMBINED: self._combined(bars, count)}
-        names, lines = map(list, zip(*(filings[layout] for layout in layouts), strict=True))
+        count, most = (own or 0 for own in sizes.agg(F.sum("count"), F.max("count")).first())
+        parts = sizes.select("symbol", F.ceil(F.col("count") / self.rows_per_file).alias("parts"))
+        filings = {PER_SYMBOL: self._per_symbol(parts), COMBINED: self._combined(count)}
+        names, files = map(list, zip(*(filings[layout] for layout in layouts), strict=True))
+        is_split = PER_SYMBOL in layouts and most > self.rows_per_file
+        lines = _filed_lines(bars, files, parts.where("parts > 1") if is_split else None)
         if earlier := self.log.latest():
             names.append(self._names(earlier))
 
         state = {"names": self.log.new_folder(), "layouts": list(layouts)}
         _union(names).distinct().write.parquet(f"{self.log.path}/{state['names']}")
         self.log.commit(None, **state)
-        _write_files(_union([*lines, self._names(state)]), qualified(self.spark, self.path))
+        _write_files(_union([lines, self._names(state)]), qualified(self.spark, self.path))
         self.log.commit(label, **state, rows=count)
 
     def rows_written(self) -> int:
@@ -87,20 +90,15 @@ class CsvExport:
         reader = self.spark.read.schema(BAR_SCHEMA).options(**_FORMAT)
         return reader.csv(self.folder(layout), header=True, multiLine=True, mode="FAILFAST")
 
-    def _per_symbol(self, bars: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The names and the lines of the files. A symbol with very many rows gets several."""
-        parts = sizes.select("symbol", F.ceil(F.col("count") / self.rows_per_file).alias("parts"))
+    def _per_symbol(self, parts: DataFrame) -> tuple[DataFrame, Column]:
+        """The names of the files, and a row's own. A symbol with very many rows gets several."""
         each = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        large = parts.where("parts > 1").toDF("large_symbol", "parts")
-        dealt = bars.join(large, F.col("symbol").eqNullSafe(F.col("large_symbol")), "left")
-        dealt = dealt.withColumn("part", _part(F.coalesce("parts", F.lit(1))))
-        return each.select(_symbol_file()), dealt.select(_symbol_file(), *_line())
+        return each.select(_symbol_file(F.col("part"))), _symbol_file(_part(F.col("parts")))
 
-    def _combined(self, bars: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    def _combined(self, count: int) -> tuple[DataFrame, Column]:
         parts = -(-count // self.rows_per_file)
-        file = F.format_string(f"{COMBINED_NAME}/{COMBINED_NAME}-%d.csv", "id").alias("file")
-        dealt = bars.withColumn("id", _part(F.lit(max(parts, 1))))
-        return self.spark.range(parts, numPartitions=1).select(file), dealt.select(file, *_line())
+        each = self.spark.range(parts, numPartitions=1)
+        return each.select(_combined_file(F.col("id"))), _combined_file(_part(F.lit(max(parts, 1))))
 
     def _names(self, state: dict) -> DataFrame:
         return self.spark.read.schema("file string").parquet(f"{self.log.path}/{state['names']}")
@@ -112,9 +110,30 @@ class CsvExport:
         return state
 
 
-def _symbol_file() -> Column:
+def _filed_lines(bars: DataFrame, files: list[Column], large: DataFrame | None) -> DataFrame:
+    """Every bar's ``line`` under each of its ``files``. A bar is read and formatted only once.
+
+    ``large`` has the ``parts`` of the symbols that need several, so at most a row per full file.
+    """
+    # Exact copies are told apart by their input partition, which survives a retry.
+    dealt = bars.withColumn("draw", F.xxhash64(F.spark_partition_id(), *BAR_COLUMNS))
+    if large is None:
+        dealt = dealt.withColumn("parts", F.lit(1))
+    else:
+        large = F.broadcast(large.withColumnRenamed("symbol", "large_symbol"))
+        dealt = dealt.join(large, F.col("symbol").eqNullSafe(F.col("large_symbol")), "left")
+        dealt = dealt.fillna(1, "parts")
+    lines = dealt.select("draw", "parts", *_line())
+    return lines.select(F.explode(F.array(*files)).alias("file"), *BAR_KEY, "line")
+
+
+def _combined_file(part: Column) -> Column:
+    return F.format_string(f"{COMBINED_NAME}/{COMBINED_NAME}-%d.csv", part).alias("file")
+
+
+def _symbol_file(part: Column) -> Column:
     """A symbol that is not a safe name of its own on every file system is filed under its hash."""
-    symbol, part = F.coalesce("symbol", F.lit("")), F.nullif(F.col("part"), F.lit(0))
+    symbol, part = F.coalesce("symbol", F.lit("")), F.nullif(part, F.lit(0))
     is_safe = symbol.rlike(r"\A[A-Z0-9^][A-Z0-9.=^-]{0,63}\z")
     stem = F.when(is_safe, symbol).otherwise(F.concat(F.lit("~"), F.md5(symbol)))
     name = F.concat_ws("~", stem, part.cast("string"))
@@ -122,8 +141,7 @@ def _symbol_file() -> Column:
 
 
 def _part(parts: Column) -> Column:
-    """Exact copies are told apart by their input partition, which survives a retry."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *BAR_COLUMNS), parts)
+    return F.pmod("draw", parts)
 
 
 def _line() -> list[Column | str]:

@@ -19,7 +19,8 @@ from barwright.sources.folders import list_files, unpack_archive
 from barwright.sources.inputs import read_input
 from barwright.sources.tables import MAX_FOLDERS, Layout, Table
 from tests.comparing import assert_same_rows, column, rows_of, run_sql, settings
-from tests.markets import HEADER, frame, land, series, weekdays
+from tests.markets import HEADER, ODD_SYMBOLS, frame, land, series, weekdays, write_market
+from tests.test_stream_costs import event_log, rows_read
 
 
 @pytest.fixture
@@ -136,6 +137,26 @@ def test_an_export_has_a_file_per_symbol_with_header_and_symbol(spark, tmp_path,
     assert rows_of(export.read()) == rows_of(bars)
 
 
+def test_both_layouts_share_one_scan_after_the_symbols_are_counted(spark, tmp_path):
+    market = write_market(tmp_path, stock_bars=series("A", range(1000)))
+    with event_log(spark, tmp_path):
+        CsvExport(spark, tmp_path / "export").write(read_input(spark, market, "stock_bars"))
+    assert rows_read(tmp_path) < 2100
+
+
+@pytest.mark.parametrize("rows_per_file", [10, 1000])
+def test_both_layouts_keep_null_repeated_and_odd_rows(strained_spark, tmp_path, rows_per_file):
+    rows = [*series("A", range(25)) * 2, *series(None, range(25)), *[(None,) * 7] * 3]
+    rows += [bar for symbol in ODD_SYMBOLS for bar in series(symbol, [0.1, None])]
+    export = CsvExport(strained_spark, tmp_path, rows_per_file)
+    export.write(frame(strained_spark, "stock_bars", rows))
+    expected = frame(strained_spark, "stock_bars", [(row[0] or None, *row[1:]) for row in rows])
+    assert rows_of(export.read(PER_SYMBOL)) == rows_of(export.read(COMBINED)) == rows_of(expected)
+    files = [file.read_text().splitlines() for file in tmp_path.glob("per_symbol/A*.csv")]
+    assert len(files) == math.ceil(50 / rows_per_file)
+    assert max(map(len, files)) < 3 * rows_per_file
+
+
 def test_an_export_replaces_the_one_before_for_any_reader(spark, tmp_path, bars):
     for rows_per_file, rows in [(10, bars), (100, bars), (100, bars.where("symbol = 'B'"))]:
         CsvExport(spark, tmp_path, rows_per_file).write(rows)

nearest_neighbours: stop copying vectors for every comparison

Symptom: Indexing and searching 51,282 embeddings took 1713 CPU seconds a GB.
Evidence: Three steps copied both vectors for each pair they compared. The sort that finds equal vectors rebuilt them per comparison (two stages, 3 s each), the graph search gathered them into arrays far larger than the processor's cache (11 s), and the shelf search rescored every pair of a query's first list (8 s).
Fix: The sort leads with a hash of the vector, the graph search multiplies in small steps, and only pairs that can be among their block's best k are rescored. The index, its parameters and the neighbours found are the same.
Effect: at 0.6 GB of input CPU 274 -> 252 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4957 -> 936 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 73 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 242 -> 238 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -8,6 +8,7 @@ _SPLIT_STEPS = 4
 _REFINEMENTS = 4
 _FULLEST_TO_EMPTIEST = 2.5
 _CELLS_AT_ONCE = 1 << 22
+_CELLS_IN_CACHE = 1 << 15
 _ENTRY_POINTS = 32
 _EXPANDED_AT_ONCE = 8
 
@@ -102,15 +103,27 @@ class CentroidGraph:
             nodes = beam[rows, next_up[:, :_EXPANDED_AT_ONCE]]
             expanded[rows, nodes] = True
             reached = np.sort(self.links[nodes].reshape(len(rows), -1), axis=1)
-            row, column = np.nonzero(~seen[rows, reached] & (np.diff(reached, prepend=-1) != 0))
-            seen[rows, reached] = True
+            cells = rows * count + reached
+            is_new = ~seen.take(cells)
+            is_new[:, 1:] &= reached[:, 1:] != reached[:, :-1]
+            new = np.flatnonzero(is_new)
+            new_cells = cells.take(new)
+            seen.put(new_cells, True)
             found = np.full(reached.shape, -np.inf, scores.dtype)
-            pairs = vectors[own[row]], self.centroids[reached[row, column]]
-            found[row, column] = np.einsum("ij,ij->i", *pairs)
+            found.put(new, self._similarities(vectors, new_cells // count, reached.take(new)))
             merged = np.hstack([beam[own], reached]), np.hstack([scores[own], found])
             beam[own], scores[own] = _best(*merged, width)
         return beam, scores
 
+    def _similarities(self, vectors: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Dot products pair by pair, in steps whose copies stay in the processor's cache."""
+        found, step = np.empty(len(rows)), _CELLS_IN_CACHE // vectors.shape[1] + 1
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            pairs = vectors.take(rows[part], axis=0), self.centroids.take(nodes[part], axis=0)
+            found[part] = np.einsum("ij,ij->i", *pairs)
+        return found
+
 
 def _best(nodes: np.ndarray, scores: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-scores, axis=1)[:, :width]

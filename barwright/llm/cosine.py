@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import ranges, run_offsets
+from barwright.llm.arrays import distinct, ranges, run_offsets
 from barwright.llm.centroids import unit
 
 HITS = "query_id long, vec_id long, score double"
@@ -48,10 +48,18 @@ class Shortlists:
         self._waiting = 0
 
     def compare(self, queries: np.ndarray, candidates: np.ndarray) -> None:
-        """Consider every pair of these rows, but for those of the same id."""
+        """Consider every pair of these rows, but for those of the same id.
+
+        A pair that ``k`` other ids of its block beat is dropped before it is rescored.
+        """
+        ids = self._ids[1][candidates]
+        enough = self._k + len(ids) - len(distinct(ids))
         for part in np.array_split(queries, len(queries) * len(candidates) // _CELLS_AT_ONCE + 1):
             scores = self._units[0][part] @ self._units[1][candidates].T
-            scores[self._ids[0][part, None] == self._ids[1][candidates]] = -np.inf
+            scores[self._ids[0][part, None] == ids] = -np.inf
+            if enough <= len(ids):
+                bars = np.partition(scores, -enough, axis=1).take(-enough, axis=1)
+                self._floors[part] = np.maximum(self._floors[part], bars)
             row, column = np.nonzero(scores >= self._floors[part, None] - _ROUNDING)
             self._pairs.append(np.stack([part[row], candidates[column]]))
             self._waiting += len(row)

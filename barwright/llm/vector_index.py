@@ -167,9 +167,11 @@ class _Layout(CentroidGraph):
 def _contenders(vectors: DataFrame, max_k: int) -> DataFrame:
     """Equal vectors tie, and ties go to smaller ids, so their first ``max_k + 1`` stand for all.
 
-    Spark applies that limit before the shuffle too, however many copies there are.
+    Spark applies that limit before the shuffle too, however many copies there are. The hash comes
+    first because a sort by the vectors alone rebuilds both of them for every comparison.
     """
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    equals = Window.partitionBy(F.xxhash64("embedding"), "embedding")
+    copy = F.row_number().over(equals.orderBy("vec_id"))
     numbered = vectors.distinct().withColumn("copy", copy)
     return numbered.where(F.col("copy") <= max_k + 1).drop("copy")
 

@@ -1,11 +1,13 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from barwright.llm.centroids import CentroidGraph, balanced_centroids, unit
-from barwright.llm.vector_index import build_vector_index
+from barwright.llm.cosine import Shortlists
+from barwright.llm.vector_index import _contenders, build_vector_index
 from tests.llm import corpora
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -76,3 +78,44 @@ def test_the_graph_finds_the_nearest_centroids():
     found, distances = CentroidGraph.of(centroids).search(queries, width=16)
     assert (found[:, 0] == (queries @ centroids.T).argmax(axis=1)).mean() > 0.95
     assert (np.diff(distances) >= 0).all() and all(len(set(row)) == 16 for row in found)
+
+
+def test_a_graph_search_copies_few_vectors_at_a_time():
+    centroids, queries = np.split(unit(np.random.default_rng(2).normal(size=(1200, 64))), [1000])
+    graph = CentroidGraph.of(centroids)
+    tracemalloc.start()
+    graph.search(queries, width=16)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * queries.nbytes
+
+
+def test_copies_are_sorted_by_hash_and_keep_their_smallest_ids(spark):
+    rows = [(n, [1.0, -0.0 if n % 2 else 0.0]) for n in range(6)] * 2 + [(9, [1.0])]
+    kept = _contenders(spark.createDataFrame(rows, SCHEMA), max_k=2)
+    assert sorted(row.vec_id for row in kept.collect()) == [0, 1, 2, 9]
+    assert "xxhash64" in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_the_best_pairs_of_a_block_are_rescored(monkeypatch):
+    rescored, cosines = [], Shortlists._cosines
+
+    def counted(shortlists, query, candidate):
+        rescored.extend(query)
+        return cosines(shortlists, query, candidate)
+
+    monkeypatch.setattr(Shortlists, "_cosines", counted)
+    vectors = np.random.default_rng(3).normal(size=(200, 8))
+    rows = pa.table({"vec_id": np.arange(200), "embedding": list(vectors)})
+    shortlists = Shortlists(rows, rows, dimensions=8, k=5)
+    shortlists.compare(np.arange(200), np.arange(200))
+    assert len(shortlists.hits()) == len(rescored) == 5 * 200
+
+
+def test_repeated_ids_and_ties_push_no_neighbour_off_a_shortlist():
+    ids, slopes = [0, 7, 7, 7, 5, 4, 3, 2], [0.0, 0.1, 0.1, 0.2, 1.0, 1.0, 1.0, 2.0]
+    rows = pa.table({"vec_id": ids, "embedding": [[1.0, slope] for slope in slopes]})
+    shortlists = Shortlists(rows.slice(0, 1), rows, dimensions=2, k=3)
+    for block in (np.arange(0), np.arange(8)):
+        shortlists.compare(np.arange(1), block)
+    assert shortlists.hits()["vec_id"].to_pylist() == [7, 3, 4]
